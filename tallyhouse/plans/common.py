@@ -1,0 +1,112 @@
+"""Inputs and outputs that several jobs set up in the same way."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.events import DEAD_LETTER_TOPIC, EVENT_KINDS, ORDER, PAYMENT, EventKind
+from tallyhouse.operators.dedup import counted_events
+from tallyhouse.operators.parsing import union_kinds, validate_events
+from tallyhouse.operators.skew import Skew, measure_skew
+from tallyhouse.sources import tables
+from tallyhouse.sources.files import read_folder
+from tallyhouse.sources.keyed import ParquetTable
+from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.topics import FolderTopic, Topic
+from tallyhouse.streaming.arrivals import ArrivalPolicy, EndOfInput
+from tallyhouse.streaming.flows import Flow, StreamSettings, run_flows
+from tallyhouse.streaming.marketplace import Marketplace
+from tallyhouse.workspace import new_folder
+
+TOPIC_TABLES = {ORDER: tables.ORDER_MESSAGES, PAYMENT: tables.PAYMENT_MESSAGES}
+JOURNAL_TABLES = {ORDER: tables.ORDER_EVENTS, PAYMENT: tables.PAYMENT_EVENTS}
+
+
+def read_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    return {kind: table.read(spark, data_dir) for kind, table in TOPIC_TABLES.items()}
+
+
+def stream_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    return {kind: table.stream(spark, data_dir) for kind, table in TOPIC_TABLES.items()}
+
+
+def read_journals(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    return {kind: table.read(spark, data_dir) for kind, table in JOURNAL_TABLES.items()}
+
+
+def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of both topics with its ``event_type``, and its fields or ``error_reason``."""
+    topics = read_topics(spark, data_dir)
+    return union_kinds({kind: validate_events(topics[kind], kind).verdicts for kind in topics})
+
+
+def counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counted_events(tables.ORDER_EVENTS.read(spark, data_dir))
+
+
+def counted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counted_events(tables.PAYMENT_EVENTS.read(spark, data_dir))
+
+
+def journal_skew(spark: SparkSession, data_dir: str, kind: EventKind, key: str) -> Skew:
+    """The skew of one column of a journal, from a scan of that column alone."""
+    return measure_skew(JOURNAL_TABLES[kind].read(spark, data_dir), [key])
+
+
+class Outputs:
+    """The tables, topics and saved progress of one run of a job, in a new shared folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, label: str) -> None:
+        self.folder = new_folder(spark, label)
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def empty_table(self, spec: TableSpec) -> ParquetTable:
+        return ParquetTable(self._spark, f"{self.folder}/{spec.name}", spec)
+
+    def copied_table(self, spec: TableSpec) -> ParquetTable:
+        """A keyed table that starts with the rows of the input table of that name."""
+        table = self.empty_table(spec)
+        table.replace(spec.read(self._spark, self._data_dir))
+        return table
+
+    def path(self, spec: TableSpec) -> str:
+        """Where an append-only table goes."""
+        return spec.path(self.folder)
+
+    def appended(self, spec: TableSpec) -> DataFrame:
+        return read_folder(self._spark, self.path(spec), spec.ddl)
+
+    def topic(self, name: str) -> FolderTopic:
+        return FolderTopic(name, f"{self.folder}/topics/{name}")
+
+    def event_topics(self) -> dict[EventKind, FolderTopic]:
+        return {kind: self.topic(kind.topic) for kind in EVENT_KINDS}
+
+    def dead_letters(self) -> FolderTopic:
+        return self.topic(DEAD_LETTER_TOPIC)
+
+    def marketplace(self, topics: Mapping[EventKind, Topic]) -> Marketplace:
+        """The streaming application, reading these topics into empty outputs."""
+        return Marketplace(
+            orders=topics[ORDER],
+            payments=topics[PAYMENT],
+            dead_letters=self.dead_letters(),
+            minute_metrics=self.empty_table(tables.MINUTE_METRICS),
+            product_metrics=self.empty_table(tables.PRODUCT_WINDOW_METRICS),
+        )
+
+    def complete_input(self) -> ArrivalPolicy:
+        """The usual policy, for a flow that may close everything after its first micro-batch."""
+        end = EndOfInput(f"{self.folder}/end_of_input")
+        end.signal(self._spark)
+        return ArrivalPolicy(end=end)
+
+    def settings(self, *inputs: TableSpec) -> StreamSettings:
+        """Settings sized for one pass over these input tables."""
+        paths = [spec.path(self._data_dir) for spec in inputs]
+        return StreamSettings.for_backlog(self._spark, f"{self.folder}/progress", paths)
+
+    def drain(self, flows: list[Flow], *inputs: TableSpec) -> None:
+        """Run flows until they have worked off these input tables."""
+        run_flows(self._spark, flows, self.settings(*inputs))
