@@ -21,11 +21,6 @@ FIELD_TYPES = ("string", "timestamp", *_SCALAR_KINDS)
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def payload_text(value: Column) -> Column:
-    """Message bytes as text, with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(value.cast("string"))
-
-
 def parse_enclosed(text: Column, object_type: str) -> Column:
     """Parse ``text`` as the first element of a list, where trailing text is a syntax error.
 

@@ -13,7 +13,7 @@ from tallyhouse.functions.predicates import has_text
 from tallyhouse.functions.times import HOUR, MINUTE, floor_time, shift_time
 from tallyhouse.operators.dedup import counted_events, usable_events
 from tallyhouse.operators.metrics import order_minutes
-from tallyhouse.operators.parsing import Validated, compute_once, decode_messages, union_kinds
+from tallyhouse.operators.parsing import Validated, decode_messages, union_kinds
 from tallyhouse.operators.sequences import Sequences
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.workspace import materialize
@@ -57,12 +57,13 @@ def rule_violations(validated: Validated) -> DataFrame:
 
 def payload_profile(messages: DataFrame) -> DataFrame:
     """Per ``event_type``, which top-level keys arrive with which JSON type, how often and when."""
-    parsed = payloads.parse_members(F.col("raw_payload"))
     unreadable = F.struct(F.lit("").alias("field_name"), F.lit("unreadable").alias("json_type"))
-    members = payloads.member_types(payloads.whole_object(F.col("_parsed")))
+    members = F.coalesce(payloads.member_types(F.col("_object")), F.array(unreadable))
     return (
-        compute_once(decode_messages(messages), {"_parsed": parsed})
-        .select("event_type", "appended_at", F.inline(F.coalesce(members, F.array(unreadable))))
+        decode_messages(messages)
+        .withColumn("_parsed", payloads.parse_members(F.col("raw_payload")))
+        .withColumn("_object", payloads.whole_object(F.col("_parsed")))
+        .select("event_type", "appended_at", F.inline(members))
         .groupBy("event_type", "field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),

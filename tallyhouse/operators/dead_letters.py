@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ARRIVAL_ORDER, EventKind
-from tallyhouse.functions.payloads import parse_enclosed, payload_text, whole_object
-from tallyhouse.operators.dedup import first_copies
-from tallyhouse.operators.parsing import compute_once, validate_events, validate_payloads
+from tallyhouse.functions.payloads import parse_enclosed
+from tallyhouse.operators.dedup import tally_copies
+from tallyhouse.operators.parsing import validate_events, validate_payloads, with_json_fields
 from tallyhouse.operators.rules import event_contract
 from tallyhouse.sources.topics import Topic
 from tallyhouse.workspace import materialize
@@ -39,10 +39,8 @@ def dead_letters(topics: Mapping[EventKind, DataFrame]) -> DataFrame:
 def open_letters(messages: DataFrame) -> DataFrame:
     """Add the three texts of each dead letter; all are null if it is no whole JSON object."""
     fields = ", ".join(f"{name} string" for name in LETTER_FIELDS)
-    parsed = parse_enclosed(payload_text(F.col("msg_value")), f"struct<{fields}>")
-    letter = whole_object(F.col("_parsed"))
-    texts = {name: letter[name] for name in LETTER_FIELDS}
-    return compute_once(messages, {"_parsed": parsed}).withColumns(texts).drop("_parsed")
+    parsed = parse_enclosed(F.col("msg_value").cast("string"), f"struct<{fields}>")
+    return with_json_fields(messages, parsed, lambda letter: {n: letter[n] for n in LETTER_FIELDS})
 
 
 def error_rows(messages: DataFrame) -> DataFrame:
@@ -68,20 +66,20 @@ def redrive(
     Letters that are unreadable or still invalid go to ``quarantine``, which can be redriven later.
     """
     letters = open_letters(messages).drop("error_reason")
-    is_known = F.col("source_topic").isin([kind.topic for kind in topics])
+    is_known = F.col("source_topic").isin([topic.name for topic in topics.values()])
     verdicts = letters.where(~is_known.eqNullSafe(True)).withColumn("error_reason", F.lit("topic"))
-    for kind in topics:
-        own = letters.where(F.col("source_topic") == kind.topic)
+    for kind, topic in topics.items():
+        own = letters.where(F.col("source_topic") == topic.name)
         checked = validate_payloads(own, event_contract(kind, versions))
         verdicts = verdicts.unionByName(checked.rows, allowMissingColumns=True)
     verdicts = materialize(verdicts, "redrive")
 
     quarantine.append(verdicts.where(F.isnotnull("error_reason")))
     valid = verdicts.where(F.isnull("error_reason"))
-    recovered = first_copies(valid, ["source_topic", "event_id"], ARRIVAL_ORDER)
+    recovered = tally_copies(valid, ["source_topic", "event_id"], ARRIVAL_ORDER)
     envelope = {"msg_key": F.col("order_id"), "msg_value": F.col("raw_payload")}
     for kind, topic in topics.items():
-        own = recovered.where(F.col("source_topic") == kind.topic)
+        own = recovered.where(F.col("source_topic") == topic.name)
         topic.append(own.withColumns({name: v.cast("binary") for name, v in envelope.items()}))
     return recovered.select(
         "source_topic",

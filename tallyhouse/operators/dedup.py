@@ -1,4 +1,7 @@
-"""Choosing the copy of an event that counts, in tables. For streams see ``streaming.arrivals``."""
+"""Choosing the copy of an event that counts, in tables. For streams see ``streaming.arrivals``.
+
+Copies are thinned out in every task before the shuffle, so a storm of retries meets nowhere.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import AMOUNT_LIMIT, JOURNAL_ORDER, PAYMENT_STATUSES
 from tallyhouse.functions.predicates import has_text
+from tallyhouse.operators.ranking import top_per_group
 
 
 def usable_events(journal: DataFrame) -> DataFrame:
@@ -20,11 +24,12 @@ def usable_events(journal: DataFrame) -> DataFrame:
 
 
 def first_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row, and its number of ``copies``. No two copies may tie in ``order``.
+    """Each key's first row. No two copies may tie in ``order``."""
+    return top_per_group(rows, keys, order, 1, "_copy_no").drop("_copy_no")
+
 
-    As an aggregate, this thins out copies before the shuffle and carries only the columns that
-    later steps use.
-    """
+def tally_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`first_copies`, with each key's number of ``copies``."""
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*firsts, F.count("*").alias("copies"))

@@ -1,6 +1,6 @@
 """From raw messages to typed events and rejects. Everything here works on tables and streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,7 +30,8 @@ class Validated:
     def rejects(self) -> DataFrame:
         """The invalid rows, with their untouched payload and the first rule it breaks."""
         invalid = self.rows.where(F.isnotnull("error_reason"))
-        return invalid.drop(*self.contract.fields, *self._texts)
+        readable = invalid.withColumn("raw_payload", F.make_valid_utf8("raw_payload"))
+        return readable.drop(*self.contract.fields, *self._texts)
 
     @property
     def verdicts(self) -> DataFrame:
@@ -44,51 +45,66 @@ class Validated:
         return [f"{name}_text" for name, sql in self.contract.fields.items() if sql == "timestamp"]
 
 
-def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def with_json_fields(
+    rows: DataFrame, parsed: Column, fields_of: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Add the columns that ``fields_of`` takes from a parsed object, parsing each row only once.
 
     Catalyst copies an expression into every filter that uses it, which would parse a payload
-    again for each rule. It does not look through a generator, here of exactly one row.
+    again for each rule. It does not look through a generator, so the finished columns pass through
+    one that yields exactly one row. Computing them inside it would make its generated method too
+    long for the JVM to compile, and the whole stage twice as slow.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline_outer(F.array(values)))
+    fields = fields_of(F.col("_object"))
+    computed = (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_object", payloads.whole_object(F.col("_parsed")))
+        .withColumns(dict(fields))
+    )
+    finished = F.struct(*[F.col(f"`{name}`") for name in fields])
+    return computed.select(*rows.columns, F.inline_outer(F.array(finished)))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Turn a message's topic and bytes into ``source_topic`` and the text ``raw_payload``."""
+def _unwrap(messages: DataFrame) -> DataFrame:
     return (
-        messages.withColumn("raw_payload", payloads.payload_text(F.col("msg_value")))
+        messages.withColumn("raw_payload", F.col("msg_value").cast("string"))
         .withColumnRenamed("topic", "source_topic")
         .drop("msg_key", "msg_value")
     )
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Give each message's ``source_topic`` and ``raw_payload``, with U+FFFD for stray bytes."""
+    return _unwrap(messages).withColumn("raw_payload", F.make_valid_utf8("raw_payload"))
+
+
 def validate_payloads(rows: DataFrame, contract: Contract) -> Validated:
     """Read the JSON in ``raw_payload`` and apply the rules. No payload can make this fail."""
     taken = {*rows.columns, "error_reason"} & set(contract.fields)
     if taken:
         raise ValueError(f"payload fields clash with existing columns: {sorted(taken)}")
+
+    def typed_fields(record: Column) -> dict[str, Column]:
+        fields = {}
+        for name, field_type in contract.fields.items():
+            if field_type == "string":
+                fields[name] = record[name]
+            elif field_type == "timestamp":
+                fields[name] = parse_iso_time(record[name])
+                fields[f"{name}_text"] = record[name]
+            else:
+                fields[name] = payloads.strict_scalar(record[name], field_type)
+        return fields
+
     wire = ", ".join(f"`{name}` {payloads.wire_type(t)}" for name, t in contract.fields.items())
     parsed = payloads.parse_enclosed(F.col("raw_payload"), f"struct<{wire}>")
-    record = payloads.whole_object(F.col("_parsed"))
-
-    fields = {}
-    for name, field_type in contract.fields.items():
-        if field_type == "string":
-            fields[name] = record[name]
-        elif field_type == "timestamp":
-            fields[name] = parse_iso_time(record[name])
-            fields[f"{name}_text"] = record[name]
-        else:
-            fields[name] = payloads.strict_scalar(record[name], field_type)
-
-    typed = compute_once(compute_once(rows, {"_parsed": parsed}), fields).drop("_parsed")
+    typed = with_json_fields(rows, parsed, typed_fields)
     return Validated(typed.withColumn("error_reason", first_broken(contract.rules)), contract)
 
 
 def validate_messages(messages: DataFrame, contract: Contract) -> Validated:
     """Validate a topic against any contract. Rows keep their position in the topic."""
-    return validate_payloads(decode_messages(messages), contract)
+    return validate_payloads(_unwrap(messages), contract)
 
 
 def validate_events(messages: DataFrame, kind: EventKind) -> Validated:

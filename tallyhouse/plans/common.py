@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.events import DEAD_LETTER_TOPIC, EVENT_KINDS, ORDER, PAYMENT, EventKind
+from tallyhouse.operators import publishing
 from tallyhouse.operators.dedup import counted_events
 from tallyhouse.operators.parsing import union_kinds, validate_events
 from tallyhouse.operators.skew import Skew, measure_skew
 from tallyhouse.sources import tables
-from tallyhouse.sources.files import read_folder
+from tallyhouse.sources.files import read_folder, tasks_to_fill_cores
 from tallyhouse.sources.keyed import ParquetTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.topics import FolderTopic, Topic
@@ -22,18 +23,33 @@ TOPIC_TABLES = {ORDER: tables.ORDER_MESSAGES, PAYMENT: tables.PAYMENT_MESSAGES}
 JOURNAL_TABLES = {ORDER: tables.ORDER_EVENTS, PAYMENT: tables.PAYMENT_EVENTS}
 
 
+def recorded_topic(spark: SparkSession, data_dir: str, kind: EventKind) -> FolderTopic:
+    """The order or payment topic as the data folder holds it."""
+    path = TOPIC_TABLES[kind].path(data_dir)
+    return FolderTopic(kind.topic, path, tasks=tasks_to_fill_cores(spark, path))
+
+
 def read_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
-    return {kind: table.read(spark, data_dir) for kind, table in TOPIC_TABLES.items()}
+    return {kind: recorded_topic(spark, data_dir, kind).read(spark) for kind in EVENT_KINDS}
 
 
 def stream_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
-    return {kind: table.stream(spark, data_dir) for kind, table in TOPIC_TABLES.items()}
+    return {kind: recorded_topic(spark, data_dir, kind).stream(spark) for kind in EVENT_KINDS}
 
 
 def read_journals(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
     return {kind: table.read(spark, data_dir) for kind, table in JOURNAL_TABLES.items()}
 
 
+def outgoing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both journals after the producer's checks, dealt out to all cores for encoding."""
+    journals = read_journals(spark, data_dir)
+    for kind, table in JOURNAL_TABLES.items():
+        if tasks := tasks_to_fill_cores(spark, table.path(data_dir)):
+            journals[kind] = journals[kind].repartition(tasks, "record_id")
+    return publishing.outgoing_events(journals)
+
+
 def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of both topics with its ``event_type``, and its fields or ``error_reason``."""
     topics = read_topics(spark, data_dir)

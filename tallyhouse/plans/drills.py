@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT, EventKind
 from tallyhouse.functions.times import DAY, HOUR, floor_time
-from tallyhouse.plans.common import TOPIC_TABLES, Outputs
+from tallyhouse.plans.common import TOPIC_TABLES, Outputs, recorded_topic
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import MINUTE_METRICS, ORDER_MESSAGES, PRODUCT_WINDOW_METRICS
 from tallyhouse.streaming import marketplace
@@ -24,7 +24,8 @@ _log = logging.getLogger(__name__)
 def _replay(
     spark: SparkSession, data_dir: str, kind: EventKind, delivery: Column, outputs: Outputs
 ) -> Replay:
-    return Replay(TOPIC_TABLES[kind].read(spark, data_dir), delivery, kind.topic, outputs.folder)
+    messages = recorded_topic(spark, data_dir, kind).read(spark)
+    return Replay(messages, delivery, kind.topic, outputs.folder)
 
 
 def _arrival_block(length: timedelta) -> Column:
@@ -69,8 +70,8 @@ def stream_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     table = outputs.empty_table(PRODUCT_WINDOW_METRICS)
 
     def run(target: KeyedTable, progress: Outputs) -> None:
-        flow = marketplace.product_window_flow(ORDER_MESSAGES.stream(spark, data_dir), target)
-        progress.drain([flow], ORDER_MESSAGES)
+        messages = recorded_topic(spark, data_dir, ORDER).stream(spark)
+        progress.drain([marketplace.product_window_flow(messages, target)], ORDER_MESSAGES)
 
     crashing = _CrashAfterWrite(table)
     try:

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.events import ARRIVAL_ORDER, ORDER, PAYMENT, EventKind
+from tallyhouse.events import ARRIVAL_ORDER, JOURNAL_ORDER, ORDER, PAYMENT, EventKind
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.operators import metrics, parsing
 from tallyhouse.operators.dead_letters import redrive
-from tallyhouse.operators.dedup import counted_events, first_copies
+from tallyhouse.operators.dedup import first_copies, tally_copies, usable_events
 from tallyhouse.operators.rules import Contract, Rule
 from tallyhouse.plans import common
-from tallyhouse.sources.tables import DEAD_LETTER_MESSAGES, ORDER_MESSAGES
+from tallyhouse.sources.tables import DEAD_LETTER_MESSAGES
 
 _POSITION = ("partition_id", "log_offset")
 
 
 def _valid(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
-    return parsing.validate_events(common.TOPIC_TABLES[kind].read(spark, data_dir), kind).accepted
+    messages = common.recorded_topic(spark, data_dir, kind).read(spark)
+    return parsing.validate_events(messages, kind).accepted
 
 
 def _counted(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
@@ -25,7 +26,8 @@ def _counted(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of both topics as readable text, for inspecting and searching raw traffic."""
-    messages = parsing.decode_messages(parsing.union_kinds(common.read_topics(spark, data_dir)))
+    topics = {kind: table.read(spark, data_dir) for kind, table in common.TOPIC_TABLES.items()}
+    messages = parsing.decode_messages(parsing.union_kinds(topics))
     return messages.select("event_type", *_POSITION, "source_topic", "raw_payload")
 
 
@@ -60,14 +62,19 @@ def custom_contract(
             Rule("bad amount", (F.col("amount") > 0) & (F.col("amount") <= 1000)),
         ],
     )
-    validated = parsing.validate_messages(ORDER_MESSAGES.read(spark, data_dir), contract)
+    messages = common.recorded_topic(spark, data_dir, ORDER).read(spark)
+    validated = parsing.validate_messages(messages, contract)
     return validated.verdicts.select(*_POSITION, "error_reason", *contract.fields)
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable record of every journalled order and payment, and its number of copies."""
-    journals = common.read_journals(spark, data_dir)
-    firsts = parsing.union_kinds({kind: counted_events(journals[kind]) for kind in journals})
+    firsts = parsing.union_kinds(
+        {
+            kind: tally_copies(usable_events(journal), ["event_id"], JOURNAL_ORDER)
+            for kind, journal in common.read_journals(spark, data_dir).items()
+        }
+    )
     return firsts.select(
         "event_type", "event_id", "record_id", "order_id", "amount", "event_time", "copies"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT
-from tallyhouse.operators.dedup import first_copies
+from tallyhouse.operators.dedup import tally_copies
 from tallyhouse.plans.common import Outputs, journal_skew
 from tallyhouse.sources.tables import OFFSET_SNAPSHOTS, ORDER_EVENTS, PAYMENT_EVENTS
 from tallyhouse.streaming import lag_watch, matching, order_status, orders
@@ -15,7 +15,7 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, data_dir, "retry-filter")
     journal = ORDER_EVENTS.stream(spark, data_dir)
     outputs.drain([orders.retry_filter_flow(journal, outputs.path(ORDER_EVENTS))], ORDER_EVENTS)
-    passed = first_copies(outputs.appended(ORDER_EVENTS), ["event_id"], orders.RECORDING_ORDER)
+    passed = tally_copies(outputs.appended(ORDER_EVENTS), ["event_id"], orders.RECORDING_ORDER)
     return passed.select("event_id", "record_id", F.col("copies").alias("passed_on"))
 
 

@@ -10,31 +10,33 @@ from tallyhouse.plans import common
 from tallyhouse.sources import jsonl
 
 
-def _outgoing(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.outgoing_events(common.read_journals(spark, data_dir))
 
 
 def check_outgoing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal records that the producer refuses to publish, and why."""
-    refused = publishing.refused(_outgoing(spark, data_dir))
+    refused = publishing.refused(_checked(spark, data_dir))
     return refused.select("event_type", "record_id", "error_reason")
 
 
 def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders and payments a publishing run would send."""
-    return publishing.count_sendable(_outgoing(spark, data_dir))
+    return publishing.count_sendable(_checked(spark, data_dir))
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both journals to their topics, and return the messages as a consumer finds them."""
     topics = common.Outputs(spark, data_dir, "publish").event_topics()
-    publishing.publish(_outgoing(spark, data_dir), topics)
+    publishing.publish(common.outgoing_events(spark, data_dir), topics)
     messages = union_kinds({kind: topic.read(spark) for kind, topic in topics.items()})
     payload = F.col("msg_value").cast("string")
-    return messages.select(
+    fields = F.from_json(payload, "event_id string, event_time string")
+    return messages.withColumn("fields", fields).select(
         "topic",
         F.col("msg_key").cast("string"),
-        F.json_tuple(payload, "event_id", "event_time").alias("event_id", "event_time_text"),
+        "fields.event_id",
+        F.col("fields.event_time").alias("event_time_text"),
         payload.alias("payload"),
     )
 
@@ -45,6 +47,6 @@ def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     Standard JSON has no NaN or infinity, so events with such amounts stay out of the files.
     """
     path = common.Outputs(spark, data_dir, "export").folder
-    events = publishing.sendable(_outgoing(spark, data_dir)).where(is_finite("amount"))
+    events = publishing.sendable(common.outgoing_events(spark, data_dir)).where(is_finite("amount"))
     jsonl.write_lines(publishing.serialize_events(events), path)
     return jsonl.read_events(spark, path)

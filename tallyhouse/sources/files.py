@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark cuts files into splits no smaller than the first size. Below the second, starting another
+# task takes longer than its share of the work. Both are bytes of compressed input.
+_SMALLEST_SPLIT = 4 * 1024**2
+_WORTH_A_TASK = 128 * 1024
+
 
 class SharedPath:
     """A file or folder on local disk, HDFS or an object store."""
@@ -24,6 +29,9 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def children(self) -> list[str]:
         """Sorted names in the folder; none if it does not exist."""
         if not self.exists():
@@ -43,10 +51,25 @@ class SharedPath:
         if self._files.exists(target) or not self._files.rename(self._path, target):
             raise OSError(f"cannot move {self._path.toString()} to {destination}")
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
 
+def tasks_to_fill_cores(spark: SparkSession, path: str) -> int | None:
+    """How many tasks should share costly per-row work on files that have too few splits.
+
+    None if the files' own splits will do, as they do for any large input.
+    """
+    files = SharedPath(spark, path)
+    size = files.size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+    splits = max(files.file_count(), size // _SMALLEST_SPLIT)
+    return tasks if tasks >= 2 * max(splits, 1) else None
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,6 +1,9 @@
 """Tables that are written by key, so that delivering an update twice changes nothing."""
 
+import time
+from collections import deque
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from threading import Lock
 from typing import NamedTuple, Protocol
@@ -47,6 +50,10 @@ class _Commit(NamedTuple):
     last: int
     folder: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.last:012}-{self.first}-{self.folder}"
+
 
 class ParquetTable:
     """A keyed table in plain Parquet, for clusters without a database or a table format.
@@ -54,18 +61,31 @@ class ParquetTable:
     A write puts its rows in a new folder under ``data`` and then names it in an empty file under
     ``commits``. Readers see named folders only and take each key from the newest, so an upsert
     costs as much as its own rows and a crash leaves the table as it was. Beyond ``fold_after``
-    folders, the recent ones are merged into one. Nothing is ever deleted; see :meth:`unused`.
+    folders, the recent ones are merged into one.
+
+    A folder that this instance wrote is removed ``keep_for`` after it was superseded, which is how
+    long a query may go on reading it. Those of earlier runs are left alone; see :meth:`unused`.
 
     Flows that write to one table must share one instance; anyone may read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, fold_after: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        fold_after: int = 24,
+        keep_for: timedelta = timedelta(hours=1),
+    ) -> None:
         self.path = path
         self.spec = spec
         self._spark = spark
         self._fold_after = fold_after
+        self._keep_for = keep_for
         self._lock = Lock()
         self._own_view: list[_Commit] | None = None
+        self._own_commits: set[_Commit] = set()
+        self._expiring: deque[tuple[float, _Commit]] = deque()
 
     def read(self) -> DataFrame:
         return self._merge(self._own_view or self._list_commits())
@@ -73,6 +93,7 @@ class ParquetTable:
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
         if self._scan(folder).isEmpty():
+            SharedPath(self._spark, self._data_path(folder)).remove()
             return
         with self._lock:
             self._commit(folder, supersedes=0)
@@ -94,6 +115,9 @@ class ParquetTable:
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
+    def _marker(self, commit: _Commit) -> SharedPath:
+        return SharedPath(self._spark, f"{self.path}/commits/{commit.name}")
+
     def _scan(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self.spec.ddl).parquet(self._data_path(folder))
 
@@ -108,8 +132,22 @@ class ParquetTable:
         kept = commits[: len(commits) - supersedes]
         first = kept[-1].last + 1 if kept else 1
         last = commits[-1].last + 1 if commits else 1
-        SharedPath(self._spark, f"{self.path}/commits/{last:012}-{first}-{folder}").create_empty()
-        self._own_view = [*kept, _Commit(first, last, folder)]
+        commit = _Commit(first, last, folder)
+        self._marker(commit).create_empty()
+        self._own_view = [*kept, commit]
+        self._own_commits.add(commit)
+        self._retire(commits[len(kept) :])
+
+    def _retire(self, superseded: Sequence[_Commit]) -> None:
+        """Start the wait for this instance's superseded folders, and remove those past it."""
+        now = time.monotonic()
+        due = now + self._keep_for.total_seconds()
+        self._expiring.extend((due, commit) for commit in superseded if commit in self._own_commits)
+        while self._expiring and self._expiring[0][0] <= now:
+            _, commit = self._expiring.popleft()
+            self._own_commits.remove(commit)
+            self._marker(commit).remove()
+            SharedPath(self._spark, self._data_path(commit.folder)).remove()
 
     def _list_commits(self) -> list[_Commit]:
         """The commits that no later one supersedes, oldest first."""

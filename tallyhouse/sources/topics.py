@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,39 +18,60 @@ from tallyhouse.sources.tables import MESSAGES
 
 
 class Topic(Protocol):
+    name: str
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream."""
 
-    def append(self, messages: DataFrame) -> None:
-        """Send messages, from the executors."""
+    def append(self, messages: DataFrame) -> int:
+        """Send messages from the executors, and tell how many there were."""
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that sends a stream of messages."""
 
 
+def _send(rows: DataFrame, **options: str) -> int:
+    tally = Observation()
+    rows.observe(tally, F.count("*").alias("messages")).write.save(mode="append", **options)
+    return tally.get.get("messages", 0)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in Parquet files, for archived traffic and for running without a broker."""
+    """A topic in Parquet files, for archived traffic and for running without a broker.
+
+    ``files_per_batch`` limits a micro-batch. ``tasks`` deals the messages out to that many tasks,
+    which pays when there are too few files to keep the cores busy with parsing.
+
+    Fill a folder either by :meth:`append` or by one stream: once a stream has written to it, Spark
+    shows readers only the files in that stream's log.
+    """
 
     name: str
     path: str
     files_per_batch: int | None = None
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_folder(spark, self.path, MESSAGES.ddl)
+        return self._deal(read_folder(spark, self.path, MESSAGES.ddl))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_folder(spark, self.path, MESSAGES.ddl, self.files_per_batch)
+        return self._deal(stream_folder(spark, self.path, MESSAGES.ddl, self.files_per_batch))
 
-    def append(self, messages: DataFrame) -> None:
-        self._stamp(messages).write.mode("append").parquet(self.path)
+    def append(self, messages: DataFrame) -> int:
+        return _send(self._stamp(messages), format="parquet", path=self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._stamp(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _deal(self, messages: DataFrame) -> DataFrame:
+        if self.tasks is None:
+            return messages
+        return messages.repartition(self.tasks, "partition_id", "log_offset")
+
     def _stamp(self, messages: DataFrame) -> DataFrame:
         stamps = {"topic": F.lit(self.name), "appended_at": F.current_timestamp()}
         return messages.withColumns(stamps).select(
@@ -71,34 +92,43 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._consume(spark.read)
+        return from_kafka(spark.read.load(format="kafka", **self.consumer_options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._consume(spark.readStream)
+        return from_kafka(spark.readStream.load(format="kafka", **self.consumer_options))
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame) -> int:
         # Ranges keep a key's messages in order in one task, yet split a key too large for one.
         ordered = messages.orderBy("msg_key", "partition_id", "log_offset")
-        self._connect(self._records(ordered).write, topic=self.name).mode("append").save()
+        return _send(to_kafka(ordered), format="kafka", **self.producer_options)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._connect(self._records(messages).writeStream, topic=self.name)
-
-    def _connect(self, reader_or_writer, **defaults: str):
-        options = {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
-        return reader_or_writer.format("kafka").options(**options)
-
-    def _consume(self, reader) -> DataFrame:
-        records = self._connect(reader, subscribe=self.name, startingOffsets="earliest").load()
-        return records.select(
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("log_offset"),
-            "topic",
-            F.col("timestamp").alias("appended_at"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-        )
+        return to_kafka(messages).writeStream.format("kafka").options(**self.producer_options)
+
+    @property
+    def consumer_options(self) -> dict[str, str]:
+        return self._options(subscribe=self.name, startingOffsets="earliest")
+
+    @property
+    def producer_options(self) -> dict[str, str]:
+        return self._options(topic=self.name)
+
+    def _options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The Kafka connector's rows as messages."""
+    return records.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        "topic",
+        F.col("timestamp").alias("appended_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
+
 
-    @staticmethod
-    def _records(messages: DataFrame) -> DataFrame:
-        return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as the Kafka connector takes them. The broker picks the partition from the key."""
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

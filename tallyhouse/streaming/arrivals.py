@@ -17,7 +17,7 @@ from tallyhouse.sources.files import SharedPath, stream_folder
 CLOCK_SHIFT = timedelta(days=730_485)
 
 _END_OF_TIME_MICROS = 2**62
-_LANES_PER_ID = 64
+_LANES_PER_ID = 4096
 
 # Flows that deduplicate here need this. Spark's pre-flight check refuses every sort on a
 # stream, even one within the tasks of a micro-batch, which the engine runs correctly.
