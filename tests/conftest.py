@@ -1,12 +1,28 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
-from tallyhouse.session import build_session, scoped_conf
+from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# These make small inputs take the paths meant for large ones: salted keys and no broadcasts.
+AT_SCALE = {
+    HOT_KEY_ROWS: "5",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def _session_with(spark, conf):
+    session = spark.newSession()
+    for key, value in conf.items():
+        session.conf.set(key, value)
+    return session
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +31,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -28,22 +44,44 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths meant for large ones: salted keys and no broadcasts."""
-    limits = {HOT_KEY_ROWS: "5", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with scoped_conf(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+    """A session that treats small inputs as large."""
+    return _session_with(spark, AT_SCALE)
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dirs(tmp_path_factory):
+    return {
+        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+@pytest.fixture
+def data_dir(data_dirs, tables):
+    return data_dirs[tables]
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def job_runs(request, spark, data_dirs):
+    """A small job mostly plans, on one core. So all selected ones run ahead, a few at a time."""
+
+    def run(job, tables):
+        session = _session_with(spark, AT_SCALE if tables == "awkward" else {})
+        return job(session, data_dirs[tables]).toArrow()
+
+    wanted = dict.fromkeys(
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=min(5, os.cpu_count()))
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job_runs, job, tables):
+    """The rows of ``job`` over ``tables``, in a test marked with ``support.running``."""
+    return job_runs[job, tables].result()

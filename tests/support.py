@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,9 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import tables
+from tallyhouse.sources.files import stream_folder
 from tallyhouse.sources.tables import TableSpec
 
 INPUT_TABLES = (
@@ -45,6 +48,14 @@ _ARROW_TYPES = {
 _positions = count(1)
 
 
+def running(jobs: Iterable[Callable], *table_sets: str) -> pytest.MarkDecorator:
+    """Repeat a test for each job's ``result`` over each of the ``data_dirs`` named."""
+    cases = [
+        pytest.param(job, name, id=f"{job.__name__}-{name}") for name in table_sets for job in jobs
+    ]
+    return pytest.mark.parametrize(("job", "tables"), cases)
+
+
 def at(minutes: float = 0, seconds: float = 0, micros: int = 0) -> datetime:
     """An instant relative to ``NOON``."""
     return NOON + timedelta(minutes=minutes, seconds=seconds, microseconds=micros)
@@ -103,6 +114,36 @@ def write_tables(folder: Path, **rows_by_table: Sequence[dict | tuple]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A folder that a stream reads and that a test fills, one file per delivery."""
+
+    def __init__(self, folder: Path, spec: TableSpec) -> None:
+        folder.mkdir()
+        self._folder = folder
+        self._spec = spec
+        self._deliveries = count(1)
+
+    def deliver(self, *rows: dict | tuple) -> None:
+        number = next(self._deliveries)
+        file = self._folder / f"{number}.parquet"
+        pq.write_table(arrow_table(self._spec, rows), file)
+        os.utime(file, (number, number))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """One micro-batch per delivery."""
+        return stream_folder(spark, str(self._folder), self._spec.ddl, files_per_batch=1)
+
+
+def counted(spec: TableSpec, data_dir: str) -> list[dict]:
+    """A journal's first usable row of each event, found in plain Python."""
+    firsts = {}
+    for row in sorted(read_rows(spec, data_dir), key=lambda row: row["record_id"]):
+        is_sound = row["event_id"] and row["event_time"] and 0 < (row["amount"] or 0) < 1e22
+        if is_sound and row.get("status", "failed") in ("succeeded", "failed"):
+            firsts.setdefault(row["event_id"], row)
+    return list(firsts.values())
+
+
 def read_rows(spec: TableSpec, data_dir: str) -> list[dict]:
     return pq.read_table(spec.path(data_dir)).to_pylist()
 
@@ -140,10 +181,10 @@ def _same_value(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:
     """The rows are equal in any order, floats to nine digits."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert list(actual.schema.names) == expected.column_names
         expected = rows_of(expected)
     found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
