@@ -1,15 +1,16 @@
 """Products that are bought together. A basket is the set of distinct products of one order.
 
 Listing the pairs of a basket is quadratic in its size, so that is done for small baskets only.
-Large ones are handled exactly by other means: they are searched for pairs that are known from
-elsewhere, and yield new pairs only among products that recur in other large baskets.
+Large ones are counted exactly by other means: they are searched for candidate pairs. A pair that
+shares two baskets lies in a small one or in the smaller of two large ones, so the largest basket
+proposes no candidate, and the others only among products that a still larger one holds too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_text
-from tallyhouse.operators.skew import LANE, measure_skew, skew_join
+from tallyhouse.operators.skew import LANE, Skew, measure_skew, skew_join
 from tallyhouse.workspace import materialize
 
 _PAIR = ["product_a", "product_b"]
@@ -26,6 +27,7 @@ def bought_together(orders: DataFrame, min_baskets: int = 2, small_basket: int =
     items = materialize(named.select("order_id", "product_id").distinct(), "basket-items")
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     baskets, largest = sizes.agg(F.count("*"), F.max("size")).first()
+    skew = measure_skew(items, ["product_id"])
 
     if (largest or 0) <= small_basket:
         pairs = _pairs_in_small(items)
@@ -34,18 +36,25 @@ def bought_together(orders: DataFrame, min_baskets: int = 2, small_basket: int =
         sized = materialize(skew_join(items, large, ["order_id"], ["product_id"], "left"), "sized")
         pairs = _add_large_baskets(
             _pairs_in_small(sized.where(F.isnull("size"))),
-            sized.where(F.isnotnull("size")).drop("size"),
-            small_basket,
+            sized.where(F.isnotnull("size")),
+            skew,
+            lane_size=small_basket,
         )
 
-    pairs = pairs.where(F.col("baskets_both") >= min_baskets)
+    frequent = pairs.where(F.col("baskets_both") >= min_baskets)
+    lift = F.col("baskets_both") * float(baskets) / F.col("baskets_a") / F.col("baskets_b")
+    return _with_basket_counts(frequent, items, skew).select(
+        *_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift")
+    )
+
+
+def _with_basket_counts(pairs: DataFrame, items: DataFrame, skew: Skew) -> DataFrame:
+    """Add how many of these baskets hold each product, and drop pairs for which either is 0."""
     popularity = items.groupBy("product_id").count()
-    skew = measure_skew(items, ["product_id"])
     for side in "ab":
         counts = popularity.toDF(f"product_{side}", f"baskets_{side}")
         pairs = skew_join(pairs, counts, [f"product_{side}"], _PAIR, skew=skew)
-    lift = F.col("baskets_both") * float(baskets) / F.col("baskets_a") / F.col("baskets_b")
-    return pairs.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+    return pairs
 
 
 def _pairs_in_small(items: DataFrame) -> DataFrame:
@@ -59,39 +68,43 @@ def _pairs_in_small(items: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_large(items: DataFrame, lane_size: int) -> DataFrame:
-    """Pairs that share two or more large baskets. Each basket is spread over several tasks."""
-    recurring = items.groupBy("product_id").count().where(F.col("count") > 1)
-    core = materialize(
-        skew_join(items, recurring, ["product_id"], ["order_id"], "left_semi"), "recurring"
-    )
-    lanes = core.groupBy("order_id").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    core = skew_join(core, lanes, ["order_id"], ["product_id"])
-    one_lane = F.pmod(F.xxhash64("product_id"), "lanes")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    left = core.select("order_id", F.col("product_id").alias("product_a"), one_lane.alias(LANE))
-    right = core.select("order_id", F.col("product_id").alias("product_b"), every_lane.alias(LANE))
-    return (
-        left.join(right, ["order_id", LANE])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(_PAIR)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*_PAIR)
-    )
+def _candidates_in_large(items: DataFrame, skew: Skew, lane_size: int) -> DataFrame:
+    """Pairs that may share a larger basket too. Each basket is spread over several tasks."""
+    rank = F.struct("size", "order_id")
+    largest = items.groupBy("product_id").agg(F.max(rank).alias("largest"))
+    ranked = skew_join(items, largest, ["product_id"], ["order_id"], skew=skew)
+    in_larger = ranked.where(rank < F.col("largest")).select("order_id", "product_id")
+    recurring = materialize(in_larger, "recurring")
+    sizes = recurring.groupBy("order_id").agg(F.count("*").alias("size"))
+    recurring = skew_join(recurring, sizes, ["order_id"], ["product_id"])
+
+    lanes = F.ceil(F.col("size") / lane_size)
+    one_lane = F.pmod(F.xxhash64("product_id"), lanes).alias(LANE)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias(LANE)
+    left = recurring.select("order_id", F.col("product_id").alias("product_a"), one_lane)
+    right = recurring.select("order_id", F.col("product_id").alias("product_b"), every_lane)
+    both = left.join(right, ["order_id", LANE])
+    return both.where(F.col("product_a") < F.col("product_b")).select(*_PAIR)
 
 
-def _add_large_baskets(pairs: DataFrame, items: DataFrame, lane_size: int) -> DataFrame:
-    """Raise the counts from small baskets by the large baskets that hold both products."""
+def _add_large_baskets(pairs: DataFrame, items: DataFrame, skew: Skew, lane_size: int) -> DataFrame:
+    """Raise the counts from small baskets by the large baskets that hold both products.
+
+    For each candidate, the baskets of its rarer product are searched for the other one.
+    """
     pairs = materialize(pairs, "small-pairs")
-    candidates = pairs.select(*_PAIR).union(_pairs_between_large(items, lane_size)).distinct()
-    with_first = skew_join(
-        materialize(candidates, "candidates"),
-        items.toDF("order_id", "product_a"),
-        ["product_a"],
-        ["product_b"],
+    candidates = pairs.select(*_PAIR).union(_candidates_in_large(items, skew, lane_size)).distinct()
+    a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
+    searches = _with_basket_counts(candidates, items, skew).select(
+        *_PAIR,
+        F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("rarer"),
+        F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("other"),
+    )
+    contents = items.select("order_id", "product_id")
+    holders = contents.toDF("order_id", "rarer")
+    with_both = skew_join(searches, holders, ["rarer"], _PAIR, skew=skew).join(
+        contents.toDF("order_id", "other"), ["order_id", "other"], "left_semi"
     )
-    with_both = with_first.join(items.toDF("order_id", "product_b"), ["order_id", "product_b"])
     return (
         pairs.unionByName(with_both.select(*_PAIR, F.lit(1).alias("baskets_both")))
         .groupBy(_PAIR)

@@ -1,8 +1,11 @@
-"""Graph algorithms as repeated joins. Every pass is stored, so a lost executor costs only one."""
+"""Graph algorithms in passes. Every pass is stored, so a lost executor costs only one."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import measure_skew, skew_join
@@ -11,43 +14,81 @@ from tallyhouse.workspace import materialize
 _STEPS_PER_PASS = 6
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str, right: str, links_per_task: int = 250_000
+) -> DataFrame:
     """For each ``node`` that has a link to another, its ``component``, named by some member.
 
-    A pass merges the nodes that agree on their neighbour with the lowest hash. That about halves
-    even a plain chain, so the number of passes grows with the logarithm of a component's size.
+    In a pass, every task merges the links that it happens to hold into groups. Groups that share a
+    node are linked in the next pass. Even where no task sees two adjacent links, a third of a chain
+    goes each time, and a node with any number of links reaches one task once per group only.
     """
-    directions = F.array(
-        F.struct(F.col(left).alias("node"), F.col(right).alias("other")),
-        F.struct(F.col(right).alias("node"), F.col(left).alias("other")),
-    )
-    edges = links.select(F.inline(directions))
+    ends = links.select(F.col(left).alias("node"), F.col(right).alias("other"))
+    edges = materialize(ends.where(F.col("node") != F.col("other")), "links")
     passes = []
-    while True:
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
-        skew = measure_skew(edges, ["node"])
-        if not skew.rows:
-            break
-        candidates = [
-            F.struct(F.xxhash64(F.lit(len(passes)), end).alias("hash"), F.col(end).alias("name"))
-            for end in ("node", "other")
-        ]
-        labels = edges.groupBy("node").agg(F.min(F.least(*candidates))["name"].alias("label"))
-        passes.append((labels, skew))
-        # Edges run both ways, so relabelling one end and swapping, twice, relabels both.
-        for _ in range(2):
-            relabelled = skew_join(edges, labels, ["node"], ["other"], skew=skew)
-            edges = relabelled.select(F.col("other").alias("node"), F.col("label").alias("other"))
-
-    components = edges.toDF("node", "component")
-    for labels, skew in reversed(passes):
+    while count := edges.count():
+        shares = edges.coalesce(math.ceil(count / links_per_task))
+        groups = _local_groups(shares, seed=len(passes), chunk_size=2 * links_per_task)
+        by_hash = Window.partitionBy("node").orderBy("hash", "group")
+        ranked = groups.select(
+            "node",
+            "group",
+            F.first("group").over(by_hash).alias("label"),
+            F.row_number().over(by_hash).alias("rank"),
+        )
+        stored = materialize(ranked, "groups")
+        passes.append(stored.where(F.col("rank") == 1).select("node", "label"))
+        overlaps = stored.where(F.col("group") != F.col("label"))
+        edges = overlaps.select(F.col("group").alias("node"), F.col("label").alias("other"))
+
+    components = (passes.pop() if passes else edges).toDF("node", "component")
+    for labels in reversed(passes):
         merged = components.toDF("label", "component")
-        components = skew_join(labels, merged, ["label"], ["node"], "left", skew).select(
+        components = skew_join(labels, merged, ["label"], ["node"], "left").select(
             "node", F.coalesce("component", "label").alias("component")
         )
     return components
 
 
+def _local_groups(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """Each ``node`` of a chunk of edges, with the lowest ``hash`` and its node in the same group.
+
+    Edges must come straight from files, so that a task that runs again cuts the same chunks.
+    """
+
+    def group(chunk: pa.Table) -> pa.RecordBatch:
+        names = pa.concat_arrays(chunk["node"].chunks + chunk["other"].chunks).dictionary_encode()
+        ends = names.indices.to_numpy()
+        hashes = np.zeros(len(names.dictionary), np.int64)
+        hashes[ends] = np.concatenate([chunk["node_hash"], chunk["other_hash"]])
+        # Nodes are renumbered in the order of their hashes, and point to ever lower numbers.
+        by_hash = np.argsort(hashes, kind="stable")
+        one, other = np.argsort(by_hash)[ends].reshape(2, -1)
+        root = np.arange(len(hashes))
+        while (root[one] != root[other]).any():
+            lower, higher = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        nodes, lowest = names.dictionary.take(by_hash), hashes[by_hash][root]
+        return pa.record_batch({"node": nodes, "group": nodes.take(root), "hash": lowest})
+
+    def group_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield group(pa.Table.from_batches(chunk))
+                chunk = []
+        if chunk:
+            yield group(pa.Table.from_batches(chunk))
+
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    node_type = edges.schema["node"].dataType.simpleString()
+    schema = f"node {node_type}, group {node_type}, hash bigint"
+    return edges.withColumns(hashes).mapInArrow(group_chunks, schema)
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run share of visits, as ``score``, in a random walk along ``links``.
 

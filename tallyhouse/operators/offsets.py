@@ -91,7 +91,7 @@ def stalls(snapshots: DataFrame, at_least: timedelta = MINUTE) -> DataFrame:
     A stall is made up for by the first later commit that steps over the end offset at which the
     stall ended. Offset cells turn that search into an equi-join.
     """
-    samples = _with_lag(snapshots).distinct()
+    samples = _with_lag(snapshots.dropna().distinct())
     peaks = {"peak_lag": F.col("lag"), "last": F.struct("scraped_at", "end_offset")}
     stuck_at = F.when(F.col("lag") > 0, F.col("committed_offset"))
     periods = (

@@ -36,8 +36,12 @@ class Sequences:
     def cut_at(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
     ) -> Self:
-        """Cut wherever ``slice_of`` changes. It must never fall as ``order`` rises."""
-        return cls(rows.withColumn(_SLICE, slice_of), keys, order)
+        """Cut wherever ``slice_of`` changes. It must never fall as ``order`` rises.
+
+        Rows without a slice are left out. The slices and their summaries then come from the same
+        filtered rows, which lets Spark compute any shuffle behind them once for both.
+        """
+        return cls(rows.withColumn(_SLICE, slice_of).where(F.isnotnull(_SLICE)), keys, order)
 
     @classmethod
     def cut_hourly(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Self:
