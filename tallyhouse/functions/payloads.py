@@ -4,9 +4,14 @@ Left to itself, ``from_json`` ignores whatever follows the first value, accepts
 reads the text ``"NaN"`` as a number. None of that may pass for a valid event.
 """
 
+from collections.abc import Mapping
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.predicates import is_finite
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
 # For each scalar SQL type, the kinds of variant that count as a value of it.
@@ -18,22 +23,30 @@ _SCALAR_KINDS = {
 }
 FIELD_TYPES = ("string", "timestamp", *_SCALAR_KINDS)
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# The key of the object that is put behind each payload. No sender can know it, so a payload cannot
+# pass for whole by closing the list around it itself.
+_SEAL = f"_{token_hex(6)}"
 
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
-def parse_enclosed(text: Column, object_type: str) -> Column:
-    """Parse ``text`` as the first element of a list, where trailing text is a syntax error.
 
-    Pass the result to :func:`whole_object`.
-    """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+def _parse_enclosed(text: Column, object_type: str) -> Column:
+    """Parse ``text`` as the first element of a list, where trailing text is a syntax error."""
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',{"' + _SEAL + '":""}]}'))
     return F.from_json(enclosed, f"items array<{object_type}>, broken string", _STRICT)
 
 
+def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """Read these fields, by name and SQL type, from JSON text. Follow with :func:`whole_object`."""
+    members = ", ".join(f"`{name}` {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
+    return _parse_enclosed(text, f"struct<{members}>")
+
+
 def whole_object(parsed: Column) -> Column:
-    """What :func:`parse_enclosed` read, or null unless the text was exactly one JSON object."""
-    is_whole = parsed["broken"].isNull() & (F.array_size(parsed["items"]) == 2)
-    return F.when(is_whole, F.get(parsed["items"], 0))
+    """The object that was parsed, or null unless the text was exactly one JSON object."""
+    items = parsed["items"]
+    is_whole = parsed["broken"].isNull() & F.get(items, 1)[_SEAL].isNotNull()
+    return F.when(is_whole, F.get(items, 0))
 
 
 def wire_type(field_type: str) -> str:
@@ -48,12 +61,12 @@ def strict_scalar(value: Column, field_type: str) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """Like :func:`parse_enclosed` for an object with unknown keys; see :func:`member_types`.
+    """Like :func:`parse_object` for an object with unknown keys; see :func:`member_types`.
 
     Every string literal gets a leading ``s``, which tells ``"true"`` from ``true`` once both have
     been read as text.
     """
-    return parse_enclosed(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>")
+    return _parse_enclosed(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>")
 
 
 def member_types(members: Column) -> Column:
@@ -89,4 +102,5 @@ def object_text(record: Column, number_field: str) -> Column:
     written bare. Quotes inside text values are escaped, so the pattern cannot match there.
     """
     text = F.to_json(record, {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, f'(,"{number_field}":)"(NaN|-?Infinity)"', "$1$2")
+    unquoted = F.regexp_replace(text, f'(,"{number_field}":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(is_finite(number_field), text).otherwise(unquoted)

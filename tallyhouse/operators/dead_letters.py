@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ARRIVAL_ORDER, EventKind
-from tallyhouse.functions.payloads import parse_enclosed
+from tallyhouse.functions.payloads import parse_object
 from tallyhouse.operators.dedup import tally_copies
 from tallyhouse.operators.parsing import validate_events, validate_payloads, with_json_fields
 from tallyhouse.operators.rules import event_contract
@@ -38,8 +38,7 @@ def dead_letters(topics: Mapping[EventKind, DataFrame]) -> DataFrame:
 
 def open_letters(messages: DataFrame) -> DataFrame:
     """Add the three texts of each dead letter; all are null if it is no whole JSON object."""
-    fields = ", ".join(f"{name} string" for name in LETTER_FIELDS)
-    parsed = parse_enclosed(F.col("msg_value").cast("string"), f"struct<{fields}>")
+    parsed = parse_object(F.col("msg_value").cast("string"), dict.fromkeys(LETTER_FIELDS, "string"))
     return with_json_fields(messages, parsed, lambda letter: {n: letter[n] for n in LETTER_FIELDS})
 
 

@@ -96,9 +96,8 @@ def validate_payloads(rows: DataFrame, contract: Contract) -> Validated:
                 fields[name] = payloads.strict_scalar(record[name], field_type)
         return fields
 
-    wire = ", ".join(f"`{name}` {payloads.wire_type(t)}" for name, t in contract.fields.items())
-    parsed = payloads.parse_enclosed(F.col("raw_payload"), f"struct<{wire}>")
-    typed = with_json_fields(rows, parsed, typed_fields)
+    wire = {name: payloads.wire_type(field_type) for name, field_type in contract.fields.items()}
+    typed = with_json_fields(rows, payloads.parse_object(F.col("raw_payload"), wire), typed_fields)
     return Validated(typed.withColumn("error_reason", first_broken(contract.rules)), contract)
 
 

@@ -73,7 +73,7 @@ class Outputs:
     """The tables, topics and saved progress of one run of a job, in a new shared folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, label: str) -> None:
-        self.folder = new_folder(spark, label)
+        self.folder = new_folder(spark, label).path
         self._spark = spark
         self._data_dir = data_dir
 
@@ -81,9 +81,9 @@ class Outputs:
         return ParquetTable(self._spark, f"{self.folder}/{spec.name}", spec)
 
     def copied_table(self, spec: TableSpec) -> ParquetTable:
-        """A keyed table that starts with the rows of the input table of that name."""
+        """A keyed table that starts with the rows of an input table, which it leaves as it is."""
         table = self.empty_table(spec)
-        table.replace(spec.read(self._spark, self._data_dir))
+        table.start_from(spec.path(self._data_dir))
         return table
 
     def path(self, spec: TableSpec) -> str:

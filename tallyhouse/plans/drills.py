@@ -1,6 +1,7 @@
 """Rehearsals of restarts, crashes, late data and load, using the real flows on recorded traffic."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tallyhouse.plans.common import TOPIC_TABLES, Outputs, recorded_topic
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import MINUTE_METRICS, ORDER_MESSAGES, PRODUCT_WINDOW_METRICS
 from tallyhouse.streaming import marketplace
-from tallyhouse.streaming.flows import FlowFailed
+from tallyhouse.streaming.flows import FlowFailed, run_flows
 from tallyhouse.streaming.progress import FLOW_PROGRESS, ProgressLog
 from tallyhouse.streaming.replay import Replay, play
 
@@ -53,6 +54,8 @@ def stream_resume(
     table = outputs.empty_table(MINUTE_METRICS)
     after_stop = F.col("appended_at") >= F.lit(stop_at)
     orders, payments = (_replay(spark, data_dir, k, after_stop, outputs) for k in (ORDER, PAYMENT))
+    # The idle batch that ends the first run is what puts its lateness limit into force.
+    settings = replace(outputs.settings(*TOPIC_TABLES.values()), idle_batches=True)
     for delivery in (0, 1):
         orders.deliver(delivery)
         payments.deliver(delivery)
@@ -60,7 +63,7 @@ def stream_resume(
             marketplace.order_minute_flow(orders.topic.stream(spark), table),
             marketplace.payment_minute_flow(payments.topic.stream(spark), table),
         ]
-        outputs.drain(flows, *TOPIC_TABLES.values())
+        run_flows(spark, flows, settings)
     return table.read()
 
 

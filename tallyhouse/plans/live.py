@@ -62,6 +62,8 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.UNPAID_NOTICES),
         outputs.complete_input(),
+        # Nobody waits for these notices, and the longest period needs the least state.
+        check_every=matching.PAYMENT_DEADLINE,
         order_skew=journal_skew(spark, data_dir, ORDER, "order_id"),
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
@@ -81,11 +83,7 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lag_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices of when each consumer group's lag alert began to fire and when it resolved."""
     outputs = Outputs(spark, data_dir, "lag-watch")
-    watch = lag_watch.LagWatch(
-        readings=outputs.empty_table(lag_watch.LAG_READINGS),
-        group_lag=outputs.empty_table(lag_watch.GROUP_LAG),
-        notices=outputs.empty_table(lag_watch.LAG_NOTICES),
-    )
+    watch = lag_watch.LagWatch(outputs.empty_table)
     outputs.drain([watch.flow(OFFSET_SNAPSHOTS.stream(spark, data_dir))], OFFSET_SNAPSHOTS)
     watch.finish()
     return watch.notices.read()

@@ -1,5 +1,8 @@
 """File operations on whatever storage Spark itself is configured to reach."""
 
+from contextlib import closing
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +17,7 @@ class SharedPath:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,6 +26,10 @@ class SharedPath:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    @property
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -38,18 +46,38 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_child(self, pattern: str) -> str | None:
+        """The last name in the folder that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_empty(self) -> None:
-        """Create an empty file, and fail if there is one already."""
-        self._files.create(self._path, False).close()
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, and fail if there is one already."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(text.encode())
 
     def move_to(self, destination: str) -> None:
-        """Rename to a path that is not yet taken."""
+        """Rename, or raise ``FileExistsError`` if the destination is taken."""
         target = self._hadoop_path(destination)
         if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise OSError(f"cannot move {self._path.toString()} to {destination}")
+            error = FileExistsError if self._files.exists(target) else OSError
+            raise error(f"cannot move {self.absolute} to {destination}")
+        self.path, self._path = destination, target
+
+
+class OwnPath(SharedPath):
+    """A path below ``parent`` with a name that nothing else has. Only these can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -1,20 +1,22 @@
 """Tables that are written by key, so that delivering an update twice changes nothing."""
 
+import json
 import time
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 from threading import Lock
-from typing import NamedTuple, Protocol
-from uuid import uuid4
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import SharedPath, no_rows
+from tallyhouse.sources.files import OwnPath, SharedPath, no_rows
 from tallyhouse.sources.tables import TableSpec
 
+# Writers in one process take turns at publishing, whatever the storage guarantees.
+_publishing = Lock()
+
 
 class KeyedTable(Protocol):
     """Each write takes effect wholly or not at all; one that breaks a constraint fails."""
@@ -30,43 +32,37 @@ class KeyedTable(Protocol):
 
 
 def enforce_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast rows to the table's types. Computing them fails on a repeated key or a stray null."""
-    typed = rows.select(*[F.col(name).cast(sql_type) for name, sql_type in spec.columns.items()])
-    per_key = typed.groupBy(*spec.key).agg(
-        F.count("*").alias("_rows"), *[F.first(name).alias(name) for name in spec.values]
-    )
-    problem = F.when(F.col("_rows") > 1, f"{spec.name}: repeated key ")
-    for name in spec.columns:
-        if name not in spec.nullable:
-            problem = problem.when(F.isnull(name), f"{spec.name}: null {name} at key ")
-    message = F.concat(problem, F.struct(*spec.key).cast("string"))
-    return per_key.where(F.assert_true(problem.isNull(), message).isNull()).select(*spec.columns)
-
-
-class _Commit(NamedTuple):
-    """A folder of rows that holds the outcome of the writes numbered ``first`` to ``last``."""
+    """Cast rows to the table's types. Computing them fails on a repeated key or a stray null.
 
-    first: int
-    last: int
-    folder: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.last:012}-{self.first}-{self.folder}"
+    The check leaves each task's rows sorted by key, which lets later scans skip row groups.
+    """
+    key = ", ".join(spec.key)
+    faults = [f"WHEN {name} IS NULL THEN 'null {name} at key '" for name in spec.required]
+    faults.append(
+        f"WHEN row_number() OVER (PARTITION BY {key} ORDER BY {key}) > 1 THEN 'repeated key '"
+    )
+    message = f"'{spec.name}: ' || _fault || string(struct({key}))"
+    return (
+        rows.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in spec.columns.items()])
+        .withColumn("_fault", F.expr(f"CASE {' '.join(faults)} END"))
+        .where(f"assert_true(_fault IS NULL, {message}) IS NULL")
+        .drop("_fault")
+    )
 
 
 class ParquetTable:
     """A keyed table in plain Parquet, for clusters without a database or a table format.
 
-    A write puts its rows in a new folder under ``data`` and then names it in an empty file under
-    ``commits``. Readers see named folders only and take each key from the newest, so an upsert
-    costs as much as its own rows and a crash leaves the table as it was. Beyond ``fold_after``
-    folders, the recent ones are merged into one.
+    A write puts its rows in a new folder under ``data``, and then publishes the next numbered list
+    of the table's folders under ``versions``. Readers take each key from the newest listed folder
+    that has it. So an upsert costs as much as its own rows, and a crash leaves the table as it was.
+    Beyond ``fold_after`` folders, the recent ones are merged into one.
 
-    A folder that this instance wrote is removed ``keep_for`` after it was superseded, which is how
-    long a query may go on reading it. Those of earlier runs are left alone; see :meth:`unused`.
+    Several applications may write at once if the storage never renames onto an existing file, as
+    on HDFS: whoever loses the race for a version number takes the next.
 
-    Flows that write to one table must share one instance; anyone may read.
+    What this instance wrote is removed ``keep_for`` after it was superseded, which is how long a
+    query may go on reading it. The files of earlier runs are left alone; see :meth:`unused`.
     """
 
     def __init__(
@@ -82,104 +78,123 @@ class ParquetTable:
         self._spark = spark
         self._fold_after = fold_after
         self._keep_for = keep_for
-        self._lock = Lock()
-        self._own_view: list[_Commit] | None = None
-        self._own_commits: set[_Commit] = set()
-        self._expiring: deque[tuple[float, _Commit]] = deque()
+        self._versions = f"{path}/versions"
+        self._in_use: list[OwnPath] = []
+        self._unused_since: dict[OwnPath, float] = {}
 
     def read(self) -> DataFrame:
-        return self._merge(self._own_view or self._list_commits())
+        _, folders = self._newest_version()
+        return self._merge(folders)
 
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
-        if self._scan(folder).isEmpty():
-            SharedPath(self._spark, self._data_path(folder)).remove()
+        if self._scan(folder.name).isEmpty():
+            folder.remove()
             return
-        with self._lock:
-            self._commit(folder, supersedes=0)
-            if len(self._own_view) > self._fold_after:
-                recent = self._cheap_to_fold(self._own_view)
-                self._commit(self._write(self._merge(recent)), supersedes=len(recent))
+        folders = self._publish(lambda stored: [*stored, folder.name], folder)
+        if len(folders) > self._fold_after:
+            self._fold(self._cheap_to_fold(folders))
 
     def replace(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
-        with self._lock:
-            self._commit(folder, supersedes=len(self._own_view or self._list_commits()))
+        self._publish(lambda _: [folder.name], folder)
+
+    def start_from(self, path: str) -> None:
+        """Make existing Parquet files the whole table, without copying or ever changing them.
+
+        They must already obey the table's constraints, and stay in place while it is in use.
+        """
+        files = SharedPath(self._spark, path).absolute
+        self._publish(lambda _: [files])
 
     def unused(self) -> list[str]:
         """Folders that new readers do not need. Remove old ones with the storage's own tools."""
-        needed = {commit.folder for commit in self._list_commits()}
-        folders = SharedPath(self._spark, f"{self.path}/data").children()
-        return [self._data_path(folder) for folder in folders if folder not in needed]
+        stored = SharedPath(self._spark, f"{self.path}/data").children()
+        _, needed = self._newest_version()
+        return [self._location(folder) for folder in stored if folder not in needed]
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def _marker(self, commit: _Commit) -> SharedPath:
-        return SharedPath(self._spark, f"{self.path}/commits/{commit.name}")
+    def _location(self, folder: str) -> str:
+        """The table's own folders are listed by name, so that it can be moved as a whole."""
+        return folder if "/" in folder else f"{self.path}/data/{folder}"
 
     def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.ddl).parquet(self._data_path(folder))
+        return self._spark.read.schema(self.spec.ddl).parquet(self._location(folder))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.sortWithinPartitions(*self.spec.key).write.parquet(self._data_path(folder))
+    def _write(self, rows: DataFrame) -> OwnPath:
+        folder = OwnPath(self._spark, f"{self.path}/data", "rows")
+        rows.write.parquet(folder.path)
         return folder
 
-    def _commit(self, folder: str, supersedes: int) -> None:
-        """Publish a folder in place of the newest ``supersedes`` commits."""
-        commits = self._own_view or self._list_commits()
-        kept = commits[: len(commits) - supersedes]
-        first = kept[-1].last + 1 if kept else 1
-        last = commits[-1].last + 1 if commits else 1
-        commit = _Commit(first, last, folder)
-        self._marker(commit).create_empty()
-        self._own_view = [*kept, commit]
-        self._own_commits.add(commit)
-        self._retire(commits[len(kept) :])
-
-    def _retire(self, superseded: Sequence[_Commit]) -> None:
-        """Start the wait for this instance's superseded folders, and remove those past it."""
+    def _newest_version(self) -> tuple[int, list[str]]:
+        """Its number and its folders, oldest first."""
+        name = SharedPath(self._spark, self._versions).last_child("[0-9]*")
+        if name is None:
+            return 0, []
+        listing = SharedPath(self._spark, f"{self._versions}/{name}")
+        return int(name), json.loads(listing.read_text())
+
+    def _publish(self, change: Callable[[list[str]], list[str]], *written: OwnPath) -> list[str]:
+        """Apply ``change`` to the newest list of folders, afresh if another writer comes first."""
+        with _publishing:
+            while True:
+                version, stored = self._newest_version()
+                folders = change(stored)
+                listing = OwnPath(self._spark, self._versions, "draft")
+                listing.write_text(json.dumps(folders))
+                try:
+                    listing.move_to(f"{self._versions}/{version + 1:012}")
+                    break
+                except FileExistsError:
+                    listing.remove()
+            self._in_use += [*written, listing]
+            self._expire(needed=[*folders, listing.name])
+        return folders
+
+    def _expire(self, needed: Sequence[str]) -> None:
+        """Start the wait for this instance's files that fell out of use; remove those past it."""
         now = time.monotonic()
-        due = now + self._keep_for.total_seconds()
-        self._expiring.extend((due, commit) for commit in superseded if commit in self._own_commits)
-        while self._expiring and self._expiring[0][0] <= now:
-            _, commit = self._expiring.popleft()
-            self._own_commits.remove(commit)
-            self._marker(commit).remove()
-            SharedPath(self._spark, self._data_path(commit.folder)).remove()
-
-    def _list_commits(self) -> list[_Commit]:
-        """The commits that no later one supersedes, oldest first."""
-        commits: list[_Commit] = []
-        for name in reversed(SharedPath(self._spark, f"{self.path}/commits").children()):
-            last, first, folder = name.split("-")
-            if not commits or int(last) < commits[-1].first:
-                commits.append(_Commit(int(first), int(last), folder))
-        return commits[::-1]
-
-    def _cheap_to_fold(self, commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        """The newest commits, back to one that outweighs them, so history is rarely rewritten."""
-        sizes = [SharedPath(self._spark, self._data_path(c.folder)).size() for c in commits]
-        start = len(commits) - 2
+        self._unused_since |= {own: now for own in self._in_use if own.name not in needed}
+        self._in_use = [own for own in self._in_use if own.name in needed]
+        for own, since in list(self._unused_since.items()):
+            if now - since >= self._keep_for.total_seconds():
+                own.remove()
+                del self._unused_since[own]
+
+    def _cheap_to_fold(self, folders: list[str]) -> list[str]:
+        """The newest folders, back to one that outweighs them, so history is rarely rewritten."""
+        sizes = [SharedPath(self._spark, self._location(folder)).size() for folder in folders]
+        start = len(folders) - 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        return commits[start:]
+        return folders[start:]
+
+    def _fold(self, recent: list[str]) -> None:
+        """Put one folder in the place of several, unless another writer has replaced any of them."""
+        merged = self._write(self._merge(recent).sortWithinPartitions(*self.spec.key))
 
-    def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
+        def swap(stored: list[str]) -> list[str]:
+            if not set(recent) <= set(stored):
+                return stored
+            start = stored.index(recent[0])
+            return [*stored[:start], merged.name, *stored[start + len(recent) :]]
+
+        self._publish(swap, merged)
+
+    def _merge(self, folders: Sequence[str]) -> DataFrame:
         """Each key's newest row. The oldest folder, normally the bulk, is only filtered."""
-        if not commits:
+        if not folders:
             return no_rows(self._spark, self.spec.ddl)
-        oldest = self._scan(commits[0].folder)
-        if len(commits) == 1:
+        oldest, *later = map(self._scan, folders)
+        if not later:
             return oldest
         key = list(self.spec.key)
-        changes = reduce(
+        changes = newest = reduce(
             DataFrame.unionByName,
-            [self._scan(c.folder).withColumn("_write", F.lit(c.last)) for c in commits[1:]],
-        )
-        newest = changes.groupBy(key).agg(
-            *[F.max_by(name, "_write").alias(name) for name in self.spec.values]
+            [rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(later)],
         )
+        if len(later) > 1:
+            newest = changes.groupBy(key).agg(
+                *[F.max_by(name, "_write").alias(name) for name in self.spec.values]
+            )
         unchanged = oldest.join(changes, key, "left_anti")
-        return unchanged.unionByName(newest).select(*self.spec.columns)
+        return unchanged.unionByName(newest.drop("_write")).select(*self.spec.columns)

@@ -30,6 +30,11 @@ class TableSpec:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that must not be null."""
+        return [name for name in self.columns if name not in self.nullable]
+
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps the table, as a Parquet file or a folder of them."""
         return f"{data_dir}/{self.name}.parquet"

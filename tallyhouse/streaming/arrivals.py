@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import ALLOWED_LATENESS
 from tallyhouse.functions.times import interval_text, shift_time
+from tallyhouse.operators.dedup import first_copies
 from tallyhouse.sources.files import SharedPath, stream_folder
 
 # Spark's watermark starts at the epoch, so it would drop events from reset clocks as late before
@@ -66,14 +67,13 @@ class ArrivalPolicy:
             marker = self.end.stream(events.sparkSession).select(end_of_time.alias(time))
             clocked = clocked.unionByName(marker, allowMissingColumns=True)
         timely = clocked.withWatermark(time, interval_text(self.lateness))
-        thinned = _first_per_lane(timely.where(F.col(time) < end_of_time), order, forget=True)
+        thinned = _first_per_lane(timely.where(F.col(time) < end_of_time), order)
         return _first_per_key(thinned, ["event_id"], order, self.forget_ids)
 
 
 def first_arrivals(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """Keep the first of each ``event_id`` by ``order``, however late it is."""
-    thinned = _first_per_lane(events, order, forget=False)
-    return _first_per_key(thinned, ["event_id"], order, forget=False)
+    return first_copies(events, ["event_id"], order).dropDuplicates(["event_id"])
 
 
 def to_real_time(rows: DataFrame, *columns: str) -> DataFrame:
@@ -81,10 +81,14 @@ def to_real_time(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: shift_time(name, -CLOCK_SHIFT) for name in columns})
 
 
-def _first_per_lane(events: DataFrame, order: Sequence[str], forget: bool) -> DataFrame:
-    """Thin out each id in many tasks, so that a storm of copies reaches no single one."""
+def _first_per_lane(events: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Thin out each id in many tasks, so that a storm of copies reaches no single one.
+
+    Only a stateful step knows the lateness limit. A stateless one might keep a late first copy in
+    place of a timely second.
+    """
     laned = events.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(_LANES_PER_ID)))
-    return _first_per_key(laned, ["event_id", "_lane"], order, forget).drop("_lane")
+    return _first_per_key(laned, ["event_id", "_lane"], order, forget=True).drop("_lane")
 
 
 def _first_per_key(

@@ -18,6 +18,10 @@ from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.keyed import KeyedTable
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# For flows that act when the watermark passes, and so must not wait for more input to do it.
+FOLLOW_WATERMARK = {_IDLE_BATCHES: "true"}
 
 # Sizing a run over a known backlog, in bytes of compressed input.
 _BYTES_PER_STATE_PARTITION = 1024**2
@@ -30,13 +34,18 @@ class StreamSettings:
 
     Without ``trigger_every`` the flows work off what has arrived and stop. The number of state
     partitions, by default the session's shuffle partitions, and the kind of state store are fixed
-    by the first run. ``conf`` holds further SQL settings for these flows only.
+    by the first run. With ``idle_batches``, a flow whose watermark has moved runs a micro-batch
+    without data to expire state; otherwise that waits for the next input. ``count_state_rows``
+    keeps that figure in the progress reports, and costs RocksDB a lookup per write. ``conf`` holds
+    further SQL settings for these flows only.
     """
 
     progress_dir: str
     trigger_every: timedelta | None = None
     state_partitions: int | None = None
     state_in_rocksdb: bool = True
+    idle_batches: bool = True
+    count_state_rows: bool = True
     conf: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -49,16 +58,26 @@ class StreamSettings:
         size = sum(SharedPath(spark, path).size() for path in inputs)
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(most, max(2, math.ceil(size / _BYTES_PER_STATE_PARTITION)))
-        return cls(progress_dir, None, partitions, state_in_rocksdb=size > _HEAP_STATE_BYTES)
+        return cls(
+            progress_dir,
+            state_partitions=partitions,
+            state_in_rocksdb=size > _HEAP_STATE_BYTES,
+            idle_batches=False,
+            count_state_rows=False,
+        )
 
     def sql_conf(self, spark: SparkSession) -> dict[str, str]:
-        conf = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        conf = {
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            _IDLE_BATCHES: str(self.idle_batches).lower(),
+        }
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.state_in_rocksdb:
             store = "spark.sql.streaming.stateStore"
             conf[f"{store}.providerClass"] = f"{_ENGINE}.state.RocksDBStateStoreProvider"
             conf[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
+            conf[f"{store}.rocksdb.trackTotalNumberOfRows"] = str(self.count_state_rows).lower()
         if SharedPath(spark, self.progress_dir).scheme == "file":
             # On mounted disks a plain rename is atomic; the default manager forks for each file.
             conf["spark.sql.streaming.checkpointFileManagerClass"] = (
@@ -145,11 +164,12 @@ def start_flows(
     else:
         trigger = {"processingTime": interval_text(settings.trigger_every)}
     job = f"{zlib.crc32(settings.progress_dir.encode()):08x}"
+    shared_conf = settings.sql_conf(spark)
     running = RunningFlows()
     try:
         for flow in flows:
             # A query copies the session's settings when it starts.
-            with scoped_conf(spark, {**flow.conf, **settings.sql_conf(spark)}):
+            with scoped_conf(spark, {**shared_conf, **flow.conf}):
                 running.queries[flow.name] = flow.writer.trigger(**trigger).start(
                     queryName=f"{flow.name}-{job}",
                     checkpointLocation=f"{settings.progress_dir}/{flow.name}",

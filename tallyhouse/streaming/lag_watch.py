@@ -1,13 +1,14 @@
 """Notices when a consumer group's lag alert starts firing and when it resolves.
 
 No snapshot is dropped as late, so readings are kept in tables rather than in expiring stream
-state. A micro-batch recomputes only the ticks it touches. Every step writes by key, so a batch that
-is delivered again adds nothing, and alerts in progress survive a restart.
+state. A micro-batch recomputes only the ticks it touches, and looks back only as far as an alert
+is still open. Every step writes by key, so a batch that is delivered again adds nothing, and alerts
+in progress survive a restart.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import shift_time
@@ -16,6 +17,7 @@ from tallyhouse.operators.offsets import LAG_SERIES, lag_readings, newest_readin
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.flows import Flow
+from tallyhouse.workspace import cached
 
 LAG_READINGS = TableSpec(
     "lag_readings",
@@ -34,6 +36,9 @@ GROUP_LAG = TableSpec(
     {"tick": "timestamp", "consumer_group": "string", "total_lag": "bigint"},
     key=("tick", "consumer_group"),
 )
+LAG_CURSORS = TableSpec(
+    "lag_cursors", {"consumer_group": "string", "open_from": "timestamp"}, key=("consumer_group",)
+)
 LAG_NOTICES = TableSpec(
     "lag_notices",
     {
@@ -46,14 +51,26 @@ LAG_NOTICES = TableSpec(
 )
 
 
-@dataclass(frozen=True)
+def _earliest(rows: DataFrame, time: str) -> Column | None:
+    """A column's least time as a literal, which scans can skip files by. None without rows."""
+    since_epoch = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return None if since_epoch is None else F.timestamp_micros(F.lit(since_epoch))
+
+
 class LagWatch:
-    """The watch's three tables. A notice, once written, is never changed or withdrawn."""
+    """Writes to ``notices``, where nothing is ever changed or withdrawn.
 
-    readings: KeyedTable
-    group_lag: KeyedTable
-    notices: KeyedTable
-    alert: Alert = LAG_ALERT
+    A group's cursor is the earliest start of a breach that may still owe a notice.
+    """
+
+    def __init__(
+        self, open_table: Callable[[TableSpec], KeyedTable], alert: Alert = LAG_ALERT
+    ) -> None:
+        self.notices = open_table(LAG_NOTICES)
+        self._readings = open_table(LAG_READINGS)
+        self._group_lag = open_table(GROUP_LAG)
+        self._cursors = open_table(LAG_CURSORS)
+        self._alert = alert
 
     def flow(self, snapshots: DataFrame) -> Flow:
         """A group's newest tick may still be filling, so it yields no notice until the next."""
@@ -61,34 +78,59 @@ class LagWatch:
 
     def finish(self) -> None:
         """After the input has ended, write the notices that wait on each group's newest tick."""
-        self._notify(include_newest=True)
+        cursors = self._cursors.read()
+        if (since := _earliest(cursors, "open_from")) is not None:
+            self._notify(self._periods(cursors, since), F.col("notified_at") <= F.col("newest"))
 
     def _absorb(self, snapshots: DataFrame, _: int) -> None:
-        fresh = lag_readings(snapshots).persist()
-        try:
-            since = fresh.agg(F.unix_micros(F.min("tick"))).first()[0]
-            if since is None:
-                return
-            recent = F.col("tick") >= F.timestamp_micros(F.lit(since))
-            group_tick = list(GROUP_LAG.key)
-            touched = self.readings.read().where(recent).join(fresh, group_tick, "left_semi")
-            merged = newest_readings(fresh.unionByName(touched))
-            self.readings.upsert(merged)
-            self.group_lag.upsert(merged.groupBy(group_tick).agg(F.sum("lag").alias("total_lag")))
-        finally:
-            fresh.unpersist()
-        self._notify(include_newest=False)
-
-    def _notify(self, include_newest: bool) -> None:
-        lag = self.group_lag.read()
-        newest = lag.groupBy("consumer_group").agg(F.max("tick").alias("newest"))
-        periods = firing_periods(lag.where(self.alert.is_breached), self.alert, ["consumer_group"])
-        times = {"firing": F.col("fired_at"), "resolved": shift_time("last_tick", self.alert.step)}
-        notices = periods.withColumns(times).unpivot(
-            ["consumer_group", "pending_at"], list(times), "notice", "notified_at"
+        with cached(lag_readings(snapshots)) as fresh:
+            since = _earliest(fresh, "tick")
+            if since is not None:
+                self._store(fresh, since)
+                self._advance(fresh)
+
+    def _store(self, fresh: DataFrame, since: Column) -> None:
+        group_tick = list(GROUP_LAG.key)
+        recent = self._readings.read().where(F.col("tick") >= since)
+        merged = newest_readings(fresh.unionByName(recent.join(fresh, group_tick, "left_semi")))
+        self._readings.upsert(merged)
+        self._group_lag.upsert(merged.groupBy(group_tick).agg(F.sum("lag").alias("total_lag")))
+
+    def _advance(self, fresh: DataFrame) -> None:
+        """Write the notices that new readings make due, and only then move their groups' cursors."""
+        hold, step, newest = self._alert.hold, self._alert.step, F.col("newest")
+        cursors = (
+            fresh.groupBy("consumer_group")
+            .agg(shift_time(F.min("tick"), -hold).alias("changed_from"))
+            .join(self._cursors.read(), "consumer_group", "left")
+            .select("consumer_group", F.least("open_from", "changed_from").alias("open_from"))
+        )
+        with cached(self._periods(cursors, _earliest(cursors, "open_from"))) as periods:
+            self._notify(periods, F.col("notified_at") < newest)
+            unresolved = F.when(shift_time("last_tick", step) >= newest, F.col("pending_at"))
+            open_from = F.min(F.least(unresolved, shift_time(newest, -hold)))
+            self._cursors.upsert(periods.groupBy("consumer_group").agg(open_from.alias("open_from")))
+
+    def _periods(self, cursors: DataFrame, since: Column) -> DataFrame:
+        """Each group's ``newest`` tick, with its firing periods from its cursor on, if any.
+
+        The tick before the cursor shows whether a breach really starts there.
+        """
+        step, group = self._alert.step, ["consumer_group", "open_from"]
+        lag = (
+            self._group_lag.read()
+            .where(F.col("tick") >= shift_time(since, -step))
+            .join(cursors, "consumer_group")
+            .where(F.col("tick") >= shift_time("open_from", -step))
         )
-        at = F.col("notified_at")
-        due = notices.join(newest, "consumer_group").where(
-            at <= F.col("newest") if include_newest else at < F.col("newest")
+        periods = firing_periods(lag, self._alert, group)
+        whole = periods.where(F.col("pending_at") >= F.col("open_from"))
+        return lag.groupBy(group).agg(F.max("tick").alias("newest")).join(whole, group, "left")
+
+    def _notify(self, periods: DataFrame, is_due: Column) -> None:
+        times = {"firing": F.col("fired_at"), "resolved": shift_time("last_tick", self._alert.step)}
+        notices = periods.withColumns(times).unpivot(
+            ["consumer_group", "pending_at", "newest"], list(times), "notice", "notified_at"
         )
-        self.notices.upsert(due.join(self.notices.read(), list(LAG_NOTICES.key), "left_anti"))
+        written = self.notices.read()
+        self.notices.upsert(notices.where(is_due).join(written, list(LAG_NOTICES.key), "left_anti"))

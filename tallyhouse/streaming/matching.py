@@ -24,7 +24,7 @@ from tallyhouse.operators.dedup import usable_events
 from tallyhouse.operators.skew import LANE, Skew
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, ArrivalPolicy, to_real_time
-from tallyhouse.streaming.flows import Flow, append_writer
+from tallyhouse.streaming.flows import FOLLOW_WATERMARK, Flow, append_writer
 
 ORDER_PAYMENT_PAIRS = TableSpec(
     "order_payment_pairs",
@@ -42,6 +42,8 @@ UNPAID_NOTICES = TableSpec(
     {"event_id": "string", "order_id": "string", "amount": "double", "deadline": "timestamp"},
 )
 
+PAYMENT_DEADLINE = 30 * MINUTE
+
 _ORDER = ["order_id"]
 
 # Spark expires join state only by a bound written as a time plus an interval, and evaluates that
@@ -62,8 +64,13 @@ def pairing_flow(
     order_skew: Skew = Skew(),
     payment_skew: Skew = Skew(),
 ) -> Flow:
-    """Append each pair of an order event and a payment attempt at most ``within`` after it."""
-    slot = floor_time("event_time", within)
+    """Append each pair of an order event and a payment attempt at most ``within`` after it.
+
+    A payment early in its slot also looks in the slot before, and only such a one is kept twice.
+    """
+    slot_length = 4 * within
+    slot = floor_time("event_time", slot_length)
+    earliest_slot = floor_time(shift_time("event_time", -within), slot_length)
     orders = _counted(order_journal, policy).select(
         F.col("event_id").alias("order_event_id"),
         "order_id",
@@ -76,7 +83,7 @@ def pairing_flow(
         "order_id",
         "status",
         F.col("event_time").alias("paid_at"),
-        F.explode(F.array(slot, shift_time(slot, -within))).alias("slot"),
+        F.explode(F.array_distinct(F.array(slot, earliest_slot))).alias("slot"),
     )
     orders = order_skew.scatter(orders, _ORDER, ["order_event_id"]).withColumnRenamed(LANE, "row")
     payments = order_skew.replicate(payments, _ORDER).withColumnRenamed(LANE, "row")
@@ -98,7 +105,7 @@ def unpaid_order_flow(
     payment_journal: DataFrame,
     path: str,
     policy: ArrivalPolicy = ArrivalPolicy(),
-    within: timedelta = 30 * MINUTE,
+    within: timedelta = PAYMENT_DEADLINE,
     check_every: timedelta = 10 * MINUTE,
     order_skew: Skew = Skew(),
 ) -> Flow:
@@ -136,4 +143,4 @@ def unpaid_order_flow(
     unpaid = checked.where(~is_paid.eqNullSafe(True))
     notices = to_real_time(unpaid.withColumn("deadline", F.timestamp_micros(deadline)), "deadline")
     writer = append_writer(notices.select(*UNPAID_NOTICES.columns), path)
-    return Flow("unpaid_orders", writer, SORTED_BATCHES)
+    return Flow("unpaid_orders", writer, SORTED_BATCHES | FOLLOW_WATERMARK)

@@ -17,6 +17,7 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, first_arrivals
 from tallyhouse.streaming.flows import Flow
+from tallyhouse.workspace import cached
 
 ORDER_STATUS = TableSpec(
     "order_status",
@@ -56,12 +57,10 @@ def order_status_flow(journal: DataFrame, status: KeyedTable, failures: KeyedTab
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        groups = batch.select("order_id", "failure", "attempts", "last_success", "last.*").persist()
-        try:
+        flat = batch.select("order_id", "failure", "attempts", "last_success", "last.*")
+        with cached(flat) as groups:
             failures.upsert(groups.where(F.isnotnull("failure")).select("failure.*", "order_id"))
             status.upsert(_with_streaks(groups.where(F.isnull("failure")), failures))
-        finally:
-            groups.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     return Flow("order_status", writer, SORTED_BATCHES)

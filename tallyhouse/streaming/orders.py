@@ -13,7 +13,7 @@ from tallyhouse.operators.metrics import order_totals, region_windows
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, ArrivalPolicy, to_real_time
-from tallyhouse.streaming.flows import Flow, append_writer, upsert_writer
+from tallyhouse.streaming.flows import FOLLOW_WATERMARK, Flow, append_writer, upsert_writer
 
 RECORDING_ORDER = ("recorded_at", *JOURNAL_ORDER)
 
@@ -40,7 +40,7 @@ def retry_filter_flow(journal: DataFrame, path: str, memory: timedelta = 10 * MI
     policy = ArrivalPolicy(lateness=memory, forget_ids=True)
     passed = policy.admit(usable_events(journal), RECORDING_ORDER, time="recorded_at")
     writer = append_writer(to_real_time(passed, "recorded_at"), path)
-    return Flow("retry_filter", writer, SORTED_BATCHES)
+    return Flow("retry_filter", writer, SORTED_BATCHES | FOLLOW_WATERMARK)
 
 
 def region_revenue_flow(
@@ -66,4 +66,5 @@ def buyer_session_flow(
         *order_totals(),
     )
     rows = to_real_time(sessions, "session_start", "session_end").select(*BUYER_SESSIONS.columns)
-    return Flow("buyer_sessions", append_writer(rows, path), SORTED_BATCHES | _MERGE_EARLY)
+    conf = SORTED_BATCHES | FOLLOW_WATERMARK | _MERGE_EARLY
+    return Flow("buyer_sessions", append_writer(rows, path), conf)

@@ -11,8 +11,6 @@ from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming.flows import Flow, StreamSettings, start_flows
 from tallyhouse.streaming.progress import ProgressLog
 
-# A batch without data would advance the lateness limit between two deliveries.
-_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _DELIVERIES_PER_COLLECTION = 20
 
 
@@ -47,7 +45,8 @@ def play(
     log: ProgressLog,
 ) -> None:
     """Run flows that read the replays' topics, feeding them the deliveries one after another."""
-    live = replace(settings, trigger_every=timedelta(0), conf={**settings.conf, **_BACK_TO_BACK})
+    # A batch without data would advance the lateness limit between two deliveries.
+    live = replace(settings, trigger_every=timedelta(0), idle_batches=False, count_state_rows=True)
     numbers = sorted(set().union(*(replay.deliveries for replay in replays)))
     with start_flows(spark, flows, live) as running:
         for count, number in enumerate(numbers, 1):

@@ -1,11 +1,12 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.files import OwnPath
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,9 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str) -> OwnPath:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid4().hex}"
+    return OwnPath(spark, shared_root(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -36,6 +37,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for a ``with`` block. They keep their lineage, so a loss only costs time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,5 +1,6 @@
 """Both kinds of keyed table. The database is Spark's bundled Derby, in memory and in process."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -57,6 +58,14 @@ def test_writes_replace_values_and_can_be_repeated(open_table, rows):
     assert rows_of(open_table().read()) == [B2]
 
 
+def test_a_backfill_can_write_beside_a_running_flow(open_table, rows):
+    flow, backfill = open_table(), open_table()
+    flow.upsert(rows(B2))
+    backfill.upsert(rows(A1, B5))
+    flow.upsert(rows(C3))
+    assert rows_of(flow.read()) == rows_of(open_table().read()) == [A1, B5, C3]
+
+
 def test_a_write_that_breaks_a_constraint_changes_nothing(open_table, rows):
     table = open_table()
     table.upsert(rows(A1))
@@ -68,12 +77,12 @@ def test_a_write_that_breaks_a_constraint_changes_nothing(open_table, rows):
 
 
 def test_a_crash_before_the_commit_leaves_the_table_as_it_was(open_parquet, rows, monkeypatch):
-    def crash(_):
+    def crash(*_):
         raise OSError("storage is gone")
 
     open_parquet().upsert(rows(A1, B2))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SharedPath, "create_empty", crash)
+        patch.setattr(SharedPath, "move_to", crash)
         open_parquet().upsert(rows(B5, C3))
     assert rows_of(open_parquet().read()) == [A1, B2]
     assert len(open_parquet().unused()) == 1
@@ -98,3 +107,47 @@ def test_a_query_can_finish_on_folders_superseded_meanwhile(open_parquet, rows):
     under_way = table.read()
     table.replace(rows(B2))
     assert rows_of(under_way) == [A1]
+
+
+def test_a_writer_that_loses_the_race_takes_the_next_version(open_parquet, rows, monkeypatch):
+    table = open_parquet()
+    table.upsert(rows(A1))
+    table.upsert(rows(B2))
+    versions = Path(table.path) / "versions"
+    move_to = SharedPath.move_to
+
+    def overtaken_by_a_rollback(draft, destination):
+        (versions / f"{3:012}").write_text((versions / f"{1:012}").read_text())
+        move_to(draft, destination)
+
+    monkeypatch.setattr(SharedPath, "move_to", overtaken_by_a_rollback)
+    table.upsert(rows(C3))
+    assert rows_of(open_parquet().read()) == [A1, C3]
+    assert not list(versions.glob("draft*"))
+
+
+def test_flows_can_write_and_fold_at_the_same_time(open_parquet, rows):
+    table = open_parquet(fold_after=2)
+
+    def write(name):
+        for value in range(3):
+            table.upsert(rows((at(0), name, float(value)), (at(value + 1), name, 0.0)))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, "abc"))
+    values = {at(0): 2.0, at(1): 0.0, at(2): 0.0, at(3): 0.0}
+    assert rows_of(table.read()) == [(t, name, v) for t, v in values.items() for name in "abc"]
+
+
+def test_files_that_a_table_starts_from_are_never_changed(open_parquet, rows, tmp_path):
+    original = tmp_path / "original"
+    rows(A1, B2).write.parquet(str(original))
+    before = {file: file.read_bytes() for file in original.iterdir()}
+
+    table = open_parquet(fold_after=2, keep_for=timedelta(0))
+    table.start_from(str(original))
+    for _ in range(3):
+        table.upsert(rows(B5, C3))
+        assert rows_of(open_parquet().read()) == [A1, B5, C3]
+    table.replace(rows())
+    assert {file: file.read_bytes() for file in original.iterdir()} == before

@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import (
     ORDER_MESSAGES,
     PAYMENT_EVENTS,
     PAYMENT_MESSAGES,
+    PRODUCT_WINDOW_METRICS,
 )
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import archive, lag_watch, marketplace, matching, order_status, orders
@@ -124,6 +125,25 @@ def test_a_restart_keeps_position_windows_ids_and_limit(spark, rig):
     assert orders_per_minute(rig.table(MINUTE_METRICS)) == {at(30): 3}
 
 
+def test_sorting_is_all_that_sparks_check_objects_to(spark, rig, monkeypatch):
+    """The flows switch that check off, so it is applied here to everything else they do."""
+    messages, placed, paid = (
+        rig.feed(spec).stream(spark) for spec in (MESSAGES, ORDER_EVENTS, PAYMENT_EVENTS)
+    )
+    monkeypatch.setattr(type(messages), "sortWithinPartitions", lambda rows, *order: rows)
+    flows = [
+        marketplace.order_minute_flow(messages, rig.table(MINUTE_METRICS)),
+        marketplace.payment_minute_flow(messages, rig.table(MINUTE_METRICS)),
+        marketplace.product_window_flow(messages, rig.table(PRODUCT_WINDOW_METRICS)),
+        orders.retry_filter_flow(placed, rig.path("passed")),
+        orders.region_revenue_flow(placed, rig.table(orders.REGION_WINDOWS)),
+        orders.buyer_session_flow(placed, rig.path("sessions")),
+        matching.pairing_flow(placed, paid, rig.path("pairs")),
+        matching.unpaid_order_flow(placed, paid, rig.path("unpaid")),
+    ]
+    rig.run(*[Flow(flow.name, flow.writer) for flow in flows])
+
+
 def test_one_failing_flow_stops_the_others(spark, rig):
     feed = rig.feed(MESSAGES)
     feed.deliver(message(order()))
@@ -246,16 +266,33 @@ def test_journal_flows_give_the_same_results_over_several_runs(spark, rig, data_
 
 def test_lag_alerts_survive_restarts(spark, rig, data_dirs):
     feed = rig.feed(OFFSET_SNAPSHOTS)
-    specs = lag_watch.LAG_READINGS, lag_watch.GROUP_LAG, lag_watch.LAG_NOTICES
     for part in in_parts(OFFSET_SNAPSHOTS, data_dirs["awkward"], "scraped_at"):
         feed.deliver(*part)
-        watch = lag_watch.LagWatch(*map(rig.table, specs))
+        watch = lag_watch.LagWatch(rig.table)
         rig.run(watch.flow(feed.stream(spark)))
     assert not watch.notices.read().isEmpty()
     watch.finish()
     assert_same_rows(watch.notices.read(), run_sql(live_sql.LAG_NOTICES, data_dirs["awkward"]))
 
 
+def test_the_lag_watch_looks_back_only_as_far_as_an_alert_is_open(spark, rig):
+    feed, watch = rig.feed(OFFSET_SNAPSHOTS), lag_watch.LagWatch(rig.table)
+
+    def cursor_after(ticks, lag):
+        feed.deliver(*[(at(seconds=15 * n), "g", "t", 0, lag, 0) for n in ticks])
+        rig.run(watch.flow(feed.stream(spark)))
+        return dict(rows_of(rig.table(lag_watch.LAG_CURSORS).read()))["g"]
+
+    assert cursor_after(range(21), 20_000) == at(0)
+    assert watch.notices.read().isEmpty()
+    assert cursor_after(range(21, 400), 20_000) == at(0)
+    assert cursor_after([800], 0) == at(195)
+    assert rows_of(watch.notices.read()) == [
+        ("g", at(0), "firing", at(5)),
+        ("g", at(0), "resolved", at(100)),
+    ]
+
+
 @running([drills.stream_progress_metrics], "small", "empty")
 def test_progress_accounts_for_every_message(data_dir, result):
     placed, paid = (len(read_rows(spec, data_dir)) for spec in (ORDER_MESSAGES, PAYMENT_MESSAGES))

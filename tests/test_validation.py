@@ -58,6 +58,9 @@ ORDER_REASONS = {
     "followed by text": (SOUND + "x", VERSION),
     "two objects": (f"{SOUND},{SOUND}", VERSION),
     "in a list": (f"[{SOUND}]", VERSION),
+    "followed by closing brackets": (SOUND + ",null]}", VERSION),
+    "followed by an object and closing brackets": (SOUND + ",{}]}", VERSION),
+    "followed by the start of a list": (SOUND + ',null],"more":[0', VERSION),
     "single quotes": (SOUND.replace('"', "'"), VERSION),
     "no version": (an_order(schema_version=ABSENT), VERSION),
     "version 2 without an id": (an_order(schema_version=2, event_id=ABSENT), VERSION),
