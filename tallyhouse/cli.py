@@ -5,13 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from tallyhouse.deployment import Deployment
-from tallyhouse.operators import publishing, serving
+from tallyhouse.operators import dead_letters, publishing, serving
 from tallyhouse.plans import common
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import build_session
+from tallyhouse.sources import jsonl
 from tallyhouse.sources.tables import MINUTE_METRICS, PRODUCT_WINDOW_METRICS
 from tallyhouse.streaming.progress import FLOW_PROGRESS, ProgressLog
 
@@ -27,13 +28,24 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 def run_job(args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
-    result = JOBS[args.job](build_session(args.master), args.data)
+    job = JOBS[args.job]
+    given = {name: getattr(args, name) for name in ("limit", "cutoff")}
+    options = {name: value for name, value in given.items() if value is not None}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{name}")
+    result = job(build_session(args.master), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 
 
+def export(args: argparse.Namespace) -> None:
+    """Write the sendable events of a data folder's journals as JSON Lines."""
+    events = common.outgoing_events(build_session(args.master), args.data)
+    jsonl.write_lines(publishing.export_lines(events), args.output)
+
+
 def publish(args: argparse.Namespace) -> None:
     """Check the journals in a data folder and send their events to the topics."""
     spark = build_session(args.master)
@@ -54,6 +66,24 @@ def stream(args: argparse.Namespace) -> None:
             progress.flush(spark, reports)
 
 
+def backfill(args: argparse.Namespace) -> None:
+    """Recompute a span of both serving tables from the topics, counting late events too."""
+    spark = build_session(args.master)
+    args.config.marketplace(spark).backfill(spark, args.since, args.until)
+
+
+def redrive(args: argparse.Namespace) -> None:
+    """Resend the dead letters that are valid by now, and copy the others to the quarantine."""
+    spark, topics = build_session(args.master), args.config.topics
+    recovered = dead_letters.redrive(
+        topics.open(spark, topics.dead_letters).read(spark),
+        topics.schema_versions,
+        args.config.event_topics(spark),
+        topics.open(spark, topics.quarantine),
+    )
+    print(json.dumps({"recovered": recovered.count()}))
+
+
 def summary(args: argparse.Namespace) -> None:
     """Print the newest order count, revenue and payment success rate as JSON."""
     table = args.config.serving.open(build_session(args.master), MINUTE_METRICS)
@@ -80,6 +110,14 @@ def _limit(text: str) -> int:
     return int(text)
 
 
+def _instant(text: str) -> datetime:
+    try:
+        time = datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -98,16 +136,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="a new folder for the whole result, as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    run.add_argument("--limit", type=_limit, help="the length of a job's top lists")
+    run.add_argument("--cutoff", type=_instant, help="where a model or drill divides the data")
+
+    exporting = add("export", export, needs_config=False)
+    exporting.add_argument("--data", required=True, help="the journals' folder")
+    exporting.add_argument("--output", required=True, help="a new folder for the files")
     add("publish", publish).add_argument("--data", required=True, help="the journals' folder")
     add("stream", stream).add_argument(
         "--until-caught-up", action="store_true", help="work off what has arrived, then stop"
     )
+    span = add("backfill", backfill)
+    span.add_argument("--since", required=True, type=_instant, help="ISO time, UTC by default")
+    span.add_argument("--until", required=True, type=_instant, help="ISO time, excluded")
+    add("redrive", redrive)
     add("summary", summary)
     add("top-products", top_products).add_argument("--limit", type=_limit, default=10)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, by default the process's own arguments."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

@@ -5,17 +5,25 @@ The README lists every setting. A misspelt one is an error rather than a silent
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.events import ALLOWED_LATENESS, DEAD_LETTER_TOPIC, ORDER, PAYMENT, EventKind
+from tallyhouse.events import (
+    ALLOWED_LATENESS,
+    DEAD_LETTER_TOPIC,
+    ORDER,
+    PAYMENT,
+    QUARANTINE_TOPIC,
+    SCHEMA_VERSION,
+    EventKind,
+)
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.jdbc import POSTGRES_TYPES, Database, JdbcTable
+from tallyhouse.sources.jdbc import POSTGRES_CLASS, POSTGRES_TYPES, Database, JdbcTable
 from tallyhouse.sources.keyed import KeyedTable, ParquetTable
 from tallyhouse.sources.tables import MINUTE_METRICS, PRODUCT_WINDOW_METRICS, TableSpec
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -33,6 +41,8 @@ class TopicsConfig:
     orders: str = ORDER.topic
     payments: str = PAYMENT.topic
     dead_letters: str = DEAD_LETTER_TOPIC
+    quarantine: str = QUARANTINE_TOPIC
+    schema_versions: Sequence[int] = field(default_factory=lambda: [SCHEMA_VERSION])
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -58,6 +68,7 @@ class ServingConfig:
     folder: str | None = None
     user: str | None = None
     password_from: str | None = None
+    jdbc_class: str = POSTGRES_CLASS
     column_types: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -70,8 +81,8 @@ class ServingConfig:
         login = {"user": self.user} if self.user else {}
         if self.password_from:
             login["password"] = os.environ[self.password_from]
-        database = Database(self.jdbc_url, login, {**POSTGRES_TYPES, **self.column_types})
-        table = JdbcTable(spark, database, spec)
+        types = {**POSTGRES_TYPES, **self.column_types}
+        table = JdbcTable(spark, Database(self.jdbc_url, login, types, self.jdbc_class), spec)
         table.create()
         return table
 
@@ -130,4 +141,5 @@ class Deployment:
             minute_metrics=self.serving.open(spark, MINUTE_METRICS),
             product_metrics=self.serving.open(spark, PRODUCT_WINDOW_METRICS),
             policy=self.stream.policy,
+            schema_versions=self.topics.schema_versions,
         )

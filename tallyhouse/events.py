@@ -6,6 +6,7 @@ from datetime import timedelta
 
 SCHEMA_VERSION = 1
 DEAD_LETTER_TOPIC = "market.dead-letter.v1"
+QUARANTINE_TOPIC = "market.quarantine.v1"
 
 SUCCEEDED = "succeeded"
 FAILED = "failed"

@@ -6,7 +6,7 @@ share of recent orders, so that small regions borrow the shape from large ones.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_text
@@ -28,12 +28,12 @@ def _daily_wave(history: DataFrame, days: int) -> DataFrame:
         F.sum(orders).alias("total"),
     )
 
-    def median(hour):
+    def median(hour: Column) -> Column:
         same_hour = [F.try_element_at("by_hour", hour - _HOURS * n) for n in range(1, days + 1)]
         ranked = F.sort_array(F.array(*[F.coalesce(count, F.lit(0)) for count in same_hour]))
         return (ranked[(days - 1) // 2] + ranked[days // 2]) / 2
 
-    def smoothed(typical, hour):
+    def smoothed(typical: Column, hour: Column) -> Column:
         before, after = (F.get("typical", F.pmod(hour + n, F.lit(_HOURS))) for n in (-1, 1))
         return (before + 2 * typical + after) / 4 / F.col("total")
 

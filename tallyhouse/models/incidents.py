@@ -140,10 +140,11 @@ def detect_incidents(
     """One row per incident and each of the up to ``sources`` sources that drove it most."""
     parts = materialize(_source_minutes(counters, latencies, offsets), "source-minutes")
     p95 = histogram_quantile(F.col("increase"), 0.95, LATENCY_BOUNDS)
+    value = F.when(F.col("signal") == "latency_p95", p95).otherwise(F.col("total"))
     minutes = (
         parts.groupBy(_MINUTE_KEY)
         .agg(F.sum("part").alias("total"), sum_buckets().alias("increase"))
-        .withColumn("value", F.when(F.col("signal") == "latency_p95", p95).otherwise(F.col("total")))
+        .withColumn("value", value)
     )
     score = F.col("score")
     direction = F.when(score >= min_score, "high").when(score <= -min_score, "low")

@@ -44,12 +44,11 @@ def _with_record(attempts: DataFrame, history: DataFrame, key: str, base_rate: f
     its order's retries, would leak into its features.
     """
     counted = {"failures": F.col("failed"), "tries": F.lit(True)}
-    records = history.where(F.col("is_known") & has_text(key)).groupBy(key).agg(
-        *[
-            F.array(*[F.count_if(hit & (F.col("fold") != n)) for n in range(_FOLDS + 1)]).alias(name)
-            for name, hit in counted.items()
-        ]
-    )
+    without_each_fold = [
+        F.array(*[F.count_if(hit & (F.col("fold") != n)) for n in range(_FOLDS + 1)]).alias(name)
+        for name, hit in counted.items()
+    ]
+    records = history.where(F.col("is_known") & has_text(key)).groupBy(key).agg(*without_each_fold)
     left_out = F.when(F.col("is_known"), F.col("fold")).otherwise(_FOLDS)
     failures, tries = (F.coalesce(F.get(name, left_out), F.lit(0)) for name in counted)
     rate = (failures + _PRIOR_ATTEMPTS * base_rate) / (tries + _PRIOR_ATTEMPTS)

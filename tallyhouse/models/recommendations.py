@@ -40,7 +40,8 @@ def taste_groups(purchases: DataFrame, buyer_skew: Skew, passes: int) -> DataFra
     weight = F.col("orders") * F.log(all_buyers / F.col("buyers"))
     weighted = materialize(by_product(purchases, reach).withColumn("weight", weight), "weighted")
 
-    buyers = _favourite_group(weighted.withColumn("taste", F.col("product_id")), "user_id", "weight")
+    one_group_each = weighted.withColumn("taste", F.col("product_id"))
+    buyers = _favourite_group(one_group_each, "user_id", "weight")
     for _ in range(passes):
         by_buyer = skew_join(weighted, buyers, ["user_id"], ["product_id"], skew=buyer_skew)
         products = _favourite_group(by_buyer, "product_id", "orders")

@@ -4,16 +4,17 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ALLOWED_LATENESS, EventKind
 from tallyhouse.functions import payloads
 from tallyhouse.functions.predicates import has_text
-from tallyhouse.functions.times import HOUR, MINUTE, floor_time, shift_time
+from tallyhouse.functions.times import HOUR, MINUTE, floor_time, seconds_between, shift_time
 from tallyhouse.operators.dedup import counted_events, usable_events
 from tallyhouse.operators.metrics import order_minutes
 from tallyhouse.operators.parsing import Validated, decode_messages, union_kinds
+from tallyhouse.operators.ranking import exact_quantiles
 from tallyhouse.operators.sequences import Sequences
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.workspace import materialize
@@ -143,7 +144,7 @@ def lateness_risk(events: DataFrame, allowance_minutes: Sequence[int]) -> DataFr
         events.select("event_type", "amount", *order), ["event_type"], order
     ).with_running(F.max, frontier=F.col("event_time"))
 
-    def risk(minutes: int):
+    def risk(minutes: int) -> Column:
         is_late = F.col("event_time") <= shift_time("frontier", -minutes * MINUTE)
         return F.struct(
             F.lit(minutes).alias("allowance_minutes"),
@@ -156,6 +157,48 @@ def lateness_risk(events: DataFrame, allowance_minutes: Sequence[int]) -> DataFr
     return risks.select("event_type", F.inline("all"))
 
 
+def delivery_delays(events: DataFrame, clock_tolerance: timedelta = MINUTE) -> DataFrame:
+    """Per ``event_type`` and hour of arrival, exact percentiles of the time taken to the broker.
+
+    ``from_the_future`` counts events dated more than ``clock_tolerance`` after their arrival. Each
+    of those moves the watermark ahead, and so shortens the lateness allowed to all the others.
+    """
+    key = ["event_type", "hour_start"]
+    hour = floor_time("appended_at", HOUR).alias("hour_start")
+    delay = seconds_between("event_time", "appended_at").alias("delay")
+    delays = materialize(events.select("event_type", hour, delay), "delays")
+    counts = delays.groupBy(key).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("delay") < -clock_tolerance.total_seconds()).alias("from_the_future"),
+    )
+    quantiles = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+    return counts.join(exact_quantiles(delays, key, "delay", quantiles).drop("value_count"), key)
+
+
+def order_spread(events: DataFrame) -> DataFrame:
+    """Per ``event_type``, how many orders have their messages in one, two or more ``partitions``.
+
+    A broker keeps messages in turn only within a partition, so every order should have one.
+    """
+    per_partition = events.groupBy("event_type", "order_id", "partition_id").count()
+    orders = per_partition.groupBy("event_type", "order_id").agg(
+        F.count("*").alias("partitions"), F.sum("count").alias("messages")
+    )
+    return orders.groupBy("event_type", "partitions").agg(
+        F.count("*").alias("orders"), F.sum("messages").alias("messages")
+    )
+
+
+def replay_ranges(events: DataFrame, period: timedelta = HOUR) -> DataFrame:
+    """Per period of event time and partition, the offsets between which all its events lie."""
+    start = floor_time("event_time", period).alias("period_start")
+    return events.groupBy("source_topic", start, "partition_id").agg(
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.count("*").alias("events"),
+    )
+
+
 def partition_health(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named log and partition: its offsets and their gaps, unkeyed messages, and its load.
 

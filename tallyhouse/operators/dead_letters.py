@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.events import ARRIVAL_ORDER, EventKind
 from tallyhouse.functions.payloads import parse_object
 from tallyhouse.operators.dedup import tally_copies
-from tallyhouse.operators.parsing import validate_events, validate_payloads, with_json_fields
+from tallyhouse.operators.parsing import validate_payloads, with_json_fields
 from tallyhouse.operators.rules import event_contract
 from tallyhouse.sources.topics import Topic
 from tallyhouse.workspace import materialize
@@ -17,23 +17,22 @@ from tallyhouse.workspace import materialize
 LETTER_FIELDS = ("source_topic", "raw_payload", "error_reason")
 
 
-def dead_letters(topics: Mapping[EventKind, DataFrame]) -> DataFrame:
-    """One unkeyed JSON message per invalid message, without ``raw_payload`` if that was null.
+def dead_letters(rejects: Sequence[DataFrame]) -> DataFrame:
+    """One unkeyed JSON message per reject of each topic, without ``raw_payload`` if that was null.
 
     Each source partition gets a partition of its own, so letters keep their order.
     """
-    letters = [
-        validate_events(messages, kind).rejects.select(
-            (F.col("partition_id") * len(topics) + number).alias("partition_id"),
-            "log_offset",
-            F.lit(None).cast("binary").alias("msg_key"),
-            F.to_json(F.struct(*LETTER_FIELDS), {"ignoreNullFields": "true"})
-            .cast("binary")
-            .alias("msg_value"),
-        )
-        for number, (kind, messages) in enumerate(topics.items())
+    renumbered = [
+        rows.withColumn("partition_id", F.col("partition_id") * len(rejects) + number)
+        for number, rows in enumerate(rejects)
     ]
-    return reduce(DataFrame.unionByName, letters)
+    letter = F.to_json(F.struct(*LETTER_FIELDS), {"ignoreNullFields": "true"})
+    return reduce(DataFrame.unionByName, renumbered).select(
+        "partition_id",
+        "log_offset",
+        F.lit(None).cast("binary").alias("msg_key"),
+        letter.cast("binary").alias("msg_value"),
+    )
 
 
 def open_letters(messages: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def redrive(
     valid = verdicts.where(F.isnull("error_reason"))
     recovered = tally_copies(valid, ["source_topic", "event_id"], ARRIVAL_ORDER)
     envelope = {"msg_key": F.col("order_id"), "msg_value": F.col("raw_payload")}
-    for kind, topic in topics.items():
+    for topic in topics.values():
         own = recovered.where(F.col("source_topic") == topic.name)
         topic.append(own.withColumns({name: v.cast("binary") for name, v in envelope.items()}))
     return recovered.select(

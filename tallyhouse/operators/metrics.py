@@ -70,3 +70,8 @@ def metric_rows(minutes: DataFrame) -> DataFrame:
     doubles = minutes.select("window_start", *[F.col(name).cast("double") for name in names])
     rows = doubles.unpivot("window_start", names, "metric_name", "metric_value")
     return rows.where(F.isnotnull("metric_value"))
+
+
+def minute_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """All four minute metrics in the serving table's form."""
+    return metric_rows(order_minutes(orders)).unionByName(metric_rows(payment_minutes(payments)))

@@ -63,6 +63,42 @@ def throughput(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def consumer_pace(snapshots: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
+    """Per group, topic and window: messages written and consumed a second, and the closing lag.
+
+    ``seconds_to_catch_up`` assumes that both rates hold, and is null if the lag is not shrinking.
+    Steps across a recreated partition, where an offset falls, are left out of the rates.
+    """
+    samples = _with_lag(snapshots).distinct()
+    samples = samples.withColumn("window_start", floor_time("scraped_at", length))
+    in_window = Window.partitionBy(*LAG_SERIES, "window_start").orderBy("scraped_at")
+    steps = samples.withColumns(
+        {
+            "written": F.col("end_offset") - F.lag("end_offset").over(in_window),
+            "consumed": F.col("committed_offset") - F.lag("committed_offset").over(in_window),
+            "seconds": seconds_between(F.lag("scraped_at").over(in_window), "scraped_at"),
+        }
+    )
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.least("written", "consumed") >= 0, F.col(name)))
+
+    rates = {f"{n}_per_second": total(n) / total("seconds") for n in ("written", "consumed")}
+    windows = (
+        steps.groupBy(*LAG_SERIES, "window_start")
+        .agg(
+            *[F.coalesce(rate, F.lit(0.0)).alias(name) for name, rate in rates.items()],
+            F.max_by("lag", "scraped_at").alias("closing_lag"),
+        )
+        .groupBy("consumer_group", "topic", "window_start")
+        .agg(*[F.sum(name).alias(name) for name in (*rates, "closing_lag")])
+    )
+    lag = F.col("closing_lag")
+    gain = F.round(F.col("consumed_per_second") - F.col("written_per_second"), 6)
+    remaining = F.when(lag <= 0, 0.0).when(gain > 0, lag / gain)
+    return windows.withColumn("seconds_to_catch_up", remaining)
+
+
 def _cell(offset: str) -> Column:
     return F.expr(f"shiftright({offset}, {_LEVEL_BITS} * level)")
 

@@ -1,13 +1,13 @@
 """From raw messages to typed events and rejects. Everything here works on tables and streams."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.events import EventKind
+from tallyhouse.events import SCHEMA_VERSION, EventKind
 from tallyhouse.functions import payloads
 from tallyhouse.functions.times import parse_iso_time
 from tallyhouse.operators.rules import Contract, event_contract, first_broken
@@ -106,9 +106,11 @@ def validate_messages(messages: DataFrame, contract: Contract) -> Validated:
     return validate_payloads(_unwrap(messages), contract)
 
 
-def validate_events(messages: DataFrame, kind: EventKind) -> Validated:
+def validate_events(
+    messages: DataFrame, kind: EventKind, versions: Sequence[int] = (SCHEMA_VERSION,)
+) -> Validated:
     """Validate the order or the payment topic. The topic alone decides how a payload is read."""
-    return validate_messages(messages, event_contract(kind))
+    return validate_messages(messages, event_contract(kind, versions))
 
 
 def union_kinds(rows: Mapping[EventKind, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ Where an operator takes ``skew``, that is the skew of ``order_id``. Measuring it
 costs one column's scan; left out, it is measured on the input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amounts_match
@@ -20,11 +20,11 @@ from tallyhouse.workspace import materialize
 EVENT_ORDER = ("event_time", "record_id")
 
 
-def _paid_amount():
+def _paid_amount() -> Column:
     return F.sum(F.when(succeeded(), F.col("amount")).otherwise(0.0))
 
 
-def _per_order(events: DataFrame):
+def _per_order(events: DataFrame) -> GroupedData:
     return events.where(has_text("order_id")).groupBy("order_id")
 
 

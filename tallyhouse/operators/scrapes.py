@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.histograms import LATENCY_BOUNDS, histogram_quantile
 from tallyhouse.functions.ticks import tick_of, ticks_within
-from tallyhouse.functions.times import MINUTE
+from tallyhouse.functions.times import MINUTE, seconds_between
 from tallyhouse.operators.requests import COUNTER_SERIES
 from tallyhouse.operators.sequences import Sequences
+from tallyhouse.workspace import materialize
 
 HISTOGRAM_SERIES = ("api_instance", "path")
 
@@ -32,6 +33,25 @@ def counter_increases(scrapes: DataFrame) -> DataFrame:
     return samples.withColumn("increase", increase)
 
 
+def instance_restarts(scrapes: DataFrame) -> DataFrame:
+    """When an instance's counters fell: the scrapes before and after, and the time between them.
+
+    A series that was missing after a restart shows its fall later. That is no second restart, as
+    the series was last seen before the first.
+    """
+    samples = counter_increases(scrapes)
+    falls = (
+        samples.where(F.col("requests_total") < F.col("previous.requests_total"))
+        .groupBy("api_instance", F.col("scraped_at").alias("back_at"))
+        .agg(F.max("previous.scraped_at").alias("last_seen_at"))
+    )
+    in_order = Sequences.cut_hourly(materialize(falls, "falls"), ["api_instance"], "back_at")
+    is_echo = F.col("last_seen_at") < F.col("previous.back_at")
+    silence = seconds_between("last_seen_at", "back_at").alias("silent_seconds")
+    restarts = in_order.with_previous("back_at").where(~is_echo.eqNullSafe(True))
+    return restarts.select("api_instance", "last_seen_at", "back_at", silence)
+
+
 def histogram_increases(scrapes: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
     """Add each complete sample's ``increase`` per bucket. A fall in any bucket is a restart."""
     current = F.col("bucket_counts")

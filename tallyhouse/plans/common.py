@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.events import DEAD_LETTER_TOPIC, EVENT_KINDS, ORDER, PAYMENT, EventKind
 from tallyhouse.operators import publishing
 from tallyhouse.operators.dedup import counted_events
-from tallyhouse.operators.parsing import union_kinds, validate_events
+from tallyhouse.operators.parsing import Validated, union_kinds, validate_events
 from tallyhouse.operators.skew import Skew, measure_skew
 from tallyhouse.sources import tables
 from tallyhouse.sources.files import read_folder, tasks_to_fill_cores
@@ -30,14 +30,17 @@ def recorded_topic(spark: SparkSession, data_dir: str, kind: EventKind) -> Folde
 
 
 def read_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    """All recorded messages of both topics."""
     return {kind: recorded_topic(spark, data_dir, kind).read(spark) for kind in EVENT_KINDS}
 
 
-def stream_topics(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
-    return {kind: recorded_topic(spark, data_dir, kind).stream(spark) for kind in EVENT_KINDS}
+def validated_stream(spark: SparkSession, data_dir: str, kind: EventKind) -> Validated:
+    """A recorded topic as a stream of valid events and one of rejects."""
+    return validate_events(recorded_topic(spark, data_dir, kind).stream(spark), kind)
 
 
 def read_journals(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    """Both journals, unchecked."""
     return {kind: table.read(spark, data_dir) for kind, table in JOURNAL_TABLES.items()}
 
 
@@ -57,10 +60,12 @@ def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first usable record of each journalled order event."""
     return counted_events(tables.ORDER_EVENTS.read(spark, data_dir))
 
 
 def counted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first usable record of each journalled payment event."""
     return counted_events(tables.PAYMENT_EVENTS.read(spark, data_dir))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT, EventKind
 from tallyhouse.functions.times import DAY, HOUR, floor_time
-from tallyhouse.plans.common import TOPIC_TABLES, Outputs, recorded_topic
+from tallyhouse.operators.parsing import validate_events
+from tallyhouse.plans.common import TOPIC_TABLES, Outputs, recorded_topic, validated_stream
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import MINUTE_METRICS, ORDER_MESSAGES, PRODUCT_WINDOW_METRICS
 from tallyhouse.streaming import marketplace
@@ -29,6 +30,10 @@ def _replay(
     return Replay(messages, delivery, kind.topic, outputs.folder)
 
 
+def _valid_events(spark: SparkSession, replay: Replay, kind: EventKind) -> DataFrame:
+    return validate_events(replay.topic.stream(spark), kind).accepted
+
+
 def _arrival_block(length: timedelta) -> Column:
     return F.unix_seconds(floor_time("appended_at", length))
 
@@ -46,13 +51,11 @@ class _CrashAfterWrite:
         raise RuntimeError("drill: deliberate crash before the batch is recorded as done")
 
 
-def stream_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_STOP
-) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_STOP) -> DataFrame:
     """Stop the minute flows mid-traffic, let the rest arrive, and resume from saved progress."""
     outputs = Outputs(spark, data_dir, "resume")
     table = outputs.empty_table(MINUTE_METRICS)
-    after_stop = F.col("appended_at") >= F.lit(stop_at)
+    after_stop = F.col("appended_at") >= F.lit(cutoff)
     orders, payments = (_replay(spark, data_dir, k, after_stop, outputs) for k in (ORDER, PAYMENT))
     # The idle batch that ends the first run is what puts its lateness limit into force.
     settings = replace(outputs.settings(*TOPIC_TABLES.values()), idle_batches=True)
@@ -60,8 +63,8 @@ def stream_resume(
         orders.deliver(delivery)
         payments.deliver(delivery)
         flows = [
-            marketplace.order_minute_flow(orders.topic.stream(spark), table),
-            marketplace.payment_minute_flow(payments.topic.stream(spark), table),
+            marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table),
+            marketplace.payment_minute_flow(_valid_events(spark, payments, PAYMENT), table),
         ]
         run_flows(spark, flows, settings)
     return table.read()
@@ -71,10 +74,10 @@ def stream_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the product flow after a write, restart it, then replay it with its progress lost."""
     outputs = Outputs(spark, data_dir, "crash")
     table = outputs.empty_table(PRODUCT_WINDOW_METRICS)
+    orders = validated_stream(spark, data_dir, ORDER).accepted
 
     def run(target: KeyedTable, progress: Outputs) -> None:
-        messages = recorded_topic(spark, data_dir, ORDER).stream(spark)
-        progress.drain([marketplace.product_window_flow(messages, target)], ORDER_MESSAGES)
+        progress.drain([marketplace.product_window_flow(orders, target)], ORDER_MESSAGES)
 
     crashing = _CrashAfterWrite(table)
     try:
@@ -94,7 +97,7 @@ def stream_late_data(
     outputs = Outputs(spark, data_dir, "late-data")
     table = outputs.empty_table(MINUTE_METRICS)
     orders = _replay(spark, data_dir, ORDER, _arrival_block(delivery), outputs)
-    flow = marketplace.order_minute_flow(orders.topic.stream(spark), table)
+    flow = marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table)
     progress = ProgressLog()
     play(spark, [orders], [flow], outputs.settings(ORDER_MESSAGES), progress)
     progress.flush(spark, outputs.empty_table(FLOW_PROGRESS))

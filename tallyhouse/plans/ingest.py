@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.events import ARRIVAL_ORDER, JOURNAL_ORDER, ORDER, PAYMENT, EventKind
+from tallyhouse.events import (
+    ARRIVAL_ORDER,
+    JOURNAL_ORDER,
+    ORDER,
+    PAYMENT,
+    QUARANTINE_TOPIC,
+    EventKind,
+)
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.operators import metrics, parsing
 from tallyhouse.operators.dead_letters import redrive
@@ -101,4 +108,4 @@ def dead_letter_redrive(
     """Resend the dead-lettered events that are valid under newer versions; quarantine the rest."""
     outputs = common.Outputs(spark, data_dir, "redrive")
     letters = DEAD_LETTER_MESSAGES.read(spark, data_dir)
-    return redrive(letters, versions, outputs.event_topics(), outputs.topic("quarantine"))
+    return redrive(letters, versions, outputs.event_topics(), outputs.topic(QUARANTINE_TOPIC))

@@ -37,6 +37,11 @@ def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.request_rate(COUNTER_SCRAPES.read(spark, data_dir))
 
 
+def instance_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restart of a service instance, and for how long the instance went unseen."""
+    return scrapes.instance_restarts(COUNTER_SCRAPES.read(spark, data_dir))
+
+
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """95th-percentile latency over the trailing five minutes, from scraped histograms."""
     return scrapes.latency_quantile(LATENCY_SCRAPES.read(spark, data_dir))
@@ -64,6 +69,11 @@ def offset_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.throughput(OFFSET_SNAPSHOTS.read(spark, data_dir))
 
 
+def consumer_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each consumer group keeps up with its producers, and when it will have caught up."""
+    return offsets.consumer_pace(OFFSET_SNAPSHOTS.read(spark, data_dir))
+
+
 def consumer_stall_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a consumer stopped advancing on a partition, its worst lag, and when it caught up."""
     return offsets.stalls(OFFSET_SNAPSHOTS.read(spark, data_dir))

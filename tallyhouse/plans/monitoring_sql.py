@@ -184,3 +184,52 @@ FROM (
 )
 GROUP BY run HAVING count(*) >= 6
 """
+
+INSTANCE_RESTARTS = """
+WITH samples AS (
+    SELECT *, lag(requests_total) OVER series AS earlier, lag(scraped_at) OVER series AS earlier_at
+    FROM (SELECT DISTINCT * FROM counter_scrapes WHERE requests_total IS NOT NULL)
+    WINDOW series AS (PARTITION BY api_instance, path, status ORDER BY scraped_at)
+),
+falls AS (
+    SELECT api_instance, max(earlier_at) AS last_seen_at, scraped_at AS back_at
+    FROM samples WHERE requests_total < earlier GROUP BY api_instance, scraped_at
+)
+SELECT *, (epoch_us(back_at) - epoch_us(last_seen_at)) / 1e6 AS silent_seconds
+FROM falls
+WHERE NOT EXISTS (
+    SELECT 1 FROM falls known
+    WHERE known.api_instance = falls.api_instance
+        AND known.back_at > falls.last_seen_at AND known.back_at < falls.back_at
+)
+"""
+
+CONSUMER_PACE = """
+WITH samples AS (
+    SELECT DISTINCT *, time_bucket(INTERVAL 5 MINUTE, scraped_at) AS window_start
+    FROM offset_snapshots WHERE end_offset IS NOT NULL AND committed_offset IS NOT NULL
+),
+steps AS (
+    SELECT *, end_offset - lag(end_offset) OVER series AS written,
+        committed_offset - lag(committed_offset) OVER series AS consumed,
+        (epoch_us(scraped_at) - lag(epoch_us(scraped_at)) OVER series) / 1e6 AS took,
+        written >= 0 AND consumed >= 0 AS rose
+    FROM samples
+    WINDOW series AS (
+        PARTITION BY consumer_group, topic, partition_id, window_start ORDER BY scraped_at)
+),
+per_partition AS (
+    SELECT consumer_group, topic, window_start,
+        coalesce(sum(written) FILTER (rose) / sum(took) FILTER (rose), 0) AS writing,
+        coalesce(sum(consumed) FILTER (rose) / sum(took) FILTER (rose), 0) AS consuming,
+        arg_max(end_offset - committed_offset, scraped_at) AS behind
+    FROM steps GROUP BY consumer_group, topic, partition_id, window_start
+)
+SELECT consumer_group, topic, window_start, sum(writing) AS written_per_second,
+    sum(consuming) AS consumed_per_second, sum(behind)::BIGINT AS closing_lag,
+    CASE WHEN closing_lag <= 0 THEN 0
+        WHEN round(consumed_per_second - written_per_second, 6) > 0
+            THEN closing_lag / round(consumed_per_second - written_per_second, 6)
+    END AS seconds_to_catch_up
+FROM per_partition GROUP BY consumer_group, topic, window_start
+"""

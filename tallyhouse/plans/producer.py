@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.predicates import is_finite
 from tallyhouse.operators import publishing
 from tallyhouse.operators.parsing import union_kinds
 from tallyhouse.plans import common
@@ -47,6 +46,5 @@ def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     Standard JSON has no NaN or infinity, so events with such amounts stay out of the files.
     """
     path = common.Outputs(spark, data_dir, "export").folder
-    events = publishing.sendable(common.outgoing_events(spark, data_dir)).where(is_finite("amount"))
-    jsonl.write_lines(publishing.serialize_events(events), path)
+    jsonl.write_lines(publishing.export_lines(common.outgoing_events(spark, data_dir)), path)
     return jsonl.read_events(spark, path)

@@ -13,6 +13,11 @@ from tallyhouse.plans import common
 from tallyhouse.sources import tables
 
 
+def _valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    topics = common.read_topics(spark, data_dir)
+    return union_kinds({kind: validate_events(topics[kind], kind).accepted for kind in topics})
+
+
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each topic's messages that is rejected, per hour and reason."""
     return audits.reject_rates(common.message_verdicts(spark, data_dir))
@@ -56,6 +61,21 @@ def watermark_sizing(
     return audits.lateness_risk(events, allowance_minutes)
 
 
+def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events take to reach the broker each hour, and how many come from fast clocks."""
+    return audits.delivery_delays(_valid_messages(spark, data_dir))
+
+
+def order_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether keying by order really keeps each order's messages in a single partition."""
+    return audits.order_spread(_valid_messages(spark, data_dir))
+
+
+def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets to reread in each partition to rebuild an hour, its late events included."""
+    return audits.replay_ranges(_valid_messages(spark, data_dir))
+
+
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps, unkeyed messages and relative load of every topic partition."""
     return audits.partition_health(

@@ -113,6 +113,37 @@ FROM (SELECT *, event_time <= frontier - to_minutes(allowance_minutes) AS late F
 GROUP BY event_type, allowance_minutes
 """
 
+HOURLY_DELIVERY_DELAYS = f"""
+WITH {CHECKED_MESSAGES},
+hours AS (
+    SELECT event_type, date_trunc('hour', appended_at) AS hour_start, count(*) AS events,
+        count(*) FILTER (delay < -60) AS from_the_future, list(delay ORDER BY delay) AS delays
+    FROM (SELECT *, (epoch_us(appended_at) - epoch_us(event_time)) / 1e6 AS delay FROM checked)
+    WHERE error_reason IS NULL GROUP BY event_type, hour_start
+)
+SELECT * EXCLUDE (delays), delays[(events * 50 + 99) // 100] AS p50_seconds,
+    delays[(events * 95 + 99) // 100] AS p95_seconds,
+    delays[(events * 99 + 99) // 100] AS p99_seconds
+FROM hours
+"""
+
+PARTITIONS_PER_ORDER = f"""
+WITH {CHECKED_MESSAGES}
+SELECT event_type, partitions, count(*) AS orders, sum(sent)::BIGINT AS messages
+FROM (
+    SELECT event_type, order_id, count(DISTINCT partition_id) AS partitions, count(*) AS sent
+    FROM checked WHERE error_reason IS NULL GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+OFFSETS_PER_EVENT_HOUR = f"""
+WITH {CHECKED_MESSAGES}
+SELECT topic AS source_topic, date_trunc('hour', event_time) AS period_start, partition_id,
+    min(log_offset) AS first_offset, max(log_offset) AS last_offset, count(*) AS events
+FROM checked WHERE error_reason IS NULL GROUP BY ALL
+"""
+
 PARTITION_HEALTH = """
 WITH logs AS (
     SELECT 'orders' AS log_name, * FROM order_messages

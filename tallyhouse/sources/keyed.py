@@ -169,7 +169,7 @@ class ParquetTable:
         return folders[start:]
 
     def _fold(self, recent: list[str]) -> None:
-        """Put one folder in the place of several, unless another writer has replaced any of them."""
+        """Put one folder in the place of several, unless another writer has replaced any."""
         merged = self._write(self._merge(recent).sortWithinPartitions(*self.spec.key))
 
         def swap(stored: list[str]) -> list[str]:

@@ -18,6 +18,8 @@ from tallyhouse.sources.tables import MESSAGES
 
 
 class Topic(Protocol):
+    """What a job needs of a topic, wherever it is kept."""
+
     name: str
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.events import EventKind
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.dead_letters import error_rows
-from tallyhouse.operators.parsing import validate_events
 from tallyhouse.sources.files import read_folder
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.flows import Flow, append_writer
@@ -18,10 +17,9 @@ def archive_spec(kind: EventKind) -> TableSpec:
     return TableSpec(f"archived_{kind.name}s", columns)
 
 
-def archive_flow(messages: DataFrame, kind: EventKind, archive_dir: str) -> Flow:
+def archive_flow(events: DataFrame, kind: EventKind, archive_dir: str) -> Flow:
     """Store every valid message once, under its event's date, however late or repeated it is."""
     spec = archive_spec(kind)
-    events = validate_events(messages, kind).accepted
     rows = events.withColumn("event_date", utc_date("event_time")).select(*spec.columns)
     return Flow(spec.name, append_writer(rows, spec.path(archive_dir)).partitionBy("event_date"))
 

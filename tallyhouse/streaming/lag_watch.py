@@ -97,7 +97,7 @@ class LagWatch:
         self._group_lag.upsert(merged.groupBy(group_tick).agg(F.sum("lag").alias("total_lag")))
 
     def _advance(self, fresh: DataFrame) -> None:
-        """Write the notices that new readings make due, and only then move their groups' cursors."""
+        """Write the notices that new readings make due, and only then move the cursors."""
         hold, step, newest = self._alert.hold, self._alert.step, F.col("newest")
         cursors = (
             fresh.groupBy("consumer_group")
@@ -108,8 +108,8 @@ class LagWatch:
         with cached(self._periods(cursors, _earliest(cursors, "open_from"))) as periods:
             self._notify(periods, F.col("notified_at") < newest)
             unresolved = F.when(shift_time("last_tick", step) >= newest, F.col("pending_at"))
-            open_from = F.min(F.least(unresolved, shift_time(newest, -hold)))
-            self._cursors.upsert(periods.groupBy("consumer_group").agg(open_from.alias("open_from")))
+            open_from = F.min(F.least(unresolved, shift_time(newest, -hold))).alias("open_from")
+            self._cursors.upsert(periods.groupBy("consumer_group").agg(open_from))
 
     def _periods(self, cursors: DataFrame, since: Column) -> DataFrame:
         """Each group's ``newest`` tick, with its firing periods from its cursor on, if any.

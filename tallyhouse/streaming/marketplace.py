@@ -1,17 +1,20 @@
 """The main streaming application: two topics in, two serving tables and dead letters out.
 
 Each output has a flow of its own, with its own progress and watermark, so one can be restarted or
-replayed without the others.
+replayed without the others. The flows take the two sides of ``parsing.validate_events``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.events import ARRIVAL_ORDER, ORDER, PAYMENT, EventKind
+from tallyhouse.events import ARRIVAL_ORDER, ORDER, PAYMENT, SCHEMA_VERSION, EventKind
 from tallyhouse.operators import metrics
 from tallyhouse.operators.dead_letters import dead_letters
+from tallyhouse.operators.dedup import first_copies
 from tallyhouse.operators.parsing import validate_events
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.topics import Topic
@@ -23,10 +26,7 @@ from tallyhouse.streaming.flows import (
     start_flows,
     upsert_writer,
 )
-
-
-def _counted(messages: DataFrame, kind: EventKind, policy: ArrivalPolicy) -> DataFrame:
-    return policy.admit(validate_events(messages, kind).accepted, ARRIVAL_ORDER)
+from tallyhouse.workspace import materialize
 
 
 def _minute_flow(name: str, minutes: DataFrame, table: KeyedTable) -> Flow:
@@ -35,38 +35,38 @@ def _minute_flow(name: str, minutes: DataFrame, table: KeyedTable) -> Flow:
 
 
 def order_minute_flow(
-    messages: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
+    orders: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
 ) -> Flow:
     """Keep ``orders`` and ``revenue`` current in the minute table."""
-    minutes = metrics.order_minutes(_counted(messages, ORDER, policy))
+    minutes = metrics.order_minutes(policy.admit(orders, ARRIVAL_ORDER))
     return _minute_flow("order_minutes", minutes, table)
 
 
 def payment_minute_flow(
-    messages: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
+    payments: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
 ) -> Flow:
     """Keep ``payments`` and ``payment_success_rate`` current in the minute table."""
-    minutes = metrics.payment_minutes(_counted(messages, PAYMENT, policy))
+    minutes = metrics.payment_minutes(policy.admit(payments, ARRIVAL_ORDER))
     return _minute_flow("payment_minutes", minutes, table)
 
 
 def product_window_flow(
-    messages: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
+    orders: DataFrame, table: KeyedTable, policy: ArrivalPolicy = ArrivalPolicy()
 ) -> Flow:
     """Keep each product's five-minute totals current in the product table."""
-    windows = metrics.product_windows(_counted(messages, ORDER, policy))
+    windows = metrics.product_windows(policy.admit(orders, ARRIVAL_ORDER))
     rows = to_real_time(windows, "window_start", "window_end")
     return Flow("product_windows", upsert_writer(rows, table), SORTED_BATCHES)
 
 
-def dead_letter_flow(topics: Mapping[EventKind, DataFrame], output: Topic) -> Flow:
-    """Send every invalid message to the dead-letter topic, however late or repeated it is."""
-    return Flow("dead_letters", output.stream_writer(dead_letters(topics)))
+def dead_letter_flow(rejects: Sequence[DataFrame], output: Topic) -> Flow:
+    """Send each topic's rejects to the dead-letter topic, however late or repeated they are."""
+    return Flow("dead_letters", output.stream_writer(dead_letters(rejects)))
 
 
 @dataclass(frozen=True)
 class Marketplace:
-    """The application's inputs and outputs."""
+    """The application's inputs and outputs, and which messages it counts."""
 
     orders: Topic
     payments: Topic
@@ -74,16 +74,39 @@ class Marketplace:
     minute_metrics: KeyedTable
     product_metrics: KeyedTable
     policy: ArrivalPolicy = ArrivalPolicy()
+    schema_versions: Sequence[int] = (SCHEMA_VERSION,)
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        orders, payments = self.orders.stream(spark), self.payments.stream(spark)
+        """The four flows, each reading its topics from the first message."""
+        orders = validate_events(self.orders.stream(spark), ORDER, self.schema_versions)
+        payments = validate_events(self.payments.stream(spark), PAYMENT, self.schema_versions)
         return [
-            order_minute_flow(orders, self.minute_metrics, self.policy),
-            payment_minute_flow(payments, self.minute_metrics, self.policy),
-            product_window_flow(orders, self.product_metrics, self.policy),
-            dead_letter_flow({ORDER: orders, PAYMENT: payments}, self.dead_letters),
+            order_minute_flow(orders.accepted, self.minute_metrics, self.policy),
+            payment_minute_flow(payments.accepted, self.minute_metrics, self.policy),
+            product_window_flow(orders.accepted, self.product_metrics, self.policy),
+            dead_letter_flow([orders.rejects, payments.rejects], self.dead_letters),
         ]
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> RunningFlows:
         """Start all four flows, or resume them from their saved progress."""
         return start_flows(spark, self.flows(spark), settings)
+
+    def backfill(self, spark: SparkSession, since: datetime, until: datetime) -> None:
+        """Recompute a span of event time in both serving tables, counting late events too.
+
+        The topics must still hold all of the span's events. Its ends must be edges of product
+        windows, or part of a window's total would replace the whole.
+        """
+        for end in (since, until):
+            if end.tzinfo is None or end.timestamp() % metrics.PRODUCT_WINDOW.total_seconds():
+                raise ValueError(f"{end} needs a zone and must be a multiple of five minutes")
+        in_span = (F.col("event_time") >= F.lit(since)) & (F.col("event_time") < F.lit(until))
+
+        def counted(topic: Topic, kind: EventKind) -> DataFrame:
+            valid = validate_events(topic.read(spark), kind, self.schema_versions).accepted
+            return first_copies(valid, ["event_id"], ARRIVAL_ORDER).where(in_span)
+
+        sales = counted(self.orders, ORDER).select("event_time", "product_id", "amount")
+        orders = materialize(sales, "backfill")
+        self.minute_metrics.upsert(metrics.minute_rows(orders, counted(self.payments, PAYMENT)))
+        self.product_metrics.upsert(metrics.product_windows(orders))

@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for a ``with`` block. They keep their lineage, so a loss only costs time."""
+    """Keep rows at hand for a ``with`` block. Lost ones are computed again."""
     try:
         yield rows.persist()
     finally:

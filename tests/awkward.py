@@ -90,7 +90,7 @@ def _event_topic(dice: Dice, kind) -> list[dict]:
     for event in _journal(dice, kind, 700):
         sent = max(START, event["event_time"] or START)
         delay = timedelta(minutes=dice.mostly(0, 10, 60, 420, 800, chance=0.3))
-        arrivals.append((sent + (delay if sent < CLOCK_CHANGE else 0 * delay), _payload(dice, event)))
+        arrivals.append((sent + delay if sent < CLOCK_CHANGE else sent, _payload(dice, event)))
     return _topic(dice, kind.topic, arrivals)
 
 

@@ -1,6 +1,7 @@
 """The command line, from a settings file to the answers."""
 
 import json
+import math
 from uuid import uuid4
 
 import pytest
@@ -8,13 +9,15 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.deployment import Deployment
 from tallyhouse.plans.catalog import JOBS
+from tallyhouse.sources.tables import MESSAGES
 from tallyhouse.sources.topics import KafkaTopic
 from tallyhouse.streaming.progress import FLOW_PROGRESS
-from tests.support import at, order, payment, rows_of, write_tables
+from tests.support import at, frame, message, order, payload, payment, rows_of, write_tables
 
 IN_FOLDERS = 'folder = "{root}/serving"'
 IN_DERBY = """
 jdbc_url = "jdbc:derby:memory:{name};create=true"
+jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
 column_types = {{ string = "VARCHAR(200)", timestamp = "TIMESTAMP" }}
 """
 
@@ -49,7 +52,8 @@ def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving):
         payment_events=[payment("a"), payment("b", status="failed"), payment("c", status="")],
     )
     assert set(json.loads(tallyhouse("summary", *config)).values()) == {0.0}
-    assert json.loads(tallyhouse("publish", *config, "--data", data)) == {"orders": 3, "payments": 2}
+    published = json.loads(tallyhouse("publish", *config, "--data", data))
+    assert published == {"orders": 3, "payments": 2}
     tallyhouse("stream", *config, "--until-caught-up")
 
     summary = {"orders": 1.0, "revenue": 25.0, "payment_success_rate": 50.0}
@@ -67,12 +71,44 @@ def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving):
     }
 
 
+def test_dead_letters_of_a_new_version_are_redriven_and_backfilled(spark, tallyhouse, tmp_path):
+    folder = 'folder = "{root}/topics"'
+    settings = settings_file(tmp_path, folder, IN_FOLDERS)
+    config, application = ("--config", settings), Deployment.load(settings).marketplace(spark)
+    newer = [payload(order(name, at(n)), schema_version=2) for name, n in (("b", 0), ("c", 5))]
+    sent = [order("a"), *newer, *newer, None, order("d", at(60))]
+    application.orders.append(frame(spark, MESSAGES, map(message, sent)))
+    tallyhouse("stream", *config, "--until-caught-up")
+
+    settings_file(tmp_path, f"{folder}\nschema_versions = [1, 2]", IN_FOLDERS)
+    assert json.loads(tallyhouse("redrive", *config)) == {"recovered": 2}
+    tallyhouse("backfill", *config, "--since", "2026-10-01T12:00", "--until", "2026-10-01T12:05")
+
+    counts = application.minute_metrics.read().where("metric_name = 'orders'")
+    assert rows_of(counts.select("window_start", "metric_value")) == [(at(0), 2), (at(60), 1)]
+    products = application.product_metrics.read().select("window_start", "order_count")
+    assert rows_of(products) == [(at(0), 2), (at(60), 1)]
+    with pytest.raises(ValueError, match="multiple of five minutes"):
+        application.backfill(spark, at(0), at(7))
+
+
+def test_events_are_exported_as_lines_of_json(tallyhouse, tmp_path):
+    orders = [order("a"), order("refused", amount=0.0), order("not JSON", amount=math.nan)]
+    data = write_tables(tmp_path / "data", order_events=orders, payment_events=[payment("b")])
+    tallyhouse("export", "--data", data, "--output", tmp_path / "lines")
+    text = "".join(file.read_text() for file in (tmp_path / "lines").glob("part-*"))
+    assert sorted(json.loads(line)["event_id"] for line in text.splitlines()) == ["a", "b"]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tallyhouse, data_dirs, tmp_path):
     assert [line.split()[0] for line in tallyhouse("jobs").splitlines()] == list(JOBS)
     command = "run", "top_products", "--data", data_dirs["small"]
     assert "revenue_rank" in tallyhouse(*command)
-    tallyhouse(*command, "--output", tmp_path / "best")
-    assert spark.read.parquet(str(tmp_path / "best")).count() == 10
+    for name, options, rows in (("usual", (), 10), ("short", ("--limit", 3), 3)):
+        tallyhouse(*command, *options, "--output", tmp_path / name)
+        assert spark.read.parquet(str(tmp_path / name)).count() == rows
+    with pytest.raises(SystemExit, match="takes no --cutoff"):
+        tallyhouse(*command, "--cutoff", "2026-10-01")
 
 
 def test_kafka_settings_reach_the_topics(spark, tmp_path):

@@ -44,10 +44,10 @@ def orders_with(data_dir, *columns):
 @running([estimates.approx_distinct_buyers], *ALL_TABLES)
 def test_distinct_buyers_are_within_five_percent(data_dir, result):
     orders, buyers = orders_with(data_dir, "user_id"), defaultdict(list)
-    first = min((row["event_time"] for row in orders), default=NOON)
+    first = hour_of(min((row["event_time"] for row in orders), default=NOON))
     for row in orders:
         hour = hour_of(row["event_time"])
-        starts = {"hour": hour, "day": hour.replace(hour=0), "total": hour_of(first).replace(hour=0)}
+        starts = {"hour": hour, "day": hour.replace(hour=0), "total": first.replace(hour=0)}
         for period in starts.items():
             buyers[period].append(row["user_id"])
     assert [row[:3] for row in rows_of(result)] == sorted((*p, len(b)) for p, b in buyers.items())
@@ -73,7 +73,8 @@ def test_latency_percentiles_are_close_in_rank(data_dir, result):
     for row in read_rows(specs.API_REQUESTS, data_dir):
         if row["duration_s"] is not None and math.isfinite(row["duration_s"]):
             durations[hour_of(row["finished_at"]), row["path"]].append(row["duration_s"])
-    assert [row[:3] for row in rows_of(result)] == sorted((*k, len(d)) for k, d in durations.items())
+    sizes = sorted((*key, len(values)) for key, values in durations.items())
+    assert [row[:3] for row in rows_of(result)] == sizes
     for hour, path, n, *found in rows_of(result):
         ranked = sorted(durations[hour, path])
         for quantile, estimate in zip((0.5, 0.95, 0.99), found, strict=True):
@@ -84,9 +85,8 @@ def test_latency_percentiles_are_close_in_rank(data_dir, result):
 @running([estimates.approx_heavy_products], *ALL_TABLES)
 def test_heavy_products_are_found_and_light_ones_are_not(data_dir, result):
     rows = read_rows(specs.ORDER_EVENTS, data_dir)
-    exact = Counter(
-        (r["event_time"].date(), r["product_id"]) for r in rows if r["event_time"] and r["product_id"]
-    )
+    traffic = [row for row in rows if row["event_time"] and row["product_id"]]
+    exact = Counter((row["event_time"].date(), row["product_id"]) for row in traffic)
     per_day = Counter(day for day, _ in exact.elements())
     found = rows_of(result)
     assert {row[:2] for row in found} >= {k for k, n in exact.items() if n >= per_day[k[0]] / 100}
@@ -120,8 +120,9 @@ def test_failure_probabilities_ignore_what_happens_after_the_cutoff(spark):
     otherwise.append(payment("afterwards", at(999), order_id="o1"))
 
     def scores(attempts):
-        journals = frame(spark, specs.ORDER_EVENTS, orders), frame(spark, specs.PAYMENT_EVENTS, attempts)
-        return dict(rows_of(score_payments(*journals, NOON).drop("failed")))
+        placed = frame(spark, specs.ORDER_EVENTS, orders)
+        paid = frame(spark, specs.PAYMENT_EVENTS, attempts)
+        return dict(rows_of(score_payments(placed, paid, NOON).drop("failed")))
 
     changed = scores(otherwise)
     del changed["afterwards"]
@@ -130,7 +131,8 @@ def test_failure_probabilities_ignore_what_happens_after_the_cutoff(spark):
 
 @running([estimates.order_volume_forecast], *ALL_TABLES)
 def test_the_forecast_beats_each_regions_mean(tables, data_dir, result):
-    hourly = Counter((o["region"], hour_of(o["event_time"])) for o in orders_with(data_dir, "region"))
+    orders = orders_with(data_dir, "region")
+    hourly = Counter((row["region"], hour_of(row["event_time"])) for row in orders)
     since = CUTOFF - timedelta(hours=72)
     recent = Counter(region for region, hour in hourly.elements() if since <= hour < CUTOFF)
     wanted = [(region, CUTOFF + timedelta(hours=n)) for region in recent for n in range(24)]
@@ -146,7 +148,8 @@ def test_the_forecast_follows_the_daily_wave_and_not_a_single_sale(spark):
     wave = [order(event_time=at(60 * h)) for h in range(-72, 0) for _ in range(1 + (h % 24 > 11))]
     sale = [order(event_time=at(-60 * 20))] * 500
     future = [order(event_time=at(5))] * 9
-    forecast = rows_of(forecast_orders(frame(spark, specs.ORDER_EVENTS, wave + sale + future), NOON))
+    orders = frame(spark, specs.ORDER_EVENTS, wave + sale + future)
+    forecast = rows_of(forecast_orders(orders, NOON))
     assert forecast[0][2] == 9
     assert [forecast[hour][3] for hour in (4, 18)] == pytest.approx([1, 2])
 

@@ -31,7 +31,8 @@ def open_parquet(spark, tmp_path):
 def open_derby(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     types = {**POSTGRES_TYPES, "string": "VARCHAR(200)", "timestamp": "TIMESTAMP"}
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", column_types=types)
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    database = Database(url, column_types=types, jdbc_class="org.apache.derby.jdbc.EmbeddedDriver")
 
     def connect():
         table = JdbcTable(spark, database, MINUTE_METRICS)

@@ -33,7 +33,8 @@ def test_a_payload_is_parsed_once_and_in_the_jvm(plan_of, job, topics):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.order_metrics, quality.error_rate, quality.rule_violations, monitoring.latency_p95]
+    "job",
+    [ingest.order_metrics, quality.error_rate, quality.rule_violations, monitoring.latency_p95],
 )
 def test_generated_code_is_short_enough_to_be_compiled(plan_of, job):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))

@@ -34,7 +34,7 @@ from tests.support import (
 
 @pytest.fixture
 def topics(tmp_path):
-    return {kind: FolderTopic(f"shop.{kind.name}", str(tmp_path / kind.name)) for kind in EVENT_KINDS}
+    return {k: FolderTopic(f"shop.{k.name}", str(tmp_path / k.name)) for k in EVENT_KINDS}
 
 
 def outgoing(spark, orders=(), payments=()):
@@ -111,7 +111,8 @@ def test_redrive_resends_each_event_once_and_quarantines_the_rest(spark, topics,
     recovered = redrive(frame(spark, MESSAGES, map(message, letters)), (1, 2), topics, quarantine)
 
     def contents(topic):
-        return Counter(text for (text,) in rows_of(topic.read(spark).selectExpr("string(msg_value)")))
+        texts = topic.read(spark).selectExpr("string(msg_value)")
+        return Counter(text for (text,) in rows_of(texts))
 
     assert rows_of(recovered.select("source_topic", "amount", "letters")) == [
         ("shop.order", 1.0, 2),
@@ -124,7 +125,8 @@ def test_redrive_resends_each_event_once_and_quarantines_the_rest(spark, topics,
 def test_kafka_is_read_from_the_start_unless_told_otherwise():
     topic = KafkaTopic("orders", "broker:9092", {"maxOffsetsPerTrigger": "5"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
-    assert topic.consumer_options == {**shared, "subscribe": "orders", "startingOffsets": "earliest"}
+    from_the_start = {"subscribe": "orders", "startingOffsets": "earliest"}
+    assert topic.consumer_options == {**shared, **from_the_start}
     assert topic.producer_options == {**shared, "topic": "orders"}
 
 

@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.events import ORDER
+from tallyhouse.events import ORDER, PAYMENT
 from tallyhouse.functions.times import DAY
+from tallyhouse.operators.parsing import validate_events
 from tallyhouse.plans import drills, live_sql
 from tallyhouse.sources.files import read_folder
 from tallyhouse.sources.keyed import ParquetTable
@@ -77,6 +78,10 @@ def rig(spark, tmp_path):
     return Rig(spark, tmp_path)
 
 
+def valid_events(spark, feed, kind=ORDER):
+    return validate_events(feed.stream(spark), kind).accepted
+
+
 def orders_per_minute(table):
     counts = table.read().where(F.col("metric_name") == "orders")
     return dict(rows_of(counts.select("window_start", "metric_value")))
@@ -103,7 +108,8 @@ def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids):
         feed.deliver(*[message(order(*event)) for event in events])
     policy = ArrivalPolicy(forget_ids=forget_ids)
     progress = ProgressLog()
-    progress.collect(rig.run(marketplace.order_minute_flow(feed.stream(spark), table, policy)))
+    flow = marketplace.order_minute_flow(valid_events(spark, feed), table, policy)
+    progress.collect(rig.run(flow))
 
     last = 3 if forget_ids else 2
     assert orders_per_minute(table) == {at(0): 1, at(5): 1, at(20): 1, at(30): 1, at(40): last}
@@ -114,7 +120,7 @@ def test_a_restart_keeps_position_windows_ids_and_limit(spark, rig):
     feed = rig.feed(MESSAGES)
 
     def run():
-        flow = marketplace.order_minute_flow(feed.stream(spark), rig.table(MINUTE_METRICS))
+        flow = marketplace.order_minute_flow(valid_events(spark, feed), rig.table(MINUTE_METRICS))
         return rig.run(flow).queries["order_minutes"]
 
     feed.deliver(message(order("a", at(30))), message(order("b", at(30))))
@@ -127,14 +133,14 @@ def test_a_restart_keeps_position_windows_ids_and_limit(spark, rig):
 
 def test_sorting_is_all_that_sparks_check_objects_to(spark, rig, monkeypatch):
     """The flows switch that check off, so it is applied here to everything else they do."""
-    messages, placed, paid = (
-        rig.feed(spec).stream(spark) for spec in (MESSAGES, ORDER_EVENTS, PAYMENT_EVENTS)
-    )
-    monkeypatch.setattr(type(messages), "sortWithinPartitions", lambda rows, *order: rows)
+    topic = rig.feed(MESSAGES)
+    ordered, charged = (valid_events(spark, topic, kind) for kind in (ORDER, PAYMENT))
+    placed, paid = (rig.feed(spec).stream(spark) for spec in (ORDER_EVENTS, PAYMENT_EVENTS))
+    monkeypatch.setattr(type(placed), "sortWithinPartitions", lambda rows, *order: rows)
     flows = [
-        marketplace.order_minute_flow(messages, rig.table(MINUTE_METRICS)),
-        marketplace.payment_minute_flow(messages, rig.table(MINUTE_METRICS)),
-        marketplace.product_window_flow(messages, rig.table(PRODUCT_WINDOW_METRICS)),
+        marketplace.order_minute_flow(ordered, rig.table(MINUTE_METRICS)),
+        marketplace.payment_minute_flow(charged, rig.table(MINUTE_METRICS)),
+        marketplace.product_window_flow(ordered, rig.table(PRODUCT_WINDOW_METRICS)),
         orders.retry_filter_flow(placed, rig.path("passed")),
         orders.region_revenue_flow(placed, rig.table(orders.REGION_WINDOWS)),
         orders.buyer_session_flow(placed, rig.path("sessions")),
@@ -169,9 +175,10 @@ def test_archive_and_dead_letters_hold_each_message_once_across_restarts(spark,
     feed, letters = rig.feed(MESSAGES), FolderTopic("dead", rig.path("dead"))
     for values in ([order("a"), None], [order("a"), order("old", at(-1440)), "{"]):
         feed.deliver(*map(message, values))
+        validated = validate_events(feed.stream(spark), ORDER)
         rig.run(
-            archive.archive_flow(feed.stream(spark), ORDER, rig.path("archive")),
-            marketplace.dead_letter_flow({ORDER: feed.stream(spark)}, letters),
+            archive.archive_flow(validated.accepted, ORDER, rig.path("archive")),
+            marketplace.dead_letter_flow([validated.rejects], letters),
         )
 
     stored = archive.read_archive(spark, ORDER, rig.path("archive"))
