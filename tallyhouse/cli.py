@@ -29,10 +29,10 @@ def list_jobs(_: argparse.Namespace) -> None:
 def run_job(args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder."""
     job = JOBS[args.job]
-    given = {name: getattr(args, name) for name in ("limit", "cutoff")}
+    given = {name: getattr(args, name) for name in ("limit", "cutoff", "work_dir")}
     options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{name}")
+        raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
     result = job(build_session(args.master), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -93,7 +93,7 @@ def summary(args: argparse.Namespace) -> None:
 def top_products(args: argparse.Namespace) -> None:
     """Print the newest window's best sellers as JSON."""
     table = args.config.serving.open(build_session(args.master), PRODUCT_WINDOW_METRICS)
-    best = serving.top_products(table.read(), args.limit).orderBy("revenue_rank")
+    best = serving.top_products(table.read_newest("window_end"), args.limit).orderBy("revenue_rank")
     print(json.dumps([row.asDict() for row in best.drop("revenue_rank").head(args.limit)]))
 
 
@@ -138,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     run.add_argument("--limit", type=_limit, help="the length of a job's top lists")
     run.add_argument("--cutoff", type=_instant, help="where a model or drill divides the data")
+    run.add_argument("--work-dir", help="where a job keeps tables and progress for its next run")
 
     exporting = add("export", export, needs_config=False)
     exporting.add_argument("--data", required=True, help="the journals' folder")

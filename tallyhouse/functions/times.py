@@ -6,7 +6,7 @@ instead, so that windows and dates are UTC in every session.
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = timedelta(seconds=1)
@@ -60,6 +60,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(SECOND)
 
 
+def time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one instant from ``rows`` now, as a constant by which later scans can skip data."""
+    since_epoch = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+
+
 def parse_iso_time(text: Column) -> Column:
     """The instant that wire-format text names, or null. Text without a zone is UTC."""
     missing_part = (

@@ -1,6 +1,7 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 ``data_dir`` holds the tables of :mod:`tallyhouse.sources.tables` and is only read. Jobs that write
-do so in a new folder under ``spark.checkpoint.dir``. Beside each module, one ending in ``_sql``
-states the same results in plain DuckDB SQL, and the tests compare the two.
+do so in a new folder under ``spark.checkpoint.dir``, or carry on from their last run if given a
+``work_dir``. Beside each module, one ending in ``_sql`` states the same results in plain DuckDB
+SQL, and the tests compare the two.
 """

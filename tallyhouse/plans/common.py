@@ -75,10 +75,17 @@ def journal_skew(spark: SparkSession, data_dir: str, kind: EventKind, key: str)
 
 
 class Outputs:
-    """The tables, topics and saved progress of one run of a job, in a new shared folder."""
+    """The tables, topics and saved progress of a job.
 
-    def __init__(self, spark: SparkSession, data_dir: str, label: str) -> None:
-        self.folder = new_folder(spark, label).path
+    They go to a new shared folder, for a single pass over complete input. Given a ``work_dir`` they
+    go there instead, and each run carries on from the last with the input files added since.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, label: str, work_dir: str | None = None
+    ) -> None:
+        self.folder = f"{work_dir}/{label}" if work_dir else new_folder(spark, label).path
+        self.is_single_pass = not work_dir
         self._spark = spark
         self._data_dir = data_dir
 
@@ -117,16 +124,21 @@ class Outputs:
             product_metrics=self.empty_table(tables.PRODUCT_WINDOW_METRICS),
         )
 
-    def complete_input(self) -> ArrivalPolicy:
-        """The usual policy, for a flow that may close everything after its first micro-batch."""
+    def closing_policy(self) -> ArrivalPolicy:
+        """The usual policy. A single pass also closes whatever is still open at the end."""
+        if not self.is_single_pass:
+            return ArrivalPolicy()
         end = EndOfInput(f"{self.folder}/end_of_input")
         end.signal(self._spark)
         return ArrivalPolicy(end=end)
 
     def settings(self, *inputs: TableSpec) -> StreamSettings:
-        """Settings sized for one pass over these input tables."""
+        """A single pass is sized for these input tables; lasting state needs room to grow."""
+        progress_dir = f"{self.folder}/progress"
+        if not self.is_single_pass:
+            return StreamSettings(progress_dir)
         paths = [spec.path(self._data_dir) for spec in inputs]
-        return StreamSettings.for_backlog(self._spark, f"{self.folder}/progress", paths)
+        return StreamSettings.for_backlog(self._spark, progress_dir, paths)
 
     def drain(self, flows: list[Flow], *inputs: TableSpec) -> None:
         """Run flows until they have worked off these input tables."""

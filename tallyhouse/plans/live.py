@@ -10,39 +10,47 @@ from tallyhouse.sources.tables import OFFSET_SNAPSHOTS, ORDER_EVENTS, PAYMENT_EV
 from tallyhouse.streaming import lag_watch, matching, order_status, orders
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bounded(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Suppress retried orders with a ten-minute memory; count how often each id got through."""
-    outputs = Outputs(spark, data_dir, "retry-filter")
+    outputs = Outputs(spark, data_dir, "retry-filter", work_dir)
     journal = ORDER_EVENTS.stream(spark, data_dir)
     outputs.drain([orders.retry_filter_flow(journal, outputs.path(ORDER_EVENTS))], ORDER_EVENTS)
     passed = tally_copies(outputs.appended(ORDER_EVENTS), ["event_id"], orders.RECORDING_ORDER)
     return passed.select("event_id", "record_id", F.col("copies").alias("passed_on"))
 
 
-def stream_sliding_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_region_revenue(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each region's orders and revenue over 15 minutes, in steps of five."""
-    outputs = Outputs(spark, data_dir, "region-windows")
+    outputs = Outputs(spark, data_dir, "region-windows", work_dir)
     table = outputs.empty_table(orders.REGION_WINDOWS)
     flow = orders.region_revenue_flow(ORDER_EVENTS.stream(spark, data_dir), table)
     outputs.drain([flow], ORDER_EVENTS)
     return table.read()
 
 
-def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_buyer_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each buyer's shopping sessions, which end after 30 quiet minutes or with the input."""
-    outputs = Outputs(spark, data_dir, "sessions")
+    outputs = Outputs(spark, data_dir, "sessions", work_dir)
     flow = orders.buyer_session_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         outputs.path(orders.BUYER_SESSIONS),
-        outputs.complete_input(),
+        outputs.closing_policy(),
     )
     outputs.drain([flow], ORDER_EVENTS)
     return outputs.appended(orders.BUYER_SESSIONS)
 
 
-def stream_order_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_payment_join(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Order events paired with the payment attempts that follow within ten minutes."""
-    outputs = Outputs(spark, data_dir, "pairs")
+    outputs = Outputs(spark, data_dir, "pairs", work_dir)
     flow = matching.pairing_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
@@ -54,14 +62,16 @@ def stream_order_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.appended(matching.ORDER_PAYMENT_PAIRS)
 
 
-def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpaid_orders(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A notice for each order event that saw no successful payment within 30 minutes."""
-    outputs = Outputs(spark, data_dir, "unpaid")
+    outputs = Outputs(spark, data_dir, "unpaid", work_dir)
     flow = matching.unpaid_order_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.UNPAID_NOTICES),
-        outputs.complete_input(),
+        outputs.closing_policy(),
         # Nobody waits for these notices, and the longest period needs the least state.
         check_every=matching.PAYMENT_DEADLINE,
         order_skew=journal_skew(spark, data_dir, ORDER, "order_id"),
@@ -70,9 +80,11 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.appended(matching.UNPAID_NOTICES)
 
 
-def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each order's latest payment status and its current streak of failures."""
-    outputs = Outputs(spark, data_dir, "order-status")
+    outputs = Outputs(spark, data_dir, "order-status", work_dir)
     status = outputs.empty_table(order_status.ORDER_STATUS)
     failures = outputs.empty_table(order_status.FAILED_ATTEMPTS)
     flow = order_status.order_status_flow(PAYMENT_EVENTS.stream(spark, data_dir), status, failures)
@@ -80,10 +92,13 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.read()
 
 
-def stream_lag_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_notifications(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Notices of when each consumer group's lag alert began to fire and when it resolved."""
-    outputs = Outputs(spark, data_dir, "lag-watch")
+    outputs = Outputs(spark, data_dir, "lag-watch", work_dir)
     watch = lag_watch.LagWatch(outputs.empty_table)
     outputs.drain([watch.flow(OFFSET_SNAPSHOTS.stream(spark, data_dir))], OFFSET_SNAPSHOTS)
-    watch.finish()
+    if outputs.is_single_pass:
+        watch.finish()
     return watch.notices.read()

@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import time_literal
 from tallyhouse.sources.files import OwnPath, SharedPath, no_rows
 from tallyhouse.sources.tables import TableSpec
 
@@ -24,6 +25,9 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The current rows, one per key."""
 
+    def read_newest(self, time: str) -> DataFrame:
+        """The current rows with the latest value of a key column, without working through all."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the values of stored ones. Values are never added up."""
 
@@ -86,6 +90,11 @@ class ParquetTable:
         _, folders = self._newest_version()
         return self._merge(folders)
 
+    def read_newest(self, time: str) -> DataFrame:
+        _, folders = self._newest_version()
+        written = reduce(DataFrame.union, map(self._scan, folders), self._merge([]))
+        return self._merge(folders).where(F.col(time) == time_literal(written, F.max(time)))
+
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
         if self._scan(folder.name).isEmpty():
@@ -100,12 +109,13 @@ class ParquetTable:
         self._publish(lambda _: [folder.name], folder)
 
     def start_from(self, path: str) -> None:
-        """Make existing Parquet files the whole table, without copying or ever changing them.
+        """Give a new table the rows of existing Parquet files, without copying or changing them.
 
-        They must already obey the table's constraints, and stay in place while it is in use.
+        They must already obey the table's constraints, and stay in place while it is in use. A
+        table that has been written before stays as it is.
         """
         files = SharedPath(self._spark, path).absolute
-        self._publish(lambda _: [files])
+        self._publish(lambda stored: stored or [files])
 
     def unused(self) -> list[str]:
         """Folders that new readers do not need. Remove old ones with the storage's own tools."""

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import shift_time
+from tallyhouse.functions.times import shift_time, time_literal
 from tallyhouse.operators.alerts import LAG_ALERT, Alert, firing_periods
 from tallyhouse.operators.offsets import LAG_SERIES, lag_readings, newest_readings
 from tallyhouse.sources.keyed import KeyedTable
@@ -51,12 +51,6 @@ LAG_NOTICES = TableSpec(
 )
 
 
-def _earliest(rows: DataFrame, time: str) -> Column | None:
-    """A column's least time as a literal, which scans can skip files by. None without rows."""
-    since_epoch = rows.agg(F.unix_micros(F.min(time))).first()[0]
-    return None if since_epoch is None else F.timestamp_micros(F.lit(since_epoch))
-
-
 class LagWatch:
     """Writes to ``notices``, where nothing is ever changed or withdrawn.
 
@@ -78,20 +72,16 @@ class LagWatch:
 
     def finish(self) -> None:
         """After the input has ended, write the notices that wait on each group's newest tick."""
-        cursors = self._cursors.read()
-        if (since := _earliest(cursors, "open_from")) is not None:
-            self._notify(self._periods(cursors, since), F.col("notified_at") <= F.col("newest"))
+        self._notify(self._periods(self._cursors.read()), F.col("notified_at") <= F.col("newest"))
 
     def _absorb(self, snapshots: DataFrame, _: int) -> None:
         with cached(lag_readings(snapshots)) as fresh:
-            since = _earliest(fresh, "tick")
-            if since is not None:
-                self._store(fresh, since)
-                self._advance(fresh)
+            self._store(fresh)
+            self._advance(fresh)
 
-    def _store(self, fresh: DataFrame, since: Column) -> None:
+    def _store(self, fresh: DataFrame) -> None:
         group_tick = list(GROUP_LAG.key)
-        recent = self._readings.read().where(F.col("tick") >= since)
+        recent = self._readings.read().where(F.col("tick") >= time_literal(fresh, F.min("tick")))
         merged = newest_readings(fresh.unionByName(recent.join(fresh, group_tick, "left_semi")))
         self._readings.upsert(merged)
         self._group_lag.upsert(merged.groupBy(group_tick).agg(F.sum("lag").alias("total_lag")))
@@ -105,18 +95,19 @@ class LagWatch:
             .join(self._cursors.read(), "consumer_group", "left")
             .select("consumer_group", F.least("open_from", "changed_from").alias("open_from"))
         )
-        with cached(self._periods(cursors, _earliest(cursors, "open_from"))) as periods:
+        with cached(self._periods(cursors)) as periods:
             self._notify(periods, F.col("notified_at") < newest)
             unresolved = F.when(shift_time("last_tick", step) >= newest, F.col("pending_at"))
             open_from = F.min(F.least(unresolved, shift_time(newest, -hold))).alias("open_from")
             self._cursors.upsert(periods.groupBy("consumer_group").agg(open_from))
 
-    def _periods(self, cursors: DataFrame, since: Column) -> DataFrame:
+    def _periods(self, cursors: DataFrame) -> DataFrame:
         """Each group's ``newest`` tick, with its firing periods from its cursor on, if any.
 
         The tick before the cursor shows whether a breach really starts there.
         """
         step, group = self._alert.step, ["consumer_group", "open_from"]
+        since = time_literal(cursors, F.min("open_from"))
         lag = (
             self._group_lag.read()
             .where(F.col("tick") >= shift_time(since, -step))

@@ -59,6 +59,14 @@ def test_writes_replace_values_and_can_be_repeated(open_table, rows):
     assert rows_of(open_table().read()) == [B2]
 
 
+def test_the_newest_rows_have_their_current_values(open_table, rows):
+    table = open_table()
+    assert rows_of(table.read_newest("window_start")) == []
+    for update in (rows(B2, (at(1), "c", 0.0)), rows(B5), rows(A1)):
+        table.upsert(update)
+    assert rows_of(table.read_newest("window_start")) == [B5, (at(1), "c", 0.0)]
+
+
 def test_a_backfill_can_write_beside_a_running_flow(open_table, rows):
     flow, backfill = open_table(), open_table()
     flow.upsert(rows(B2))
