@@ -61,7 +61,7 @@ def strict_scalar(value: Column, field_type: str) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """Like :func:`parse_object` for an object with unknown keys; see :func:`member_types`.
+    """Like :func:`parse_object` for an object with unknown keys; see :func:`object_shape`.
 
     Every string literal gets a leading ``s``, which tells ``"true"`` from ``true`` once both have
     been read as text.
@@ -69,15 +69,18 @@ def parse_members(text: Column) -> Column:
     return _parse_enclosed(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>")
 
 
-def member_types(members: Column) -> Column:
-    """``(field_name, json_type)`` for each key of an object; a repeated key has its last type."""
-    keys = F.map_keys(members)
+def object_shape(members: Column) -> Column:
+    """An object's ``keys`` and the ``initials`` of its values. Most payloads share a few shapes."""
+    initials = F.transform(F.map_values(members), lambda value: F.substring(value, 1, 1))
+    return F.struct(F.map_keys(members).alias("keys"), initials.alias("initials"))
 
-    def is_last(entry: Column, position: Column) -> Column:
-        return F.array_position(F.reverse(keys), entry["key"]) == F.array_size(keys) - position
 
-    def describe(entry: Column) -> Column:
-        initial = F.substring(entry["value"], 1, 1)
+def member_types(shape: Column) -> Column:
+    """``(field_name, json_type)`` for each key of a shape; a repeated key has its last type."""
+    keys, initials = F.reverse(shape["keys"]), F.reverse(shape["initials"])
+
+    def describe(key: Column) -> Column:
+        initial = F.element_at(initials, F.array_position(keys, key).cast("int"))
         json_type = (
             F.when(initial == "s", "string")
             .when(initial.isNull(), "null")
@@ -86,13 +89,9 @@ def member_types(members: Column) -> Column:
             .when(initial == "[", "array")
             .otherwise("number")
         )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type")
-        )
+        return F.struct(F.substr(key, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    entries = F.map_entries(members)
-    has_repeats = F.array_size(F.array_distinct(keys)) < F.array_size(keys)
-    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
+    return F.transform(F.array_distinct(keys), describe)
 
 
 def object_text(record: Column, number_field: str) -> Column:

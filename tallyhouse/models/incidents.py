@@ -5,9 +5,11 @@ scale, so the incidents themselves do not distort them. An incident is a stretch
 normal. It is blamed on the instances or partitions that moved furthest from their own usual level.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -79,12 +81,15 @@ def _per_signal(values: Sequence[Column]) -> Column:
     return F.coalesce(*[F.when(F.col("signal") == s.name, v) for s, v in zip(SIGNALS, values)])
 
 
-def _with_scores(minutes: DataFrame) -> DataFrame:
-    """Add ``normal`` and ``score``, the signed distance from it in standard deviations."""
+def _log_spread(values: Sequence[float], quantiles: Sequence[float]) -> float:
+    """The standard deviation implied by the closest two quantiles; trouble may have hit a third."""
+    points = [(NormalDist().inv_cdf(q), math.log(value)) for q, value in zip(quantiles, values)]
+    slopes = [(y1 - y0) / (x1 - x0) for (x0, y0), (x1, y1) in pairwise(points)]
+    return max(min(slopes), _MIN_LOG_SPREAD)
 
-    def log_value(signal: Signal, value: Column) -> Column:
-        return F.log(F.greatest(value, F.lit(0.0)) + signal.min_change / 100)
 
+def _with_scores(minutes: DataFrame) -> DataFrame:
+    """Add ``normal`` and ``score``, the signed distance from it in standard deviations."""
     bands = minutes.agg(
         *[
             F.percentile_approx(F.when(F.col("signal") == s.name, F.col("value")), list(s.calm))
@@ -93,14 +98,14 @@ def _with_scores(minutes: DataFrame) -> DataFrame:
     ).first()
     normals, scores = [], []
     for signal, band in zip(SIGNALS, bands):
-        low, normal, high = map(F.lit, band or (0.0, 0.0, 0.0))
-        width = NormalDist().inv_cdf(signal.calm[2]) - NormalDist().inv_cdf(signal.calm[0])
-        spread = (log_value(signal, high) - log_value(signal, low)) / width
-        distance = log_value(signal, F.col("value")) - log_value(signal, normal)
+        low, normal, high = band or (0.0, 0.0, 0.0)
+        floor = signal.min_change / 100
+        distance = F.log((F.greatest("value", F.lit(0.0)) + floor) / (max(normal, 0) + floor))
+        spread = _log_spread([max(value, 0) + floor for value in (low, normal, high)], signal.calm)
         change = F.col("value") - normal
         matters = (F.abs(change) if signal.may_drop else change) >= signal.min_change
-        normals.append(normal)
-        scores.append(F.when(matters, distance / F.greatest(spread, F.lit(_MIN_LOG_SPREAD))))
+        normals.append(F.lit(normal))
+        scores.append(F.when(matters, distance / spread))
     return minutes.withColumns({"normal": _per_signal(normals), "score": _per_signal(scores)})
 
 

@@ -15,7 +15,7 @@ from tallyhouse.functions.money import comparable
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.sequences import Sequences
-from tallyhouse.operators.skew import Skew, measure_skew, skew_join
+from tallyhouse.operators.skew import Skew, join_summary, measure_skew, skew_join, spread
 from tallyhouse.workspace import materialize
 
 # Groups are named after products, so no real one has the empty name.
@@ -77,12 +77,13 @@ def recommend_products(
     # Whoever owns n products finds the best `limit` others among a shelf's first n + limit.
     starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
     stop = F.least("depth", F.col("start") + _POSITIONS_PER_ROW - 1)
-    wanted = members.withColumn("start", F.explode(starts)).select(
+    stretches = members.withColumn("start", F.explode(starts))
+    wanted = spread(stretches, ["user_id", "start"], work=buyer_skew.rows * limit).select(
         "user_id", "taste", F.explode(F.sequence("start", stop)).alias("position")
     )
     preference = F.min(F.struct(F.col("taste") == _EVERYONE, "position"))
     unseen = (
-        skew_join(wanted, shelves, ["taste", "position"], ["user_id"])
+        join_summary(wanted, shelves.drop("minus_buyers"), ["taste", "position"], ["user_id"])
         .groupBy("user_id", "product_id")
         .agg(preference.alias("preference"))
         .join(purchases, ["user_id", "product_id"], "left_anti")

@@ -59,19 +59,27 @@ def rule_violations(validated: Validated) -> DataFrame:
 def payload_profile(messages: DataFrame) -> DataFrame:
     """Per ``event_type``, which top-level keys arrive with which JSON type, how often and when."""
     unreadable = F.struct(F.lit("").alias("field_name"), F.lit("unreadable").alias("json_type"))
-    members = F.coalesce(payloads.member_types(F.col("_object")), F.array(unreadable))
-    return (
+    members = F.coalesce(payloads.member_types(F.col("shape")), F.array(unreadable))
+    shapes = (
         decode_messages(messages)
         .withColumn("_parsed", payloads.parse_members(F.col("raw_payload")))
         .withColumn("_object", payloads.whole_object(F.col("_parsed")))
-        .select("event_type", "appended_at", F.inline(members))
-        .groupBy("event_type", "field_name", "json_type")
+        .groupBy("event_type", payloads.object_shape(F.col("_object")).alias("shape"))
         .agg(
             F.count("*").alias("messages"),
             F.min("appended_at").alias("first_seen"),
             F.max("appended_at").alias("last_seen"),
         )
     )
+    return (
+        shapes.select("*", F.inline(members))
+        .groupBy("event_type", "field_name", "json_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def duplicate_impact(order_journal: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_text
-from tallyhouse.operators.skew import LANE, Skew, measure_skew, skew_join
+from tallyhouse.operators.skew import LANE, Skew, measure_skew, skew_join, spread
 from tallyhouse.workspace import materialize
 
 _PAIR = ["product_a", "product_b"]
@@ -83,7 +83,8 @@ def _candidates_in_large(items: DataFrame, skew: Skew, lane_size: int) -> DataFr
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias(LANE)
     left = recurring.select("order_id", F.col("product_id").alias("product_a"), one_lane)
     right = recurring.select("order_id", F.col("product_id").alias("product_b"), every_lane)
-    both = left.join(right, ["order_id", LANE])
+    lane = ["order_id", LANE]
+    both = spread(right, lane).join(spread(left, lane).hint("shuffle_hash"), lane)
     return both.where(F.col("product_a") < F.col("product_b")).select(*_PAIR)
 
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import measure_skew, skew_join
-from tallyhouse.workspace import materialize
+from tallyhouse.operators.skew import LANE, Skew, measure_skew, skew_join, spread
+from tallyhouse.workspace import cached, materialize
 
 _STEPS_PER_PASS = 6
 
@@ -111,30 +111,41 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # A loop that carries nothing keeps each node in every step's result without a second join.
     loops = weights.select(F.col("target").alias("source"), "target", F.lit(0.0).alias("share"))
     edges = materialize(shares.unionByName(loops.distinct()), "shares")
-    is_loop = F.col("share") == 0
+    laned = skew.scatter(edges, ["source"], ["target"])
+    with cached(spread(laned, _placement(skew), work=edges.count())) as placed:
+        return _walk(placed, skew, damping, tolerance)
+
+
+def _placement(skew: Skew) -> list[str]:
+    """Without hot nodes, a step's scores arrive in the tasks that hold their outgoing edges."""
+    return ["source", LANE] if skew.lanes else ["source"]
+
+
+def _walk(edges: DataFrame, skew: Skew, damping: float, tolerance: float) -> DataFrame:
+    """Take steps until the scores settle. The edges stay where they are, and only scores move."""
+    inflow = F.sum(F.col("score") * F.col("share"))
+    previous = F.max(F.when(F.col("share") == 0, F.col("score"))).alias("previous")
+    change = F.col("score") - F.col("previous")
+    figures = [F.sum("score"), F.avg(change), F.sum(F.abs(change))]
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        sources = scores.select(F.col("node").alias("source"), "score")
-        flows = skew_join(edges, sources, ["source"], ["target"], skew=skew)
-        return flows.groupBy(F.col("target").alias("node")).agg(
-            (jump + F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(is_loop, F.col("score"))).alias("previous"),
-        )
+        sources = skew.replicate(scores, ["source"]) if skew.lanes else scores
+        flows = edges.join(sources.hint("shuffle_hash"), _placement(skew))
+        totals = flows.groupBy("target").agg((inflow + jump).alias("score"), previous)
+        return totals.withColumnRenamed("target", "source")
 
     # Any constant inflow by jumps gives the same scores up to a factor. Adjusting it after each
     # pass to keep their total steady removes the slowest part of the convergence.
-    scores = edges.where(is_loop).select(F.col("target").alias("node"), F.lit(1.0).alias("score"))
+    scores = edges.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
     jump = 1 - damping
-    change = F.col("score") - F.col("previous")
     worst_case_steps = math.log(tolerance * (1 - damping) / 4, damping)
     for _ in range(2 * math.ceil(worst_case_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores, jump)
         scores = materialize(scores, "scores")
-        total, drift, movement = scores.agg(
-            F.sum("score"), F.avg(change), F.sum(F.abs(change))
-        ).first()
+        total, drift, movement = scores.agg(*figures).first()
         if total is None or 2 * movement <= tolerance * (1 - damping) * total:
-            return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
+            share = F.col("score") / (total or 1.0)
+            return scores.select(F.col("source").alias("node"), share.alias("score"))
         jump -= drift
     raise ArithmeticError(f"scores did not settle to within {tolerance}")

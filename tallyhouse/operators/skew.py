@@ -22,11 +22,17 @@ HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 _DEFAULTS = {HOT_KEY_ROWS: 10_000, BROADCAST_BYTES: 32 * 1024**2}
 
+_ROWS_WORTH_A_TASK = 50_000
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
@@ -60,17 +66,36 @@ class Skew:
         return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lane_count(keys) - 1)))
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Count rows per hash bucket of ``keys``; the result's size does not depend on the data."""
-    tasks = max(1024, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def measure_skew(rows: DataFrame, keys: Sequence[str], per: Column | None = None) -> Skew:
+    """Count rows per hash bucket of ``keys``; the result's size does not depend on the data.
+
+    Where the work is divided by ``per`` anyway, a bucket needs lanes for its busiest part only.
+    """
+    tasks = max(1024, _shuffle_partitions(rows))
     buckets = 4 * tasks
-    loads = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
-    total = sum(loads.values())
+    bucket = _bucket(keys, buckets).alias("bucket")
+    if per is None:
+        counts = rows.groupBy(bucket).count().withColumn("peak", F.col("count"))
+    else:
+        parts = rows.groupBy(bucket, per).count()
+        counts = parts.groupBy("bucket").agg(F.sum("count"), F.max("count"))
+    loads = counts.collect()
+    total = sum(count for _, count, _ in loads)
     lane_rows = max(total / tasks, _setting(rows, HOT_KEY_ROWS))
-    lanes = {bucket: math.ceil(n / lane_rows) for bucket, n in loads.items() if n > lane_rows}
+    lanes = {number: math.ceil(peak / lane_rows) for number, _, peak in loads if peak > lane_rows}
     return Skew(total, buckets, lanes)
 
 
+def spread(rows: DataFrame, columns: Sequence[str], work: float = math.inf) -> DataFrame:
+    """Partition rows over as many shuffle tasks as ``work`` rows need, however few these are.
+
+    Adaptive execution sizes a stage by its input, which gives too few tasks to rows that are about
+    to be multiplied or worked on many times.
+    """
+    tasks = min(_shuffle_partitions(rows), max(2, work / _ROWS_WORTH_A_TASK))
+    return rows.repartition(math.ceil(tasks), *columns)
+
+
 def skew_join(
     rows: DataFrame,
     table: DataFrame,

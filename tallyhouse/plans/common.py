@@ -1,10 +1,12 @@
 """Inputs and outputs that several jobs set up in the same way."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.events import DEAD_LETTER_TOPIC, EVENT_KINDS, ORDER, PAYMENT, EventKind
+from tallyhouse.functions.times import floor_time
 from tallyhouse.operators import publishing
 from tallyhouse.operators.dedup import counted_events
 from tallyhouse.operators.parsing import Validated, union_kinds, validate_events
@@ -69,9 +71,12 @@ def counted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_events(tables.PAYMENT_EVENTS.read(spark, data_dir))
 
 
-def journal_skew(spark: SparkSession, data_dir: str, kind: EventKind, key: str) -> Skew:
-    """The skew of one column of a journal, from a scan of that column alone."""
-    return measure_skew(JOURNAL_TABLES[kind].read(spark, data_dir), [key])
+def journal_skew(
+    spark: SparkSession, data_dir: str, kind: EventKind, key: str, per: timedelta | None = None
+) -> Skew:
+    """The skew of one column of a journal, overall or in each value's busiest period."""
+    period = floor_time("event_time", per) if per else None
+    return measure_skew(JOURNAL_TABLES[kind].read(spark, data_dir), [key], period)
 
 
 class Outputs:

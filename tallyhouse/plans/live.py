@@ -51,12 +51,13 @@ def stream_order_payment_join(
 ) -> DataFrame:
     """Order events paired with the payment attempts that follow within ten minutes."""
     outputs = Outputs(spark, data_dir, "pairs", work_dir)
+    slot = matching.slot_length(matching.PAIRING_TIME)
     flow = matching.pairing_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.ORDER_PAYMENT_PAIRS),
-        order_skew=journal_skew(spark, data_dir, ORDER, "order_id"),
-        payment_skew=journal_skew(spark, data_dir, PAYMENT, "order_id"),
+        order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=slot),
+        payment_skew=journal_skew(spark, data_dir, PAYMENT, "order_id", per=slot),
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.ORDER_PAYMENT_PAIRS)
@@ -74,7 +75,7 @@ def stream_unpaid_orders(
         outputs.closing_policy(),
         # Nobody waits for these notices, and the longest period needs the least state.
         check_every=matching.PAYMENT_DEADLINE,
-        order_skew=journal_skew(spark, data_dir, ORDER, "order_id"),
+        order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=matching.PAYMENT_DEADLINE),
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.UNPAID_NOTICES)

@@ -42,6 +42,7 @@ UNPAID_NOTICES = TableSpec(
     {"event_id": "string", "order_id": "string", "amount": "double", "deadline": "timestamp"},
 )
 
+PAIRING_TIME = 10 * MINUTE
 PAYMENT_DEADLINE = 30 * MINUTE
 
 _ORDER = ["order_id"]
@@ -55,12 +56,17 @@ def _counted(journal: DataFrame, policy: ArrivalPolicy) -> DataFrame:
     return policy.admit(usable_events(journal), JOURNAL_ORDER).where(has_text("order_id"))
 
 
+def slot_length(within: timedelta) -> timedelta:
+    """Longer slots would compare more events in vain, and shorter ones keep more payments twice."""
+    return 2 * within
+
+
 def pairing_flow(
     order_journal: DataFrame,
     payment_journal: DataFrame,
     path: str,
     policy: ArrivalPolicy = ArrivalPolicy(),
-    within: timedelta = 10 * MINUTE,
+    within: timedelta = PAIRING_TIME,
     order_skew: Skew = Skew(),
     payment_skew: Skew = Skew(),
 ) -> Flow:
@@ -68,9 +74,8 @@ def pairing_flow(
 
     A payment early in its slot also looks in the slot before, and only such a one is kept twice.
     """
-    slot_length = 4 * within
-    slot = floor_time("event_time", slot_length)
-    earliest_slot = floor_time(shift_time("event_time", -within), slot_length)
+    slot = floor_time("event_time", slot_length(within))
+    earliest_slot = floor_time(shift_time("event_time", -within), slot_length(within))
     orders = _counted(order_journal, policy).select(
         F.col("event_id").alias("order_event_id"),
         "order_id",

@@ -14,7 +14,7 @@ from tallyhouse.models.forecast import forecast_orders
 from tallyhouse.models.incidents import detect_incidents
 from tallyhouse.models.payment_risk import score_payments
 from tallyhouse.operators import sketches
-from tallyhouse.plans import estimates
+from tallyhouse.plans import estimates, monitoring_sql
 from tallyhouse.plans.estimates import DEFAULT_CUTOFF as CUTOFF
 from tallyhouse.sources import tables as specs
 from tests.support import (
@@ -27,10 +27,12 @@ from tests.support import (
     read_rows,
     records,
     rows_of,
+    run_sql,
     running,
 )
 
-ALL_TABLES = ("large", "awkward", "empty")
+SAMPLES = ("small", "large")
+ALL_TABLES = (*SAMPLES, "awkward", "empty")
 
 
 def hour_of(time):
@@ -102,7 +104,7 @@ def test_later_payments_get_telling_probabilities(tables, data_dir, result):
     assert [row[:2] for row in rows_of(result)] == outcomes
     failed, probability = (result[name].to_numpy() for name in ("failed", "failure_probability"))
     assert ((probability >= 0) & (probability <= 1)).all()
-    if tables == "large":
+    if tables in SAMPLES:
         lower_successes = np.searchsorted(np.sort(probability[~failed]), probability[failed])
         assert lower_successes.mean() / (~failed).sum() >= 0.7
         assert probability.mean() == pytest.approx(failed.mean(), abs=0.1)
@@ -139,7 +141,7 @@ def test_the_forecast_beats_each_regions_mean(tables, data_dir, result):
     forecast = rows_of(result)
     assert [row[:3] for row in forecast] == sorted((*key, hourly[key]) for key in wanted)
     assert all(0 <= predicted < math.inf for *_, predicted in forecast)
-    if tables == "large":
+    if tables in SAMPLES:
         error = sum(abs(actual - predicted) for *_, actual, predicted in forecast)
         assert error <= 0.9 * sum(abs(hourly[key] - recent[key[0]] / 72) for key in wanted)
 
@@ -164,7 +166,7 @@ def test_segments_are_tight(tables, data_dir, result):
     ]
     segment = result["segment"].to_numpy()
     assert set(segment) <= set(range(5))
-    if tables == "large":
+    if tables in SAMPLES:
         points = np.log([result[name].to_numpy() for name in ("order_count", "revenue")]).T
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         means = np.array([points[segment == n].mean(axis=0) for n in range(5)])
@@ -173,7 +175,7 @@ def test_segments_are_tight(tables, data_dir, result):
         assert distances[range(len(points)), segment].sum() <= 0.22 * (points**2).sum()
 
 
-@running([estimates.product_recommendations], "small", *ALL_TABLES)
+@running([estimates.product_recommendations], *ALL_TABLES)
 def test_suggestions_are_new_and_beat_the_best_sellers(tables, data_dir, result):
     owned, later = defaultdict(set), set()
     for row in orders_with(data_dir, "user_id", "product_id"):
@@ -190,7 +192,7 @@ def test_suggestions_are_new_and_beat_the_best_sellers(tables, data_dir, result)
     for buyer, products in owned.items():
         assert len(set(suggested[buyer])) == min(10, len(reach) - len(products))
 
-    if tables in ("small", "large"):
+    if tables in SAMPLES:
         popular = sorted(reach, key=lambda product: (-reach[product], product))
         plain = {b: list(islice((p for p in popular if p not in owned[b]), 10)) for b in owned}
         hits = sum((b, p) in later for b in owned for p in suggested[b])
@@ -232,5 +234,14 @@ def test_incidents_are_periods_with_ranked_sources(tables, result):
         assert row["started_at"] < row["ended_at"] and abs(row["peak_score"]) >= 4
         ranks[row["signal"], row["started_at"]].append(row["source_rank"])
     assert all(sorted(found) == list(range(1, len(found) + 1)) for found in ranks.values())
-    if tables == "large":
+    if tables in SAMPLES:
         assert {signal for signal, _ in ranks} >= {"latency_p95", "consumer_lag"}
+
+
+@running([estimates.incident_detection], *SAMPLES)
+def test_every_lag_alert_fires_during_an_incident(data_dir, result):
+    incidents = [row for row in records(result) if row["signal"] == "consumer_lag"]
+    alerts = records(run_sql(monitoring_sql.LAG_ALERT_PERIODS, data_dir))
+    assert alerts
+    for alert in alerts:
+        assert any(row["started_at"] <= alert["fired_at"] <= row["ended_at"] for row in incidents)

@@ -105,6 +105,7 @@ def test_redrive_resends_each_event_once_and_quarantines_the_rest(spark, topics,
 
     first, copy = (payload(order(amount=amount), schema_version=2) for amount in (1.0, 2.0))
     paid = payload(payment(), schema_version=2)
+    # The broken letters are made up for the test.
     hopeless = [letter(payload(order(), schema_version=3)), letter(first, "elsewhere"), "{", None]
     letters = [letter(first), letter(copy), letter(paid, "shop.payment"), *hopeless]
     quarantine = FolderTopic("quarantine", str(tmp_path / "quarantine"))

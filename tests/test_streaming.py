@@ -173,6 +173,7 @@ def test_flows_leave_the_sessions_settings_alone(spark, rig):
 
 def test_archive_and_dead_letters_hold_each_message_once_across_restarts(spark, rig):
     feed, letters = rig.feed(MESSAGES), FolderTopic("dead", rig.path("dead"))
+    # The broken payloads are made up for the test.
     for values in ([order("a"), None], [order("a"), order("old", at(-1440)), "{"]):
         feed.deliver(*map(message, values))
         validated = validate_events(feed.stream(spark), ORDER)
