@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse.deployment import Deployment
 from tallyhouse.operators import dead_letters, publishing, serving
 from tallyhouse.plans import common
@@ -31,8 +33,8 @@ def run_job(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     given = {name: getattr(args, name) for name in ("limit", "cutoff", "work_dir")}
     options = {name: value for name, value in given.items() if value is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{args.job} takes no --{min(unknown).replace('_', '-')}")
     result = job(build_session(args.master), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -121,6 +123,7 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--traceback", action="store_true", help="show where an input error arose")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, action, needs_config: bool = True) -> argparse.ArgumentParser:
@@ -161,4 +164,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except (ValueError, AnalysisException) as error:
+        if args.traceback:
+            raise
+        raise SystemExit(f"tallyhouse: error: {error}") from error

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sequences import Sequences
+from tallyhouse.operators.skew import measure_skew, skew_join
 from tallyhouse.workspace import materialize
 
 # Up to this rank Spark cuts each group down in every map task, before the shuffle.
@@ -32,7 +34,8 @@ def exact_quantiles(
     """Per group, ``value_count`` and the smallest value with each share at or below it.
 
     Keys must not be null and values must be finite. A histogram with logarithmic bins shows
-    which bin holds each wanted rank; only the distinct values of those bins are then sorted.
+    which bin holds each wanted rank; only the distinct values of those bins are then sorted. A
+    crowded bin, such as that of a timeout, is sorted in slices.
     """
     if not all(0 < quantile <= 1 for quantile in quantiles.values()):
         raise ValueError("quantiles must be above 0 and at most 1")
@@ -56,11 +59,14 @@ def exact_quantiles(
         .where(F.array_contains(F.array(*map(holds_rank, quantiles.values())), True))
         .drop("count")
     )
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+    each_bin = [*keys, "_bin"]
+    skew = measure_skew(counts, each_bin)
+    candidates = skew_join(counts, wanted_bins, each_bin, [value], skew=skew)
     picks = [F.max(F.when(holds_rank(q), F.col(value))).alias(n) for n, q in quantiles.items()]
     return (
-        counts.join(wanted_bins, [*keys, "_bin"])
-        .withColumn("_below", F.col("_below") + F.sum("count").over(in_bin) - F.col("count"))
+        Sequences.cut_hot_keys(candidates, each_bin, [value], skew)
+        .with_running(F.sum, _in_bin=F.col("count"))
+        .withColumn("_below", F.col("_below") + F.col("_in_bin") - F.col("count"))
         .groupBy(*keys, "value_count")
         .agg(*picks)
     )

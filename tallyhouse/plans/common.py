@@ -1,5 +1,6 @@
 """Inputs and outputs that several jobs set up in the same way."""
 
+import logging
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -24,6 +25,8 @@ from tallyhouse.workspace import new_folder
 TOPIC_TABLES = {ORDER: tables.ORDER_MESSAGES, PAYMENT: tables.PAYMENT_MESSAGES}
 JOURNAL_TABLES = {ORDER: tables.ORDER_EVENTS, PAYMENT: tables.PAYMENT_EVENTS}
 
+_log = logging.getLogger(__name__)
+
 
 def recorded_topic(spark: SparkSession, data_dir: str, kind: EventKind) -> FolderTopic:
     """The order or payment topic as the data folder holds it."""
@@ -46,9 +49,14 @@ def read_journals(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFra
     return {kind: table.read(spark, data_dir) for kind, table in JOURNAL_TABLES.items()}
 
 
+def journals_as_stored(spark: SparkSession, data_dir: str) -> dict[EventKind, DataFrame]:
+    """Both journals with their files' own types. A fixed schema would give any time a zone."""
+    return {kind: spark.read.parquet(spec.path(data_dir)) for kind, spec in JOURNAL_TABLES.items()}
+
+
 def outgoing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both journals after the producer's checks, dealt out to all cores for encoding."""
-    journals = read_journals(spark, data_dir)
+    journals = journals_as_stored(spark, data_dir)
     for kind, table in JOURNAL_TABLES.items():
         if tasks := tasks_to_fill_cores(spark, table.path(data_dir)):
             journals[kind] = journals[kind].repartition(tasks, "record_id")
@@ -93,6 +101,7 @@ class Outputs:
         self.is_single_pass = not work_dir
         self._spark = spark
         self._data_dir = data_dir
+        _log.info("writing to %s", self.folder)
 
     def empty_table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self._spark, f"{self.folder}/{spec.name}", spec)

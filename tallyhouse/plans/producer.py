@@ -10,7 +10,7 @@ from tallyhouse.sources import jsonl
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publishing.outgoing_events(common.read_journals(spark, data_dir))
+    return publishing.outgoing_events(common.journals_as_stored(spark, data_dir))
 
 
 def check_outgoing(spark: SparkSession, data_dir: str) -> DataFrame:

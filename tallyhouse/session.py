@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few flows overflow the default of 100, and then compile their code anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _conf_lock = RLock()

@@ -4,7 +4,6 @@ import json
 import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
 from threading import Lock
 from typing import Protocol
 
@@ -92,8 +91,8 @@ class ParquetTable:
 
     def read_newest(self, time: str) -> DataFrame:
         _, folders = self._newest_version()
-        written = reduce(DataFrame.union, map(self._scan, folders), self._merge([]))
-        return self._merge(folders).where(F.col(time) == time_literal(written, F.max(time)))
+        latest = time_literal(self._scan(*folders), F.max(time))
+        return self._merge(folders).where(F.col(time) == latest)
 
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
@@ -127,8 +126,10 @@ class ParquetTable:
         """The table's own folders are listed by name, so that it can be moved as a whole."""
         return folder if "/" in folder else f"{self.path}/data/{folder}"
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.ddl).parquet(self._location(folder))
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self.spec.ddl)
+        return self._spark.read.schema(self.spec.ddl).parquet(*map(self._location, folders))
 
     def _write(self, rows: DataFrame) -> OwnPath:
         folder = OwnPath(self._spark, f"{self.path}/data", "rows")
@@ -192,19 +193,15 @@ class ParquetTable:
 
     def _merge(self, folders: Sequence[str]) -> DataFrame:
         """Each key's newest row. The oldest folder, normally the bulk, is only filtered."""
-        if not folders:
-            return no_rows(self._spark, self.spec.ddl)
-        oldest, *later = map(self._scan, folders)
-        if not later:
-            return oldest
+        if len(folders) < 2:
+            return self._scan(*folders)
+        oldest, *later = folders
         key = list(self.spec.key)
-        changes = newest = reduce(
-            DataFrame.unionByName,
-            [rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(later)],
-        )
+        changes = newest = self._scan(*later)
         if len(later) > 1:
-            newest = changes.groupBy(key).agg(
-                *[F.max_by(name, "_write").alias(name) for name in self.spec.values]
-            )
-        unchanged = oldest.join(changes, key, "left_anti")
-        return unchanged.unionByName(newest.drop("_write")).select(*self.spec.columns)
+            folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+            numbered = changes.withColumn("_write", F.find_in_set(folder, F.lit(",".join(later))))
+            values = [F.max_by(name, "_write").alias(name) for name in self.spec.values]
+            newest = numbered.groupBy(key).agg(*values)
+        unchanged = self._scan(oldest).join(changes, key, "left_anti")
+        return unchanged.unionByName(newest).select(*self.spec.columns)

@@ -30,6 +30,12 @@ def read_archive(spark: SparkSession, kind: EventKind, archive_dir: str) -> Data
     return read_folder(spark, spec.path(archive_dir), spec.ddl)
 
 
+def stream_archive(spark: SparkSession, kind: EventKind, archive_dir: str) -> DataFrame:
+    """Follow an archive that has been started. Flows fed from here need not parse any payload."""
+    spec = archive_spec(kind)
+    return spark.readStream.schema(spec.ddl).parquet(spec.path(archive_dir))
+
+
 def error_log_flow(dead_letters: DataFrame, path: str) -> Flow:
     """Append every readable dead letter to the error table."""
     return Flow("error_log", append_writer(error_rows(dead_letters), path))

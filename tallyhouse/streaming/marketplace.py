@@ -64,6 +64,16 @@ def dead_letter_flow(rejects: Sequence[DataFrame], output: Topic) -> Flow:
     return Flow("dead_letters", output.stream_writer(dead_letters(rejects)))
 
 
+def _check_span(since: datetime, until: datetime) -> None:
+    for end in (since, until):
+        if end.tzinfo is None:
+            raise ValueError(f"{end} has no time zone")
+        if end.timestamp() % metrics.PRODUCT_WINDOW.total_seconds():
+            raise ValueError(f"{end} is not a multiple of five minutes")
+    if since >= until:
+        raise ValueError(f"the span from {since} until {until} is empty")
+
+
 @dataclass(frozen=True)
 class Marketplace:
     """The application's inputs and outputs, and which messages it counts."""
@@ -97,9 +107,7 @@ class Marketplace:
         The topics must still hold all of the span's events. Its ends must be edges of product
         windows, or part of a window's total would replace the whole.
         """
-        for end in (since, until):
-            if end.tzinfo is None or end.timestamp() % metrics.PRODUCT_WINDOW.total_seconds():
-                raise ValueError(f"{end} needs a zone and must be a multiple of five minutes")
+        _check_span(since, until)
         in_span = (F.col("event_time") >= F.lit(since)) & (F.col("event_time") < F.lit(until))
 
         def counted(topic: Topic, kind: EventKind) -> DataFrame:

@@ -1,6 +1,7 @@
 """Load figures of running flows, one row per micro-batch, to find the first bottleneck."""
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 
@@ -31,6 +32,10 @@ FLOW_PROGRESS = TableSpec(
     nullable=("backlog_rows",),
 )
 
+_BATCH_LINE = "%(flow)s batch %(batch_id)d: %(input_rows)d rows in %(batch_seconds).1f s"
+
+_log = logging.getLogger(__name__)
+
 
 def batch_reports(query: StreamingQuery) -> Iterator[dict]:
     """Spark's reports on the query's recent micro-batches, without those on idle triggers."""
@@ -43,9 +48,12 @@ def _state_total(report: dict, figure: str) -> int:
 
 
 def broker_backlog(report: dict) -> int | None:
-    """Messages in Kafka beyond the end of the batch, or None if the flow reads no Kafka topic."""
+    """Messages in Kafka beyond the end of the batch, or None if the report does not tell.
+
+    It does not for other sources, nor for a batch that is run again after a restart.
+    """
     sources = [source for source in report["sources"] if source["description"].startswith("Kafka")]
-    if not sources:
+    if not sources or not all(source.get("latestOffset") for source in sources):
         return None
     return sum(
         latest - source["endOffset"].get(topic, {}).get(partition, 0)
@@ -97,6 +105,7 @@ class ProgressLog:
             "state_rows": _state_total(report, "numRowsTotal"),
             "state_bytes": _state_total(report, "memoryUsedBytes"),
         }
+        _log.info(_BATCH_LINE, row)
         self.late_rows += row["late_rows"]
         self._last_batch[flow] = row["batch_id"]
         self._unwritten.append(row)

@@ -88,8 +88,16 @@ def test_dead_letters_of_a_new_version_are_redriven_and_backfilled(spark, tallyh
     assert rows_of(counts.select("window_start", "metric_value")) == [(at(0), 2), (at(60), 1)]
     products = application.product_metrics.read().select("window_start", "order_count")
     assert rows_of(products) == [(at(0), 2), (at(60), 1)]
-    with pytest.raises(ValueError, match="multiple of five minutes"):
-        application.backfill(spark, at(0), at(7))
+
+
+@pytest.mark.parametrize(
+    ("until", "complaint"),
+    [("2026-10-01T00:07", "not a multiple of five minutes"), ("2026-09-30", "is empty")],
+)
+def test_a_backfill_needs_a_span_of_whole_windows(tallyhouse, tmp_path, until, complaint):
+    config = settings_file(tmp_path, 'folder = "{root}/topics"', IN_FOLDERS)
+    with pytest.raises(SystemExit, match=complaint):
+        tallyhouse("backfill", "--config", config, "--since", "2026-10-01", "--until", until)
 
 
 def test_events_are_exported_as_lines_of_json(tallyhouse, tmp_path):

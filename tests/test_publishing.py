@@ -4,7 +4,10 @@ import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from tests.support import (
     records,
     rows_of,
     running,
+    write_tables,
 )
 
 
@@ -77,6 +81,17 @@ def test_times_without_a_zone_are_refused(spark):
         publishing.outgoing_events({ORDER: frame(spark, ORDER_EVENTS, []).withColumns(local)})
 
 
+@pytest.mark.parametrize("job", [producer.check_outgoing, producer.publish_events])
+def test_files_whose_times_have_no_zone_are_refused(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, order_events=[order()])
+    for file in Path(ORDER_EVENTS.path(data_dir)).iterdir():
+        rows = pq.read_table(file)
+        local = rows["event_time"].cast(pa.timestamp("us"))
+        pq.write_table(rows.drop_columns("event_time").append_column("event_time", local), file)
+    with pytest.raises(ValueError, match="order events: event_time must be timezone-aware"):
+        job(spark, data_dir)
+
+
 def test_an_unknown_event_type_is_an_error(spark, topics):
     events = outgoing(spark, [order()]).withColumn("event_type", F.concat("event_type", "region"))
     with pytest.raises(PySparkException, match="unknown event type orderwest"):

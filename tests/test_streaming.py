@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.events import ORDER, PAYMENT
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.parsing import validate_events
-from tallyhouse.plans import drills, live_sql
+from tallyhouse.plans import drills, live_sql, quality
 from tallyhouse.sources.files import read_folder
 from tallyhouse.sources.keyed import ParquetTable
 from tallyhouse.sources.tables import (
@@ -196,6 +196,15 @@ def test_archive_and_dead_letters_hold_each_message_once_across_restarts(spark,
     ]
 
 
+def test_a_flow_can_follow_the_archive_instead_of_the_topic(spark, rig):
+    feed, table, folder = rig.feed(MESSAGES), rig.table(MINUTE_METRICS), rig.path("archive")
+    for events in ([order("a"), order("old", at(-1440))], [order("a", at(1)), order("b")]):
+        feed.deliver(*map(message, events))
+        rig.run(archive.archive_flow(valid_events(spark, feed), ORDER, folder))
+        rig.run(marketplace.order_minute_flow(archive.stream_archive(spark, ORDER, folder), table))
+    assert orders_per_minute(table) == {at(-1440): 1, at(0): 2}
+
+
 def test_the_retry_filter_forgets_old_ids(spark, rig):
     feed = rig.feed(ORDER_EVENTS)
     feed.deliver(*[order(f"e{n}", recorded_at=at(0)) for n in range(50)])
@@ -313,7 +322,16 @@ def test_progress_accounts_for_every_message(data_dir, result):
         assert unread == 0
 
 
+def test_the_drops_reported_are_those_that_the_late_audit_lists(spark, data_dirs, caplog):
+    drills.stream_late_data(spark, data_dirs["awkward"])
+    audit = quality.late_audit(spark, data_dirs["awkward"])
+    late = audit.where("event_type = 'order'").count()
+    assert late > 0 and f"{late} order events were dropped as late" in caplog.messages
+
+
 def test_a_kafka_backlog_is_the_distance_to_the_latest_offsets():
     offsets = {"endOffset": {"t": {"0": 5}}, "latestOffset": {"t": {"0": 12, "1": 3}}}
     assert broker_backlog({"sources": [{"description": "KafkaV2[t]", **offsets}]}) == 10
     assert broker_backlog({"sources": [{"description": "FileStreamSource[t]"}]}) is None
+    rerun = {"description": "KafkaV2[t]", **offsets, "latestOffset": None}
+    assert broker_backlog({"sources": [rerun]}) is None
