@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse.deployment import Deployment
 from tallyhouse.operators import dead_letters, publishing, serving
-from tallyhouse.plans import common
+from tallyhouse.plans import inputs
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources import jsonl
@@ -44,14 +44,14 @@ def run_job(args: argparse.Namespace) -> None:
 
 def export(args: argparse.Namespace) -> None:
     """Write the sendable events of a data folder's journals as JSON Lines."""
-    events = common.outgoing_events(build_session(args.master), args.data)
+    events = inputs.outgoing_events(build_session(args.master), args.data)
     jsonl.write_lines(publishing.export_lines(events), args.output)
 
 
 def publish(args: argparse.Namespace) -> None:
     """Check the journals in a data folder and send their events to the topics."""
     spark = build_session(args.master)
-    events = common.outgoing_events(spark, args.data)
+    events = inputs.outgoing_events(spark, args.data)
     print(json.dumps(publishing.publish(events, args.config.event_topics(spark))))
 
 

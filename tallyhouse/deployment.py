@@ -96,6 +96,7 @@ class StreamConfig:
     state_partitions: int | None = None
     lateness_minutes: float = ALLOWED_LATENESS / MINUTE
     forget_ids: bool = False
+    split_ids: bool = True
 
     def settings(self, until_caught_up: bool = False) -> StreamSettings:
         every = None if until_caught_up else timedelta(seconds=self.trigger_seconds)
@@ -103,7 +104,7 @@ class StreamConfig:
 
     @property
     def policy(self) -> ArrivalPolicy:
-        return ArrivalPolicy(self.lateness_minutes * MINUTE, self.forget_ids)
+        return ArrivalPolicy(self.lateness_minutes * MINUTE, self.forget_ids, self.split_ids)
 
 
 @dataclass(frozen=True)

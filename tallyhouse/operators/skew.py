@@ -67,22 +67,18 @@ class Skew:
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str], per: Column | None = None) -> Skew:
-    """Count rows per hash bucket of ``keys``; the result's size does not depend on the data.
+    """Count rows in a fixed number of hash buckets of ``keys``, and note the overloaded ones.
 
     Where the work is divided by ``per`` anyway, a bucket needs lanes for its busiest part only.
     """
     tasks = max(1024, _shuffle_partitions(rows))
-    buckets = 4 * tasks
-    bucket = _bucket(keys, buckets).alias("bucket")
-    if per is None:
-        counts = rows.groupBy(bucket).count().withColumn("peak", F.col("count"))
-    else:
-        parts = rows.groupBy(bucket, per).count()
-        counts = parts.groupBy("bucket").agg(F.sum("count"), F.max("count"))
-    loads = counts.collect()
+    buckets, harmless = 4 * tasks, _setting(rows, HOT_KEY_ROWS)
+    parts = rows.groupBy(_bucket(keys, buckets).alias("bucket"), F.lit(per)).count()
+    suspect = F.when(F.col("count") > harmless, F.col("bucket"))
+    loads = parts.groupBy(suspect).agg(F.sum("count"), F.max("count")).collect()
     total = sum(count for _, count, _ in loads)
-    lane_rows = max(total / tasks, _setting(rows, HOT_KEY_ROWS))
-    lanes = {number: math.ceil(peak / lane_rows) for number, _, peak in loads if peak > lane_rows}
+    lane_rows = max(total / tasks, harmless)
+    lanes = {bucket: math.ceil(peak / lane_rows) for bucket, _, peak in loads if peak > lane_rows}
     return Skew(total, buckets, lanes)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.events import ORDER, PAYMENT
 from tallyhouse.operators import baskets, buyers, payments, products
-from tallyhouse.plans.common import counted_orders, counted_payments, journal_skew
+from tallyhouse.plans.inputs import counted_orders, counted_payments, journal_skew
 from tallyhouse.sources.tables import PRODUCT_WINDOW_METRICS
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.events import ORDER, PAYMENT, EventKind
 from tallyhouse.functions.times import DAY, HOUR, floor_time
 from tallyhouse.operators.parsing import validate_events
-from tallyhouse.plans.common import TOPIC_TABLES, Outputs, recorded_topic, validated_stream
+from tallyhouse.plans.inputs import TOPIC_TABLES, recorded_topic, validated_stream
+from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import MINUTE_METRICS, ORDER_MESSAGES, PRODUCT_WINDOW_METRICS
 from tallyhouse.streaming import marketplace
@@ -18,6 +19,7 @@ from tallyhouse.streaming.flows import FlowFailed, run_flows
 from tallyhouse.streaming.progress import FLOW_PROGRESS, ProgressLog
 from tallyhouse.streaming.replay import Replay, play
 
+# When the restart drill stops its flows, unless it is given another time.
 DEFAULT_STOP = datetime(2025, 3, 5, 18, 7, 30, tzinfo=UTC)
 
 _log = logging.getLogger(__name__)
@@ -59,13 +61,14 @@ def stream_resume(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT
     orders, payments = (_replay(spark, data_dir, k, after_stop, outputs) for k in (ORDER, PAYMENT))
     # The idle batch that ends the first run is what puts its lateness limit into force.
     settings = replace(outputs.settings(*TOPIC_TABLES.values()), idle_batches=True)
+    policy = outputs.policy(*TOPIC_TABLES.values())
+    flows = [
+        marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table, policy),
+        marketplace.payment_minute_flow(_valid_events(spark, payments, PAYMENT), table, policy),
+    ]
     for delivery in (0, 1):
         orders.deliver(delivery)
         payments.deliver(delivery)
-        flows = [
-            marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table),
-            marketplace.payment_minute_flow(_valid_events(spark, payments, PAYMENT), table),
-        ]
         run_flows(spark, flows, settings)
     return table.read()
 
@@ -75,9 +78,10 @@ def stream_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, data_dir, "crash")
     table = outputs.empty_table(PRODUCT_WINDOW_METRICS)
     orders = validated_stream(spark, data_dir, ORDER).accepted
+    policy = outputs.policy(ORDER_MESSAGES)
 
     def run(target: KeyedTable, progress: Outputs) -> None:
-        progress.drain([marketplace.product_window_flow(orders, target)], ORDER_MESSAGES)
+        progress.drain([marketplace.product_window_flow(orders, target, policy)], ORDER_MESSAGES)
 
     crashing = _CrashAfterWrite(table)
     try:
@@ -97,7 +101,8 @@ def stream_late_data(
     outputs = Outputs(spark, data_dir, "late-data")
     table = outputs.empty_table(MINUTE_METRICS)
     orders = _replay(spark, data_dir, ORDER, _arrival_block(delivery), outputs)
-    flow = marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table)
+    policy = outputs.policy(ORDER_MESSAGES)
+    flow = marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table, policy)
     progress = ProgressLog()
     play(spark, [orders], [flow], outputs.settings(ORDER_MESSAGES), progress)
     progress.flush(spark, outputs.empty_table(FLOW_PROGRESS))
@@ -123,7 +128,8 @@ def stream_progress_metrics(
             "dead_letters": orders + payments,
         }
     )
-    flows = outputs.marketplace({kind: r.topic for kind, r in replays.items()}).flows(spark)
+    topics = {kind: replay.topic for kind, replay in replays.items()}
+    flows = outputs.marketplace(topics, outputs.policy(*TOPIC_TABLES.values())).flows(spark)
     play(spark, list(replays.values()), flows, outputs.settings(*TOPIC_TABLES.values()), progress)
     table = outputs.empty_table(FLOW_PROGRESS)
     progress.flush(spark, table)

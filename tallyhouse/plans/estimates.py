@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.events import PAYMENT
 from tallyhouse.models import forecast, incidents, payment_risk, recommendations, segments
 from tallyhouse.operators import sketches
-from tallyhouse.plans.common import Outputs, counted_orders, counted_payments, journal_skew
+from tallyhouse.plans.inputs import counted_orders, counted_payments, journal_skew
+from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources import tables
 
+# Models learn from events before this time, unless they are given another.
 DEFAULT_CUTOFF = datetime(2025, 3, 7, tzinfo=UTC)
 
 

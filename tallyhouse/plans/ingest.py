@@ -16,14 +16,15 @@ from tallyhouse.operators import metrics, parsing
 from tallyhouse.operators.dead_letters import redrive
 from tallyhouse.operators.dedup import first_copies, tally_copies, usable_events
 from tallyhouse.operators.rules import Contract, Rule
-from tallyhouse.plans import common
+from tallyhouse.plans import inputs
+from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources.tables import DEAD_LETTER_MESSAGES
 
 _POSITION = ("partition_id", "log_offset")
 
 
 def _valid(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
-    messages = common.recorded_topic(spark, data_dir, kind).read(spark)
+    messages = inputs.recorded_topic(spark, data_dir, kind).read(spark)
     return parsing.validate_events(messages, kind).accepted
 
 
@@ -33,7 +34,7 @@ def _counted(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of both topics as readable text, for inspecting and searching raw traffic."""
-    topics = {kind: table.read(spark, data_dir) for kind, table in common.TOPIC_TABLES.items()}
+    topics = {kind: table.read(spark, data_dir) for kind, table in inputs.TOPIC_TABLES.items()}
     messages = parsing.decode_messages(parsing.union_kinds(topics))
     return messages.select("event_type", *_POSITION, "source_topic", "raw_payload")
 
@@ -50,7 +51,7 @@ def parse_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each invalid message of both topics lies, and the first rule it breaks."""
-    rejects = common.message_verdicts(spark, data_dir).where(F.isnotnull("error_reason"))
+    rejects = inputs.message_verdicts(spark, data_dir).where(F.isnotnull("error_reason"))
     return rejects.select("event_type", *_POSITION, "source_topic", "error_reason")
 
 
@@ -69,7 +70,7 @@ def custom_contract(
             Rule("bad amount", (F.col("amount") > 0) & (F.col("amount") <= 1000)),
         ],
     )
-    messages = common.recorded_topic(spark, data_dir, ORDER).read(spark)
+    messages = inputs.recorded_topic(spark, data_dir, ORDER).read(spark)
     validated = parsing.validate_messages(messages, contract)
     return validated.verdicts.select(*_POSITION, "error_reason", *contract.fields)
 
@@ -79,7 +80,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = parsing.union_kinds(
         {
             kind: tally_copies(usable_events(journal), ["event_id"], JOURNAL_ORDER)
-            for kind, journal in common.read_journals(spark, data_dir).items()
+            for kind, journal in inputs.read_journals(spark, data_dir).items()
         }
     )
     return firsts.select(
@@ -106,6 +107,6 @@ def dead_letter_redrive(
     spark: SparkSession, data_dir: str, versions: tuple[int, ...] = (1, 2)
 ) -> DataFrame:
     """Resend the dead-lettered events that are valid under newer versions; quarantine the rest."""
-    outputs = common.Outputs(spark, data_dir, "redrive")
+    outputs = Outputs(spark, data_dir, "redrive")
     letters = DEAD_LETTER_MESSAGES.read(spark, data_dir)
     return redrive(letters, versions, outputs.event_topics(), outputs.topic(QUARANTINE_TOPIC))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT
 from tallyhouse.operators.dedup import tally_copies
-from tallyhouse.plans.common import Outputs, journal_skew
+from tallyhouse.plans.inputs import journal_skew
+from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources.tables import OFFSET_SNAPSHOTS, ORDER_EVENTS, PAYMENT_EVENTS
 from tallyhouse.streaming import lag_watch, matching, order_status, orders
 
@@ -16,7 +17,8 @@ def stream_dedup_bounded(
     """Suppress retried orders with a ten-minute memory; count how often each id got through."""
     outputs = Outputs(spark, data_dir, "retry-filter", work_dir)
     journal = ORDER_EVENTS.stream(spark, data_dir)
-    outputs.drain([orders.retry_filter_flow(journal, outputs.path(ORDER_EVENTS))], ORDER_EVENTS)
+    path, policy = outputs.path(ORDER_EVENTS), outputs.policy(ORDER_EVENTS)
+    outputs.drain([orders.retry_filter_flow(journal, path, policy)], ORDER_EVENTS)
     passed = tally_copies(outputs.appended(ORDER_EVENTS), ["event_id"], orders.RECORDING_ORDER)
     return passed.select("event_id", "record_id", F.col("copies").alias("passed_on"))
 
@@ -27,7 +29,8 @@ def stream_sliding_region_revenue(
     """Each region's orders and revenue over 15 minutes, in steps of five."""
     outputs = Outputs(spark, data_dir, "region-windows", work_dir)
     table = outputs.empty_table(orders.REGION_WINDOWS)
-    flow = orders.region_revenue_flow(ORDER_EVENTS.stream(spark, data_dir), table)
+    journal = ORDER_EVENTS.stream(spark, data_dir)
+    flow = orders.region_revenue_flow(journal, table, outputs.policy(ORDER_EVENTS))
     outputs.drain([flow], ORDER_EVENTS)
     return table.read()
 
@@ -40,7 +43,7 @@ def stream_buyer_sessions(
     flow = orders.buyer_session_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         outputs.path(orders.BUYER_SESSIONS),
-        outputs.closing_policy(),
+        outputs.closing_policy(ORDER_EVENTS),
     )
     outputs.drain([flow], ORDER_EVENTS)
     return outputs.appended(orders.BUYER_SESSIONS)
@@ -56,6 +59,7 @@ def stream_order_payment_join(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.ORDER_PAYMENT_PAIRS),
+        outputs.policy(ORDER_EVENTS, PAYMENT_EVENTS),
         order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=slot),
         payment_skew=journal_skew(spark, data_dir, PAYMENT, "order_id", per=slot),
     )
@@ -72,7 +76,7 @@ def stream_unpaid_orders(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.UNPAID_NOTICES),
-        outputs.closing_policy(),
+        outputs.closing_policy(ORDER_EVENTS, PAYMENT_EVENTS),
         # Nobody waits for these notices, and the longest period needs the least state.
         check_every=matching.PAYMENT_DEADLINE,
         order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=matching.PAYMENT_DEADLINE),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import publishing
 from tallyhouse.operators.parsing import union_kinds
-from tallyhouse.plans import common
+from tallyhouse.plans import inputs
+from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources import jsonl
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publishing.outgoing_events(common.journals_as_stored(spark, data_dir))
+    return publishing.outgoing_events(inputs.journals_as_stored(spark, data_dir))
 
 
 def check_outgoing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,8 @@ def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both journals to their topics, and return the messages as a consumer finds them."""
-    topics = common.Outputs(spark, data_dir, "publish").event_topics()
-    publishing.publish(common.outgoing_events(spark, data_dir), topics)
+    topics = Outputs(spark, data_dir, "publish").event_topics()
+    publishing.publish(inputs.outgoing_events(spark, data_dir), topics)
     messages = union_kinds({kind: topic.read(spark) for kind, topic in topics.items()})
     payload = F.col("msg_value").cast("string")
     fields = F.from_json(payload, "event_id string, event_time string")
@@ -45,6 +46,6 @@ def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Standard JSON has no NaN or infinity, so events with such amounts stay out of the files.
     """
-    path = common.Outputs(spark, data_dir, "export").folder
-    jsonl.write_lines(publishing.export_lines(common.outgoing_events(spark, data_dir)), path)
+    path = Outputs(spark, data_dir, "export").folder
+    jsonl.write_lines(publishing.export_lines(inputs.outgoing_events(spark, data_dir)), path)
     return jsonl.read_events(spark, path)

@@ -9,23 +9,23 @@ from tallyhouse.functions.times import HOUR
 from tallyhouse.operators import audits
 from tallyhouse.operators.dedup import usable_events
 from tallyhouse.operators.parsing import union_kinds, validate_events
-from tallyhouse.plans import common
+from tallyhouse.plans import inputs
 from tallyhouse.sources import tables
 
 
 def _valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    topics = common.read_topics(spark, data_dir)
+    topics = inputs.read_topics(spark, data_dir)
     return union_kinds({kind: validate_events(topics[kind], kind).accepted for kind in topics})
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each topic's messages that is rejected, per hour and reason."""
-    return audits.reject_rates(common.message_verdicts(spark, data_dir))
+    return audits.reject_rates(inputs.message_verdicts(spark, data_dir))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages break each validation rule, also where an earlier rule hides that."""
-    topics = common.read_topics(spark, data_dir)
+    topics = inputs.read_topics(spark, data_dir)
     counts = {kind: audits.rule_violations(validate_events(topics[kind], kind)) for kind in topics}
     return union_kinds(counts).select(
         "event_type", "rule_no", "error_reason", "broken_by", "reported_for", "only_fault_of"
@@ -34,7 +34,7 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types producers really send on each topic, and since when."""
-    return audits.payload_profile(union_kinds(common.read_topics(spark, data_dir)))
+    return audits.payload_profile(union_kinds(inputs.read_topics(spark, data_dir)))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,19 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids used for different contents, which dropping repeats by id would mishandle."""
-    return audits.id_conflicts(common.read_journals(spark, data_dir))
+    return audits.id_conflicts(inputs.read_journals(spark, data_dir))
 
 
 def late_audit(spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOUR) -> DataFrame:
     """The valid events that a stream with one micro-batch per delivery would drop as late."""
-    return audits.late_events(common.message_verdicts(spark, data_dir), delivery)
+    return audits.late_events(inputs.message_verdicts(spark, data_dir), delivery)
 
 
 def watermark_sizing(
     spark: SparkSession, data_dir: str, allowance_minutes: Sequence[int] = (1, 5, 10, 30, 60, 360)
 ) -> DataFrame:
     """The events and money that each candidate lateness allowance would put at risk."""
-    journals = common.read_journals(spark, data_dir)
+    journals = inputs.read_journals(spark, data_dir)
     events = union_kinds({kind: usable_events(journal) for kind, journal in journals.items()})
     return audits.lateness_risk(events, allowance_minutes)
 

@@ -50,10 +50,15 @@ class ArrivalPolicy:
     By default ids are kept for good, so a copy never counts, at the price of state that grows by
     one key per event. With ``forget_ids`` state is bounded by ``lateness``. A true retry is still
     dropped then, as a repeat or as late; only an id that returns with a new time counts again.
+
+    ``split_ids`` keeps a storm of copies of one id from landing in a single task. It costs a second
+    shuffle and a short-lived second state, and never changes the result. Both switches must stay
+    as they are for as long as a flow's saved progress is used.
     """
 
     lateness: timedelta = ALLOWED_LATENESS
     forget_ids: bool = False
+    split_ids: bool = True
     end: EndOfInput | None = None
 
     def admit(self, events: DataFrame, order: Sequence[str], time: str = "event_time") -> DataFrame:
@@ -66,9 +71,11 @@ class ArrivalPolicy:
         if self.end:
             marker = self.end.stream(events.sparkSession).select(end_of_time.alias(time))
             clocked = clocked.unionByName(marker, allowMissingColumns=True)
-        timely = clocked.withWatermark(time, interval_text(self.lateness))
-        thinned = _first_per_lane(timely.where(F.col(time) < end_of_time), order)
-        return _first_per_key(thinned, ["event_id"], order, self.forget_ids)
+        watched = clocked.withWatermark(time, interval_text(self.lateness))
+        arrivals = watched.where(F.col(time) < end_of_time)
+        if self.split_ids:
+            arrivals = _first_per_lane(arrivals, order)
+        return _first_per_key(arrivals, ["event_id"], order, self.forget_ids)
 
 
 def first_arrivals(events: DataFrame, order: Sequence[str]) -> DataFrame:

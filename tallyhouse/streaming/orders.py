@@ -1,5 +1,6 @@
 """Flows over the stream of a producer's order journal."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -32,13 +33,15 @@ BUYER_SESSIONS = TableSpec(
 _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def retry_filter_flow(journal: DataFrame, path: str, memory: timedelta = 10 * MINUTE) -> Flow:
-    """Pass each event on once, remembering its id for at least ``memory`` after it arrived.
+def retry_filter_flow(
+    journal: DataFrame, path: str, policy: ArrivalPolicy = ArrivalPolicy()
+) -> Flow:
+    """Pass each event on once, and forget its id when the policy's lateness has gone by.
 
     The clock is the time of arrival, so an old event is never mistaken for a late one.
     """
-    policy = ArrivalPolicy(lateness=memory, forget_ids=True)
-    passed = policy.admit(usable_events(journal), RECORDING_ORDER, time="recorded_at")
+    forgetful = replace(policy, forget_ids=True)
+    passed = forgetful.admit(usable_events(journal), RECORDING_ORDER, time="recorded_at")
     writer = append_writer(to_real_time(passed, "recorded_at"), path)
     return Flow("retry_filter", writer, SORTED_BATCHES | FOLLOW_WATERMARK)
 

@@ -17,7 +17,7 @@ from tallyhouse.operators import publishing
 from tallyhouse.operators.dead_letters import redrive
 from tallyhouse.operators.parsing import validate_events
 from tallyhouse.plans import producer
-from tallyhouse.plans.common import JOURNAL_TABLES
+from tallyhouse.plans.inputs import JOURNAL_TABLES
 from tallyhouse.sources.tables import MESSAGES, ORDER_EVENTS, PAYMENT_EVENTS
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.support import (

@@ -93,8 +93,9 @@ def state_rows(running_flows, flow):
     return [step["numRowsTotal"] for step in report["stateOperators"]]
 
 
+@pytest.mark.parametrize("split_ids", [False, True])
 @pytest.mark.parametrize("forget_ids", [False, True])
-def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids):
+def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids, split_ids):
     deliveries = [
         [("a", at(0, 10)), ("a", at(0, 10)), ("b", at(30))],
         [("behind but accepted", at(5))],
@@ -106,7 +107,7 @@ def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids):
     feed, table = rig.feed(MESSAGES), rig.table(MINUTE_METRICS)
     for events in deliveries:
         feed.deliver(*[message(order(*event)) for event in events])
-    policy = ArrivalPolicy(forget_ids=forget_ids)
+    policy = ArrivalPolicy(forget_ids=forget_ids, split_ids=split_ids)
     progress = ProgressLog()
     flow = marketplace.order_minute_flow(valid_events(spark, feed), table, policy)
     progress.collect(rig.run(flow))
@@ -116,11 +117,13 @@ def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids):
     assert progress.late_rows == 3
 
 
-def test_a_restart_keeps_position_windows_ids_and_limit(spark, rig):
-    feed = rig.feed(MESSAGES)
+@pytest.mark.parametrize("split_ids", [False, True])
+def test_a_restart_keeps_position_windows_ids_and_limit(spark, rig, split_ids):
+    feed, policy = rig.feed(MESSAGES), ArrivalPolicy(split_ids=split_ids)
 
     def run():
-        flow = marketplace.order_minute_flow(valid_events(spark, feed), rig.table(MINUTE_METRICS))
+        table = rig.table(MINUTE_METRICS)
+        flow = marketplace.order_minute_flow(valid_events(spark, feed), table, policy)
         return rig.run(flow).queries["order_minutes"]
 
     feed.deliver(message(order("a", at(30))), message(order("b", at(30))))
