@@ -13,7 +13,10 @@ from tallyhouse.functions.predicates import has_text
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A record is rejected for ``reason`` unless ``holds`` is true; null counts as a failure."""
+    """A record is rejected for ``reason`` unless ``holds`` is true; null counts as a failure.
+
+    Any expression over the record's fields will do, a pandas UDF included.
+    """
 
     reason: str
     holds: Column

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from datetime import UTC, datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +174,20 @@ def test_a_caller_supplies_fields_and_rules(spark):
     ]
 
 
+def test_a_rule_can_be_written_in_python(spark):
+    @F.pandas_udf("boolean")
+    def is_palindrome(codes: pd.Series) -> pd.Series:
+        return codes == codes.str[::-1]
+
+    contract = Contract({"code": "string"}, [Rule("bad code", is_palindrome("code"))])
+    sent = [message(json.dumps({"code": code})) for code in ("abba", "abc", None)]
+    found = validate_messages(frame(spark, MESSAGES, sent), contract).verdicts
+    assert rows_of(found.select("error_reason", "code")) == [
+        (None, "abba"),
+        *[("bad code", None)] * 2,
+    ]
+
+
 def test_unusable_contracts_are_refused(spark):
     with pytest.raises(ValueError, match="has type date"):
         Contract({"day": "date"}, [])
