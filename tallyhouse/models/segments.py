@@ -10,12 +10,15 @@ from tallyhouse.workspace import materialize
 
 # A spread below this is floating-point noise on a constant.
 _NO_SPREAD = 1e-9
+_CELLS_PER_DEVIATION = 50
 
 
 def segment_buyers(orders: DataFrame, segments: int = 5, restarts: int = 2) -> DataFrame:
     """Each buyer's totals and ``segment``, numbered from 0 for the least to the most active.
 
-    Both totals are taken as logarithms and standardised. The best of several starts is kept.
+    Both totals are taken as logarithms and standardised. Buyers are first gathered in the cells of
+    a fine grid, so the many passes of k-means cost the same however many buyers there are. The best
+    of several starts then places each buyer by their exact totals.
     """
     buyers = materialize(buyer_totals(orders), "buyers")
     axes = [F.log("order_count"), F.log("revenue")]
@@ -28,10 +31,15 @@ def segment_buyers(orders: DataFrame, segments: int = 5, restarts: int = 2) -> D
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [KMeans(k=segments, seed=n, maxIter=50, tol=5e-3).fit(points) for n in range(restarts)]
+    grid = buyers.groupBy(*[F.floor(axis * _CELLS_PER_DEVIATION) for axis in scaled])
+    mean_point = array_to_vector(F.array(*map(F.avg, scaled))).alias("features")
+    gathered = grid.agg(mean_point, F.count("*").alias("buyers")).select("features", "buyers")
+    cells = materialize(gathered, "buyer-cells")
+    kmeans = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=5e-3)
+    fits = [kmeans.fit(cells, {kmeans.seed: seed}) for seed in range(restarts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     activity = [float(centre.sum()) for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1
+    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     return model.transform(points).select(*buyers.columns, segment.alias("segment"))

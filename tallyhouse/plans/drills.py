@@ -56,7 +56,7 @@ class _CrashAfterWrite:
 def stream_resume(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_STOP) -> DataFrame:
     """Stop the minute flows mid-traffic, let the rest arrive, and resume from saved progress."""
     outputs = Outputs(spark, data_dir, "resume")
-    table = outputs.empty_table(MINUTE_METRICS)
+    table = outputs.keyed_table(MINUTE_METRICS)
     after_stop = F.col("appended_at") >= F.lit(cutoff)
     orders, payments = (_replay(spark, data_dir, k, after_stop, outputs) for k in (ORDER, PAYMENT))
     # The idle batch that ends the first run is what puts its lateness limit into force.
@@ -76,7 +76,7 @@ def stream_resume(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT
 def stream_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the product flow after a write, restart it, then replay it with its progress lost."""
     outputs = Outputs(spark, data_dir, "crash")
-    table = outputs.empty_table(PRODUCT_WINDOW_METRICS)
+    table = outputs.keyed_table(PRODUCT_WINDOW_METRICS)
     orders = validated_stream(spark, data_dir, ORDER).accepted
     policy = outputs.policy(ORDER_MESSAGES)
 
@@ -99,13 +99,13 @@ def stream_late_data(
 ) -> DataFrame:
     """Feed the order flow one delivery at a time, so that late orders revise or miss a minute."""
     outputs = Outputs(spark, data_dir, "late-data")
-    table = outputs.empty_table(MINUTE_METRICS)
+    table = outputs.keyed_table(MINUTE_METRICS)
     orders = _replay(spark, data_dir, ORDER, _arrival_block(delivery), outputs)
     policy = outputs.policy(ORDER_MESSAGES)
     flow = marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table, policy)
     progress = ProgressLog()
     play(spark, [orders], [flow], outputs.settings(ORDER_MESSAGES), progress)
-    progress.flush(spark, outputs.empty_table(FLOW_PROGRESS))
+    progress.flush(spark, outputs.keyed_table(FLOW_PROGRESS))
     _log.warning("%d order events were dropped as late", progress.late_rows)
 
     minutes = table.read().groupBy("window_start").pivot("metric_name", ["orders", "revenue"])
@@ -131,6 +131,6 @@ def stream_progress_metrics(
     topics = {kind: replay.topic for kind, replay in replays.items()}
     flows = outputs.marketplace(topics, outputs.policy(*TOPIC_TABLES.values())).flows(spark)
     play(spark, list(replays.values()), flows, outputs.settings(*TOPIC_TABLES.values()), progress)
-    table = outputs.empty_table(FLOW_PROGRESS)
+    table = outputs.keyed_table(FLOW_PROGRESS)
     progress.flush(spark, table)
     return table.read()

@@ -17,7 +17,7 @@ DEFAULT_CUTOFF = datetime(2025, 3, 7, tzinfo=UTC)
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per hour, per day and overall, from stored hourly summaries."""
-    table = Outputs(spark, data_dir, "buyer-sketches").empty_table(sketches.BUYER_SKETCHES)
+    table = Outputs(spark, data_dir, "buyer-sketches").keyed_table(sketches.BUYER_SKETCHES)
     table.replace(sketches.hourly_buyer_sketches(counted_orders(spark, data_dir)))
     return sketches.distinct_buyers(table.read())
 

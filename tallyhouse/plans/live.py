@@ -28,7 +28,7 @@ def stream_sliding_region_revenue(
 ) -> DataFrame:
     """Each region's orders and revenue over 15 minutes, in steps of five."""
     outputs = Outputs(spark, data_dir, "region-windows", work_dir)
-    table = outputs.empty_table(orders.REGION_WINDOWS)
+    table = outputs.keyed_table(orders.REGION_WINDOWS)
     journal = ORDER_EVENTS.stream(spark, data_dir)
     flow = orders.region_revenue_flow(journal, table, outputs.policy(ORDER_EVENTS))
     outputs.drain([flow], ORDER_EVENTS)
@@ -90,8 +90,8 @@ def stream_order_status(
 ) -> DataFrame:
     """Each order's latest payment status and its current streak of failures."""
     outputs = Outputs(spark, data_dir, "order-status", work_dir)
-    status = outputs.empty_table(order_status.ORDER_STATUS)
-    failures = outputs.empty_table(order_status.FAILED_ATTEMPTS)
+    status = outputs.keyed_table(order_status.ORDER_STATUS)
+    failures = outputs.keyed_table(order_status.FAILED_ATTEMPTS)
     flow = order_status.order_status_flow(PAYMENT_EVENTS.stream(spark, data_dir), status, failures)
     outputs.drain([flow], PAYMENT_EVENTS)
     return status.read()
@@ -102,7 +102,7 @@ def stream_lag_notifications(
 ) -> DataFrame:
     """Notices of when each consumer group's lag alert began to fire and when it resolved."""
     outputs = Outputs(spark, data_dir, "lag-watch", work_dir)
-    watch = lag_watch.LagWatch(outputs.empty_table)
+    watch = lag_watch.LagWatch(outputs.keyed_table)
     outputs.drain([watch.flow(OFFSET_SNAPSHOTS.stream(spark, data_dir))], OFFSET_SNAPSHOTS)
     if outputs.is_single_pass:
         watch.finish()

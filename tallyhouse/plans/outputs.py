@@ -48,13 +48,13 @@ class Outputs:
         self._data_dir = data_dir
         _log.info("writing to %s", self.folder)
 
-    def empty_table(self, spec: TableSpec) -> ParquetTable:
+    def keyed_table(self, spec: TableSpec) -> ParquetTable:
         """The job's keyed table of this kind, which has no rows before its first run."""
         return ParquetTable(self._spark, f"{self.folder}/{spec.name}", spec)
 
     def copied_table(self, spec: TableSpec) -> ParquetTable:
         """A keyed table that starts with the rows of an input table, which it leaves as it is."""
-        table = self.empty_table(spec)
+        table = self.keyed_table(spec)
         table.start_from(spec.path(self._data_dir))
         return table
 
@@ -81,8 +81,8 @@ class Outputs:
             orders=topics[ORDER],
             payments=topics[PAYMENT],
             dead_letters=self.dead_letters(),
-            minute_metrics=self.empty_table(tables.MINUTE_METRICS),
-            product_metrics=self.empty_table(tables.PRODUCT_WINDOW_METRICS),
+            minute_metrics=self.keyed_table(tables.MINUTE_METRICS),
+            product_metrics=self.keyed_table(tables.PRODUCT_WINDOW_METRICS),
             policy=policy,
         )
 

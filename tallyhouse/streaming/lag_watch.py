@@ -54,6 +54,7 @@ LAG_NOTICES = TableSpec(
 class LagWatch:
     """Writes to ``notices``, where nothing is ever changed or withdrawn.
 
+    A snapshot that comes after later ticks were judged can thus add notices, but not correct any.
     A group's cursor is the earliest start of a breach that may still owe a notice.
     """
 
