@@ -60,7 +60,7 @@ SELECT n::INT AS attempt_no, count(*) AS attempts,
     sum(if(status = 'succeeded', amount, 0)) AS collected_amount
 FROM (
     SELECT * FROM numbered
-    QUALIFY n <= coalesce(min(n) FILTER (status = 'succeeded') OVER (PARTITION BY order_id), n)
+    QUALIFY n <= coalesce(min(if(status = 'succeeded', n, NULL)) OVER (PARTITION BY order_id), n)
 )
 GROUP BY n
 """

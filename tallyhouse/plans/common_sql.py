@@ -113,14 +113,18 @@ delivered AS (
         PARTITION BY event_type ORDER BY time_bucket(INTERVAL 6 HOUR, appended_at)) AS delivery_no
     FROM checked
 ),
-limited AS (
-    SELECT *,
-        date_trunc('millisecond', max(event_time) FILTER (error_reason IS NULL) OVER (
-            PARTITION BY event_type ORDER BY delivery_no
-            RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING
-        )) - INTERVAL 10 MINUTE AS late_limit
-    FROM delivered
-)"""
+deliveries AS (
+    SELECT event_type, delivery_no, max(event_time) FILTER (error_reason IS NULL) AS newest
+    FROM delivered GROUP BY ALL
+),
+limits AS (
+    SELECT event_type, delivery_no, (
+        SELECT date_trunc('millisecond', max(newest)) - INTERVAL 10 MINUTE FROM deliveries earlier
+        WHERE earlier.event_type = d.event_type AND earlier.delivery_no <= d.delivery_no - 2
+    ) AS late_limit
+    FROM deliveries d
+),
+limited AS (SELECT * FROM delivered JOIN limits USING (event_type, delivery_no))"""
 
 
 def tick(time: str) -> str:

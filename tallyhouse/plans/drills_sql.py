@@ -16,7 +16,7 @@ MINUTES_ACROSS_A_RESTART = f"""
 WITH {CHECKED_MESSAGES},
 limited AS (
     SELECT *, appended_at < TIMESTAMPTZ '2025-03-05 18:07:30+00' AS first_run,
-        max(event_time) FILTER (first_run AND error_reason IS NULL)
+        max(if(first_run AND error_reason IS NULL, event_time, NULL))
             OVER (PARTITION BY event_type) AS newest,
         if(first_run, NULL, date_trunc('millisecond', newest) - INTERVAL 10 MINUTE) AS late_limit
     FROM checked

@@ -28,7 +28,7 @@ marked AS (
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
     count(*) AS order_count, sum(amount) AS revenue
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS n
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY event_time) AS n
     FROM marked
 )
 GROUP BY user_id, n

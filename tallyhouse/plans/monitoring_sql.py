@@ -19,7 +19,7 @@ GROUP BY run HAVING count(*) >= 21
 
 def _alert_state(metric: str, threshold: float) -> str:
     return f"""CASE
-        WHEN count(*) FILTER ({metric} > {threshold})
+        WHEN sum(({metric} > {threshold})::INT)
             OVER (ORDER BY tick RANGE INTERVAL 5 MINUTE PRECEDING) = 21 THEN 'firing'
         WHEN {metric} > {threshold} THEN 'pending' ELSE 'inactive' END"""
 
@@ -179,7 +179,7 @@ WITH minutes AS (
 SELECT min(window_start) AS pending_at, min(window_start) + INTERVAL 5 MINUTE AS fired_at,
     max(window_start) AS last_minute, max(100 - metric_value) AS peak_failure_rate
 FROM (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (ORDER BY window_start) AS run
+    SELECT *, sum(if(continues, 0, 1)) OVER (ORDER BY window_start) AS run
     FROM minutes WHERE metric_value < 10
 )
 GROUP BY run HAVING count(*) >= 6
