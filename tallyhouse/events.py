@@ -4,10 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
+# The version that producers write and that consumers accept by default.
 SCHEMA_VERSION = 1
+
+# Where invalid messages go, and where those go that a redrive could not recover.
 DEAD_LETTER_TOPIC = "market.dead-letter.v1"
 QUARANTINE_TOPIC = "market.quarantine.v1"
 
+# The outcomes of a payment attempt.
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 PAYMENT_STATUSES = (SUCCEEDED, FAILED)

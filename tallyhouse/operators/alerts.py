@@ -28,6 +28,7 @@ class Alert:
         return F.col(self.metric) > self.threshold
 
 
+# The standing alerts: consumers over 10,000 messages behind, and a slow query service.
 LAG_ALERT = Alert("total_lag", 10_000)
 LATENCY_ALERT = Alert("p95_seconds", SLOW_SECONDS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.predicates import has_text, succeeded
 from tallyhouse.functions.times import MINUTE, interval_text
 
+# The names in the minute table, and the length of a window in the product table.
 MINUTE_METRIC_NAMES = ("orders", "revenue", "payments", "payment_success_rate")
 PRODUCT_WINDOW = timedelta(minutes=5)
 

@@ -103,18 +103,16 @@ def _cell(offset: str) -> Column:
     return F.expr(f"shiftright({offset}, {_LEVEL_BITS} * level)")
 
 
-def _advances(snapshots: DataFrame) -> DataFrame:
+def _advances(series: Sequences) -> DataFrame:
     """The steps by which commits move forward, filed under the offset cells that they cross.
 
     A step uses the level whose cells are just longer than itself, so it lies in one or two cells
     and shares them with few other steps, whatever the consumer's speed.
     """
-    commits = snapshots.select(*LAG_SERIES, "scraped_at", "committed_offset")
-    linked = Sequences.cut_hourly(commits, LAG_SERIES, "scraped_at")
     distance = F.col("committed_offset") - F.col("previous.committed_offset")
     cells = F.sequence(_cell("previous.committed_offset"), _cell("committed_offset"))
     return (
-        linked.with_previous("committed_offset")
+        series.with_previous("committed_offset")
         .where(distance > 0)
         .withColumn("level", F.least(F.length(F.hex(distance)), F.lit(_LEVELS)))
         .withColumn("cell", F.explode(cells))
@@ -127,11 +125,13 @@ def stalls(snapshots: DataFrame, at_least: timedelta = MINUTE) -> DataFrame:
     A stall is made up for by the first later commit that steps over the end offset at which the
     stall ended. Offset cells turn that search into an equi-join.
     """
-    samples = _with_lag(snapshots.dropna().distinct())
+    # Both sides of the join start from the same filters, so that they share one scan and shuffle.
+    named = snapshots.where(" AND ".join(f"{name} IS NOT NULL" for name in LAG_SERIES))
+    series = Sequences.cut_hourly(_with_lag(named.distinct()), LAG_SERIES, "scraped_at")
     peaks = {"peak_lag": F.col("lag"), "last": F.struct("scraped_at", "end_offset")}
     stuck_at = F.when(F.col("lag") > 0, F.col("committed_offset"))
     periods = (
-        find_runs(samples, LAG_SERIES, "scraped_at", stuck_at, peaks)
+        find_runs(series.rows, LAG_SERIES, "scraped_at", stuck_at, peaks)
         .where(seconds_between("first_at", "last_at") >= at_least.total_seconds())
         .withColumnsRenamed({"first_at": "stalled_from", "last_at": "stalled_until"})
         .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS))))
@@ -141,7 +141,7 @@ def stalls(snapshots: DataFrame, at_least: timedelta = MINUTE) -> DataFrame:
         F.col("committed_offset") >= F.col("last.end_offset")
     )
     return (
-        periods.join(_advances(samples), [*LAG_SERIES, "level", "cell"], "left")
+        periods.join(_advances(series), [*LAG_SERIES, "level", "cell"], "left")
         .groupBy(*LAG_SERIES, "stalled_from", "stalled_until", "peak_lag")
         .agg(F.min(F.when(recovered, F.col("scraped_at"))).alias("recovered_at"))
     )

@@ -13,6 +13,7 @@ from tallyhouse.functions.times import HOUR, MINUTE, floor_time, micros
 from tallyhouse.operators.ranking import exact_quantiles
 from tallyhouse.operators.skew import join_summary
 
+# The duration above which a request counts as slow, and the labels of a response counter.
 SLOW_SECONDS = 0.5
 COUNTER_SERIES = ("api_instance", "path", "status")
 

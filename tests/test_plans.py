@@ -47,6 +47,13 @@ def test_copies_are_thinned_out_before_the_shuffle_and_columns_are_pruned(plan_o
     assert "GreaterThan(amount,0.0)" in plan and "product_id" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [monitoring.request_rate, monitoring.latency_alert, monitoring.consumer_stall_recovery]
+)
+def test_a_series_is_scanned_once_however_often_it_is_used(plan_of, job):
+    assert plan_of(job).count("FileScan") == 1
+
+
 def test_the_newest_window_is_picked_at_the_scan_and_never_fully_sorted(plan_of):
     plan = plan_of(serving.top_products)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
