@@ -66,13 +66,16 @@ class Skew:
         return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lane_count(keys) - 1)))
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], per: Column | None = None) -> Skew:
+def measure_skew(
+    rows: DataFrame, keys: Sequence[str], per: Column | None = None, hot_from: float = math.inf
+) -> Skew:
     """Count rows in a fixed number of hash buckets of ``keys``, and note the overloaded ones.
 
     Where the work is divided by ``per`` anyway, a bucket needs lanes for its busiest part only.
+    ``hot_from`` lowers the session's threshold, for work that grows faster than a key's rows.
     """
     tasks = max(1024, _shuffle_partitions(rows))
-    buckets, harmless = 4 * tasks, _setting(rows, HOT_KEY_ROWS)
+    buckets, harmless = 4 * tasks, min(hot_from, _setting(rows, HOT_KEY_ROWS))
     parts = rows.groupBy(_bucket(keys, buckets).alias("bucket"), F.lit(per)).count()
     suspect = F.when(F.col("count") > harmless, F.col("bucket"))
     loads = parts.groupBy(suspect).agg(F.sum("count"), F.max("count")).collect()

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.events import ORDER, PAYMENT
 from tallyhouse.operators.dedup import tally_copies
-from tallyhouse.plans.inputs import journal_skew
 from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources.tables import OFFSET_SNAPSHOTS, ORDER_EVENTS, PAYMENT_EVENTS
 from tallyhouse.streaming import lag_watch, matching, order_status, orders
@@ -54,14 +52,13 @@ def stream_order_payment_join(
 ) -> DataFrame:
     """Order events paired with the payment attempts that follow within ten minutes."""
     outputs = Outputs(spark, data_dir, "pairs", work_dir)
-    slot = matching.slot_length(matching.PAIRING_TIME)
     flow = matching.pairing_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.ORDER_PAYMENT_PAIRS),
         outputs.policy(ORDER_EVENTS, PAYMENT_EVENTS),
-        order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=slot),
-        payment_skew=journal_skew(spark, data_dir, PAYMENT, "order_id", per=slot),
+        order_skew=matching.busy_orders(ORDER_EVENTS.read(spark, data_dir)),
+        payment_skew=matching.busy_orders(PAYMENT_EVENTS.read(spark, data_dir)),
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.ORDER_PAYMENT_PAIRS)
@@ -79,7 +76,7 @@ def stream_unpaid_orders(
         outputs.closing_policy(ORDER_EVENTS, PAYMENT_EVENTS),
         # Nobody waits for these notices, and the longest period needs the least state.
         check_every=matching.PAYMENT_DEADLINE,
-        order_skew=journal_skew(spark, data_dir, ORDER, "order_id", per=matching.PAYMENT_DEADLINE),
+        order_skew=matching.busy_orders(ORDER_EVENTS.read(spark, data_dir)),
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.UNPAID_NOTICES)

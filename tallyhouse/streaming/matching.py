@@ -1,8 +1,8 @@
 """Joining the live streams of orders and payments.
 
 Join keys include a slot of time, so that a busy order's events are only ever compared with those
-near them. Orders known to be hot can be spread further by passing the skew of ``order_id``, as
-measured on past events; it must stay the same for as long as a flow's saved progress is used.
+near them. Hot orders can be spread further by passing the :func:`busy_orders` of past events. That
+skew must stay the same for as long as a flow's saved progress is used.
 """
 
 from datetime import timedelta
@@ -21,7 +21,7 @@ from tallyhouse.functions.times import (
     shift_time,
 )
 from tallyhouse.operators.dedup import usable_events
-from tallyhouse.operators.skew import LANE, Skew
+from tallyhouse.operators.skew import LANE, Skew, measure_skew
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, ArrivalPolicy, to_real_time
 from tallyhouse.streaming.flows import FOLLOW_WATERMARK, Flow, append_writer
@@ -47,6 +47,9 @@ PAYMENT_DEADLINE = 30 * MINUTE
 
 _ORDER = ["order_id"]
 
+# This many events on each side of one order and slot already make a quarter of a million pairs.
+_BUSY_SLOT_EVENTS = 500
+
 # Spark expires join state only by a bound written as a time plus an interval, and evaluates that
 # sum in the session's zone.
 _IN_UTC = {"spark.sql.session.timeZone": "UTC"}
@@ -56,11 +59,17 @@ def _counted(journal: DataFrame, policy: ArrivalPolicy) -> DataFrame:
     return policy.admit(usable_events(journal), JOURNAL_ORDER).where(has_text("order_id"))
 
 
-def slot_length(within: timedelta) -> timedelta:
+def _slot_length(within: timedelta) -> timedelta:
     """Longer slots would compare more events in vain, and shorter ones keep more payments twice."""
     return 2 * within
 
 
+def busy_orders(events: DataFrame, within: timedelta = PAIRING_TIME) -> Skew:
+    """The skew of ``order_id`` in a table of events, judged by each order's busiest slot."""
+    slot = floor_time("event_time", _slot_length(within))
+    return measure_skew(events.where(has_text("order_id")), _ORDER, slot, _BUSY_SLOT_EVENTS)
+
+
 def pairing_flow(
     order_journal: DataFrame,
     payment_journal: DataFrame,
@@ -74,8 +83,8 @@ def pairing_flow(
 
     A payment early in its slot also looks in the slot before, and only such a one is kept twice.
     """
-    slot = floor_time("event_time", slot_length(within))
-    earliest_slot = floor_time(shift_time("event_time", -within), slot_length(within))
+    slot = floor_time("event_time", _slot_length(within))
+    earliest_slot = floor_time(shift_time("event_time", -within), _slot_length(within))
     orders = _counted(order_journal, policy).select(
         F.col("event_id").alias("order_event_id"),
         "order_id",
