@@ -29,7 +29,7 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -74,7 +74,7 @@ def measure_skew(
     Where the work is divided by ``per`` anyway, a bucket needs lanes for its busiest part only.
     ``hot_from`` lowers the session's threshold, for work that grows faster than a key's rows.
     """
-    tasks = max(1024, _shuffle_partitions(rows))
+    tasks = max(1024, shuffle_partitions(rows))
     buckets, harmless = 4 * tasks, min(hot_from, _setting(rows, HOT_KEY_ROWS))
     parts = rows.groupBy(_bucket(keys, buckets).alias("bucket"), F.lit(per)).count()
     suspect = F.when(F.col("count") > harmless, F.col("bucket"))
@@ -91,7 +91,7 @@ def spread(rows: DataFrame, columns: Sequence[str], work: float = math.inf) -> D
     Adaptive execution sizes a stage by its input, which gives too few tasks to rows that are about
     to be multiplied or worked on many times.
     """
-    tasks = min(_shuffle_partitions(rows), max(2, work / _ROWS_WORTH_A_TASK))
+    tasks = min(shuffle_partitions(rows), max(2, work / _ROWS_WORTH_A_TASK))
     return rows.repartition(math.ceil(tasks), *columns)
 
 
@@ -117,6 +117,12 @@ def skew_join(
     return scattered.join(skew.replicate(table, on), [*on, LANE], how).drop(LANE)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table is measured to be within the session's bound for broadcasts."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= _setting(stored, BROADCAST_BYTES)
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -126,7 +132,6 @@ def join_summary(
 ) -> DataFrame:
     """Join to a table that is normally small: by broadcast if it is, else by :func:`skew_join`."""
     stored = materialize(summary, "summary")
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _setting(rows, BROADCAST_BYTES):
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     return skew_join(rows, stored, on, spread_by, how)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,11 +36,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: later stages neither repeat the work nor lose it with an executor. The
     new folder is removed when the application exits.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def _store(rows: DataFrame, folder: OwnPath) -> DataFrame:
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+class Scratch:
+    """Stores rows as :func:`materialize` does, but only until the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnPath] = []
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        self._folders.append(new_folder(rows.sparkSession, label))
+        return _store(rows, self._folders[-1])
+
+    def replace(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store rows, and then remove everything that was stored before them."""
+        stored = self.store(rows, label)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return stored
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            self._folders.pop().remove()
 
 
 @contextmanager
