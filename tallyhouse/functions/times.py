@@ -20,6 +20,7 @@ _ISO_SHAPE = (
     r"^(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?)?\z"
 )
+_ZONE = r"(?<=.{19})[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?\z"
 _UTC_MIDNIGHT = "YYYY-MM-DDT00:00:00Z"
 
 
@@ -60,9 +61,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(SECOND)
 
 
-def time_literal(rows: DataFrame, aggregate: Column) -> Column:
-    """Compute one instant from ``rows`` now, as a constant by which later scans can skip data."""
-    since_epoch = rows.agg(F.unix_micros(aggregate)).first()[0]
+def micros_of(rows: DataFrame, aggregate: Column) -> int | None:
+    """Compute one instant from ``rows`` now, in microseconds since the epoch."""
+    return rows.agg(F.unix_micros(aggregate)).first()[0]
+
+
+def instant(since_epoch: int | None) -> Column:
+    """Microseconds since the epoch as a constant, by which scans can skip data."""
     return F.timestamp_micros(F.lit(since_epoch).cast("long"))
 
 
@@ -73,7 +78,16 @@ def parse_iso_time(text: Column) -> Column:
         .when(text.rlike(r"\.\d+\z"), "Z")
         .otherwise(F.substr(F.lit(_UTC_MIDNIGHT), F.length(text) + 1))
     )
-    return F.when(text.rlike(_ISO_SHAPE), F.concat(text, missing_part).try_cast("timestamp"))
+    usual = F.concat(text, missing_part).try_cast("timestamp")
+    return F.when(text.rlike(_ISO_SHAPE), F.coalesce(usual, _in_a_far_zone(text)))
+
+
+def _in_a_far_zone(text: Column) -> Column:
+    """Spark's cast stops at 18 hours from UTC. Here a zone may be any time of day from it."""
+    local = F.regexp_replace(text, _ZONE, "Z").try_cast("timestamp")
+    offset = F.regexp_replace(F.concat(text, F.lit("00")), r"^.*([+-]\d\d):?(\d\d).*", "$1:$2")
+    minutes = offset.try_cast("interval hour to minute").cast("bigint")
+    return shift_time(local, -MINUTE, minutes)
 
 
 def iso_text(time: Column | str) -> Column:

@@ -10,11 +10,13 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+# Unlike the default encoding of times, this one has statistics, so filters skip row groups.
+MICROSECOND_FILES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **MICROSECOND_FILES,
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A few flows overflow the default of 100, and then compile their code anew in every batch.

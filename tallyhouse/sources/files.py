@@ -1,5 +1,6 @@
 """File operations on whatever storage Spark itself is configured to reach."""
 
+from collections.abc import Callable
 from contextlib import closing
 from uuid import uuid4
 
@@ -40,11 +41,10 @@ class SharedPath:
     def file_count(self) -> int:
         return self._files.getContentSummary(self._path).getFileCount()
 
-    def children(self) -> list[str]:
-        """Sorted names in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def children(self, pattern: str = "*") -> list[str]:
+        """Sorted names in the folder that match a glob pattern; none if it does not exist."""
+        matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
+        return sorted(entry.getPath().getName() for entry in matches or ())
 
     def last_child(self, pattern: str) -> str | None:
         """The last name in the folder that matches a glob pattern, if any does."""
@@ -86,6 +86,16 @@ class OwnPath(SharedPath):
         self._files.deleteOnExit(self._path)
 
 
+def remembered(spark: SparkSession, path: str, make: Callable[[], str]) -> str:
+    """The text of a small file. The first call makes it, and the file appears whole or not at all."""
+    file = SharedPath(spark, path)
+    if not file.exists():
+        draft = OwnPath(spark, path.rpartition("/")[0], "draft")
+        draft.write_text(make())
+        draft.move_to(path)
+    return file.read_text()
+
+
 def tasks_to_fill_cores(spark: SparkSession, path: str) -> int | None:
     """How many tasks should share costly per-row work on files that have too few splits.
 

@@ -1,22 +1,32 @@
 """Tables that are written by key, so that delivering an update twice changes nothing."""
 
 import json
+import operator
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
+from functools import partial
 from threading import Lock
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_literal
+from tallyhouse.functions.times import DAY, instant, micros, micros_of, utc_date
+from tallyhouse.session import MICROSECOND_FILES, scoped_conf
 from tallyhouse.sources.files import OwnPath, SharedPath, no_rows
 from tallyhouse.sources.tables import TableSpec
 
 # Writers in one process take turns at publishing, whatever the storage guarantees.
 _publishing = Lock()
 
+_BUCKETS = 16
+_PART = "part"
+
+# Tells by its number whether a day or a bucket is to be read.
+Wanted = Callable[[int], bool]
+
 
 class KeyedTable(Protocol):
     """Each write takes effect wholly or not at all; one that breaks a constraint fails."""
@@ -27,6 +37,12 @@ class KeyedTable(Protocol):
     def read_newest(self, time: str) -> DataFrame:
         """The current rows with the latest value of a key column, without working through all."""
 
+    def read_since(self, since_epoch: int) -> DataFrame:
+        """The current rows that are dated at or after so many microseconds since the epoch."""
+
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        """Current rows, among them all that agree with one of ``rows`` in the bucketing column."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace the values of stored ones. Values are never added up."""
 
@@ -35,10 +51,7 @@ class KeyedTable(Protocol):
 
 
 def enforce_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast rows to the table's types. Computing them fails on a repeated key or a stray null.
-
-    The check leaves each task's rows sorted by key, which lets later scans skip row groups.
-    """
+    """Cast rows to the table's types. Computing them fails on a repeated key or a stray null."""
     key = ", ".join(spec.key)
     faults = [f"WHEN {name} IS NULL THEN 'null {name} at key '" for name in spec.required]
     faults.append(
@@ -59,7 +72,8 @@ class ParquetTable:
     A write puts its rows in a new folder under ``data``, and then publishes the next numbered list
     of the table's folders under ``versions``. Readers take each key from the newest listed folder
     that has it. So an upsert costs as much as its own rows, and a crash leaves the table as it was.
-    Beyond ``fold_after`` folders, the recent ones are merged into one.
+    Beyond ``fold_after`` folders, the recent ones are merged into one. Each folder has a part for
+    every UTC day or bucket of the table's layout, and a read lists only the parts that it needs.
 
     Several applications may write at once if the storage never renames onto an existing file, as
     on HDFS: whoever loses the race for a version number takes the next.
@@ -91,12 +105,27 @@ class ParquetTable:
 
     def read_newest(self, time: str) -> DataFrame:
         _, folders = self._newest_version()
-        latest = time_literal(self._scan(*folders), F.max(time))
-        return self._merge(folders).where(F.col(time) == latest)
+        days = [day for folder in folders for day in self._parts(folder)]
+        wanted, is_recent = None, F.lit(True)
+        if time == self.spec.dated_by and days:
+            wanted = partial(operator.eq, max(days))
+            is_recent = F.col(time) >= instant(max(days) * micros(DAY))
+        latest = micros_of(self._scan(folders, wanted).where(is_recent), F.max(time))
+        return self._merge(folders, wanted).where(F.col(time) == instant(latest))
+
+    def read_since(self, since_epoch: int) -> DataFrame:
+        _, folders = self._newest_version()
+        recent = self._merge(folders, lambda day: day >= since_epoch // micros(DAY))
+        return recent.where(F.col(self.spec.dated_by) >= instant(since_epoch))
+
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        _, folders = self._newest_version()
+        buckets = rows.agg(F.collect_set(self._part_of())).first()[0]
+        return self._merge(folders, lambda bucket: bucket in buckets)
 
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
-        if self._scan(folder.name).isEmpty():
+        if self._scan([folder.name]).isEmpty():
             folder.remove()
             return
         folders = self._publish(lambda stored: [*stored, folder.name], folder)
@@ -126,14 +155,36 @@ class ParquetTable:
         """The table's own folders are listed by name, so that it can be moved as a whole."""
         return folder if "/" in folder else f"{self.path}/data/{folder}"
 
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
+    def _part_of(self) -> Column | None:
+        if self.spec.dated_by:
+            return F.unix_date(utc_date(self.spec.dated_by))
+        if self.spec.bucketed_by:
+            return F.pmod(F.xxhash64(self.spec.bucketed_by), F.lit(_BUCKETS))
+        return None
+
+    def _parts(self, folder: str) -> list[int]:
+        names = SharedPath(self._spark, self._location(folder)).children(f"{_PART}=*")
+        return [int(name.partition("=")[2]) for name in names]
+
+    def _scan(self, folders: Sequence[str], wanted: Wanted | None = None) -> DataFrame:
+        """A folder without parts, such as one that the table started from, is read whole."""
+        paths = []
+        for folder in folders:
+            location, parts = self._location(folder), self._parts(folder) if wanted else []
+            chosen = [f"{location}/{_PART}={number}" for number in filter(wanted, parts)]
+            paths += chosen if parts else [location]
+        if not paths:
             return no_rows(self._spark, self.spec.ddl)
-        return self._spark.read.schema(self.spec.ddl).parquet(*map(self._location, folders))
+        return self._spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> OwnPath:
-        folder = OwnPath(self._spark, f"{self.path}/data", "rows")
-        rows.write.parquet(folder.path)
+        folder, part = OwnPath(self._spark, f"{self.path}/data", "rows"), self._part_of()
+        layout = {} if part is None else {_PART: part}
+        ordered = rows.withColumns(layout).sortWithinPartitions(*layout, *self.spec.key)
+        session = rows.sparkSession
+        is_set = all(session.conf.get(key) == value for key, value in MICROSECOND_FILES.items())
+        with nullcontext() if is_set else scoped_conf(session, MICROSECOND_FILES):
+            ordered.write.parquet(folder.path, partitionBy=list(layout) or None)
         return folder
 
     def _newest_version(self) -> tuple[int, list[str]]:
@@ -181,7 +232,7 @@ class ParquetTable:
 
     def _fold(self, recent: list[str]) -> None:
         """Put one folder in the place of several, unless another writer has replaced any."""
-        merged = self._write(self._merge(recent).sortWithinPartitions(*self.spec.key))
+        merged = self._write(self._merge(recent))
 
         def swap(stored: list[str]) -> list[str]:
             if not set(recent) <= set(stored):
@@ -191,17 +242,17 @@ class ParquetTable:
 
         self._publish(swap, merged)
 
-    def _merge(self, folders: Sequence[str]) -> DataFrame:
+    def _merge(self, folders: Sequence[str], wanted: Wanted | None = None) -> DataFrame:
         """Each key's newest row. The oldest folder, normally the bulk, is only filtered."""
         if len(folders) < 2:
-            return self._scan(*folders)
+            return self._scan(folders, wanted)
         oldest, *later = folders
         key = list(self.spec.key)
-        changes = newest = self._scan(*later)
+        changes = newest = self._scan(later, wanted)
         if len(later) > 1:
-            folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+            folder = F.regexp_extract("_metadata.file_path", r".*/data/([^/]+)/", 1)
             numbered = changes.withColumn("_write", F.find_in_set(folder, F.lit(",".join(later))))
             values = [F.max_by(name, "_write").alias(name) for name in self.spec.values]
             newest = numbered.groupBy(key).agg(*values)
-        unchanged = self._scan(oldest).join(changes, key, "left_anti")
+        unchanged = self._scan([oldest], wanted).join(changes, key, "left_anti")
         return unchanged.unionByName(newest).select(*self.spec.columns)

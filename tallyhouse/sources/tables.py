@@ -14,12 +14,16 @@ class TableSpec:
     """A table's name and its columns' SQL types.
 
     A table that is written by key also has that ``key``; only its ``nullable`` columns may be null.
+    Its files are laid out by one key column: the time that it is ``dated_by``, or else a hash of
+    what it is ``bucketed_by``.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
+    dated_by: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -72,6 +76,7 @@ MINUTE_METRICS = TableSpec(
     "minute_metrics",
     {"window_start": "timestamp", "metric_name": "string", "metric_value": "double"},
     key=("window_start", "metric_name"),
+    dated_by="window_start",
 )
 PRODUCT_WINDOW_METRICS = TableSpec(
     "product_window_metrics",
@@ -83,6 +88,7 @@ PRODUCT_WINDOW_METRICS = TableSpec(
         "revenue": "double",
     },
     key=("window_start", "window_end", "product_id"),
+    dated_by="window_end",
 )
 PRODUCT_METRIC_BATCHES = TableSpec(
     "product_metric_batches", {"batch_id": "bigint", **PRODUCT_WINDOW_METRICS.columns}
@@ -97,6 +103,10 @@ STREAM_ERRORS = TableSpec(
     },
 )
 
+# Both serving tables as one run over the same orders left them.
+PAIRED_MINUTE_METRICS = TableSpec("paired_minute_metrics", MINUTE_METRICS.columns)
+PAIRED_PRODUCT_METRICS = TableSpec("paired_product_metrics", PRODUCT_WINDOW_METRICS.columns)
+
 # Monitoring data of the query service and the broker.
 API_REQUESTS = TableSpec(
     "api_requests",

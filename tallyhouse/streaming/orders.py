@@ -23,6 +23,7 @@ REGION_WINDOWS = TableSpec(
     "region_windows",
     {"window_start": "timestamp", "window_end": "timestamp", "region": "string", **_TOTALS},
     key=("window_start", "region"),
+    dated_by="window_start",
 )
 BUYER_SESSIONS = TableSpec(
     "buyer_sessions",
