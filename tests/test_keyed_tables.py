@@ -3,15 +3,15 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
-from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.jdbc import POSTGRES_TYPES, Database, JdbcTable
+from tallyhouse.sources.jdbc import Database, JdbcTable, embedded_database
 from tallyhouse.sources.keyed import ParquetTable
-from tallyhouse.sources.tables import MINUTE_METRICS
+from tallyhouse.sources.tables import MINUTE_METRICS, TableSpec
 from tests.support import at, frame, rows_of
 
 A1, B2, B5, C3 = (at(0), "a", 1.0), (at(1), "b", 2.0), (at(1), "b", 5.0), (at(90), "c", 3.0)
@@ -28,18 +28,14 @@ def open_parquet(spark, tmp_path):
 
 
 @pytest.fixture
-def open_derby(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    types = {**POSTGRES_TYPES, "string": "VARCHAR(200)", "timestamp": "TIMESTAMP"}
-    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    database = Database(url, column_types=types, jdbc_class="org.apache.derby.jdbc.EmbeddedDriver")
-
+def open_derby(spark):
     def connect():
         table = JdbcTable(spark, database, MINUTE_METRICS)
         table.create()
         return table
 
-    return connect
+    with embedded_database(spark) as database:
+        yield connect
 
 
 @pytest.fixture(params=["open_parquet", "open_derby"])
@@ -160,3 +156,50 @@ def test_files_that_a_table_starts_from_are_never_changed(open_parquet, rows, tm
         assert rows_of(open_parquet().read()) == [A1, B5, C3]
     table.replace(rows())
     assert {file: file.read_bytes() for file in original.iterdir()} == before
+
+
+def test_two_writers_of_one_key_never_clash(open_table, rows):
+    tables = [open_table() for _ in range(4)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda table: table.upsert(rows(A1, B2)), tables))
+    assert rows_of(open_table().read()) == [A1, B2]
+
+
+def test_an_empty_update_never_reaches_the_database(spark, rows):
+    table = JdbcTable(spark, Database("jdbc:postgresql://nowhere/none"), MINUTE_METRICS)
+    table.upsert(rows(A1).where("metric_value < 0"))
+    (statement,) = table.upsert_statements("stage")
+    assert statement.endswith(
+        'ON CONFLICT ("window_start", "metric_name") '
+        'DO UPDATE SET "metric_value" = EXCLUDED."metric_value"'
+    )
+
+
+def test_recent_rows_are_read_from_the_files_of_their_own_days(open_parquet, rows):
+    def days_read(found):
+        return {Path(file).parent.name for file in found.inputFiles()}
+
+    table, daily = open_parquet(), [(at(1440 * day), "a", 1.0) for day in range(4)]
+    for update in (daily, daily[1:]):
+        table.upsert(rows(*update))
+    newest = table.read_newest("window_start")
+    since = table.read_since(int(daily[2][0].timestamp()) * 10**6)
+    assert (rows_of(newest), len(days_read(newest))) == (daily[3:], 1)
+    assert (rows_of(since), len(days_read(since))) == (daily[2:], 2)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    spec = TableSpec("t", {"id": "bigint", "value": "bigint"}, key=("id",), bucketed_by="id")
+    table = ParquetTable(spark, str(tmp_path), spec)
+    table.upsert(spark.range(400).selectExpr("id", "id AS value"))
+    found = rows_of(table.read_buckets(spark.range(7, 8)))
+    assert (7, 7) in found and len(found) < 50
+
+
+def test_times_are_stored_with_statistics_in_any_session(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    table = ParquetTable(at_scale, str(tmp_path), MINUTE_METRICS)
+    table.upsert(frame(at_scale, MINUTE_METRICS, [A1]))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.max == at(0)
+    assert at_scale.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
