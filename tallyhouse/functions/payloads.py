@@ -4,7 +4,8 @@ Left to itself, ``from_json`` ignores whatever follows the first value, accepts
 reads the text ``"NaN"`` as a number. None of that may pass for a valid event.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from secrets import token_hex
 
 from pyspark.sql import Column
@@ -28,6 +29,10 @@ FIELD_TYPES = ("string", "timestamp", *_SCALAR_KINDS)
 _SEAL = f"_{token_hex(6)}"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# Everything up to the next number outside a string, as group 1, and that number as group 3.
+_UP_TO_A_NUMBER = rf"""\G((?:{_STRING_LITERAL}|[^"\dNI+-])*+)([\w.+-]++)"""
+# After a line break, how the parser writes a number that it may have changed, or what may hold one.
+_RESPELLED = r"""\n(?:-?\d+\.\d|0\n|"-?(?:NaN|Infinity)"|[\[{])"""
 
 
 def _parse_enclosed(text: Column, object_type: str) -> Column:
@@ -60,6 +65,26 @@ def strict_scalar(value: Column, field_type: str) -> Column:
     return F.when(kind.isin(*_SCALAR_KINDS[field_type]), value.try_cast(field_type))
 
 
+def mark_numbers(text: Column, record: Column, names: Sequence[str]) -> Column:
+    """The payload with each number wrapped in a marked string; see :func:`as_spelled`.
+
+    The parser passes numbers through a double, even in text fields. This is null, and costs next to
+    nothing, unless one of the named fields looks like the result of that. It is also null if one
+    of the names is repeated, since a second reading would then pick another value than the first.
+    """
+    values = F.concat_ws("\n", F.lit(""), *[record[name] for name in names], F.lit(""))
+    any_name = "|".join(map(re.escape, names))
+    repeats_a_name = text.rlike(rf'(?s)"({any_name})"\s*:.*"\1"\s*:')
+    marked = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_SEAL}<$3>{_SEAL}"')
+    return F.when(values.rlike(_RESPELLED) & ~repeats_a_name, marked)
+
+
+def as_spelled(record: Column, marked: Column, name: str) -> Column:
+    """A text field with any numbers in it as the payload spells them: ``1.10`` is not ``1.1``."""
+    again = F.get_json_object(marked, f"$['{name}']")
+    return F.coalesce(F.regexp_replace(again, f'"?{_SEAL}<|>{_SEAL}"?', ""), record[name])
+
+
 def parse_members(text: Column) -> Column:
     """Like :func:`parse_object` for an object with unknown keys; see :func:`object_shape`.
 

@@ -24,25 +24,33 @@ class Validated:
     def accepted(self) -> DataFrame:
         """The valid rows, as typed events."""
         valid = self.rows.where(F.isnull("error_reason"))
-        return valid.drop("raw_payload", "error_reason", *self._texts)
+        return valid.drop("raw_payload", "error_reason", *self._aids)
 
     @property
     def rejects(self) -> DataFrame:
         """The invalid rows, with their untouched payload and the first rule it breaks."""
         invalid = self.rows.where(F.isnotnull("error_reason"))
         readable = invalid.withColumn("raw_payload", F.make_valid_utf8("raw_payload"))
-        return readable.drop(*self.contract.fields, *self._texts)
+        return readable.drop(*self.contract.fields, *self._aids)
 
     @property
     def verdicts(self) -> DataFrame:
         """All rows in a single pass; the fields of rejected ones are null."""
         is_valid = F.isnull("error_reason")
         fields = {name: F.when(is_valid, F.col(f"`{name}`")) for name in self.contract.fields}
-        return self.rows.withColumns(fields).drop("raw_payload", *self._texts)
+        return self.rows.withColumns(fields).drop("raw_payload", *self._aids)
 
     @property
-    def _texts(self) -> list[str]:
-        return [f"{name}_text" for name, sql in self.contract.fields.items() if sql == "timestamp"]
+    def compact(self) -> DataFrame:
+        """All rows, with no more than ``accepted`` and ``rejects`` need of them."""
+        payload = F.when(F.isnotnull("error_reason"), F.col("raw_payload"))
+        return self.rows.withColumn("raw_payload", payload).drop(*self._aids)
+
+    @property
+    def _aids(self) -> list[str]:
+        """The columns that only rules and reports on rules need."""
+        times = [name for name, sql in self.contract.fields.items() if sql == "timestamp"]
+        return ["is_object", *(f"{name}_text" for name in times)]
 
 
 def with_json_fields(
@@ -80,15 +88,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def validate_payloads(rows: DataFrame, contract: Contract) -> Validated:
     """Read the JSON in ``raw_payload`` and apply the rules. No payload can make this fail."""
-    taken = {*rows.columns, "error_reason"} & set(contract.fields)
+    taken = {*rows.columns, "error_reason", "is_object"} & set(contract.fields)
     if taken:
         raise ValueError(f"payload fields clash with existing columns: {sorted(taken)}")
 
     def typed_fields(record: Column) -> dict[str, Column]:
-        fields = {}
+        texts = [name for name, field_type in contract.fields.items() if field_type == "string"]
+        marked = payloads.mark_numbers(F.col("raw_payload"), record, texts)
+        fields = {"is_object": record.isNotNull()}
         for name, field_type in contract.fields.items():
             if field_type == "string":
-                fields[name] = record[name]
+                fields[name] = payloads.as_spelled(record, marked, name)
             elif field_type == "timestamp":
                 fields[name] = parse_iso_time(record[name])
                 fields[f"{name}_text"] = record[name]

@@ -15,16 +15,22 @@ from tallyhouse.functions.predicates import has_text
 class Rule:
     """A record is rejected for ``reason`` unless ``holds`` is true; null counts as a failure.
 
-    Any expression over the record's fields will do, a pandas UDF included.
+    Any expression over the record's fields will do, a pandas UDF included. A rule about a field's
+    value can say that it ``presumes`` the field, so that reports blame its absence on another rule.
     """
 
     reason: str
     holds: Column
+    presumes: Column | None = None
 
     @property
     def is_broken(self) -> Column:
         return ~self.holds.eqNullSafe(True)
 
+    @property
+    def is_own_fault(self) -> Column:
+        return self.is_broken if self.presumes is None else self.presumes & self.is_broken
+
 
 @dataclass(frozen=True, eq=False)
 class Contract:
@@ -63,14 +69,16 @@ def event_contract(kind: EventKind, versions: Sequence[int] = (SCHEMA_VERSION,))
     A payload that is no JSON object has no version, so it fails the first rule. An amount of zero
     counts as missing.
     """
+    has = {name: _is_present(name, sql_type) for name, sql_type in kind.fields.items()}
     rules = [
         Rule("unsupported schema version", F.col("schema_version").isin(*versions)),
-        *[Rule(f"missing {name}", _is_present(name, sql)) for name, sql in kind.fields.items()],
-        Rule("amount must be positive", F.col("amount") > 0),
-        Rule("invalid event_time", F.isnotnull("event_time")),
+        *[Rule(f"missing {name}", is_present) for name, is_present in has.items()],
+        Rule("amount must be positive", F.col("amount") > 0, has["amount"]),
+        Rule("invalid event_time", F.isnotnull("event_time"), has["event_time"]),
     ]
     if "status" in kind.fields:
-        rules.append(Rule("invalid payment status", F.col("status").isin(*PAYMENT_STATUSES)))
+        is_known = F.col("status").isin(*PAYMENT_STATUSES)
+        rules.append(Rule("invalid payment status", is_known, has["status"]))
     # Spark sorts NaN above every number, so it is this rule that catches it.
-    rules.append(Rule("amount out of range", F.col("amount") < AMOUNT_LIMIT))
+    rules.append(Rule("amount out of range", F.col("amount") < AMOUNT_LIMIT, has["amount"]))
     return Contract({"schema_version": "int", **kind.fields}, rules)

@@ -105,6 +105,11 @@ TIMES = {
     "2026-10-01T17:30:00+0530": NOON,
     "2026-10-01T08:30:00.000-03:30": NOON,
     "1970-01-01T00:00:00Z": datetime(1970, 1, 1, tzinfo=UTC),
+    "2026-10-02T07:00:00+19:00": NOON,
+    "2026-09-30T12:01:00.0-2359": NOON,
+    "2026-09-30T16:00:00-20": NOON,
+    "2026-10-01T12:00:00+24:00": None,
+    "2026-10-01T12:00:00+19:60": None,
     "2026": None,
     "2026-1-1": None,
     "12:00:00": None,
@@ -226,3 +231,12 @@ def test_each_reject_becomes_one_dead_letter(data_dir, result):
     rejects = rows_of(run_sql(ingest_sql.REJECTED_MESSAGES, data_dir))
     expected = Counter((*messages[reject[:3]], reject[-1]) for reject in rejects)
     assert Counter(rows_of(result)) == expected
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.10", "1e3", "-0", "NaN", "7", "true", '[1.50,{"a":"2.50 \\"x"}]', '"1.10"']
+    spellings += ["12345678901234567890.1", "12345678901234567890.2"]
+    payloads = [an_order(note='"event_id":3.0').replace('"e1"', text) for text in spellings]
+    accepted = validate_events(frame(spark, MESSAGES, map(message, payloads)), ORDER).accepted
+    ids = [row["event_id"] for row in records(accepted.orderBy("log_offset"))]
+    assert ids == [text.strip('"') for text in spellings]
