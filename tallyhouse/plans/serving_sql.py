@@ -110,3 +110,44 @@ SELECT window_start, window_end,
     count(*) FILTER (outcome = 'only_recomputed') AS only_recomputed
 FROM compared GROUP BY ALL
 """
+
+TOTALS_OF_BOTH_TABLES = """
+WITH minutes AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, window_start) AS window_start,
+        sum(metric_value) FILTER (metric_name = 'orders') AS minute_orders,
+        sum(metric_value) FILTER (metric_name = 'revenue') AS minute_revenue
+    FROM paired_minute_metrics WHERE metric_name IN ('orders', 'revenue') GROUP BY 1
+),
+products AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, window_start) AS window_start,
+        sum(order_count)::BIGINT AS product_orders, sum(revenue) AS product_revenue
+    FROM paired_product_metrics GROUP BY 1
+)
+SELECT window_start, minute_orders, product_orders, minute_revenue, product_revenue,
+    CASE WHEN products.window_start IS NULL THEN 'only_minutes'
+        WHEN minutes.window_start IS NULL THEN 'only_products'
+        WHEN (round(abs(minute_orders - product_orders), 6) <= 0.005) IS NOT TRUE
+            THEN 'orders_differ'
+        WHEN (round(abs(minute_revenue - product_revenue), 6) <= 0.005) IS NOT TRUE
+            THEN 'revenue_differs'
+        ELSE 'consistent'
+    END AS outcome
+FROM minutes FULL JOIN products USING (window_start)
+"""
+
+DATABASE_AFTER_STAGED_BATCHES = """
+WITH versions AS (
+    SELECT false AS staged, * FROM product_window_metrics
+    UNION ALL BY NAME
+    SELECT true AS staged, * FROM product_metric_batches WHERE COLUMNS(*) IS NOT NULL
+)
+SELECT 'product_window_metrics' AS table_name, window_start, window_end, product_id AS item,
+    order_count, revenue AS metric_value
+FROM versions WHERE isfinite(revenue)
+QUALIFY row_number() OVER (
+    PARTITION BY window_start, window_end, product_id
+    ORDER BY staged DESC, batch_id DESC, order_count DESC, revenue DESC) = 1
+UNION ALL
+SELECT 'minute_metrics', window_start, NULL, metric_name, NULL, metric_value
+FROM minute_metrics WHERE isfinite(metric_value)
+"""

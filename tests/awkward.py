@@ -197,4 +197,6 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    tables["paired_minute_metrics"] = tables["minute_metrics"]
+    tables["paired_product_metrics"] = tables["product_window_metrics"]
     return tables

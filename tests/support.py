@@ -27,6 +27,8 @@ INPUT_TABLES = (
     tables.MINUTE_METRICS,
     tables.PRODUCT_WINDOW_METRICS,
     tables.PRODUCT_METRIC_BATCHES,
+    tables.PAIRED_MINUTE_METRICS,
+    tables.PAIRED_PRODUCT_METRICS,
     tables.API_REQUESTS,
     tables.COUNTER_SCRAPES,
     tables.LATENCY_SCRAPES,
