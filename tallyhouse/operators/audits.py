@@ -7,22 +7,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.events import ALLOWED_LATENESS, EventKind
+from tallyhouse.events import ALLOWED_LATENESS, ARRIVAL_ORDER, EventKind
 from tallyhouse.functions import payloads
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.functions.times import HOUR, MINUTE, floor_time, seconds_between, shift_time
-from tallyhouse.operators.dedup import counted_events, usable_events
+from tallyhouse.operators.dedup import counted_events, first_copies, usable_events
 from tallyhouse.operators.metrics import order_minutes
 from tallyhouse.operators.parsing import Validated, decode_messages, union_kinds
 from tallyhouse.operators.ranking import exact_quantiles
 from tallyhouse.operators.sequences import Sequences
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import join_summary, measure_skew
 from tallyhouse.workspace import materialize
 
 # Offsets are summarised in bitmaps of 2**6, and those are sorted in slices of at most 2**16.
 _BITMAP_BITS = 6
 _SLICE_BITS = 16
 
+_POSITION = ["event_type", "partition_id", "log_offset"]
+
 
 def reject_rates(verdicts: DataFrame) -> DataFrame:
     """Per hour of arrival, topic and reason, the share of the topic's messages rejected for it."""
@@ -41,10 +43,12 @@ def rule_violations(validated: Validated) -> DataFrame:
     """Per rule, the messages that break it, that are reported for it, and that break it alone.
 
     A reject names only its first broken rule, which hides the others. The last count tells how
-    many messages dropping the rule would let through.
+    many messages have no other fault. A payload that is no JSON object breaks the first rule only,
+    and a field that is missing breaks no rule about its value.
     """
-    rules = validated.contract.rules
-    broken = F.array_compact(F.array(*[F.when(r.is_broken, n) for n, r in enumerate(rules, 1)]))
+    first, *later = rules = validated.contract.rules
+    faults = [first.is_broken, *(F.col("is_object") & rule.is_own_fault for rule in later)]
+    broken = F.array_compact(F.array(*[F.when(fault, n) for n, fault in enumerate(faults, 1)]))
     patterns = validated.rows.groupBy(broken.alias("broken")).count()
     per_rule = patterns.select("*", F.posexplode("broken").alias("position", "rule_no"))
     reason = F.element_at(F.lit([rule.reason for rule in rules]), F.col("rule_no"))
@@ -113,17 +117,17 @@ def id_conflicts(journals: Mapping[EventKind, DataFrame]) -> DataFrame:
     return per_id.where(F.col("versions") > 1).drop("versions")
 
 
-def late_events(
-    verdicts: DataFrame, delivery: timedelta, lateness: timedelta = ALLOWED_LATENESS
+def _with_late_limits(
+    verdicts: DataFrame, columns: Sequence[str], delivery: timedelta, lateness: timedelta
 ) -> DataFrame:
-    """The valid messages that a stream would drop if it took one micro-batch per ``delivery``.
+    """Each message's position, id, time and ``columns``, with ``delivery_no`` and ``late_limit``.
 
     A micro-batch drops events at or before the watermark of the batch ahead of it, which in turn
     comes from all earlier batches and is kept in milliseconds. Each ``event_type`` has its own.
     """
-    position = ["event_type", "partition_id", "log_offset"]
     block = floor_time("appended_at", delivery).alias("delivery")
-    messages = materialize(verdicts.select(*position, "event_id", "event_time", block), "verdicts")
+    narrow = verdicts.select(*_POSITION, "event_id", "event_time", *columns, block)
+    messages = materialize(narrow, "verdicts")
 
     in_order = Window.partitionBy("event_type").orderBy("delivery")
     newest = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -2))
@@ -135,22 +139,69 @@ def late_events(
             "late_limit", shift_time(floor_time("newest", timedelta(milliseconds=1)), -lateness)
         )
     )
+    return join_summary(messages, limits, ["event_type", "delivery"], spread_by=_POSITION)
+
+
+def late_events(
+    verdicts: DataFrame, delivery: timedelta, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """The valid messages that a stream would drop if it took one micro-batch per ``delivery``."""
     return (
-        join_summary(messages, limits, ["event_type", "delivery"], spread_by=position)
+        _with_late_limits(verdicts, [], delivery, lateness)
         .where(F.col("event_time") <= F.col("late_limit"))
-        .select(*position, "event_id", "event_time", "delivery_no", "late_limit")
+        .select(*_POSITION, "event_id", "event_time", "delivery_no", "late_limit")
+    )
+
+
+def message_fates(
+    verdicts: DataFrame, delivery: timedelta, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """Messages and their amounts per ``event_type``, hour of arrival and ``fate`` in such a stream.
+
+    An event's first timely message is counted. If all are late, the first is lost. Its others are
+    duplicates, and invalid messages are rejected.
+    """
+    is_late = (F.col("event_time") <= F.col("late_limit")).eqNullSafe(True)
+    messages = _with_late_limits(verdicts, ["appended_at", "amount"], delivery, lateness)
+    valid = messages.where(F.isnotnull("event_id")).withColumn("late", is_late)
+    firsts = first_copies(valid, ["event_type", "event_id"], ["late", *ARRIVAL_ORDER])
+    fate = (
+        F.when(F.isnull("event_id"), "rejected")
+        .when(F.isnull("late"), "duplicate")
+        .when(F.col("late"), "lost")
+        .otherwise("counted")
     )
+    hour = floor_time("appended_at", HOUR).alias("hour_start")
+    return (
+        messages.join(firsts.select(*_POSITION, "late"), _POSITION, "left")
+        .groupBy("event_type", hour, fate.alias("fate"))
+        .agg(F.count("*").alias("messages"), F.sum("amount").alias("total_amount"))
+    )
+
+
+def _with_frontier(events: DataFrame) -> DataFrame:
+    """Add the newest event time of its ``event_type`` up to each row, by arrival.
+
+    Rows are sorted minute by minute, and only a crowded minute is cut further. Each minute starts
+    with a row that stands for all earlier ones.
+    """
+    # Rows that arrive together are sorted by event time, so that none makes another look late.
+    key, order = ["event_type", "minute"], ["recorded_at", "event_time", "record_id"]
+    minute = floor_time("recorded_at", MINUTE).alias("minute")
+    rows = events.select("event_type", minute, "amount", *order)
+    earlier = Window.partitionBy("event_type").orderBy("minute")
+    newest = F.max("event_time").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = rows.groupBy(key).agg(F.max("event_time").alias("event_time"))
+    both = rows.unionByName(minutes.withColumn("event_time", newest), allowMissingColumns=True)
+    sequences = Sequences.cut_hot_keys(both, key, order, measure_skew(rows, key))
+    return sequences.with_running(F.max, frontier=F.col("event_time")).dropna(subset="record_id")
 
 
 def lateness_risk(events: DataFrame, allowance_minutes: Sequence[int]) -> DataFrame:
     """Per ``event_type`` and allowance, the events at least that far behind an earlier arrival."""
     if min(allowance_minutes) <= 0:
         raise ValueError("allowances must be positive")
-    # Rows that arrive together are sorted by event time, so that none makes another look late.
-    order = ["recorded_at", "event_time", "record_id"]
-    arrivals = Sequences.cut_hot_keys(
-        events.select("event_type", "amount", *order), ["event_type"], order
-    ).with_running(F.max, frontier=F.col("event_time"))
+    arrivals = _with_frontier(events)
 
     def risk(minutes: int) -> Column:
         is_late = F.col("event_time") <= shift_time("frontier", -minutes * MINUTE)
@@ -183,18 +234,24 @@ def delivery_delays(events: DataFrame, clock_tolerance: timedelta = MINUTE) -> D
     return counts.join(exact_quantiles(delays, key, "delay", quantiles).drop("value_count"), key)
 
 
-def order_spread(events: DataFrame) -> DataFrame:
-    """Per ``event_type``, how many orders have their messages in one, two or more ``partitions``.
+def split_orders(events: DataFrame) -> DataFrame:
+    """The orders whose messages of one ``event_type`` lie in several ``partitions``, which are listed.
 
-    A broker keeps messages in turn only within a partition, so every order should have one.
+    A broker keeps messages in turn only within a partition. The ``cause`` is "unkeyed messages" if
+    all that have a key lie together, and otherwise "keyed messages apart", as after a topic has
+    gained partitions. Events need a column that tells whether their message was ``keyed``.
     """
-    per_partition = events.groupBy("event_type", "order_id", "partition_id").count()
-    orders = per_partition.groupBy("event_type", "order_id").agg(
-        F.count("*").alias("partitions"), F.sum("count").alias("messages")
-    )
-    return orders.groupBy("event_type", "partitions").agg(
-        F.count("*").alias("orders"), F.sum("messages").alias("messages")
+    partitions = F.sort_array(F.collect_set("partition_id"))
+    keyed = F.when(F.col("keyed"), F.col("partition_id"))
+    cause = F.when(F.min(keyed) < F.max(keyed), "keyed messages apart").otherwise("unkeyed messages")
+    orders = events.groupBy("event_type", "order_id").agg(
+        partitions.alias("partitions"),
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("keyed")).alias("unkeyed"),
+        cause.alias("cause"),
     )
+    listed = F.array_join(F.col("partitions").cast("array<string>"), ",")
+    return orders.where(F.array_size("partitions") > 1).withColumn("partitions", listed)
 
 
 def replay_ranges(events: DataFrame, period: timedelta = HOUR) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR
 from tallyhouse.operators import audits
@@ -52,6 +53,13 @@ def late_audit(spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOU
     return audits.late_events(inputs.message_verdicts(spark, data_dir), delivery)
 
 
+def data_loss_audit(
+    spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOUR
+) -> DataFrame:
+    """Every message as counted, duplicate, lost to lateness or rejected, with its money, by hour."""
+    return audits.message_fates(inputs.message_verdicts(spark, data_dir), delivery)
+
+
 def watermark_sizing(
     spark: SparkSession, data_dir: str, allowance_minutes: Sequence[int] = (1, 5, 10, 30, 60, 360)
 ) -> DataFrame:
@@ -67,8 +75,12 @@ def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether keying by order really keeps each order's messages in a single partition."""
-    return audits.order_spread(_valid_messages(spark, data_dir))
+    """The orders whose messages do not all lie in one partition, and why."""
+    events = {
+        kind: validate_events(topic.withColumn("keyed", F.isnotnull("msg_key")), kind).accepted
+        for kind, topic in inputs.read_topics(spark, data_dir).items()
+    }
+    return audits.split_orders(union_kinds(events))
 
 
 def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

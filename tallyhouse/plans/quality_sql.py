@@ -30,12 +30,13 @@ required AS (
 ruled AS (
     SELECT event_type, error_reason AS reported,
         [('unsupported schema version', schema_version = 1)]
-            || [('missing ' || field[1], field[2] <> '') FOR field IN needed]
-            || [('amount must be positive', amount > 0),
-                ('invalid event_time', event_time IS NOT NULL)]
+            || [('missing ' || field[1], field[2] <> '' OR doc IS NULL) FOR field IN needed]
+            || [('amount must be positive', amount > 0 OR money IS NULL),
+                ('invalid event_time', event_time IS NOT NULL OR coalesce(time_text, '') = '')]
             || if(event_type = 'payment',
-                [('invalid payment status', status IN ('succeeded', 'failed'))], [])
-            || [('amount out of range', amount < 1e22)] AS rules
+                [('invalid payment status', coalesce(status, '') IN ('succeeded', 'failed', ''))],
+                [])
+            || [('amount out of range', amount < 1e22 OR money IS NULL)] AS rules
     FROM required
 )
 SELECT event_type, rule_no::INT AS rule_no, outcome[1] AS error_reason, count(*) AS broken_by,
@@ -98,6 +99,25 @@ SELECT event_type, partition_id, log_offset, event_id, event_time,
 FROM limited WHERE error_reason IS NULL AND event_time <= late_limit
 """
 
+HOURLY_MESSAGE_FATES = f"""
+WITH {DELIVERY_LIMITS},
+judged AS (SELECT *, coalesce(event_time <= late_limit, false) AS late FROM limited),
+fated AS (
+    SELECT *,
+        CASE WHEN error_reason IS NOT NULL THEN 'rejected'
+            WHEN row_number() OVER copies > 1 THEN 'duplicate'
+            WHEN late THEN 'lost' ELSE 'counted'
+        END AS fate
+    FROM judged
+    WINDOW copies AS (
+        PARTITION BY event_type, event_id, error_reason
+        ORDER BY late, appended_at, partition_id, log_offset)
+)
+SELECT event_type, date_trunc('hour', appended_at) AS hour_start, fate, count(*) AS messages,
+    sum(amount) FILTER (fate <> 'rejected') AS total_amount
+FROM fated GROUP BY ALL
+"""
+
 RISK_PER_ALLOWANCE = f"""
 WITH {JOURNAL_EVENTS},
 arrivals AS (
@@ -127,14 +147,15 @@ SELECT * EXCLUDE (delays), delays[(events * 50 + 99) // 100] AS p50_seconds,
 FROM hours
 """
 
-PARTITIONS_PER_ORDER = f"""
+SPLIT_ORDERS = f"""
 WITH {CHECKED_MESSAGES}
-SELECT event_type, partitions, count(*) AS orders, sum(sent)::BIGINT AS messages
-FROM (
-    SELECT event_type, order_id, count(DISTINCT partition_id) AS partitions, count(*) AS sent
-    FROM checked WHERE error_reason IS NULL GROUP BY ALL
-)
-GROUP BY ALL
+SELECT event_type, order_id,
+    array_to_string(list_sort(list(DISTINCT partition_id)), ',') AS partitions,
+    count(*) AS messages, count(*) - count(msg_key) AS unkeyed,
+    if(count(DISTINCT partition_id) FILTER (msg_key IS NOT NULL) > 1,
+        'keyed messages apart', 'unkeyed messages') AS cause
+FROM checked WHERE error_reason IS NULL
+GROUP BY event_type, order_id HAVING count(DISTINCT partition_id) > 1
 """
 
 OFFSETS_PER_EVENT_HOUR = f"""
