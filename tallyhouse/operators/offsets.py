@@ -67,16 +67,16 @@ def consumer_pace(snapshots: DataFrame, length: timedelta = 5 * MINUTE) -> DataF
     """Per group, topic and window: messages written and consumed a second, and the closing lag.
 
     ``seconds_to_catch_up`` assumes that both rates hold, and is null if the lag is not shrinking.
-    Steps across a recreated partition, where an offset falls, are left out of the rates.
+    A step between two samples counts in the window of the later one. Steps across a recreated
+    partition, where an offset falls, are left out, and rates without any step are null.
     """
-    samples = _with_lag(snapshots).distinct()
-    samples = samples.withColumn("window_start", floor_time("scraped_at", length))
-    in_window = Window.partitionBy(*LAG_SERIES, "window_start").orderBy("scraped_at")
-    steps = samples.withColumns(
+    series = Sequences.cut_hourly(_with_lag(snapshots).distinct(), LAG_SERIES, "scraped_at")
+    steps = series.with_previous("scraped_at", "end_offset", "committed_offset").withColumns(
         {
-            "written": F.col("end_offset") - F.lag("end_offset").over(in_window),
-            "consumed": F.col("committed_offset") - F.lag("committed_offset").over(in_window),
-            "seconds": seconds_between(F.lag("scraped_at").over(in_window), "scraped_at"),
+            "window_start": floor_time("scraped_at", length),
+            "written": F.col("end_offset") - F.col("previous.end_offset"),
+            "consumed": F.col("committed_offset") - F.col("previous.committed_offset"),
+            "seconds": seconds_between("previous.scraped_at", "scraped_at"),
         }
     )
 
@@ -87,7 +87,7 @@ def consumer_pace(snapshots: DataFrame, length: timedelta = 5 * MINUTE) -> DataF
     windows = (
         steps.groupBy(*LAG_SERIES, "window_start")
         .agg(
-            *[F.coalesce(rate, F.lit(0.0)).alias(name) for name, rate in rates.items()],
+            *[rate.alias(name) for name, rate in rates.items()],
             F.max_by("lag", "scraped_at").alias("closing_lag"),
         )
         .groupBy("consumer_group", "topic", "window_start")

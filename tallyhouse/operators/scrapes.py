@@ -37,7 +37,8 @@ def instance_restarts(scrapes: DataFrame) -> DataFrame:
     """When an instance's counters fell: the scrapes before and after, and the time between them.
 
     A series that was missing after a restart shows its fall later. That is no second restart, as
-    the series was last seen before the first.
+    the series was last seen before the latest real one. Only falls whose silences overlap can be
+    such echoes, so each chain of them is gone through on its own.
     """
     samples = counter_increases(scrapes)
     falls = (
@@ -45,10 +46,25 @@ def instance_restarts(scrapes: DataFrame) -> DataFrame:
         .groupBy("api_instance", F.col("scraped_at").alias("back_at"))
         .agg(F.max("previous.scraped_at").alias("last_seen_at"))
     )
-    in_order = Sequences.cut_hourly(materialize(falls, "falls"), ["api_instance"], "back_at")
-    is_echo = F.col("last_seen_at") < F.col("previous.back_at")
+
+    def in_order(rows: DataFrame) -> Sequences:
+        return Sequences.cut_hourly(materialize(rows, "falls"), ["api_instance"], "back_at")
+
+    def unless_echo(real: Column, fall: Column) -> Column:
+        is_new = fall["last_seen_at"] >= F.element_at(real, -1)["back_at"]
+        return F.when(is_new, F.array_append(real, fall)).otherwise(real)
+
+    overlaps = F.col("last_seen_at") < F.col("previous.back_at")
+    start = F.when(~overlaps.eqNullSafe(True), F.col("back_at"))
+    chains = (
+        in_order(in_order(falls).with_previous("back_at"))
+        .with_running(F.max, chain=start)
+        .groupBy("api_instance", "chain")
+        .agg(F.sort_array(F.collect_list(F.struct("back_at", "last_seen_at"))).alias("falls"))
+    )
+    first = F.slice("falls", 1, 1).cast("array<struct<back_at timestamp, last_seen_at timestamp>>")
+    restarts = chains.select("api_instance", F.inline(F.aggregate("falls", first, unless_echo)))
     silence = seconds_between("last_seen_at", "back_at").alias("silent_seconds")
-    restarts = in_order.with_previous("back_at").where(~is_echo.eqNullSafe(True))
     return restarts.select("api_instance", "last_seen_at", "back_at", silence)
 
 

@@ -186,7 +186,7 @@ GROUP BY run HAVING count(*) >= 6
 """
 
 INSTANCE_RESTARTS = """
-WITH samples AS (
+WITH RECURSIVE samples AS (
     SELECT *, lag(requests_total) OVER series AS earlier, lag(scraped_at) OVER series AS earlier_at
     FROM (SELECT DISTINCT * FROM counter_scrapes WHERE requests_total IS NOT NULL)
     WINDOW series AS (PARTITION BY api_instance, path, status ORDER BY scraped_at)
@@ -194,14 +194,17 @@ WITH samples AS (
 falls AS (
     SELECT api_instance, max(earlier_at) AS last_seen_at, scraped_at AS back_at
     FROM samples WHERE requests_total < earlier GROUP BY api_instance, scraped_at
+),
+restarts AS (
+    SELECT api_instance, arg_min(last_seen_at, back_at) AS last_seen_at, min(back_at) AS back_at
+    FROM falls GROUP BY api_instance
+    UNION ALL
+    SELECT falls.api_instance, arg_min(falls.last_seen_at, falls.back_at), min(falls.back_at)
+    FROM restarts JOIN falls
+        ON falls.api_instance = restarts.api_instance AND falls.last_seen_at >= restarts.back_at
+    GROUP BY falls.api_instance
 )
-SELECT *, (epoch_us(back_at) - epoch_us(last_seen_at)) / 1e6 AS silent_seconds
-FROM falls
-WHERE NOT EXISTS (
-    SELECT 1 FROM falls known
-    WHERE known.api_instance = falls.api_instance
-        AND known.back_at > falls.last_seen_at AND known.back_at < falls.back_at
-)
+SELECT *, (epoch_us(back_at) - epoch_us(last_seen_at)) / 1e6 AS silent_seconds FROM restarts
 """
 
 CONSUMER_PACE = """
@@ -215,13 +218,12 @@ steps AS (
         (epoch_us(scraped_at) - lag(epoch_us(scraped_at)) OVER series) / 1e6 AS took,
         written >= 0 AND consumed >= 0 AS rose
     FROM samples
-    WINDOW series AS (
-        PARTITION BY consumer_group, topic, partition_id, window_start ORDER BY scraped_at)
+    WINDOW series AS (PARTITION BY consumer_group, topic, partition_id ORDER BY scraped_at)
 ),
 per_partition AS (
     SELECT consumer_group, topic, window_start,
-        coalesce(sum(written) FILTER (rose) / sum(took) FILTER (rose), 0) AS writing,
-        coalesce(sum(consumed) FILTER (rose) / sum(took) FILTER (rose), 0) AS consuming,
+        sum(written) FILTER (rose) / sum(took) FILTER (rose) AS writing,
+        sum(consumed) FILTER (rose) / sum(took) FILTER (rose) AS consuming,
         arg_max(end_offset - committed_offset, scraped_at) AS behind
     FROM steps GROUP BY consumer_group, topic, partition_id, window_start
 )
