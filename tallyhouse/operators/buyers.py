@@ -1,31 +1,56 @@
 """Who buys, where and how often. Inputs have been through ``dedup.counted_events``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.metrics import order_totals, region_or_blank
 
-# In the order of the grouping ids of a cube over date and region.
-_GRAINS = ("day_region", "day", "region", "total")
+# What each grain groups by, in the order of the grouping ids of a cube over date and region.
+_GRAINS = {
+    "day_region": ("event_date", "region"),
+    "day": ("event_date",),
+    "region": ("region",),
+    "total": (),
+}
 
 
 def regional_rollup(orders: DataFrame) -> DataFrame:
-    """Events, distinct orders and buyers, and revenue by day and region, with all subtotals."""
-    placed = orders.select(
-        utc_date("event_time").alias("event_date"),
-        region_or_blank(),
-        *[F.nullif(name, F.lit("")).alias(name) for name in ("order_id", "user_id")],
-        "amount",
+    """Events, distinct orders and buyers, and revenue by day and region, with all subtotals.
+
+    Each order and buyer is reduced to the days and regions that it appears in, and counts for each
+    grain in the first of them only. So all figures add up, and only those small cells are cubed.
+    """
+    cell, is_order = _GRAINS["day_region"], F.col("kind") == 0
+    ids = F.posexplode(F.array("order_id", "user_id")).alias("kind", "id")
+    appearances = (
+        orders.select(utc_date("event_time").alias("event_date"), region_or_blank(), "amount", ids)
+        .groupBy("kind", "id", *cell)
+        .agg(*order_totals())
+    )
+    # The coarsest window comes first, and the others reuse its partitioning.
+    for grain, keys in reversed(_GRAINS.items()):
+        own = Window.partitionBy("kind", "id", *keys).orderBy(*cell)
+        is_first = F.lit(True) if keys == cell else F.row_number().over(own) == 1
+        appearances = appearances.withColumn(f"in_{grain}", has_text("id") & is_first)
+    cells = appearances.groupBy("kind", *cell).agg(
+        *[F.count_if(f"in_{grain}").alias(f"in_{grain}") for grain in _GRAINS],
+        *[F.sum(name).alias(name) for name in ("order_count", "revenue")],
     )
-    order_count, revenue = order_totals()
-    totals = placed.cube("event_date", "region").agg(
-        F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int")).alias("grain"),
-        order_count,
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_distinct("user_id").alias("buyers"),
-        revenue,
+
+    def by_grain(values: list[Column]) -> Column:
+        return F.get(F.array(*values), F.grouping_id().cast("int"))
+
+    def distinct(is_own: Column) -> Column:
+        return by_grain([F.sum(F.when(is_own, F.col(f"in_{grain}"))) for grain in _GRAINS])
+
+    totals = cells.cube(*cell).agg(
+        by_grain(list(map(F.lit, _GRAINS))).alias("grain"),
+        F.sum(F.when(is_order, F.col("order_count"))).alias("order_count"),
+        distinct(is_order).alias("distinct_orders"),
+        distinct(~is_order).alias("buyers"),
+        F.sum(F.when(is_order, F.col("revenue"))).alias("revenue"),
     )
     return totals.select("grain", *[name for name in totals.columns if name != "grain"])
 

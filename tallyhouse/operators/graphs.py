@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import LANE, Skew, measure_skew, skew_join, spread
-from tallyhouse.workspace import cached, materialize
+from tallyhouse.workspace import Scratch, cached, materialize
 
 _STEPS_PER_PASS = 6
 
@@ -137,12 +137,12 @@ def _walk(edges: DataFrame, skew: Skew, damping: float, tolerance: float) -> Dat
     # Any constant inflow by jumps gives the same scores up to a factor. Adjusting it after each
     # pass to keep their total steady removes the slowest part of the convergence.
     scores = edges.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
+    jump, passes = 1 - damping, Scratch()
     worst_case_steps = math.log(tolerance * (1 - damping) / 4, damping)
     for _ in range(2 * math.ceil(worst_case_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores, jump)
-        scores = materialize(scores, "scores")
+        scores = passes.replace(scores, "scores")
         total, drift, movement = scores.agg(*figures).first()
         if total is None or 2 * movement <= tolerance * (1 - damping) * total:
             share = F.col("score") / (total or 1.0)

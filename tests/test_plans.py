@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.plans import commerce, ingest, monitoring, quality, serving
-from tallyhouse.workspace import materialize, shared_root
+from tallyhouse.sources.files import SharedPath
+from tallyhouse.workspace import Scratch, materialize, shared_root
 
 # HotSpot interprets a method with more bytecode than this, however often it runs.
 LARGEST_COMPILED_METHOD = 8000
@@ -80,3 +81,25 @@ def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_root(spark) in file for file in files)
+
+
+def test_subtotals_multiply_only_rows_that_are_already_summed(plan_of):
+    above, _, below = plan_of(commerce.regional_revenue_rollup).partition("Expand")
+    assert "Expand" not in below and "event_id" not in above
+    assert re.match(r".*\n.*HashAggregate\(keys=\[kind#\d+, event_date#\d+, region#\d+\]", below)
+
+
+def test_lateness_is_sized_without_a_stored_copy_of_the_journals(spark, data_dirs):
+    files = quality.watermark_sizing(spark, data_dirs["large"]).inputFiles()
+    assert not any(shared_root(spark) in file for file in files)
+
+
+def test_scratch_results_go_when_they_are_replaced_or_their_block_ends(spark):
+    def exists(stored):
+        return SharedPath(spark, stored.inputFiles()[0]).exists()
+
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(3), "numbers")
+        second = scratch.replace(first.selectExpr("id + 1 AS id"), "numbers")
+        assert not exists(first) and second.count() == 3
+    assert not exists(second)
