@@ -1,12 +1,13 @@
 """Each region's hourly order volume for the day ahead.
 
 The marketplace's daily wave is estimated from all regions together and divided among them by their
-share of recent orders, so that small regions borrow the shape from large ones.
+share of the orders, so that small regions borrow the shape from large ones. All history counts, the
+less the older it is.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import has_text
@@ -14,54 +15,74 @@ from tallyhouse.functions.times import HOUR, seconds_between, shift_time
 from tallyhouse.workspace import materialize
 
 _HOURS = 24
+_WEEK = 7
 
 
-def _daily_wave(history: DataFrame, days: int) -> DataFrame:
-    """One row whose array holds the orders to expect in each hour, per order in ``history``.
+def _typical_hours(history: DataFrame) -> DataFrame:
+    """Each hour's weighted median ``orders`` over all days, and over those ``alike`` in weekday.
 
-    The median over days ignores short sales, and neighbouring hours smooth out the noise.
+    The median ignores short sales. A day weighs by its age and its orders, so one that only holds
+    strays from wrong clocks has no say. ``evidence`` is the weight of all the days.
     """
-    orders = F.col("orders")
-    totals = history.groupBy("hour").agg(F.sum(orders).alias("orders"))
-    table = totals.agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", orders))).alias("by_hour"),
-        F.sum(orders).alias("total"),
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "orders")))
+    sets = F.when(F.col("day") % _WEEK == 0, F.lit([False, True])).otherwise(F.lit([False]))
+    grid = (
+        history.groupBy("day", "hour")
+        .agg(F.sum("orders").alias("orders"), F.sum("weight").alias("weight"))
+        .groupBy("day")
+        .agg(by_hour.alias("by_hour"), F.sum("weight").alias("weight"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
+        .withColumn("orders", F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0)))
+        .withColumn("alike", F.explode(sets))
+    )
+    days = Window.partitionBy("alike", "hour")
+    up_to = F.sum("weight").over(days.orderBy("orders"))
+    return (
+        grid.withColumns({"evidence": F.sum("weight").over(days), "up_to": up_to})
+        .where(2 * F.col("up_to") >= F.col("evidence"))
+        .groupBy("alike", "hour")
+        .agg(F.min("orders").alias("orders"), F.max("evidence").alias("evidence"))
     )
 
-    def median(hour: Column) -> Column:
-        same_hour = [F.try_element_at("by_hour", hour - _HOURS * n) for n in range(1, days + 1)]
-        ranked = F.sort_array(F.array(*[F.coalesce(count, F.lit(0)) for count in same_hour]))
-        return (ranked[(days - 1) // 2] + ranked[days // 2]) / 2
 
-    def smoothed(typical: Column, hour: Column) -> Column:
-        before, after = (F.get("typical", F.pmod(hour + n, F.lit(_HOURS))) for n in (-1, 1))
-        return (before + 2 * typical + after) / 4 / F.col("total")
+def _daily_wave(history: DataFrame) -> list[float]:
+    """The orders to expect in each hour, smoothed with those of its neighbours.
 
-    hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
-    return table.withColumn("typical", F.transform(hours, median)).select(
-        F.transform("typical", smoothed)
-    )
+    One full day of the same weekday counts about as much as the pattern of all days together.
+    """
+    medians, evidence = {False: [0] * _HOURS, True: [0] * _HOURS}, {False: 0.0, True: 0.0}
+    for alike, hour, orders, weight in _typical_hours(history).collect():
+        medians[alike][hour], evidence[alike] = orders, weight
+    trust = evidence[True] and evidence[True] / (evidence[True] + sum(medians[False]))
+    wave = [(1 - trust) * usual + trust * alike for usual, alike in zip(*medians.values())]
+    return [(wave[n - 1] + 2 * wave[n] + wave[(n + 1) % _HOURS]) / 4 for n in range(_HOURS)]
 
 
-def forecast_orders(orders: DataFrame, cutoff: datetime, history_days: int = 3) -> DataFrame:
+def forecast_orders(
+    orders: DataFrame, cutoff: datetime, active_days: int = 3, half_life_days: float = 28
+) -> DataFrame:
     """Predicted and actual orders for the 24 hours from ``cutoff``, per recently active region."""
-    hour = F.floor(seconds_between(F.lit(cutoff), "event_time") / HOUR.total_seconds())
+    hours = F.floor(seconds_between(F.lit(cutoff), "event_time") / HOUR.total_seconds())
+    day, hour = F.floor(hours / _HOURS), F.pmod(hours, F.lit(_HOURS)).cast("int")
     hourly = materialize(
-        orders.where(has_text("region") & hour.between(-_HOURS * history_days, _HOURS - 1))
-        .groupBy("region", hour.cast("int").alias("hour"))
+        orders.where(has_text("region") & (day <= 0))
+        .groupBy("region", day.alias("day"), hour.alias("hour"))
         .agg(F.count("*").alias("orders")),
         "hourly-orders",
     )
-    history = hourly.where(F.col("hour") < 0)
+    weight = F.col("orders") * F.pow(F.lit(2.0), F.col("day") / half_life_days)
+    history = hourly.where(F.col("day") < 0).withColumn("weight", weight)
+    share = F.col("weight") / history.agg(F.sum("weight")).scalar()
+    wave = F.posexplode(F.lit(_daily_wave(history))).alias("hour", "expected")
     predictions = (
         history.groupBy("region")
-        .agg(F.sum("orders").alias("recent_orders"))
-        .withColumn("wave", _daily_wave(history, history_days).scalar())
-        .select("region", "recent_orders", F.posexplode("wave").alias("hour", "share"))
+        .agg(F.sum("weight").alias("weight"), F.max("day").alias("last_day"))
+        .where(F.col("last_day") >= -active_days)
+        .select("region", share.alias("share"), wave)
     )
-    return predictions.join(hourly, ["region", "hour"], "left").select(
+    return predictions.join(hourly.where(F.col("day") == 0), ["region", "hour"], "left").select(
         "region",
         shift_time(F.lit(cutoff), HOUR, F.col("hour")).alias("hour_start"),
         F.coalesce("orders", F.lit(0)).alias("actual_orders"),
-        (F.col("recent_orders") * F.col("share")).alias("predicted_orders"),
+        (F.col("share") * F.col("expected")).alias("predicted_orders"),
     )

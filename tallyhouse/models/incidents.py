@@ -2,7 +2,7 @@
 
 Each signal's normal level and spread are learned from quantiles of its minutes, on a logarithmic
 scale, so the incidents themselves do not distort them. An incident is a stretch of minutes far from
-normal. It is blamed on the instances or partitions that moved furthest from their own usual level.
+normal. It is blamed on every instance or partition that was then unusual by its own standard.
 """
 
 import math
@@ -12,13 +12,12 @@ from datetime import timedelta
 from itertools import pairwise
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.histograms import LATENCY_BOUNDS, histogram_quantile
 from tallyhouse.functions.times import MINUTE, floor_time, micros, seconds_between, shift_time
 from tallyhouse.operators.offsets import LAG_SERIES, lag_readings
-from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.requests import COUNTER_SERIES, SLOW_SECONDS
 from tallyhouse.operators.scrapes import counter_increases, histogram_increases, sum_buckets
 from tallyhouse.operators.sequences import find_runs
@@ -109,10 +108,20 @@ def _with_scores(minutes: DataFrame) -> DataFrame:
     return minutes.withColumns({"normal": _per_signal(normals), "score": _per_signal(scores)})
 
 
-def _blame(incidents: DataFrame, parts: DataFrame, limit: int) -> DataFrame:
+def _blame(incidents: DataFrame, parts: DataFrame, min_score: float) -> DataFrame:
     """Rank sources by their mean change. The minute before shows those that fell silent."""
-    usual = parts.groupBy("signal", "source").agg(
-        _per_signal([F.percentile_approx("part", s.calm[1]) for s in SIGNALS]).alias("usual")
+
+    def own_spread(signal: Signal) -> Column:
+        low, _, high = map(NormalDist().inv_cdf, signal.calm)
+        return (F.col("band")[2] - F.col("band")[0]) / (high - low)
+
+    band = _per_signal([F.percentile_approx("part", list(s.calm)) for s in SIGNALS])
+    typical = F.col("band")[1]
+    spread = F.greatest(_per_signal(list(map(own_spread, SIGNALS))), _MIN_LOG_SPREAD * typical)
+    usual = (
+        parts.groupBy("signal", "source")
+        .agg(band.alias("band"))
+        .select("signal", "source", typical.alias("usual"), spread.alias("spread"))
     )
     step = F.lit(micros(MINUTE))
     covered = F.sequence(F.unix_micros("started_at") - step, F.unix_micros("ended_at") - 1, step)
@@ -127,11 +136,17 @@ def _blame(incidents: DataFrame, parts: DataFrame, limit: int) -> DataFrame:
         .withColumn("source_change", F.col("mean_part") - F.col("usual"))
     )
     push = F.col("source_change") * F.signum("peak_score")
-    ranked = top_per_group(
-        changes, ["signal", "started_at"], [push.desc(), "source"], limit, "source_rank"
+    incident = Window.partitionBy("signal", "started_at")
+    figures = {
+        "source_rank": F.row_number().over(incident.orderBy(push.desc(), "source")),
+        "source_share": F.try_divide(push, F.sum(F.greatest(push, F.lit(0))).over(incident)),
+    }
+    is_unusual = push > min_score * F.col("spread")
+    return (
+        changes.withColumns(figures)
+        .where(is_unusual | (F.col("source_rank") == 1))
+        .select(*incidents.columns, "source_rank", "source", "source_change", "source_share")
     )
-    culprits = ranked.where((push > 0) | (F.col("source_rank") == 1))
-    return culprits.select(*incidents.columns, "source_rank", "source", "source_change")
 
 
 def detect_incidents(
@@ -140,9 +155,13 @@ def detect_incidents(
     offsets: DataFrame,
     min_score: float = 4.0,
     min_length: timedelta = 2 * MINUTE,
-    sources: int = 3,
+    min_source_score: float = 2.0,
 ) -> DataFrame:
-    """One row per incident and each of the up to ``sources`` sources that drove it most."""
+    """One row per incident and each source behind it, with the source's share of the change.
+
+    The leading source is always named, and so is every other that moved the same way by more than
+    ``min_source_score`` of its own standard deviations.
+    """
     parts = materialize(_source_minutes(counters, latencies, offsets), "source-minutes")
     p95 = histogram_quantile(F.col("increase"), 0.95, LATENCY_BOUNDS)
     value = F.when(F.col("signal") == "latency_p95", p95).otherwise(F.col("total"))
@@ -167,4 +186,4 @@ def detect_incidents(
         )
         .where(seconds_between("started_at", "ended_at") >= min_length.total_seconds())
     )
-    return _blame(incidents, parts, sources)
+    return _blame(incidents, parts, min_source_score)

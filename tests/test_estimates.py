@@ -156,6 +156,14 @@ def test_the_forecast_follows_the_daily_wave_and_not_a_single_sale(spark):
     assert [forecast[hour][3] for hour in (4, 18)] == pytest.approx([1, 2])
 
 
+def test_the_forecast_learns_a_weekly_pattern_from_beyond_the_last_three_days(spark):
+    steady = [order(event_time=at(60 * hour)) for hour in range(-24 * 21, 0)]
+    market_days = [at(60 * (hour - 168 * week)) for week in (1, 2, 3) for hour in (5, 6, 7)]
+    weekly = [order(event_time=time) for time in market_days] * 10
+    forecast = rows_of(forecast_orders(frame(spark, specs.ORDER_EVENTS, steady + weekly), NOON))
+    assert forecast[6][3] > 8 and forecast[18][3] == pytest.approx(1)
+
+
 @running([estimates.buyer_segments], *ALL_TABLES)
 def test_segments_are_tight(tables, data_dir, result):
     spent = defaultdict(list)
@@ -227,6 +235,21 @@ def test_planted_incidents_are_found_and_blamed_on_their_source(spark):
     ]
 
 
+def test_every_source_behind_an_incident_is_named_with_its_share(spark):
+    def lag(partition, tick):
+        return 5000 * (partition + 1) if partition < 8 and 80 <= tick < 100 else 100 + tick % 7
+
+    offsets = [
+        (at(seconds=15 * tick), "g", "t", partition, 10**6, 10**6 - lag(partition, tick))
+        for partition in range(12)
+        for tick in range(240)
+    ]
+    silent = (frame(spark, spec, []) for spec in (specs.COUNTER_SCRAPES, specs.LATENCY_SCRAPES))
+    found = detect_incidents(*silent, frame(spark, specs.OFFSET_SNAPSHOTS, offsets))
+    shares = dict(rows_of(found.select("source", "source_share")))
+    assert shares == pytest.approx({f"g/t/{n}": (n + 1) / 36 for n in range(8)}, abs=0.002)
+
+
 @running([estimates.incident_detection], *ALL_TABLES)
 def test_incidents_are_periods_with_ranked_sources(tables, result):
     ranks = defaultdict(list)
