@@ -11,11 +11,20 @@ from tallyhouse.functions.payloads import parse_object
 from tallyhouse.operators.dedup import tally_copies
 from tallyhouse.operators.parsing import validate_payloads, with_json_fields
 from tallyhouse.operators.rules import event_contract
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.topics import Topic
 from tallyhouse.workspace import materialize
 
 LETTER_FIELDS = ("source_topic", "raw_payload", "error_reason")
 
+# What redrives have sent where: a digest of each recovered event's id, or of a quarantined letter.
+REDRIVEN = TableSpec(
+    "redriven",
+    {"destination": "string", "digest": "string", "sent_at": "timestamp"},
+    key=("destination", "digest"),
+)
+
 
 def dead_letters(rejects: Sequence[DataFrame]) -> DataFrame:
     """One unkeyed JSON message per reject of each topic, without ``raw_payload`` if that was null.
@@ -57,11 +66,14 @@ def redrive(
     versions: Sequence[int],
     topics: Mapping[EventKind, Topic],
     quarantine: Topic,
+    sent: KeyedTable,
 ) -> DataFrame:
     """Validate dead letters again, now accepting ``versions``, and return the recovered events.
 
     The first letter of each recovered event has its payload sent, unchanged, to the event's topic.
     Letters that are unreadable or still invalid go to ``quarantine``, which can be redriven later.
+    ``sent`` has the columns of ``REDRIVEN`` and keeps a later redrive from sending either again. It
+    is written last, so a crash can repeat a message but never lose one.
     """
     letters = open_letters(messages).drop("error_reason")
     is_known = F.col("source_topic").isin([topic.name for topic in topics.values()])
@@ -72,13 +84,26 @@ def redrive(
         verdicts = verdicts.unionByName(checked.rows, allowMissingColumns=True)
     verdicts = materialize(verdicts, "redrive")
 
-    quarantine.append(verdicts.where(F.isnotnull("error_reason")))
     valid = verdicts.where(F.isnull("error_reason"))
     recovered = tally_copies(valid, ["source_topic", "event_id"], ARRIVAL_ORDER)
-    envelope = {"msg_key": F.col("order_id"), "msg_value": F.col("raw_payload")}
-    for topic in topics.values():
-        own = recovered.where(F.col("source_topic") == topic.name)
-        topic.append(own.withColumns({name: v.cast("binary") for name, v in envelope.items()}))
+    events = recovered.select(
+        F.col("source_topic").alias("destination"),
+        F.sha2("event_id", 256).alias("digest"),
+        "partition_id",
+        "log_offset",
+        F.col("order_id").cast("binary").alias("msg_key"),
+        F.col("raw_payload").cast("binary").alias("msg_value"),
+    )
+    letter = ("partition_id", "log_offset", "msg_key", "msg_value")
+    is_new_there = ~F.col("topic").eqNullSafe(quarantine.name)
+    hopeless = verdicts.where(F.isnotnull("error_reason") & is_new_there).select(
+        F.lit(quarantine.name), F.sha2(F.to_json(F.struct(*letter)), 256), *letter
+    )
+    unsent = events.union(hopeless).join(sent.read(), list(REDRIVEN.key), "left_anti")
+    due = materialize(unsent.dropDuplicates(list(REDRIVEN.key)), "unsent")
+    for topic in (*topics.values(), quarantine):
+        topic.append(due.where(F.col("destination") == topic.name))
+    sent.upsert(due.withColumn("sent_at", F.current_timestamp()))
     return recovered.select(
         "source_topic",
         "event_id",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, floor_time, micros, shift_time
-from tallyhouse.operators.skew import Skew, measure_skew
+from tallyhouse.operators.skew import Skew, join_summary, measure_skew
 from tallyhouse.workspace import materialize
 
 _SLICE = "_slice"
@@ -107,6 +107,39 @@ class Sequences:
         return both.withColumns(results).where(_IS_ROW).drop(_IS_ROW, _SLICE)
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], group: str) -> DataFrame:
+    """Add each row's ``number`` by ``order`` and its ``number_in_group``, both from 0.
+
+    Rows are shuffled once, into ranges. Each task numbers its own, and the result is stored, which
+    fixes those numbers. A summary of each range and group then tells where its numbers start.
+    """
+    local = F.monotonically_increasing_id()
+    ranged = rows.orderBy(*order).withColumn("number", local).sortWithinPartitions(group, "number")
+    own = {"number_in_group": F.monotonically_increasing_id(), _SLICE: F.spark_partition_id()}
+    stored = materialize(ranged.withColumns(own), "numbered")
+
+    def in_earlier_slices(*keys: Column | str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(_SLICE)
+        total = F.sum("rows").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    first_in_slice = F.min("first").over(Window.partitionBy(_SLICE))
+    parts = stored.groupBy(_SLICE, group).agg(
+        F.count("*").alias("rows"),
+        F.min("number").alias("first"),
+        F.min("number_in_group").alias("first_in_group"),
+    )
+    shifts = parts.select(
+        _SLICE,
+        group,
+        (in_earlier_slices(F.isnull(_SLICE)) - first_in_slice).alias("_shift"),
+        (in_earlier_slices(group) - F.col("first_in_group")).alias("_shift_in_group"),
+    )
+    shifted = {f"number{n}": F.col(f"number{n}") + F.col(f"_shift{n}") for n in ("", "_in_group")}
+    joined = join_summary(stored, shifts, [_SLICE, group], ["number"])
+    return joined.withColumns(shifted).select(*rows.columns, *shifted)
+
+
 def with_preceding_sums(
     rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, **values: Column
 ) -> DataFrame:

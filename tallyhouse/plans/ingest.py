@@ -13,7 +13,7 @@ from tallyhouse.events import (
 )
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.operators import metrics, parsing
-from tallyhouse.operators.dead_letters import redrive
+from tallyhouse.operators.dead_letters import REDRIVEN, redrive
 from tallyhouse.operators.dedup import first_copies, tally_copies, usable_events
 from tallyhouse.operators.rules import Contract, Rule
 from tallyhouse.plans import inputs
@@ -104,9 +104,17 @@ def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_redrive(
-    spark: SparkSession, data_dir: str, versions: tuple[int, ...] = (1, 2)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    versions: tuple[int, ...] = (1, 2),
 ) -> DataFrame:
     """Resend the dead-lettered events that are valid under newer versions; quarantine the rest."""
-    outputs = Outputs(spark, data_dir, "redrive")
-    letters = DEAD_LETTER_MESSAGES.read(spark, data_dir)
-    return redrive(letters, versions, outputs.event_topics(), outputs.topic(QUARANTINE_TOPIC))
+    outputs = Outputs(spark, data_dir, "redrive", work_dir)
+    return redrive(
+        DEAD_LETTER_MESSAGES.read(spark, data_dir),
+        versions,
+        outputs.event_topics(),
+        outputs.topic(QUARANTINE_TOPIC),
+        outputs.keyed_table(REDRIVEN),
+    )

@@ -1,14 +1,20 @@
 """Checking, publishing and exporting the producer's journals."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import publishing
 from tallyhouse.operators.parsing import union_kinds
+from tallyhouse.operators.sequences import Sequences
 from tallyhouse.plans import inputs
 from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources import jsonl
 
+# Where the second of two publishing runs takes over, unless it is given another time.
+DEFAULT_SECOND_RUN = datetime(2025, 3, 6, tzinfo=UTC)
+
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.outgoing_events(inputs.journals_as_stored(spark, data_dir))
@@ -41,6 +47,30 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_partitioned_topics(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_SECOND_RUN
+) -> DataFrame:
+    """Publish in two runs, and give each message's partition, offset and place among its key's."""
+    topics = Outputs(spark, data_dir, "partitioned").event_topics()
+    events, is_early = _checked(spark, data_dir), F.col("recorded_at") < F.lit(cutoff)
+    for is_due in (is_early, ~is_early):
+        publishing.publish(events.where(is_due), topics)
+
+    stored = union_kinds({kind: topic.read_appended(spark) for kind, topic in topics.items()})
+    messages = stored.select(
+        "topic",
+        F.col("source_offset").alias("record_id"),
+        F.col("msg_key").cast("string"),
+        "partition_id",
+        "log_offset",
+    )
+    keyed = messages.where(F.isnotnull("msg_key"))
+    per_key = Sequences.cut_hot_keys(keyed, ["topic", "msg_key"], ["log_offset"])
+    return per_key.with_running(F.sum, key_position=F.lit(1)).unionByName(
+        messages.where(F.isnull("msg_key")), allowMissingColumns=True
+    )
+
+
 def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sendable events as JSON Lines, and return what reading the files gives.
 

@@ -2,20 +2,26 @@
 
 Both kinds give and take rows with the columns of ``tables.MESSAGES``, so every job runs on either.
 Writers leave out ``topic`` and ``appended_at``. Their ``partition_id`` and ``log_offset`` say in
-which order the messages of one write are sent.
+which order the messages of one write are sent; the topic then picks each one's partition by its key.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.files import read_folder, stream_folder
+from tallyhouse.operators.sequences import number_rows
+from tallyhouse.sources.files import SharedPath, read_folder, stream_folder
 from tallyhouse.sources.tables import MESSAGES
 
+# The partitions of a topic in a folder, unless it is given another number.
+PARTITIONS = 3
+
 
 class Topic(Protocol):
     """What a job needs of a topic, wherever it is kept."""
@@ -31,8 +37,8 @@ class Topic(Protocol):
     def append(self, messages: DataFrame) -> int:
         """Send messages from the executors, and tell how many there were."""
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that sends a stream of messages."""
+    def stream_writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
+        """A writer, not yet started. ``sender`` stays the same as long as its progress is kept."""
 
 
 def _send(rows: DataFrame, **options: str) -> int:
@@ -48,37 +54,70 @@ class FolderTopic:
     ``files_per_batch`` limits a micro-batch. ``tasks`` deals the messages out to that many tasks,
     which pays when there are too few files to keep the cores busy with parsing.
 
-    Fill a folder either by :meth:`append` or by one stream: once a stream has written to it, Spark
-    shows readers only the files in that stream's log.
+    Fill a folder either by :meth:`append`, one call at a time, or by streams. A stream's messages
+    keep the positions that they come with. Each sender has a subfolder with a file log of its own,
+    and :meth:`read` merges them by position, so a stream that starts over neither loses nor repeats.
     """
 
     name: str
     path: str
     files_per_batch: int | None = None
     tasks: int | None = None
+    partitions: int = PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._deal(read_folder(spark, self.path, MESSAGES.ddl))
+        senders = SharedPath(spark, self.path).children("sender-*")
+        folders = [f"{self.path}/{sender}" for sender in senders] or [self.path]
+        sent = reduce(DataFrame.union, (read_folder(spark, f, MESSAGES.ddl) for f in folders))
+        if len(folders) > 1:
+            sent = sent.dropDuplicates(["partition_id", "log_offset", "msg_value"])
+        return self._deal(sent)
+
+    def read_appended(self, spark: SparkSession) -> DataFrame:
+        """The appended messages, each with the offset that its writer gave as ``source_offset``."""
+        return read_folder(spark, self.path, f"{MESSAGES.ddl}, source_offset bigint")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._deal(stream_folder(spark, self.path, MESSAGES.ddl, self.files_per_batch))
 
     def append(self, messages: DataFrame) -> int:
-        return _send(self._stamp(messages), format="parquet", path=self.path)
+        """Equal keys go to one partition, whose offsets carry on without a gap.
+
+        Arrival times rise by a microsecond a message, which keeps the order across partitions too.
+        """
+        ends = self.read_appended(messages.sparkSession).groupBy("partition_id")
+        ends = ends.agg(F.max("log_offset") + 1, F.unix_micros(F.max("appended_at")) + 1).collect()
+        next_offsets = {partition: offset for partition, offset, _ in ends}
+        starts = F.lit([next_offsets.get(number, 0) for number in range(self.partitions)])
+        now = max([time.time_ns() // 1000, *(free_from for *_, free_from in ends)])
+
+        source = {"partition_id": "source_partition", "log_offset": "source_offset"}
+        spread = F.nvl2("msg_key", F.xxhash64("msg_key"), F.xxhash64(*source.values()))
+        routed = messages.withColumnsRenamed(source).select(
+            *[F.col(name).cast("bigint") for name in source.values()],
+            F.pmod(spread, F.lit(self.partitions)).cast("int").alias("partition_id"),
+            "msg_key",
+            "msg_value",
+        )
+        placed = number_rows(routed, list(source.values()), "partition_id").withColumn(
+            "log_offset", starts[F.col("partition_id")] + F.col("number_in_group")
+        )
+        stamped = self._stamp(placed, F.timestamp_micros(now + F.col("number")), "source_offset")
+        return _send(stamped, format="parquet", path=self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._stamp(messages).writeStream.format("parquet").option("path", self.path)
+    def stream_writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
+        stream = self._stamp(messages, F.current_timestamp()).writeStream
+        return stream.format("parquet").option("path", f"{self.path}/sender-{sender}")
 
     def _deal(self, messages: DataFrame) -> DataFrame:
         if self.tasks is None:
             return messages
         return messages.repartition(self.tasks, "partition_id", "log_offset")
 
-    def _stamp(self, messages: DataFrame) -> DataFrame:
-        stamps = {"topic": F.lit(self.name), "appended_at": F.current_timestamp()}
-        return messages.withColumns(stamps).select(
-            *[F.col(name).cast(sql_type) for name, sql_type in MESSAGES.columns.items()]
-        )
+    def _stamp(self, messages: DataFrame, arrival: Column, *further: str) -> DataFrame:
+        columns = [F.col(name).cast(sql_type) for name, sql_type in MESSAGES.columns.items()]
+        stamps = {"topic": F.lit(self.name), "appended_at": arrival}
+        return messages.withColumns(stamps).select(*columns, *further)
 
 
 @dataclass(frozen=True)
@@ -104,7 +143,7 @@ class KafkaTopic:
         ordered = messages.orderBy("msg_key", "partition_id", "log_offset")
         return _send(to_kafka(ordered), format="kafka", **self.producer_options)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, messages: DataFrame, sender: str) -> DataStreamWriter:
         return to_kafka(messages).writeStream.format("kafka").options(**self.producer_options)
 
     @property

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import EVENT_KINDS, ORDER, PAYMENT
 from tallyhouse.operators import publishing
-from tallyhouse.operators.dead_letters import redrive
+from tallyhouse.operators.dead_letters import REDRIVEN, redrive
 from tallyhouse.operators.parsing import validate_events
-from tallyhouse.plans import producer
+from tallyhouse.plans import producer, producer_sql
 from tallyhouse.plans.inputs import JOURNAL_TABLES
+from tallyhouse.sources.keyed import ParquetTable
 from tallyhouse.sources.tables import MESSAGES, ORDER_EVENTS, PAYMENT_EVENTS
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.support import (
@@ -31,6 +32,7 @@ from tests.support import (
     read_rows,
     records,
     rows_of,
+    run_sql,
     running,
     write_tables,
 )
@@ -114,6 +116,29 @@ def test_every_sendable_row_is_published_unchanged(data_dir, result):
     assert published == expected
 
 
+@running([producer.publish_partitioned_topics], "small", "awkward", "empty")
+def test_keys_keep_their_partition_and_offsets_run_on_over_two_runs(tables, data_dir, result):
+    second_run = {
+        (kind.topic, row["record_id"]): row["recorded_at"] >= producer.DEFAULT_SECOND_RUN
+        for kind, spec in JOURNAL_TABLES.items()
+        for row in read_rows(spec, data_dir)
+    }
+    sent = sorted(records(result), key=lambda m: (second_run[m["topic"], m["record_id"]], m["record_id"]))
+    in_partition, of_key, homes = Counter(), Counter(), defaultdict(set)
+    for topic, _, key, partition, offset, position in (row.values() for row in sent):
+        assert offset == in_partition[topic, partition]
+        in_partition[topic, partition] += 1
+        of_key[topic, key] += 1
+        assert position == (None if key is None else of_key[topic, key])
+        homes[key].add(partition)
+
+    assert len(sent) == sum(*rows_of(run_sql(producer_sql.SENDABLE_COUNTS, data_dir)))
+    loads = Counter(partition for key, (partition, *others) in homes.items() if not others)
+    assert loads.total() >= len(homes.keys() - {None})
+    if tables == "small":
+        assert set(loads) == {0, 1, 2} and min(loads.values()) > loads.total() / 4
+
+
 def test_redrive_resends_each_event_once_and_quarantines_the_rest(spark, topics, tmp_path):
     def letter(text, topic="shop.order"):
         return json.dumps({"source_topic": topic, "raw_payload": text, "error_reason": "version"})
@@ -124,7 +149,11 @@ def test_redrive_resends_each_event_once_and_quarantines_the_rest(spark, topics,
     hopeless = [letter(payload(order(), schema_version=3)), letter(first, "elsewhere"), "{", None]
     letters = [letter(first), letter(copy), letter(paid, "shop.payment"), *hopeless]
     quarantine = FolderTopic("quarantine", str(tmp_path / "quarantine"))
-    recovered = redrive(frame(spark, MESSAGES, map(message, letters)), (1, 2), topics, quarantine)
+    sent = ParquetTable(spark, str(tmp_path / "sent"), REDRIVEN)
+    dead = frame(spark, MESSAGES, map(message, letters))
+    for _ in range(2):
+        recovered = redrive(dead, (1, 2), topics, quarantine, sent)
+    assert redrive(quarantine.read(spark), (1, 2), topics, quarantine, sent).isEmpty()
 
     def contents(topic):
         texts = topic.read(spark).selectExpr("string(msg_value)")
