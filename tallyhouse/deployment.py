@@ -26,7 +26,7 @@ from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.jdbc import POSTGRES_CLASS, POSTGRES_TYPES, Database, JdbcTable
 from tallyhouse.sources.keyed import KeyedTable, ParquetTable
 from tallyhouse.sources.tables import MINUTE_METRICS, PRODUCT_WINDOW_METRICS, TableSpec
-from tallyhouse.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallyhouse.sources.topics import PARTITIONS, FolderTopic, KafkaTopic, Topic
 from tallyhouse.streaming.arrivals import ArrivalPolicy
 from tallyhouse.streaming.flows import StreamSettings
 from tallyhouse.streaming.marketplace import Marketplace
@@ -38,6 +38,7 @@ class TopicsConfig:
 
     kafka_servers: str | None = None
     folder: str | None = None
+    folder_partitions: int = PARTITIONS
     orders: str = ORDER.topic
     payments: str = PAYMENT.topic
     dead_letters: str = DEAD_LETTER_TOPIC
@@ -52,7 +53,7 @@ class TopicsConfig:
     def open(self, spark: SparkSession, name: str) -> Topic:
         if self.kafka_servers:
             return KafkaTopic(name, self.kafka_servers, self.kafka_options)
-        topic = FolderTopic(name, f"{self.folder}/{name}")
+        topic = FolderTopic(name, f"{self.folder}/{name}", partitions=self.folder_partitions)
         SharedPath(spark, topic.path).make_folder()
         return topic
 
@@ -89,7 +90,7 @@ class ServingConfig:
 
 @dataclass(frozen=True)
 class StreamConfig:
-    """How the flows run; see ``StreamSettings`` and ``ArrivalPolicy``."""
+    """How the flows run; see ``StreamSettings``, ``ArrivalPolicy`` and ``Marketplace``."""
 
     progress_dir: str
     trigger_seconds: float = 10
@@ -97,6 +98,7 @@ class StreamConfig:
     lateness_minutes: float = ALLOWED_LATENESS / MINUTE
     forget_ids: bool = False
     split_ids: bool = True
+    parse_once: bool = True
 
     def settings(self, until_caught_up: bool = False) -> StreamSettings:
         every = None if until_caught_up else timedelta(seconds=self.trigger_seconds)
@@ -143,4 +145,5 @@ class Deployment:
             product_metrics=self.serving.open(spark, PRODUCT_WINDOW_METRICS),
             policy=self.stream.policy,
             schema_versions=self.topics.schema_versions,
+            parse_once=self.stream.parse_once,
         )

@@ -8,6 +8,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ class Skew:
     buckets: int = 1
     lanes: Mapping[int, int] = field(default_factory=dict)
 
+    def to_text(self) -> str:
+        """One line with all that decides a row's lane."""
+        return json.dumps([self.buckets, sorted(self.lanes.items())])
+
+    @classmethod
+    def from_text(cls, text: str) -> Self:
+        buckets, lanes = json.loads(text)
+        return cls(buckets=buckets, lanes=dict(lanes))
+
     def lane_count(self, keys: Sequence[str]) -> Column:
         if not self.lanes:
             return F.lit(1)

@@ -15,7 +15,7 @@ def stream_dedup_bounded(
     """Suppress retried orders with a ten-minute memory; count how often each id got through."""
     outputs = Outputs(spark, data_dir, "retry-filter", work_dir)
     journal = ORDER_EVENTS.stream(spark, data_dir)
-    path, policy = outputs.path(ORDER_EVENTS), outputs.policy(ORDER_EVENTS)
+    path, policy = outputs.path(ORDER_EVENTS), outputs.policy()
     outputs.drain([orders.retry_filter_flow(journal, path, policy)], ORDER_EVENTS)
     passed = tally_copies(outputs.appended(ORDER_EVENTS), ["event_id"], orders.RECORDING_ORDER)
     return passed.select("event_id", "record_id", F.col("copies").alias("passed_on"))
@@ -28,7 +28,7 @@ def stream_sliding_region_revenue(
     outputs = Outputs(spark, data_dir, "region-windows", work_dir)
     table = outputs.keyed_table(orders.REGION_WINDOWS)
     journal = ORDER_EVENTS.stream(spark, data_dir)
-    flow = orders.region_revenue_flow(journal, table, outputs.policy(ORDER_EVENTS))
+    flow = orders.region_revenue_flow(journal, table, outputs.policy())
     outputs.drain([flow], ORDER_EVENTS)
     return table.read()
 
@@ -41,7 +41,7 @@ def stream_buyer_sessions(
     flow = orders.buyer_session_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         outputs.path(orders.BUYER_SESSIONS),
-        outputs.closing_policy(ORDER_EVENTS),
+        outputs.closing_policy(),
     )
     outputs.drain([flow], ORDER_EVENTS)
     return outputs.appended(orders.BUYER_SESSIONS)
@@ -52,13 +52,15 @@ def stream_order_payment_join(
 ) -> DataFrame:
     """Order events paired with the payment attempts that follow within ten minutes."""
     outputs = Outputs(spark, data_dir, "pairs", work_dir)
+    journals = (spec.read(spark, data_dir) for spec in (ORDER_EVENTS, PAYMENT_EVENTS))
+    skews = matching.lasting_skews(outputs.progress(matching.PAIRING_FLOW), *journals)
     flow = matching.pairing_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.ORDER_PAYMENT_PAIRS),
-        outputs.policy(ORDER_EVENTS, PAYMENT_EVENTS),
-        order_skew=matching.busy_orders(ORDER_EVENTS.read(spark, data_dir)),
-        payment_skew=matching.busy_orders(PAYMENT_EVENTS.read(spark, data_dir)),
+        outputs.policy(),
+        order_skew=skews[0],
+        payment_skew=skews[1],
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.ORDER_PAYMENT_PAIRS)
@@ -69,14 +71,16 @@ def stream_unpaid_orders(
 ) -> DataFrame:
     """A notice for each order event that saw no successful payment within 30 minutes."""
     outputs = Outputs(spark, data_dir, "unpaid", work_dir)
+    journal = ORDER_EVENTS.read(spark, data_dir)
+    (skew,) = matching.lasting_skews(outputs.progress(matching.UNPAID_FLOW), journal)
     flow = matching.unpaid_order_flow(
         ORDER_EVENTS.stream(spark, data_dir),
         PAYMENT_EVENTS.stream(spark, data_dir),
         outputs.path(matching.UNPAID_NOTICES),
-        outputs.closing_policy(ORDER_EVENTS, PAYMENT_EVENTS),
+        outputs.closing_policy(),
         # Nobody waits for these notices, and the longest period needs the least state.
         check_every=matching.PAYMENT_DEADLINE,
-        order_skew=matching.busy_orders(ORDER_EVENTS.read(spark, data_dir)),
+        order_skew=skew,
     )
     outputs.drain([flow], ORDER_EVENTS, PAYMENT_EVENTS)
     return outputs.appended(matching.UNPAID_NOTICES)
@@ -103,4 +107,4 @@ def stream_lag_notifications(
     outputs.drain([watch.flow(OFFSET_SNAPSHOTS.stream(spark, data_dir))], OFFSET_SNAPSHOTS)
     if outputs.is_single_pass:
         watch.finish()
-    return watch.notices.read()
+    return watch.notices()

@@ -3,33 +3,24 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.events import DEAD_LETTER_TOPIC, EVENT_KINDS, ORDER, PAYMENT, EventKind
-from tallyhouse.functions.predicates import has_text
-from tallyhouse.operators.skew import measure_skew
 from tallyhouse.sources import tables
 from tallyhouse.sources.files import read_folder
 from tallyhouse.sources.keyed import ParquetTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.topics import FolderTopic, Topic
 from tallyhouse.streaming.arrivals import ArrivalPolicy, EndOfInput
-from tallyhouse.streaming.flows import Flow, StreamSettings, run_flows
+from tallyhouse.streaming.flows import Flow, SavedProgress, StreamSettings, run_flows
 from tallyhouse.streaming.marketplace import Marketplace
 from tallyhouse.workspace import new_folder
 
-_log = logging.getLogger(__name__)
-
+# A session setting: "false" saves the flows a shuffle where no event id can flood a micro-batch.
+SPLIT_IDS = "spark.tallyhouse.splitIds"
 
-def _rough_event_ids(rows: DataFrame) -> DataFrame:
-    """A journal's or topic's ids, for planning only: payloads are searched instead of parsed."""
-    if "msg_value" in rows.columns:
-        text = F.col("msg_value").cast("string")
-        rows = rows.withColumn("event_id", F.regexp_extract(text, r'"event_id"\s*:([^,}]*)', 1))
-    return rows.select("event_id").where(has_text("event_id"))
+_log = logging.getLogger(__name__)
 
 
 class Outputs:
@@ -46,6 +37,7 @@ class Outputs:
         self.is_single_pass = not work_dir
         self._spark = spark
         self._data_dir = data_dir
+        self._lasting = StreamSettings(f"{self.folder}/progress")
         _log.info("writing to %s", self.folder)
 
     def keyed_table(self, spec: TableSpec) -> ParquetTable:
@@ -75,7 +67,7 @@ class Outputs:
     def dead_letters(self) -> FolderTopic:
         return self.topic(DEAD_LETTER_TOPIC)
 
-    def marketplace(self, topics: Mapping[EventKind, Topic], policy: ArrivalPolicy) -> Marketplace:
+    def marketplace(self, topics: Mapping[EventKind, Topic]) -> Marketplace:
         """The streaming application, reading these topics into the job's outputs."""
         return Marketplace(
             orders=topics[ORDER],
@@ -83,32 +75,30 @@ class Outputs:
             dead_letters=self.dead_letters(),
             minute_metrics=self.keyed_table(tables.MINUTE_METRICS),
             product_metrics=self.keyed_table(tables.PRODUCT_WINDOW_METRICS),
-            policy=policy,
+            policy=self.policy(),
         )
 
-    def policy(self, *inputs: TableSpec) -> ArrivalPolicy:
-        """The usual policy. A single pass looks ahead, and splits ids only if some are hot."""
-        if not self.is_single_pass:
-            return ArrivalPolicy()
-        ids = [_rough_event_ids(spec.read(self._spark, self._data_dir)) for spec in inputs]
-        skew = measure_skew(reduce(DataFrame.union, ids), ["event_id"])
-        return ArrivalPolicy(split_ids=bool(skew.lanes))
+    def policy(self) -> ArrivalPolicy:
+        """The usual policy, which is safe for hot ids unless the session says otherwise."""
+        return ArrivalPolicy(split_ids=self._spark.conf.get(SPLIT_IDS, "true").lower() != "false")
 
-    def closing_policy(self, *inputs: TableSpec) -> ArrivalPolicy:
+    def closing_policy(self) -> ArrivalPolicy:
         """Like :meth:`policy`, but a single pass also closes whatever is open at its end."""
         if not self.is_single_pass:
-            return ArrivalPolicy()
+            return self.policy()
         end = EndOfInput(f"{self.folder}/end_of_input")
         end.signal(self._spark)
-        return replace(self.policy(*inputs), end=end)
+        return replace(self.policy(), end=end)
+
+    def progress(self, flow: str) -> SavedProgress:
+        return self._lasting.progress_of(self._spark, flow)
 
     def settings(self, *inputs: TableSpec) -> StreamSettings:
         """A single pass is sized for these input tables; lasting state needs room to grow."""
-        progress_dir = f"{self.folder}/progress"
         if not self.is_single_pass:
-            return StreamSettings(progress_dir)
+            return self._lasting
         paths = [spec.path(self._data_dir) for spec in inputs]
-        return StreamSettings.for_backlog(self._spark, progress_dir, paths)
+        return StreamSettings.for_backlog(self._spark, self._lasting.progress_dir, paths)
 
     def drain(self, flows: list[Flow], *inputs: TableSpec) -> None:
         """Run flows until they have worked off these input tables."""

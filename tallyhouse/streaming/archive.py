@@ -21,7 +21,7 @@ def archive_flow(events: DataFrame, kind: EventKind, archive_dir: str) -> Flow:
     """Store every valid message once, under its event's date, however late or repeated it is."""
     spec = archive_spec(kind)
     rows = events.withColumn("event_date", utc_date("event_time")).select(*spec.columns)
-    return Flow(spec.name, append_writer(rows, spec.path(archive_dir)).partitionBy("event_date"))
+    return Flow(spec.name, append_writer(rows, spec.path(archive_dir), ["event_date"]))
 
 
 def read_archive(spark: SparkSession, kind: EventKind, archive_dir: str) -> DataFrame:

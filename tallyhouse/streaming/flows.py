@@ -3,18 +3,19 @@
 import math
 import time
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Self
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.times import interval_text
-from tallyhouse.session import scoped_conf
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.session import MICROSECOND_FILES, scoped_conf
+from tallyhouse.sources.files import SharedPath, remembered
 from tallyhouse.sources.keyed import KeyedTable
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -25,7 +26,23 @@ FOLLOW_WATERMARK = {_IDLE_BATCHES: "true"}
 
 # Sizing a run over a known backlog, in bytes of compressed input.
 _BYTES_PER_STATE_PARTITION = 1024**2
-_HEAP_STATE_BYTES = 32 * 1024**2
+
+
+@dataclass(frozen=True)
+class SavedProgress:
+    """The folder in which one flow keeps its offsets and state."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def identity(self) -> str:
+        """Stays the same across restarts, and is lost together with the progress."""
+        return remembered(self.spark, f"{self.path}/identity", lambda: uuid4().hex)
+
+    def state_layout(self, first: Callable[[], str]) -> str:
+        """How the flow's state is keyed: as ``first`` says on the first run, and so ever after."""
+        return remembered(self.spark, f"{self.path}/state_layout", first)
 
 
 @dataclass(frozen=True)
@@ -53,7 +70,7 @@ class StreamSettings:
         """Settings for one pass over existing files.
 
         Every state partition costs a commit per micro-batch and is never coalesced, so a small
-        backlog gets few of them, and keeps its state on the heap.
+        backlog gets few of them.
         """
         size = sum(SharedPath(spark, path).size() for path in inputs)
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,16 +78,20 @@ class StreamSettings:
         return cls(
             progress_dir,
             state_partitions=partitions,
-            state_in_rocksdb=size > _HEAP_STATE_BYTES,
             idle_batches=False,
             count_state_rows=False,
         )
 
+    @property
+    def name_suffix(self) -> str:
+        """Ends the names of these flows' queries, and tells them from those of other jobs."""
+        return f"-{zlib.crc32(self.progress_dir.encode()):08x}"
+
+    def progress_of(self, spark: SparkSession, flow: str) -> SavedProgress:
+        return SavedProgress(spark, f"{self.progress_dir}/{flow}")
+
     def sql_conf(self, spark: SparkSession) -> dict[str, str]:
-        conf = {
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            _IDLE_BATCHES: str(self.idle_batches).lower(),
-        }
+        conf = {**MICROSECOND_FILES, _IDLE_BATCHES: str(self.idle_batches).lower()}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.state_in_rocksdb:
@@ -86,23 +107,55 @@ class StreamSettings:
         return {**conf, **self.conf}
 
 
+# Makes a flow's writer once it is known where the flow's progress is kept.
+Writer = Callable[[SavedProgress], DataStreamWriter]
+
+
 @dataclass(frozen=True)
 class Flow:
-    """A named streaming query that has not been started, and any SQL settings that it needs."""
+    """A named streaming query that has not been started, and any SQL settings that it needs.
+
+    ``state_layout`` describes whatever decides the keys of its state. Saved progress is only ever
+    resumed with the layout that it began with.
+    """
 
     name: str
-    writer: DataStreamWriter
+    writer: Writer
     conf: Mapping[str, str] = field(default_factory=dict)
+    state_layout: str | None = None
 
 
-def upsert_writer(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def batch_writer(rows: DataFrame, write: Callable[[DataFrame], None]) -> Writer:
+    """Hand each micro-batch's changed rows to a function that can safely get them twice."""
+    return lambda _: rows.writeStream.outputMode("update").foreachBatch(lambda new, _: write(new))
+
+
+def upsert_writer(rows: DataFrame, table: KeyedTable) -> Writer:
     """Write each micro-batch's changed totals by key, so that a repeated batch does no harm."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+    return batch_writer(rows, table.upsert)
 
 
-def append_writer(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append to a Parquet table. Spark's file log shows readers each micro-batch exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
+def append_writer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Writer:
+    """Append to a Parquet table. Spark's file log shows readers each micro-batch exactly once.
+
+    That log would silently swallow every batch whose number it already holds. So a flow whose
+    progress is behind it, having been lost or replaced, refuses to start.
+    """
+
+    def writer(progress: SavedProgress) -> DataStreamWriter:
+        logs = (f"{path}/_spark_metadata", f"{progress.path}/offsets")
+        written, begun = (_last_batch(progress.spark, log) for log in logs)
+        if written > begun:
+            raise ValueError(f"{path} was written under other progress; choose a new output folder")
+        stream = rows.writeStream.format("parquet").option("path", path)
+        return stream.partitionBy(*partition_by) if partition_by else stream
+
+    return writer
+
+
+def _last_batch(spark: SparkSession, log: str) -> int:
+    names = SharedPath(spark, log).children("[0-9]*")
+    return max((int(name.partition(".")[0]) for name in names), default=-1)
 
 
 class FlowFailed(RuntimeError):
@@ -155,31 +208,49 @@ class RunningFlows:
         return results
 
 
-def start_flows(
-    spark: SparkSession, flows: Sequence[Flow], settings: StreamSettings
+def start_stages(
+    spark: SparkSession, stages: Iterable[Sequence[Flow]], settings: StreamSettings
 ) -> RunningFlows:
-    """Start flows, or resume them if ``settings.progress_dir`` holds their saved progress."""
+    """Start flows, or resume them if ``settings.progress_dir`` holds their saved progress.
+
+    Each stage reads what earlier ones write. Flows that stop once they have caught up are therefore
+    awaited before the next stage starts.
+    """
     if settings.trigger_every is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": interval_text(settings.trigger_every)}
-    job = f"{zlib.crc32(settings.progress_dir.encode()):08x}"
     shared_conf = settings.sql_conf(spark)
+
+    def start(flow: Flow) -> StreamingQuery:
+        progress, layout = settings.progress_of(spark, flow.name), flow.state_layout
+        if layout and progress.state_layout(lambda: layout) != layout:
+            raise ValueError(f"the state in {progress.path} is laid out differently: not {layout}")
+        # A query copies the session's settings when it starts.
+        with scoped_conf(spark, {**shared_conf, **flow.conf}):
+            writer, name = flow.writer(progress).trigger(**trigger), flow.name + settings.name_suffix
+            return writer.start(queryName=name, checkpointLocation=progress.path)
+
     running = RunningFlows()
     try:
-        for flow in flows:
-            # A query copies the session's settings when it starts.
-            with scoped_conf(spark, {**shared_conf, **flow.conf}):
-                running.queries[flow.name] = flow.writer.trigger(**trigger).start(
-                    queryName=f"{flow.name}-{job}",
-                    checkpointLocation=f"{settings.progress_dir}/{flow.name}",
-                )
+        for flows in stages:
+            if settings.trigger_every is None:
+                running.wait()
+            for flow in flows:
+                running.queries[flow.name] = start(flow)
     except BaseException:
         running.stop()
         raise
     return running
 
 
+def start_flows(
+    spark: SparkSession, flows: Sequence[Flow], settings: StreamSettings
+) -> RunningFlows:
+    """Start or resume flows that do not depend on each other."""
+    return start_stages(spark, [flows], settings)
+
+
 def run_flows(spark: SparkSession, flows: Sequence[Flow], settings: StreamSettings) -> RunningFlows:
     """Start flows and wait for their end."""
     with start_flows(spark, flows, settings) as running:

@@ -4,8 +4,8 @@ Each output has a flow of its own, with its own progress and watermark, so one c
 replayed without the others. The flows take the two sides of ``parsing.validate_events``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tallyhouse.events import ARRIVAL_ORDER, ORDER, PAYMENT, SCHEMA_VERSION, Eve
 from tallyhouse.operators import metrics
 from tallyhouse.operators.dead_letters import dead_letters
 from tallyhouse.operators.dedup import first_copies
-from tallyhouse.operators.parsing import validate_events
+from tallyhouse.operators.parsing import Validated, validate_events
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, ArrivalPolicy, to_real_time
@@ -23,7 +23,8 @@ from tallyhouse.streaming.flows import (
     Flow,
     RunningFlows,
     StreamSettings,
-    start_flows,
+    append_writer,
+    start_stages,
     upsert_writer,
 )
 from tallyhouse.workspace import materialize
@@ -61,7 +62,8 @@ def product_window_flow(
 
 def dead_letter_flow(rejects: Sequence[DataFrame], output: Topic) -> Flow:
     """Send each topic's rejects to the dead-letter topic, however late or repeated they are."""
-    return Flow("dead_letters", output.stream_writer(dead_letters(rejects)))
+    letters = dead_letters(rejects)
+    return Flow("dead_letters", lambda progress: output.stream_writer(letters, progress.identity))
 
 
 def _check_span(since: datetime, until: datetime) -> None:
@@ -76,7 +78,12 @@ def _check_span(since: datetime, until: datetime) -> None:
 
 @dataclass(frozen=True)
 class Marketplace:
-    """The application's inputs and outputs, and which messages it counts."""
+    """The application's inputs and outputs, and which messages it counts.
+
+    With ``parse_once``, two further flows land each topic's validated messages beside the saved
+    progress, and the four flows read the columns that they need from there. Without it, each flow
+    reads and parses its topics itself, which takes no storage and is one micro-batch quicker.
+    """
 
     orders: Topic
     payments: Topic
@@ -85,21 +92,46 @@ class Marketplace:
     product_metrics: KeyedTable
     policy: ArrivalPolicy = ArrivalPolicy()
     schema_versions: Sequence[int] = (SCHEMA_VERSION,)
+    parse_once: bool = True
 
     def flows(self, spark: SparkSession) -> list[Flow]:
         """The four flows, each reading its topics from the first message."""
-        orders = validate_events(self.orders.stream(spark), ORDER, self.schema_versions)
-        payments = validate_events(self.payments.stream(spark), PAYMENT, self.schema_versions)
-        return [
-            order_minute_flow(orders.accepted, self.minute_metrics, self.policy),
-            payment_minute_flow(payments.accepted, self.minute_metrics, self.policy),
-            product_window_flow(orders.accepted, self.product_metrics, self.policy),
-            dead_letter_flow([orders.rejects, payments.rejects], self.dead_letters),
-        ]
+        return self._flows(self._validated(spark))
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> RunningFlows:
-        """Start all four flows, or resume them from their saved progress."""
-        return start_flows(spark, self.flows(spark), settings)
+        """Start all flows, or resume them from their saved progress."""
+        landing_dir = f"{settings.progress_dir}/landed"
+        stages = self._by_landing(spark, landing_dir) if self.parse_once else [self.flows(spark)]
+        return start_stages(spark, stages, settings)
+
+    def _validated(self, spark: SparkSession) -> dict[EventKind, Validated]:
+        return {
+            kind: validate_events(topic.stream(spark), kind, self.schema_versions)
+            for kind, topic in ((ORDER, self.orders), (PAYMENT, self.payments))
+        }
+
+    def _by_landing(self, spark: SparkSession, folder: str) -> Iterator[list[Flow]]:
+        """The second stage is built late, since its input only exists once the first has started."""
+        topics = self._validated(spark)
+        yield [
+            Flow(f"landed_{kind.name}s", append_writer(topic.compact, f"{folder}/{kind.name}s"))
+            for kind, topic in topics.items()
+        ]
+        for kind, topic in topics.items():
+            reader = spark.readStream.schema(topic.compact.schema).option("maxFileAge", "36500d")
+            topics[kind] = replace(topic, rows=reader.parquet(f"{folder}/{kind.name}s"))
+        yield self._flows(topics, source="landed")
+
+    def _flows(self, topics: Mapping[EventKind, Validated], source: str = "topics") -> list[Flow]:
+        orders, payments, policy = topics[ORDER], topics[PAYMENT], self.policy
+        flows = [
+            order_minute_flow(orders.accepted, self.minute_metrics, policy),
+            payment_minute_flow(payments.accepted, self.minute_metrics, policy),
+            product_window_flow(orders.accepted, self.product_metrics, policy),
+            dead_letter_flow([orders.rejects, payments.rejects], self.dead_letters),
+        ]
+        layout = f"source={source}, forget_ids={policy.forget_ids}, split_ids={policy.split_ids}"
+        return [replace(flow, state_layout=layout) for flow in flows]
 
     def backfill(self, spark: SparkSession, since: datetime, until: datetime) -> None:
         """Recompute a span of event time in both serving tables, counting late events too.

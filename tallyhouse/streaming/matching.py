@@ -1,8 +1,8 @@
 """Joining the live streams of orders and payments.
 
 Join keys include a slot of time, so that a busy order's events are only ever compared with those
-near them. Hot orders can be spread further by passing the :func:`busy_orders` of past events. That
-skew must stay the same for as long as a flow's saved progress is used.
+near them. Hot orders can be spread further by passing the :func:`busy_orders` of past events. Lanes
+are part of the state's keys, so a flow refuses to resume with others; see :func:`lasting_skews`.
 """
 
 from datetime import timedelta
@@ -24,7 +24,7 @@ from tallyhouse.operators.dedup import usable_events
 from tallyhouse.operators.skew import LANE, Skew, measure_skew
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, ArrivalPolicy, to_real_time
-from tallyhouse.streaming.flows import FOLLOW_WATERMARK, Flow, append_writer
+from tallyhouse.streaming.flows import FOLLOW_WATERMARK, Flow, SavedProgress, append_writer
 
 ORDER_PAYMENT_PAIRS = TableSpec(
     "order_payment_pairs",
@@ -42,6 +42,9 @@ UNPAID_NOTICES = TableSpec(
     {"event_id": "string", "order_id": "string", "amount": "double", "deadline": "timestamp"},
 )
 
+PAIRING_FLOW = "order_payment_pairs"
+UNPAID_FLOW = "unpaid_orders"
+
 PAIRING_TIME = 10 * MINUTE
 PAYMENT_DEADLINE = 30 * MINUTE
 
@@ -70,6 +73,16 @@ def busy_orders(events: DataFrame, within: timedelta = PAIRING_TIME) -> Skew:
     return measure_skew(events.where(has_text("order_id")), _ORDER, slot, _BUSY_SLOT_EVENTS)
 
 
+def lasting_skews(progress: SavedProgress, *events: DataFrame) -> list[Skew]:
+    """The :func:`busy_orders` of each table as they were when a flow first ran."""
+    layout = progress.state_layout(lambda: _layout(*map(busy_orders, events)))
+    return [Skew.from_text(line) for line in layout.splitlines()]
+
+
+def _layout(*skews: Skew) -> str:
+    return "\n".join(skew.to_text() for skew in skews)
+
+
 def pairing_flow(
     order_journal: DataFrame,
     payment_journal: DataFrame,
@@ -111,7 +124,7 @@ def pairing_flow(
         .withColumn("delay_seconds", seconds_between("ordered_at", "paid_at"))
     )
     writer = append_writer(pairs.select(*ORDER_PAYMENT_PAIRS.columns), path)
-    return Flow("order_payment_pairs", writer, SORTED_BATCHES | _IN_UTC)
+    return Flow(PAIRING_FLOW, writer, SORTED_BATCHES | _IN_UTC, _layout(order_skew, payment_skew))
 
 
 def unpaid_order_flow(
@@ -157,4 +170,4 @@ def unpaid_order_flow(
     unpaid = checked.where(~is_paid.eqNullSafe(True))
     notices = to_real_time(unpaid.withColumn("deadline", F.timestamp_micros(deadline)), "deadline")
     writer = append_writer(notices.select(*UNPAID_NOTICES.columns), path)
-    return Flow("unpaid_orders", writer, SORTED_BATCHES | FOLLOW_WATERMARK)
+    return Flow(UNPAID_FLOW, writer, SORTED_BATCHES | FOLLOW_WATERMARK, _layout(order_skew))

@@ -4,11 +4,21 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.plans import application, live
 from tallyhouse.plans.catalog import JOBS
-from tallyhouse.sources.tables import ORDER_EVENTS, ORDER_MESSAGES
-from tests.support import arrow_table, assert_same_rows, at, message, order, rows_of, write_tables
+from tallyhouse.sources.tables import ORDER_EVENTS, ORDER_MESSAGES, PAYMENT_EVENTS
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    message,
+    order,
+    payment,
+    rows_of,
+    write_tables,
+)
 
 
 def add_file(data_dir, spec, rows):
@@ -47,3 +57,28 @@ def test_a_session_stays_open_from_one_run_to_the_next(spark, tmp_path):
     add_file(data_dir, ORDER_EVENTS, [order("b", at(20)), order("c", at(300))])
     sessions = live.stream_buyer_sessions(spark, data_dir, str(tmp_path))
     assert rows_of(sessions) == [("u1", at(0), at(20), 2, 20.0)]
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "unrelated"), [(1, 60, 0), (30, 0, 40_000)], ids=["heats up", "cools down"]
+)
+def test_joins_resume_rightly_when_an_order_changes_heat(at_scale, tmp_path, first, second, unrelated):
+    def run():
+        with ThreadPoolExecutor() as pool:
+            jobs = live.stream_order_payment_join, live.stream_unpaid_orders
+            return list(pool.map(lambda job: job(at_scale, data_dir, str(tmp_path)), jobs))
+
+    at_scale.conf.set("spark.sql.shuffle.partitions", "2")
+    events = [order(f"e{n}") for n in range(first + second)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        order_events=[*events[:first], order("never paid", order_id="o2")],
+        payment_events=[payment("early", at(1))],
+    )
+    run()
+    others = [order(None, order_id=f"other {n}") for n in range(unrelated)]
+    add_file(data_dir, ORDER_EVENTS, [*events[first:], *others, order("z", at(300), order_id="o3")])
+    add_file(data_dir, PAYMENT_EVENTS, [payment("late", at(2)), payment("z", at(300), order_id="o4")])
+    pairs, notices = run()
+    assert pairs.count() == pairs.distinct().count() == 2 * len(events)
+    assert rows_of(notices.select("event_id")) == [("never paid",)]
