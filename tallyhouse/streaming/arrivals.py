@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ALLOWED_LATENESS
-from tallyhouse.functions.times import interval_text, shift_time
-from tallyhouse.operators.dedup import first_copies
+from tallyhouse.functions.times import HOUR, interval_text, shift_time
 from tallyhouse.sources.files import SharedPath, stream_folder
 
 # Spark's watermark starts at the epoch, so it would drop events from reset clocks as late before
@@ -19,6 +18,8 @@ CLOCK_SHIFT = timedelta(days=730_485)
 
 _END_OF_TIME_MICROS = 2**62
 _LANES_PER_ID = 4096
+# The clocks of two machines that run a flow one after the other must differ by less than this.
+_CLOCK_TOLERANCE = HOUR
 
 # Flows that deduplicate here need this. Spark's pre-flight check refuses every sort on a
 # stream, even one within the tasks of a micro-batch, which the engine runs correctly.
@@ -66,21 +67,31 @@ class ArrivalPolicy:
 
         In the result ``time`` carries the watermark and is shifted; see :func:`to_real_time`.
         """
-        end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS))
         clocked = events.withColumn(time, shift_time(time, CLOCK_SHIFT))
         if self.end:
-            marker = self.end.stream(events.sparkSession).select(end_of_time.alias(time))
+            marker = self.end.stream(events.sparkSession).select(end_of_time().alias(time))
             clocked = clocked.unionByName(marker, allowMissingColumns=True)
         watched = clocked.withWatermark(time, interval_text(self.lateness))
-        arrivals = watched.where(F.col(time) < end_of_time)
+        arrivals = watched.where(F.col(time) < end_of_time())
         if self.split_ids:
             arrivals = _first_per_lane(arrivals, order)
         return _first_per_key(arrivals, ["event_id"], order, self.forget_ids)
 
 
+def end_of_time() -> Column:
+    """An instant that no clock reaches."""
+    return F.timestamp_micros(F.lit(_END_OF_TIME_MICROS))
+
+
 def first_arrivals(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Keep the first of each ``event_id`` by ``order``, however late it is."""
-    return first_copies(events, ["event_id"], order).dropDuplicates(["event_id"])
+    """Keep the first of each ``event_id`` by ``order``, however late it is.
+
+    The added ``seen_at`` is the time of the micro-batch. It carries a watermark, which lets
+    short-lived state expire and is never ahead of any row.
+    """
+    seen = events.withColumn("seen_at", F.current_timestamp())
+    watched = seen.withWatermark("seen_at", interval_text(_CLOCK_TOLERANCE))
+    return _first_per_key(_first_per_lane(watched, order), ["event_id"], order, forget=False)
 
 
 def to_real_time(rows: DataFrame, *columns: str) -> DataFrame:

@@ -7,16 +7,17 @@ in progress survive a restart.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import shift_time, time_literal
+from tallyhouse.functions.times import MINUTE, micros, micros_of, shift_time
 from tallyhouse.operators.alerts import LAG_ALERT, Alert, firing_periods
 from tallyhouse.operators.offsets import LAG_SERIES, lag_readings, newest_readings
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
-from tallyhouse.streaming.flows import Flow
+from tallyhouse.streaming.flows import Flow, batch_writer
 from tallyhouse.workspace import cached
 
 LAG_READINGS = TableSpec(
@@ -30,11 +31,13 @@ LAG_READINGS = TableSpec(
         "lag": "bigint",
     },
     key=("tick", *LAG_SERIES),
+    dated_by="tick",
 )
 GROUP_LAG = TableSpec(
     "group_lag",
     {"tick": "timestamp", "consumer_group": "string", "total_lag": "bigint"},
     key=("tick", "consumer_group"),
+    dated_by="tick",
 )
 LAG_CURSORS = TableSpec(
     "lag_cursors", {"consumer_group": "string", "open_from": "timestamp"}, key=("consumer_group",)
@@ -46,72 +49,98 @@ LAG_NOTICES = TableSpec(
         "pending_at": "timestamp",
         "notice": "string",
         "notified_at": "timestamp",
+        "withdrawn": "boolean",
     },
     key=("consumer_group", "pending_at", "notice"),
+    dated_by="pending_at",
 )
 
 
 class LagWatch:
-    """Writes to ``notices``, where nothing is ever changed or withdrawn.
+    """Writes a notice once its group has a tick that is later by more than ``settle``.
 
-    A snapshot that comes after later ticks were judged can thus add notices, but not correct any.
-    A group's cursor is the earliest start of a breach that may still owe a notice.
+    A snapshot that takes even longer corrects the notices that it bears on: their time changes, or
+    they are marked as withdrawn. A group's cursor is the earliest start of a breach that may still
+    owe a notice.
     """
 
     def __init__(
-        self, open_table: Callable[[TableSpec], KeyedTable], alert: Alert = LAG_ALERT
+        self,
+        open_table: Callable[[TableSpec], KeyedTable],
+        alert: Alert = LAG_ALERT,
+        settle: timedelta = MINUTE,
     ) -> None:
-        self.notices = open_table(LAG_NOTICES)
+        self._notices = open_table(LAG_NOTICES)
         self._readings = open_table(LAG_READINGS)
         self._group_lag = open_table(GROUP_LAG)
         self._cursors = open_table(LAG_CURSORS)
         self._alert = alert
+        self._settle = settle
+
+    def notices(self) -> DataFrame:
+        """The notices that stand."""
+        return self._notices.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def flow(self, snapshots: DataFrame) -> Flow:
-        """A group's newest tick may still be filling, so it yields no notice until the next."""
-        return Flow("lag_notices", snapshots.writeStream.foreachBatch(self._absorb))
+        return Flow("lag_notices", batch_writer(snapshots, self._absorb))
 
     def finish(self) -> None:
-        """After the input has ended, write the notices that wait on each group's newest tick."""
-        self._notify(self._periods(self._cursors.read()), F.col("notified_at") <= F.col("newest"))
+        """After the input has ended, write the notices that were waiting for it to settle."""
+        cursors = self._cursors.read()
+        if (since := micros_of(cursors, F.min("open_from"))) is not None:
+            with cached(self._periods(cursors, since)) as periods:
+                self._notify(periods, since, F.col("notified_at") <= F.col("newest"))
 
-    def _absorb(self, snapshots: DataFrame, _: int) -> None:
+    def _absorb(self, snapshots: DataFrame) -> None:
         with cached(lag_readings(snapshots)) as fresh:
-            self._store(fresh)
-            self._advance(fresh)
+            if (earliest := micros_of(fresh, F.min("tick"))) is not None:
+                self._store(fresh, earliest)
+                with cached(self._rewound(fresh)) as cursors:
+                    self._advance(cursors)
 
-    def _store(self, fresh: DataFrame) -> None:
+    def _store(self, fresh: DataFrame, earliest: int) -> None:
         group_tick = list(GROUP_LAG.key)
-        recent = self._readings.read().where(F.col("tick") >= time_literal(fresh, F.min("tick")))
-        merged = newest_readings(fresh.unionByName(recent.join(fresh, group_tick, "left_semi")))
+        touched = self._readings.read_since(earliest).join(fresh, group_tick, "left_semi")
+        merged = newest_readings(fresh.unionByName(touched))
         self._readings.upsert(merged)
         self._group_lag.upsert(merged.groupBy(group_tick).agg(F.sum("lag").alias("total_lag")))
 
-    def _advance(self, fresh: DataFrame) -> None:
-        """Write the notices that new readings make due, and only then move the cursors."""
-        hold, step, newest = self._alert.hold, self._alert.step, F.col("newest")
-        cursors = (
+    def _rewound(self, fresh: DataFrame) -> DataFrame:
+        """The groups' cursors, set back to the start of any breach that new readings may change.
+
+        Earlier notices are looked at only for readings that are older than what had settled.
+        """
+        reach = (
             fresh.groupBy("consumer_group")
-            .agg(shift_time(F.min("tick"), -hold).alias("changed_from"))
+            .agg(shift_time(F.min("tick"), -self._alert.hold).alias("changed_from"))
             .join(self._cursors.read(), "consumer_group", "left")
-            .select("consumer_group", F.least("open_from", "changed_from").alias("open_from"))
         )
-        with cached(self._periods(cursors)) as periods:
-            self._notify(periods, F.col("notified_at") < newest)
-            unresolved = F.when(shift_time("last_tick", step) >= newest, F.col("pending_at"))
-            open_from = F.min(F.least(unresolved, shift_time(newest, -hold))).alias("open_from")
+        starts = reach.select("consumer_group", F.least("open_from", "changed_from").alias("start"))
+        behind = reach.where(F.col("changed_from") < F.col("open_from"))
+        if not behind.isEmpty():
+            earlier = self._notices.read().join(behind, "consumer_group")
+            reopened = earlier.where(F.col("notified_at") >= F.col("changed_from"))
+            starts = starts.union(reopened.select("consumer_group", "pending_at"))
+        return starts.groupBy("consumer_group").agg(F.min("start").alias("open_from"))
+
+    def _advance(self, cursors: DataFrame) -> None:
+        """Write the notices that have become due, and only then move the cursors."""
+        hold, step = self._alert.hold, self._alert.step
+        since, settled = micros_of(cursors, F.min("open_from")), shift_time("newest", -self._settle)
+        with cached(self._periods(cursors, since)) as periods:
+            self._notify(periods, since, F.col("notified_at") < settled)
+            unresolved = F.when(shift_time("last_tick", step) >= settled, F.col("pending_at"))
+            open_from = F.min(F.least(unresolved, shift_time(settled, -hold))).alias("open_from")
             self._cursors.upsert(periods.groupBy("consumer_group").agg(open_from))
 
-    def _periods(self, cursors: DataFrame) -> DataFrame:
+    def _periods(self, cursors: DataFrame, since: int) -> DataFrame:
         """Each group's ``newest`` tick, with its firing periods from its cursor on, if any.
 
         The tick before the cursor shows whether a breach really starts there.
         """
         step, group = self._alert.step, ["consumer_group", "open_from"]
-        since = time_literal(cursors, F.min("open_from"))
         lag = (
-            self._group_lag.read()
-            .where(F.col("tick") >= shift_time(since, -step))
+            self._group_lag.read_since(since - micros(step))
             .join(cursors, "consumer_group")
             .where(F.col("tick") >= shift_time("open_from", -step))
         )
@@ -119,10 +148,21 @@ class LagWatch:
         whole = periods.where(F.col("pending_at") >= F.col("open_from"))
         return lag.groupBy(group).agg(F.max("tick").alias("newest")).join(whole, group, "left")
 
-    def _notify(self, periods: DataFrame, is_due: Column) -> None:
+    def _notify(self, periods: DataFrame, since: int, is_due: Column) -> None:
+        """Make the standing notices from each cursor on equal to the due ones, by key."""
         times = {"firing": F.col("fired_at"), "resolved": shift_time("last_tick", self._alert.step)}
-        notices = periods.withColumns(times).unpivot(
-            ["consumer_group", "pending_at", "newest"], list(times), "notice", "notified_at"
+        key = list(LAG_NOTICES.key)
+        due = (
+            periods.withColumns(times)
+            .unpivot(["consumer_group", "pending_at", "newest"], list(times), "notice", "notified_at")
+            .where(is_due)
+            .select(*key, F.col("notified_at").alias("due_at"))
+        )
+        standing = (
+            self._notices.read_since(since)
+            .join(periods.select("consumer_group", "open_from").distinct(), "consumer_group")
+            .where(~F.col("withdrawn") & (F.col("pending_at") >= F.col("open_from")))
         )
-        written = self.notices.read()
-        self.notices.upsert(notices.where(is_due).join(written, list(LAG_NOTICES.key), "left_anti"))
+        changed = due.join(standing, key, "full").where(~F.equal_null("due_at", "notified_at"))
+        values = {"notified_at": F.coalesce("due_at", "notified_at"), "withdrawn": F.isnull("due_at")}
+        self._notices.upsert(changed.withColumns(values))

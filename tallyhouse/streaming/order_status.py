@@ -2,7 +2,7 @@
 
 Payments may arrive in any order and none is dropped as late. The stream keeps a fixed-size summary
 per order, which settles the streak except when an order fails again after a success. For those
-orders only, the streak is counted from a side table of failed attempts.
+orders only, the streak is counted from their buckets of a side table of failed attempts.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.events import JOURNAL_ORDER
 from tallyhouse.functions.predicates import has_text, succeeded
+from tallyhouse.functions.times import instant, micros_of
 from tallyhouse.operators.dedup import usable_events
 from tallyhouse.operators.payments import EVENT_ORDER
-from tallyhouse.operators.skew import skew_join
+from tallyhouse.operators.skew import fits_broadcast, skew_join
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
-from tallyhouse.streaming.arrivals import SORTED_BATCHES, first_arrivals
-from tallyhouse.streaming.flows import Flow
+from tallyhouse.streaming.arrivals import SORTED_BATCHES, end_of_time, first_arrivals
+from tallyhouse.streaming.flows import Flow, batch_writer
 from tallyhouse.workspace import cached
 
 ORDER_STATUS = TableSpec(
@@ -34,8 +35,9 @@ ORDER_STATUS = TableSpec(
 )
 FAILED_ATTEMPTS = TableSpec(
     "failed_attempts",
-    {"event_time": "timestamp", "record_id": "bigint", "order_id": "string"},
-    key=EVENT_ORDER,
+    {"order_id": "string", "event_time": "timestamp", "record_id": "bigint", "status": "string"},
+    key=("order_id", *EVENT_ORDER),
+    bucketed_by="order_id",
 )
 
 
@@ -44,11 +46,14 @@ def order_status_flow(journal: DataFrame, status: KeyedTable, failures: KeyedTab
     payments = first_arrivals(usable_events(journal), JOURNAL_ORDER).where(has_text("order_id"))
     position = F.struct(*EVENT_ORDER)
     # Every payment counts in its order's group, where `failure` is null. A failed one also forms
-    # a group of its own, which is how it reaches the side table.
+    # a group of its own, which is how it reaches the side table; the state of that group expires.
     counted_in = F.when(succeeded(), F.array(F.lit(None))).otherwise(F.array(F.lit(None), position))
+    expiry = F.when(F.isnull("failure"), end_of_time()).otherwise(F.col("seen_at"))
     changes = (
         payments.withColumn("failure", F.explode(counted_in))
-        .groupBy("order_id", "failure")
+        .withColumn("seen_at", expiry)
+        .withMetadata("seen_at", payments.schema["seen_at"].metadata)
+        .groupBy("order_id", "failure", "seen_at")
         .agg(
             F.count("*").alias("attempts"),
             F.max(F.struct(*EVENT_ORDER, "status", "payment_id")).alias("last"),
@@ -56,28 +61,27 @@ def order_status_flow(journal: DataFrame, status: KeyedTable, failures: KeyedTab
         )
     )
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame) -> None:
         flat = batch.select("order_id", "failure", "attempts", "last_success", "last.*")
         with cached(flat) as groups:
-            failures.upsert(groups.where(F.isnotnull("failure")).select("failure.*", "order_id"))
+            failures.upsert(groups.where(F.isnotnull("failure")))
             status.upsert(_with_streaks(groups.where(F.isnull("failure")), failures))
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return Flow("order_status", writer, SORTED_BATCHES)
+    return Flow("order_status", batch_writer(changes, apply), SORTED_BATCHES)
 
 
 def _with_streaks(orders: DataFrame, failures: KeyedTable) -> DataFrame:
     streak = F.when(succeeded(), 0).otherwise(F.col("attempts"))
     relapsed = orders.where(~succeeded()).select("order_id", "last_success").dropna()
-    since = relapsed.agg(F.unix_micros(F.min("last_success.event_time"))).first()[0]
+    since = micros_of(relapsed, F.min("last_success.event_time"))
     if since is not None:
-        recent = failures.read().where(F.col("event_time") >= F.timestamp_micros(F.lit(since)))
-        counted = (
-            skew_join(recent, relapsed, ["order_id"], ["record_id"])
-            .where(F.struct(*EVENT_ORDER) > F.col("last_success"))
-            .groupBy("order_id")
-            .count()
-        )
+        recent = failures.read_buckets(relapsed).where(F.col("event_time") >= instant(since))
+        if fits_broadcast(relapsed):
+            own = recent.join(F.broadcast(relapsed), "order_id")
+        else:
+            own = skew_join(recent, relapsed, ["order_id"], ["record_id"])
+        later = own.where(F.struct(*EVENT_ORDER) > F.col("last_success"))
+        counted = later.groupBy("order_id").count()
         orders = orders.join(counted, "order_id", "left")
         streak = F.coalesce("count", streak)
     return orders.withColumns({"updated_at": F.col("event_time"), "failure_streak": streak})
