@@ -59,13 +59,13 @@ def stream(args: argparse.Namespace) -> None:
     """Run the streaming application, resuming from its saved progress."""
     spark = build_session(args.master)
     settings = args.config.stream.settings(args.until_caught_up)
-    progress, reports = ProgressLog(), args.config.serving.open(spark, FLOW_PROGRESS)
-    with args.config.marketplace(spark).start(spark, settings) as running:
-        has_ended = False
-        while not has_ended:
-            has_ended = running.wait(_REPORT_EVERY)
-            progress.collect(running)
-            progress.flush(spark, reports)
+    reports = args.config.serving.open(spark, FLOW_PROGRESS)
+    with (
+        ProgressLog(spark, settings, reports) as progress,
+        args.config.marketplace(spark).start(spark, settings) as running,
+    ):
+        while not running.wait(_REPORT_EVERY):
+            progress.flush()
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -82,6 +82,7 @@ def redrive(args: argparse.Namespace) -> None:
         topics.schema_versions,
         args.config.event_topics(spark),
         topics.open(spark, topics.quarantine),
+        args.config.serving.open(spark, dead_letters.REDRIVEN),
     )
     print(json.dumps({"recovered": recovered.count()}))
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT, EventKind
-from tallyhouse.functions.times import DAY, HOUR, floor_time
-from tallyhouse.operators.parsing import validate_events
+from tallyhouse.functions.times import HOUR, SECOND, floor_time
+from tallyhouse.operators.audits import late_events
+from tallyhouse.operators.parsing import union_kinds, validate_events
 from tallyhouse.plans.inputs import TOPIC_TABLES, recorded_topic, validated_stream
 from tallyhouse.plans.outputs import Outputs
 from tallyhouse.sources.keyed import KeyedTable
@@ -61,7 +62,7 @@ def stream_resume(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT
     orders, payments = (_replay(spark, data_dir, k, after_stop, outputs) for k in (ORDER, PAYMENT))
     # The idle batch that ends the first run is what puts its lateness limit into force.
     settings = replace(outputs.settings(*TOPIC_TABLES.values()), idle_batches=True)
-    policy = outputs.policy(*TOPIC_TABLES.values())
+    policy = outputs.policy()
     flows = [
         marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table, policy),
         marketplace.payment_minute_flow(_valid_events(spark, payments, PAYMENT), table, policy),
@@ -78,7 +79,7 @@ def stream_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, data_dir, "crash")
     table = outputs.keyed_table(PRODUCT_WINDOW_METRICS)
     orders = validated_stream(spark, data_dir, ORDER).accepted
-    policy = outputs.policy(ORDER_MESSAGES)
+    policy = outputs.policy()
 
     def run(target: KeyedTable, progress: Outputs) -> None:
         progress.drain([marketplace.product_window_flow(orders, target, policy)], ORDER_MESSAGES)
@@ -101,36 +102,37 @@ def stream_late_data(
     outputs = Outputs(spark, data_dir, "late-data")
     table = outputs.keyed_table(MINUTE_METRICS)
     orders = _replay(spark, data_dir, ORDER, _arrival_block(delivery), outputs)
-    policy = outputs.policy(ORDER_MESSAGES)
+    policy = outputs.policy()
     flow = marketplace.order_minute_flow(_valid_events(spark, orders, ORDER), table, policy)
-    progress = ProgressLog()
-    play(spark, [orders], [flow], outputs.settings(ORDER_MESSAGES), progress)
-    progress.flush(spark, outputs.keyed_table(FLOW_PROGRESS))
-    _log.warning("%d order events were dropped as late", progress.late_rows)
+    play(spark, [orders], [flow], outputs.settings(ORDER_MESSAGES))
+    # Spark's own count comes from task metrics, which are too high after a task is run again.
+    recorded = validate_events(recorded_topic(spark, data_dir, ORDER).read(spark), ORDER)
+    dropped = late_events(union_kinds({ORDER: recorded.verdicts}), delivery, policy.lateness)
+    _log.warning("%d order events were dropped as late", dropped.count())
 
     minutes = table.read().groupBy("window_start").pivot("metric_name", ["orders", "revenue"])
     return minutes.max("metric_value").withColumn("orders", F.col("orders").cast("bigint"))
 
 
 def stream_progress_metrics(
-    spark: SparkSession, data_dir: str, delivery: timedelta = DAY
+    spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOUR, every: timedelta = SECOND / 3
 ) -> DataFrame:
-    """Feed all four flows delivery by delivery; list each batch's rate, time, backlog and drops."""
+    """Feed all four flows at a steady pace; list each batch's rate, time, backlog and drops."""
     outputs = Outputs(spark, data_dir, "load")
     block = _arrival_block(delivery)
-    replays = {kind: _replay(spark, data_dir, kind, block, outputs) for kind in TOPIC_TABLES}
-    orders, payments = (TOPIC_TABLES[k].read(spark, data_dir).count() for k in (ORDER, PAYMENT))
-    progress = ProgressLog(
-        offered={
-            "order_minutes": orders,
-            "product_windows": orders,
-            "payment_minutes": payments,
-            "dead_letters": orders + payments,
-        }
-    )
-    topics = {kind: replay.topic for kind, replay in replays.items()}
-    flows = outputs.marketplace(topics, outputs.policy(*TOPIC_TABLES.values())).flows(spark)
-    play(spark, list(replays.values()), flows, outputs.settings(*TOPIC_TABLES.values()), progress)
-    table = outputs.keyed_table(FLOW_PROGRESS)
-    progress.flush(spark, table)
+    orders, payments = (_replay(spark, data_dir, k, block, outputs) for k in (ORDER, PAYMENT))
+    sources = {
+        "order_minutes": [orders],
+        "product_windows": [orders],
+        "payment_minutes": [payments],
+        "dead_letters": [orders, payments],
+    }
+
+    def delivered(flow: str, instant: datetime) -> int:
+        return sum(replay.delivered_by(instant) for replay in sources[flow])
+
+    flows = outputs.marketplace({ORDER: orders.topic, PAYMENT: payments.topic}).flows(spark)
+    settings, table = outputs.settings(*TOPIC_TABLES.values()), outputs.keyed_table(FLOW_PROGRESS)
+    with ProgressLog(spark, settings, table, delivered):
+        play(spark, [orders, payments], flows, settings, every)
     return table.read()

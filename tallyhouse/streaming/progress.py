@@ -2,16 +2,19 @@
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
+from threading import Condition
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import listener
 
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
-from tallyhouse.streaming.flows import RunningFlows
+from tallyhouse.streaming.flows import StreamSettings
 
 FLOW_PROGRESS = TableSpec(
     "flow_progress",
@@ -34,13 +37,12 @@ FLOW_PROGRESS = TableSpec(
 
 _BATCH_LINE = "%(flow)s batch %(batch_id)d: %(input_rows)d rows in %(batch_seconds).1f s"
 
-_log = logging.getLogger(__name__)
+_SECONDS_FOR_LAST_REPORTS = 60
 
+_log = logging.getLogger(__name__)
 
-def batch_reports(query: StreamingQuery) -> Iterator[dict]:
-    """Spark's reports on the query's recent micro-batches, without those on idle triggers."""
-    reports = (json.loads(progress.json) for progress in query.recentProgress)
-    return (report for report in reports if "addBatch" in report["durationMs"])
+# Tells how many rows had been delivered to a flow's folders by an instant.
+Delivered = Callable[[str, datetime], int]
 
 
 def _state_total(report: dict, figure: str) -> int:
@@ -63,49 +65,84 @@ def broker_backlog(report: dict) -> int | None:
     )
 
 
-class ProgressLog:
-    """Copies micro-batch reports into a table with the columns of ``FLOW_PROGRESS``.
+class ProgressLog(listener.StreamingQueryListener):
+    """Notes every micro-batch of the flows that run with ``settings`` inside a ``with`` block.
 
-    Spark keeps a flow's last 100 reports, so call :meth:`collect` at least that often. Folders do
-    not report a backlog; for them, ``offered`` can give the number of rows each flow has to read.
+    The notes go to a table with the columns of ``FLOW_PROGRESS`` on each :meth:`flush`, and when the
+    block is left, also by a failure. A batch's backlog is what had been delivered and not yet read
+    when it started. Kafka reports that itself; for folders, ``delivered`` has to tell.
     """
 
-    def __init__(self, offered: Mapping[str, int] | None = None) -> None:
-        self.late_rows = 0
-        self._unread = dict(offered or {})
-        self._last_batch: dict[str, int] = {}
-        self._unwritten: list[dict] = []
-
-    def collect(self, running: RunningFlows) -> None:
-        """Take note of the batches that have finished since the last call."""
-        for flow, query in running.queries.items():
-            for report in batch_reports(query):
-                if report["batchId"] > self._last_batch.get(flow, -1):
-                    self._add(flow, report)
-
-    def flush(self, spark: SparkSession, table: KeyedTable) -> None:
-        """Write the noted batches."""
-        if self._unwritten:
-            table.upsert(spark.createDataFrame(pa.Table.from_pylist(self._unwritten)))
-            self._unwritten = []
-
-    def _add(self, flow: str, report: dict) -> None:
-        if flow in self._unread:
-            self._unread[flow] -= report["numInputRows"]
-        row = {
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        table: KeyedTable,
+        delivered: Delivered | None = None,
+    ) -> None:
+        self._session = spark
+        self._suffix = settings.name_suffix
+        self._table = table
+        self._delivered = delivered
+        self._read: Counter[str] = Counter()
+        self._unwritten: dict[tuple[str, int], dict] = {}
+        self._active_runs: set[object] = set()
+        self._changed = Condition()
+
+    def __enter__(self) -> Self:
+        self._session.streams.addListener(self)
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        """Reports arrive in the background, and a query's end comes after all of its own."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._active_runs, _SECONDS_FOR_LAST_REPORTS)
+        self._session.streams.removeListener(self)
+        self.flush()
+
+    def flush(self) -> None:
+        """Write the batches noted so far."""
+        with self._changed:
+            rows, self._unwritten = list(self._unwritten.values()), {}
+        if rows:
+            self._table.upsert(self._session.createDataFrame(pa.Table.from_pylist(rows)))
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        if (event.name or "").endswith(self._suffix):
+            with self._changed:
+                self._active_runs.add(event.runId)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._active_runs.discard(event.runId)
+            self._changed.notify_all()
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        report = json.loads(event.progress.json)
+        if event.progress.runId in self._active_runs and "addBatch" in report["durationMs"]:
+            row = self._row(report["name"].removesuffix(self._suffix), report)
+            _log.info(_BATCH_LINE, row)
+            with self._changed:
+                self._read[row["flow"]] += row["input_rows"]
+                self._unwritten[row["flow"], row["batch_id"]] = row
+
+    def _row(self, flow: str, report: dict) -> dict:
+        started_at, taken = datetime.fromisoformat(report["timestamp"]), report["numInputRows"]
+        if self._delivered:
+            # A delivery can land between a batch's start and its look at the folder.
+            backlog = max(self._delivered(flow, started_at) - self._read[flow], taken)
+        else:
+            backlog = None if (left := broker_backlog(report)) is None else taken + left
+        return {
             "flow": flow,
             "batch_id": report["batchId"],
-            "started_at": datetime.fromisoformat(report["timestamp"]),
-            "input_rows": report["numInputRows"],
+            "started_at": started_at,
+            "input_rows": taken,
             "input_rows_per_second": float(report.get("inputRowsPerSecond", 0)),
             "processed_rows_per_second": float(report.get("processedRowsPerSecond", 0)),
             "batch_seconds": report["durationMs"]["triggerExecution"] / 1000,
-            "backlog_rows": self._unread.get(flow, broker_backlog(report)),
+            "backlog_rows": backlog,
             "late_rows": _state_total(report, "numRowsDroppedByWatermark"),
             "state_rows": _state_total(report, "numRowsTotal"),
             "state_bytes": _state_total(report, "memoryUsedBytes"),
         }
-        _log.info(_BATCH_LINE, row)
-        self.late_rows += row["late_rows"]
-        self._last_batch[flow] = row["batch_id"]
-        self._unwritten.append(row)

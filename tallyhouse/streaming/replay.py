@@ -1,17 +1,15 @@
-"""Playing recorded traffic back to live flows, to rehearse restarts and the lateness policy."""
+"""Playing recorded traffic back to live flows, to rehearse restarts, lateness and load."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming.flows import Flow, StreamSettings, start_flows
-from tallyhouse.streaming.progress import ProgressLog
-
-_DELIVERIES_PER_COLLECTION = 20
 
 
 class Replay:
@@ -21,20 +19,22 @@ class Replay:
         self.topic = FolderTopic(name, f"{folder}/{name}/delivered")
         self._spark = messages.sparkSession
         self._waiting = f"{folder}/{name}/waiting"
+        self._arrivals: list[tuple[datetime, int]] = []
         numbered = messages.withColumn("delivery", delivery.cast("bigint"))
         numbered.write.partitionBy("delivery").parquet(self._waiting)
         SharedPath(self._spark, self.topic.path).make_folder()
-        self.deliveries = {
-            int(child.removeprefix("delivery="))
-            for child in SharedPath(self._spark, self._waiting).children()
-            if child.startswith("delivery=")
-        }
+        self.deliveries: dict[int, int] = dict(numbered.groupBy("delivery").count().collect())
 
     def deliver(self, number: int) -> None:
         """Let one delivery appear in the topic. Its files move together, by one folder rename."""
         if number in self.deliveries:
             waiting = SharedPath(self._spark, f"{self._waiting}/delivery={number}")
             waiting.move_to(f"{self.topic.path}/{number}")
+            self._arrivals.append((datetime.now(UTC), self.deliveries[number]))
+
+    def delivered_by(self, instant: datetime) -> int:
+        """How many messages had reached the topic by then."""
+        return sum(count for arrival, count in self._arrivals if arrival <= instant)
 
 
 def play(
@@ -42,17 +42,22 @@ def play(
     replays: Sequence[Replay],
     flows: Sequence[Flow],
     settings: StreamSettings,
-    log: ProgressLog,
+    every: timedelta | None = None,
 ) -> None:
-    """Run flows that read the replays' topics, feeding them the deliveries one after another."""
+    """Run flows that read the replays' topics, feeding them the deliveries one after another.
+
+    With ``every``, deliveries come by the clock and each flow keeps up as best it can. Without it,
+    each delivery waits until all flows have worked off the one before.
+    """
     # A batch without data would advance the lateness limit between two deliveries.
     live = replace(settings, trigger_every=timedelta(0), idle_batches=False, count_state_rows=True)
     numbers = sorted(set().union(*(replay.deliveries for replay in replays)))
     with start_flows(spark, flows, live) as running:
-        for count, number in enumerate(numbers, 1):
+        for number in numbers:
             for replay in replays:
                 replay.deliver(number)
-            running.catch_up()
-            if count % _DELIVERIES_PER_COLLECTION == 0:
-                log.collect(running)
-    log.collect(running)
+            if every is None:
+                running.catch_up()
+            else:
+                time.sleep(every.total_seconds())
+        running.catch_up()

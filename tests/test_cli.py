@@ -64,6 +64,8 @@ def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving):
     ]
     progress = Deployment.load(settings).serving.open(spark, FLOW_PROGRESS).read()
     assert dict(rows_of(progress.groupBy("flow").sum("input_rows"))) == {
+        "landed_orders": 3,
+        "landed_payments": 2,
         "order_minutes": 3,
         "product_windows": 3,
         "payment_minutes": 2,

@@ -1,14 +1,17 @@
 """Flows over several micro-batches and restarts, with their state in RocksDB."""
 
 import json
-from datetime import timedelta
+import time
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.events import ORDER, PAYMENT
-from tallyhouse.functions.times import DAY
+from tallyhouse.functions.times import DAY, SECOND
 from tallyhouse.operators.parsing import validate_events
+from tallyhouse.operators.skew import Skew
 from tallyhouse.plans import drills, live_sql, quality
 from tallyhouse.sources.files import read_folder
 from tallyhouse.sources.keyed import ParquetTable
@@ -23,21 +26,32 @@ from tallyhouse.sources.tables import (
     PRODUCT_WINDOW_METRICS,
 )
 from tallyhouse.sources.topics import FolderTopic
-from tallyhouse.streaming import archive, lag_watch, marketplace, matching, order_status, orders
+from tallyhouse.streaming import (
+    archive,
+    arrivals,
+    lag_watch,
+    marketplace,
+    matching,
+    order_status,
+    orders,
+)
 from tallyhouse.streaming.arrivals import ArrivalPolicy, EndOfInput
 from tallyhouse.streaming.flows import (
     Flow,
     FlowFailed,
     StreamSettings,
     append_writer,
+    batch_writer,
     run_flows,
     start_flows,
 )
-from tallyhouse.streaming.progress import ProgressLog, batch_reports, broker_backlog
+from tallyhouse.streaming.progress import FLOW_PROGRESS, ProgressLog, broker_backlog
+from tallyhouse.streaming.replay import Replay, play
 from tests.support import (
     Feed,
     assert_same_rows,
     at,
+    frame,
     message,
     order,
     payment,
@@ -48,6 +62,8 @@ from tests.support import (
     running,
 )
 
+STATUS_TABLES = order_status.ORDER_STATUS, order_status.FAILED_ATTEMPTS
+
 
 class Rig:
     """The folders of one test. Every ``run`` is a restart from the progress saved so far."""
@@ -69,6 +85,9 @@ class Rig:
     def appended(self, spec):
         return read_folder(self._spark, self.path(spec.name), spec.ddl)
 
+    def progress_log(self, delivered=None):
+        return ProgressLog(self._spark, self.settings, self.table(FLOW_PROGRESS), delivered)
+
     def run(self, *flows):
         return run_flows(self._spark, flows, self.settings)
 
@@ -87,6 +106,11 @@ def orders_per_minute(table):
     return dict(rows_of(counts.select("window_start", "metric_value")))
 
 
+def batch_reports(query):
+    reports = (json.loads(progress.json) for progress in query.recentProgress)
+    return [report for report in reports if "addBatch" in report["durationMs"]]
+
+
 def state_rows(running_flows, flow):
     """The rows that each stateful step of a flow holds after its last micro-batch."""
     *_, report = batch_reports(running_flows.queries[flow])
@@ -108,13 +132,13 @@ def test_the_lateness_limit_takes_effect_one_batch_late(spark, rig, forget_ids,
     for events in deliveries:
         feed.deliver(*[message(order(*event)) for event in events])
     policy = ArrivalPolicy(forget_ids=forget_ids, split_ids=split_ids)
-    progress = ProgressLog()
     flow = marketplace.order_minute_flow(valid_events(spark, feed), table, policy)
-    progress.collect(rig.run(flow))
+    with rig.progress_log():
+        rig.run(flow)
 
     last = 3 if forget_ids else 2
     assert orders_per_minute(table) == {at(0): 1, at(5): 1, at(20): 1, at(30): 1, at(40): last}
-    assert progress.late_rows == 3
+    assert sum(row["late_rows"] for row in records(rig.table(FLOW_PROGRESS).read())) == 3
 
 
 @pytest.mark.parametrize("split_ids", [False, True])
@@ -149,6 +173,7 @@ def test_sorting_is_all_that_sparks_check_objects_to(spark, rig, monkeypatch):
         orders.buyer_session_flow(placed, rig.path("sessions")),
         matching.pairing_flow(placed, paid, rig.path("pairs")),
         matching.unpaid_order_flow(placed, paid, rig.path("unpaid")),
+        order_status.order_status_flow(paid, *map(rig.table, STATUS_TABLES)),
     ]
     rig.run(*[Flow(flow.name, flow.writer) for flow in flows])
 
@@ -199,6 +224,62 @@ def test_archive_and_dead_letters_hold_each_message_once_across_restarts(spark,
     ]
 
 
+def test_lost_progress_loses_no_dead_letter_and_stops_a_flow_that_would_lose_rows(spark, rig):
+    feed, letters = rig.feed(MESSAGES), FolderTopic("dead", rig.path("dead"))
+    validated = validate_events(feed.stream(spark), ORDER)
+    dead = marketplace.dead_letter_flow([validated.rejects], letters)
+    archived = archive.archive_flow(validated.accepted, ORDER, rig.path("archive"))
+    # The broken payloads are made up for the test.
+    for text in "abc":
+        feed.deliver(message(text))
+    rig.run(dead, archived)
+
+    feed.deliver(message("d"), message("e"))
+    afresh = StreamSettings(rig.path("new-progress"))
+    at_once = validate_events(FolderTopic("t", rig.path("feed-messages")).stream(spark), ORDER)
+    run_flows(spark, [marketplace.dead_letter_flow([at_once.rejects], letters)], afresh)
+    stored = [json.loads(row["msg_value"]) for row in records(letters.read(spark))]
+    assert sorted(letter["raw_payload"] for letter in stored) == list("abcde")
+    with pytest.raises(ValueError, match="written under other progress"):
+        run_flows(spark, [archived], afresh)
+
+
+def test_a_join_refuses_to_resume_with_other_lanes(spark, rig):
+    journals = [rig.feed(spec).stream(spark) for spec in (ORDER_EVENTS, PAYMENT_EVENTS)]
+    rig.run(matching.pairing_flow(*journals, rig.path("pairs")))
+    other = matching.pairing_flow(*journals, rig.path("pairs"), order_skew=Skew(lanes={0: 2}))
+    with pytest.raises(ValueError, match="laid out differently"):
+        rig.run(other)
+
+
+def test_the_live_application_parses_each_topic_in_one_flow_only(spark, rig, capsys):
+    feeds = [rig.feed(spec) for spec in (ORDER_MESSAGES, PAYMENT_MESSAGES)]
+    topics = [FolderTopic(n, rig.path(n)) for n in ("feed-order_messages", "feed-payment_messages")]
+    letters, minutes = FolderTopic("dead", rig.path("dead")), rig.table(MINUTE_METRICS)
+    job = marketplace.Marketplace(*topics, letters, minutes, rig.table(PRODUCT_WINDOW_METRICS))
+    with job.start(spark, replace(rig.settings, trigger_every=SECOND / 5)) as flows:
+        feeds[0].deliver(message(order()), message(None))
+        feeds[1].deliver(message(payment()))
+        flows.catch_up()
+        parsing = []
+        for name, query in flows.queries.items():
+            query.explain()
+            parsing += [name] * ("from_json(" in capsys.readouterr().out)
+    assert parsing == ["landed_orders", "landed_payments"]
+    assert orders_per_minute(minutes) == {at(0): 1} and letters.read(spark).count() == 1
+
+
+def test_the_order_status_keeps_no_lasting_state_for_a_failure(spark, rig, monkeypatch):
+    monkeypatch.setattr(arrivals, "_CLOCK_TOLERANCE", timedelta(0))
+    feed = rig.feed(PAYMENT_EVENTS)
+    feed.deliver(*[payment(f"e{n}", at(n), status="failed") for n in range(9)])
+    feed.deliver(payment("late success", at(5, 30)))
+    flow = order_status.order_status_flow(feed.stream(spark), *map(rig.table, STATUS_TABLES))
+    summaries, ids, _ = state_rows(rig.run(flow), "order_status")
+    assert (summaries, ids) == (1, 10)
+    assert rows_of(rig.table(STATUS_TABLES[0]).read()) == [("o1", "failed", "m1", at(8), 10, 3)]
+
+
 def test_a_flow_can_follow_the_archive_instead_of_the_topic(spark, rig):
     feed, table, folder = rig.feed(MESSAGES), rig.table(MINUTE_METRICS), rig.path("archive")
     for events in ([order("a"), order("old", at(-1440))], [order("a", at(1)), order("b")]):
@@ -258,7 +339,6 @@ def test_journal_flows_give_the_same_results_over_several_runs(spark, rig, data_
     feeds = {spec: rig.feed(spec) for spec in (ORDER_EVENTS, PAYMENT_EVENTS)}
     parts = {spec: in_parts(spec, data_dir, "record_id") for spec in feeds}
     patient = ArrivalPolicy(lateness=100 * 365 * DAY, end=EndOfInput(rig.path("end")))
-    status_tables = order_status.ORDER_STATUS, order_status.FAILED_ATTEMPTS
     for part in range(3):
         for spec, feed in feeds.items():
             feed.deliver(*parts[spec][part])
@@ -270,7 +350,7 @@ def test_journal_flows_give_the_same_results_over_several_runs(spark, rig, data_
             orders.buyer_session_flow(placed, rig.path("buyer_sessions"), patient),
             matching.pairing_flow(placed, paid, rig.path("order_payment_pairs"), patient),
             matching.unpaid_order_flow(placed, paid, rig.path("unpaid_notices"), patient),
-            order_status.order_status_flow(paid, *map(rig.table, status_tables)),
+            order_status.order_status_flow(paid, *map(rig.table, STATUS_TABLES)),
         )
 
     outputs = {
@@ -290,13 +370,13 @@ def test_lag_alerts_survive_restarts(spark, rig, data_dirs):
         feed.deliver(*part)
         watch = lag_watch.LagWatch(rig.table)
         rig.run(watch.flow(feed.stream(spark)))
-    assert not watch.notices.read().isEmpty()
+    assert not watch.notices().isEmpty()
     watch.finish()
-    assert_same_rows(watch.notices.read(), run_sql(live_sql.LAG_NOTICES, data_dirs["awkward"]))
+    assert_same_rows(watch.notices(), run_sql(live_sql.LAG_NOTICES, data_dirs["awkward"]))
 
 
 def test_the_lag_watch_looks_back_only_as_far_as_an_alert_is_open(spark, rig):
-    feed, watch = rig.feed(OFFSET_SNAPSHOTS), lag_watch.LagWatch(rig.table)
+    feed, watch = rig.feed(OFFSET_SNAPSHOTS), lag_watch.LagWatch(rig.table, settle=timedelta(0))
 
     def cursor_after(ticks, lag):
         feed.deliver(*[(at(seconds=15 * n), "g", "t", 0, lag, 0) for n in ticks])
@@ -304,15 +384,34 @@ def test_the_lag_watch_looks_back_only_as_far_as_an_alert_is_open(spark, rig):
         return dict(rows_of(rig.table(lag_watch.LAG_CURSORS).read()))["g"]
 
     assert cursor_after(range(21), 20_000) == at(0)
-    assert watch.notices.read().isEmpty()
+    assert watch.notices().isEmpty()
     assert cursor_after(range(21, 400), 20_000) == at(0)
     assert cursor_after([800], 0) == at(195)
-    assert rows_of(watch.notices.read()) == [
+    assert rows_of(watch.notices()) == [
         ("g", at(0), "firing", at(5)),
         ("g", at(0), "resolved", at(100)),
     ]
 
 
+@pytest.mark.parametrize("settle", [timedelta(0), timedelta(minutes=1)])
+def test_snapshots_out_of_order_end_in_the_notices_of_a_single_pass(spark, rig, settle):
+    feed, watch = rig.feed(OFFSET_SNAPSHOTS), lag_watch.LagWatch(rig.table, settle=settle)
+
+    def notices_after(ticks):
+        feed.deliver(*[(at(seconds=15 * n), "g", "t", 0, 20_000 * (n < 60), 0) for n in ticks])
+        rig.run(watch.flow(feed.stream(spark)))
+        return [row[1:] for row in rows_of(watch.notices())]
+
+    fired = (at(0), "firing", at(5))
+    if settle:
+        assert notices_after([*range(30), 31]) == [fired]
+        rest = [30, *range(32, 99)]
+    else:
+        assert len(notices_after([*range(30), *range(31, 99)])) == 4
+        rest = [30]
+    assert notices_after(rest) == [fired, (at(0), "resolved", at(15))]
+
+
 @running([drills.stream_progress_metrics], "small", "empty")
 def test_progress_accounts_for_every_message(data_dir, result):
     placed, paid = (len(read_rows(spec, data_dir)) for spec in (ORDER_MESSAGES, PAYMENT_MESSAGES))
@@ -320,11 +419,43 @@ def test_progress_accounts_for_every_message(data_dir, result):
     for flow, unread in {**offered, "dead_letters": placed + paid}.items():
         batches = [row for row in records(result.sort_by("batch_id")) if row["flow"] == flow]
         for batch in batches:
+            assert batch["input_rows"] <= batch["backlog_rows"] <= unread
+            assert batch["batch_seconds"] > 0
             unread -= batch["input_rows"]
-            assert batch["backlog_rows"] == unread and batch["batch_seconds"] > 0
         assert unread == 0
 
 
+def test_the_slowest_flow_shows_the_largest_backlog_of_delivered_rows(spark, rig):
+    messages = frame(spark, MESSAGES, [message(None, log_offset=n) for n in range(12)])
+    replay = Replay(messages, F.col("log_offset"), "t", rig.path("replay"))
+
+    def stall(_):
+        while replay.delivered_by(datetime.now(UTC)) < 12:
+            time.sleep(0.2)
+
+    flows = [
+        Flow(name, batch_writer(replay.topic.stream(spark), lambda rows, act=act: act(rows.count())))
+        for name, act in (("quick", bool), ("slow", stall))
+    ]
+    with rig.progress_log(lambda _, instant: replay.delivered_by(instant)):
+        play(spark, [replay], flows, rig.settings, every=SECOND / 2)
+    batches = rig.table(FLOW_PROGRESS).read().groupBy("flow")
+    largest = dict(rows_of(batches.max("backlog_rows")))
+    assert largest["quick"] < largest["slow"] < 12
+    assert dict(rows_of(batches.sum("backlog_rows"))) == {"quick": 12, "slow": 12}
+
+
+def test_a_failing_flow_leaves_the_progress_of_all_its_finished_batches(spark, rig):
+    feed = rig.feed(MESSAGES)
+    for offset in range(4):
+        feed.deliver(message(None, log_offset=offset))
+    rows = feed.stream(spark).where("assert_true(log_offset < 3) IS NULL")
+    forgetful = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with pytest.raises(FlowFailed), rig.progress_log():
+        rig.run(Flow("doomed", append_writer(rows, rig.path("rows")), forgetful))
+    assert rows_of(rig.table(FLOW_PROGRESS).read().select("batch_id")) == [(0,), (1,), (2,)]
+
+
 def test_the_drops_reported_are_those_that_the_late_audit_lists(spark, data_dirs, caplog):
     drills.stream_late_data(spark, data_dirs["awkward"])
     audit = quality.late_audit(spark, data_dirs["awkward"])
