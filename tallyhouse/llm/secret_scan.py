@@ -123,9 +123,9 @@ def scan_versions(
     )
     paths = materialize(rows.drop("text"), "paths")
     with Scratch() as scratch:
-        unseen = scratch.store(_unseen(paths, ledger.scans(), rules), "unseen")
-        if not unseen.isEmpty():
-            texts = join_by_id(rows.drop("path"), unseen, "inner", on="carrier")
+        due = scratch.store(_due_rules(paths, ledger.scans(), rules), "due")
+        if not due.where(F.size("rules") > 0).isEmpty():
+            texts = _with_rules(rows.drop("path"), due).where(F.size("rules") > 0)
             matches = F.array_compact(F.array(*map(_matches, rules))).alias("matches")
             scanned = scratch.store(texts.select("blob", "rules", matches), "scanned")
             ledger.record(scanned.select("blob", "rules"), _positions(scanned))
@@ -138,17 +138,29 @@ def scan_versions(
     )
 
 
-def _unseen(paths: DataFrame, scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """One ``carrier`` of each blob that some ``rules`` have not seen."""
+def _due_rules(paths: DataFrame, scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """The ``rules`` to apply to each ``carrier``. One carrier of a blob gets those it has not met."""
     seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    return (
+    chosen = (
         paths.groupBy("blob")
         .agg(F.min("carrier").alias("carrier"))
         .join(seen, "blob", "left")
         .select("carrier", missing.alias("rules"))
-        .where(F.size("rules") > 0)
     )
+    carriers = paths.select("carrier").distinct().join(chosen, "carrier", "left")
+    return carriers.withColumn("rules", F.coalesce("rules", F.array()))
+
+
+def _with_rules(texts: DataFrame, due: DataFrame) -> DataFrame:
+    """Add each text's due ``rules``. Only the exceptions are joined, so texts seldom have to move.
+
+    Most texts are due for all rules on a first scan, for none later, and for one after it changes.
+    """
+    commonest = due.groupBy("rules").count().orderBy(F.desc("count")).first()["rules"]
+    usual = F.lit(commonest).cast("array<string>")
+    joined = join_by_id(texts, due.where(F.col("rules") != usual), "left", on="carrier")
+    return joined.withColumn("rules", F.coalesce("rules", usual))
 
 
 def _matches(rule: SecretRule) -> Column:
