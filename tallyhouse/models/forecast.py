@@ -21,25 +21,26 @@ _WEEK = 7
 def _typical_hours(history: DataFrame) -> DataFrame:
     """Each hour's weighted median ``orders`` over all days, and over those ``alike`` in weekday.
 
-    The median ignores short sales. A day weighs by its age and its orders, so one that only holds
-    strays from wrong clocks has no say. ``evidence`` is the weight of all the days.
+    The median ignores short sales. A day's say falls with its age and grows with its busy hours, so
+    one that only holds late strays has little. ``evidence`` is the weight of all the days' orders.
     """
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "orders")))
+    say = F.log1p("orders") * F.col("weight") / F.col("orders")
     sets = F.when(F.col("day") % _WEEK == 0, F.lit([False, True])).otherwise(F.lit([False]))
     grid = (
         history.groupBy("day", "hour")
         .agg(F.sum("orders").alias("orders"), F.sum("weight").alias("weight"))
         .groupBy("day")
-        .agg(by_hour.alias("by_hour"), F.sum("weight").alias("weight"))
+        .agg(by_hour.alias("by_hour"), F.sum("weight").alias("weight"), F.sum(say).alias("say"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
         .withColumn("orders", F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0)))
         .withColumn("alike", F.explode(sets))
     )
     days = Window.partitionBy("alike", "hour")
-    up_to = F.sum("weight").over(days.orderBy("orders"))
+    is_upper_half = 2 * F.sum("say").over(days.orderBy("orders")) >= F.sum("say").over(days)
     return (
-        grid.withColumns({"evidence": F.sum("weight").over(days), "up_to": up_to})
-        .where(2 * F.col("up_to") >= F.col("evidence"))
+        grid.withColumns({"evidence": F.sum("weight").over(days), "upper": is_upper_half})
+        .where("upper")
         .groupBy("alike", "hour")
         .agg(F.min("orders").alias("orders"), F.max("evidence").alias("evidence"))
     )
