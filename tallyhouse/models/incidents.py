@@ -137,14 +137,12 @@ def _blame(incidents: DataFrame, parts: DataFrame, min_score: float) -> DataFram
     )
     push = F.col("source_change") * F.signum("peak_score")
     incident = Window.partitionBy("signal", "started_at")
-    figures = {
-        "source_rank": F.row_number().over(incident.orderBy(push.desc(), "source")),
-        "source_share": F.try_divide(push, F.sum(F.greatest(push, F.lit(0))).over(incident)),
-    }
-    is_unusual = push > min_score * F.col("spread")
+    rank = F.row_number().over(incident.orderBy(push.desc(), "source"))
+    share = F.try_divide(push, F.sum(F.greatest(push, F.lit(0))).over(incident))
     return (
-        changes.withColumns(figures)
-        .where(is_unusual | (F.col("source_rank") == 1))
+        changes.withColumns({"source_share": share, "leads": rank == 1})
+        .where(F.col("leads") | (push > min_score * F.col("spread")))
+        .withColumn("source_rank", rank)
         .select(*incidents.columns, "source_rank", "source", "source_change", "source_share")
     )
 
