@@ -234,24 +234,28 @@ def delivery_delays(events: DataFrame, clock_tolerance: timedelta = MINUTE) -> D
     return counts.join(exact_quantiles(delays, key, "delay", quantiles).drop("value_count"), key)
 
 
-def split_orders(events: DataFrame) -> DataFrame:
-    """The orders whose messages of one ``event_type`` lie in several ``partitions``, which are listed.
+def unsafe_orders(events: DataFrame) -> DataFrame:
+    """The orders whose messages of one ``event_type`` may be read out of turn, with their partitions.
 
-    A broker keeps messages in turn only within a partition. The ``cause`` is "unkeyed messages" if
-    all that have a key lie together, and otherwise "keyed messages apart", as after a topic has
-    gained partitions. Events need a column that tells whether their message was ``keyed``.
+    A broker keeps messages in turn only within a partition, which it picks by their key. The
+    ``finding`` is the first that applies: "keyed apart", as after a topic has gained partitions,
+    "unkeyed apart", or "unkeyed together", which is luck. Events need a column ``keyed``.
     """
     partitions = F.sort_array(F.collect_set("partition_id"))
     keyed = F.when(F.col("keyed"), F.col("partition_id"))
-    cause = F.when(F.min(keyed) < F.max(keyed), "keyed messages apart").otherwise("unkeyed messages")
+    unkeyed = F.count_if(~F.col("keyed"))
+    finding = (
+        F.when(F.min(keyed) < F.max(keyed), "keyed apart")
+        .when(F.array_size(partitions) > 1, "unkeyed apart")
+        .when(unkeyed > 0, "unkeyed together")
+    )
     orders = events.groupBy("event_type", "order_id").agg(
-        partitions.alias("partitions"),
+        F.array_join(partitions.cast("array<string>"), ",").alias("partitions"),
         F.count("*").alias("messages"),
-        F.count_if(~F.col("keyed")).alias("unkeyed"),
-        cause.alias("cause"),
+        unkeyed.alias("unkeyed"),
+        finding.alias("finding"),
     )
-    listed = F.array_join(F.col("partitions").cast("array<string>"), ",")
-    return orders.where(F.array_size("partitions") > 1).withColumn("partitions", listed)
+    return orders.where(F.isnotnull("finding"))
 
 
 def replay_ranges(events: DataFrame, period: timedelta = HOUR) -> DataFrame:

@@ -75,12 +75,12 @@ def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose messages do not all lie in one partition, and why."""
+    """The orders whose messages lie in several partitions, or have no key to keep them in one."""
     events = {
         kind: validate_events(topic.withColumn("keyed", F.isnotnull("msg_key")), kind).accepted
         for kind, topic in inputs.read_topics(spark, data_dir).items()
     }
-    return audits.split_orders(union_kinds(events))
+    return audits.unsafe_orders(union_kinds(events))
 
 
 def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,15 +147,16 @@ SELECT * EXCLUDE (delays), delays[(events * 50 + 99) // 100] AS p50_seconds,
 FROM hours
 """
 
-SPLIT_ORDERS = f"""
+SPLIT_OR_UNKEYED_ORDERS = f"""
 WITH {CHECKED_MESSAGES}
 SELECT event_type, order_id,
     array_to_string(list_sort(list(DISTINCT partition_id)), ',') AS partitions,
     count(*) AS messages, count(*) - count(msg_key) AS unkeyed,
-    if(count(DISTINCT partition_id) FILTER (msg_key IS NOT NULL) > 1,
-        'keyed messages apart', 'unkeyed messages') AS cause
+    CASE WHEN count(DISTINCT partition_id) FILTER (msg_key IS NOT NULL) > 1 THEN 'keyed apart'
+        WHEN count(DISTINCT partition_id) > 1 THEN 'unkeyed apart' ELSE 'unkeyed together'
+    END AS finding
 FROM checked WHERE error_reason IS NULL
-GROUP BY event_type, order_id HAVING count(DISTINCT partition_id) > 1
+GROUP BY event_type, order_id HAVING count(DISTINCT partition_id) > 1 OR unkeyed > 0
 """
 
 OFFSETS_PER_EVENT_HOUR = f"""
