@@ -34,17 +34,25 @@ def tallyhouse(spark, capsys, monkeypatch):
     return run
 
 
-def settings_file(root, topics, serving):
+def settings_file(root, topics, serving, stream=""):
     text = f'[topics]\n{topics}\n[serving]\n{serving}\n[stream]\nprogress_dir = "{{root}}/progress"'
     path = root / "settings.toml"
-    path.write_text(f"{text}\nstate_partitions = 2".format(root=root, name=uuid4().hex))
+    path.write_text(f"{text}\nstate_partitions = 2\n{stream}".format(root=root, name=uuid4().hex))
     return path
 
 
-@pytest.mark.parametrize("serving", [IN_FOLDERS, IN_DERBY], ids=["folders", "database"])
-def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving):
+@pytest.mark.parametrize(
+    ("serving", "stream", "further_reads"),
+    [
+        # Landed files without any reject are skipped by the dead-letter flow.
+        (IN_FOLDERS, "", {"landed_orders": 3, "landed_payments": 2, "dead_letters": 0}),
+        (IN_DERBY, "parse_once = false", {"dead_letters": 5}),
+    ],
+    ids=["folders", "database"],
+)
+def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving, stream, further_reads):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    settings = settings_file(tmp_path, 'folder = "{root}/topics"', serving)
+    settings = settings_file(tmp_path, 'folder = "{root}/topics"', serving, stream)
     config = "--config", settings
     data = write_tables(
         tmp_path / "data",
@@ -64,12 +72,10 @@ def test_publish_stream_and_query(spark, tallyhouse, tmp_path, serving):
     ]
     progress = Deployment.load(settings).serving.open(spark, FLOW_PROGRESS).read()
     assert dict(rows_of(progress.groupBy("flow").sum("input_rows"))) == {
-        "landed_orders": 3,
-        "landed_payments": 2,
         "order_minutes": 3,
         "product_windows": 3,
         "payment_minutes": 2,
-        "dead_letters": 5,
+        **further_reads,
     }
 
 
