@@ -24,6 +24,12 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
 
+    def with_columns(self, kept: np.ndarray) -> Self:
+        """Only the columns that are marked as kept."""
+        cells = kept[self.column]
+        column = (np.cumsum(kept) - 1)[self.column[cells]]
+        return type(self)(self.row[cells], column, self.value[cells], (self.shape[0], kept.sum()))
+
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.column, self.value * per_row[self.row], self.shape[1])
 

@@ -2,7 +2,8 @@
 
 A text's features are its words and their first four to eight bytes, which catch inflected forms
 in any language. Spark counts them over a sample of the labelled texts and keeps those that set
-toxic ones apart. An ordinal regression is fitted on these, and scores every text where it lies.
+toxic ones apart. A first, sparse fit drops those that merely go along with others. The ordinal
+regression is fitted on the rest, and scores every text where it lies.
 """
 
 from collections.abc import Iterator
@@ -21,8 +22,9 @@ from tallyhouse.llm.words import Words, chunks, index_in, prose
 from tallyhouse.workspace import Scratch
 
 _STEM_BYTES = range(4, 9)
-# Pearson's chi-squared statistic from which a feature's link with toxicity is not put down to chance.
-_SIGNIFICANT = 30.0
+# The least chi-squared statistic of a candidate feature, and the least weight of one that stays.
+_SIGNIFICANT = 15.0
+_NEEDED = 0.1
 
 
 @dataclass(frozen=True)
@@ -103,11 +105,15 @@ def fit_toxicity(
         counts, lengths = _gather_counts(sample, ids, features)
 
     row_weights = np.where(is_toxic, totals[1] / is_toxic.sum(), totals[0] / (~is_toxic).sum())
-    marks = counts.times(np.ones(len(features)))
+    row_weights /= row_weights.mean()
+    sparse = OrdinalModel.fit(_design(counts, lengths), is_toxic.astype(int), row_weights)
+    needed = sparse.weights[:-1] >= _NEEDED
+    counts = counts.with_columns(needed)
+    marks = counts.times(sparse.weights[:-1][needed])
     steps = np.quantile(marks[is_toxic], np.arange(1, levels) / levels)
     finer = np.where(is_toxic, (grades - 1) * levels + 1 + np.searchsorted(steps, marks), 0)
-    regression = OrdinalModel.fit(_design(counts, lengths), finer, row_weights / row_weights.mean())
-    return ToxicityModel(features, regression)
+    regression = OrdinalModel.fit(_design(counts, lengths), finer, row_weights)
+    return ToxicityModel(features[needed], regression)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
