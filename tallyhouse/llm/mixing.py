@@ -16,10 +16,6 @@ from tallyhouse.operators.sequences import Sequences
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.workspace import materialize
 
-# The logarithm of random odds has a density of 1/4 at most, so a slice of the ranking holds no
-# more than one in 16,384 of a source's documents on average.
-_SLICES_PER_UNIT = 4096
-
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``source`` and ``size``: its words between ASCII white space."""
@@ -65,6 +61,7 @@ def mix_sources(
         F.when((given > 0) & (given < float("inf")), given).otherwise(1.0).alias("importance"),
     )
     sources = docs.groupBy("key").agg(
+        F.count("*").alias("documents"),
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * F.col("importance")).alias("mass"),
     )
@@ -112,7 +109,8 @@ def _allocate(docs: DataFrame) -> DataFrame:
 def _draw(docs: DataFrame, seed: int) -> DataFrame:
     """Add ``copies``. Each source's ranking is cut where its size comes nearest to the target.
 
-    The ranking is never sorted whole: each slice of it learns the size of those before it.
+    The ranking is never sorted whole: each slice of it learns the size of those before it. Both
+    the slices and the documents in one grow as the square root of a source's documents.
     """
 
     def log_odds(probability: Column) -> Column:
@@ -122,10 +120,9 @@ def _draw(docs: DataFrame, seed: int) -> DataFrame:
     takes_part = F.col("chance") > 0
     rank = log_odds(uniform) - F.when(takes_part, log_odds(F.col("chance"))).otherwise(0)
     stake = F.when(takes_part, F.col("size")).otherwise(0)
-    ranked = materialize(
-        docs.withColumns({"rank": rank, "slice": F.floor(rank * _SLICES_PER_UNIT), "stake": stake}),
-        "ranking",
-    )
+    own_slice = F.floor(rank * F.sqrt("documents"))
+    ranked = docs.withColumns({"rank": rank, "slice": own_slice, "stake": stake})
+    ranked = materialize(ranked, "ranking")
 
     source = Window.partitionBy("key")
     before = F.sum("stake").over(source.orderBy("slice")) - F.col("stake")
