@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet files of the one before."""
+    """Apply the stages to the folder's documents. Each reads the files of the one before."""
     docs = DOCUMENTS.read(spark, sf_dir)
     *filters, (last_name, last_stage) = STAGES
     with Scratch() as scratch:

@@ -42,7 +42,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, matrix: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6) -> Self:
-        """Each tree sees some features, and a weighted draw that favours examples still misjudged."""
+        """Each tree sees some features, and a weighted draw that favours misjudged examples."""
         random = np.random.default_rng(0)
         some = matrix[:, :: max(len(labels) // _EXAMPLES_PER_TREE, 1)]
         edges = np.array([_bin_edges(values) for values in some])

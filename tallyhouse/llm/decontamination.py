@@ -3,7 +3,8 @@
 Texts become templates in which such words are typed placeholders. Windows of a document's template
 are joined by hash to those of the items. Where they line up, the slots must be filled consistently:
 one of the item's values is replaced by the same value throughout, and different names stay
-different. Windows of the plain words are joined as well, since a change of case hides what a name is.
+different. Windows of the plain words are joined as well, since a change of case hides what a name
+is.
 
 A Bloom filter of bounded size keeps nearly all windows of clean documents out of the join.
 """
@@ -60,11 +61,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` of a benchmark item that the document gives away.
 
-    That takes consistent matches of ``window`` words, which together cover ``min_words`` of the item
-    or ``min_share`` of it. A shorter item must match whole, and one of fewer than ``shortest_item``
-    words proves nothing. Case, spacing and punctuation play no part. A row also has the item's
-    ``matched_words``, their ``share`` of it, the document's ``first_word`` that matches, from 0, and
-    whether the item is ``reparameterised``: matched further by its template than by its words.
+    That takes consistent matches of ``window`` words, which together cover ``min_words`` of the
+    item or ``min_share`` of it. A shorter item must match whole, and one of fewer than
+    ``shortest_item`` words proves nothing. Case, spacing and punctuation play no part. A row also
+    has the item's ``matched_words``, their ``share`` of it, the document's ``first_word`` that
+    matches, from 0, and whether the item is ``reparameterised``: matched further by its template
+    than by its words.
 
     Null and blank texts on either side match nothing. Rows that share an id, or a null id, count as
     one. If either table is empty, so is the result.
@@ -149,7 +151,7 @@ def _windows(
 
 
 def _bloom_filter(items: DataFrame, count: int) -> np.ndarray:
-    """The bytes of a filter of the items' windows. It lets more through once it is at its largest."""
+    """The bytes of a filter of the items' windows. At its largest size, it lets more through."""
     bits = min(1 << (_FILTER_BITS_PER_WINDOW * max(count, 1)).bit_length(), _MOST_FILTER_BITS)
     probes = [F.shiftrightunsigned("window", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS]
     filled = (

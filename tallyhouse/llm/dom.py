@@ -28,13 +28,13 @@ KINDS = {
 # Words in tag names, classes, ids and roles that hint at what an element is for.
 CUES = {
     "content": "article blog body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination tags toc",
+    "navigation": "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination tags",
     "header": "banner head header logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
     "aside": "aside complementary popular rail recommended related side sidebar teaser widget",
     "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "tool": "byline form login meta newsletter search share sharing signup social subscribe",
+    "tool": "byline form login meta newsletter search share sharing signup social subscribe toc",
     "comments": "comment comments discussion replies reply respond responses",
 }
 KIND_NUMBERS = {kind: number for number, kind in enumerate(KINDS)}

@@ -113,7 +113,7 @@ def _partition(records: DataFrame, load: int, room: int, depth: int) -> DataFram
 
 
 def _fold(records: pa.Table) -> pa.Table:
-    """Name each record's ``leader``: the smallest id here with its content. Add up their ``copies``.
+    """Name each record's ``leader``, the smallest id here with its content, and sum ``copies``.
 
     Only leaders that are to ``spill`` keep their content.
     """

@@ -25,7 +25,7 @@ _BLOCK_GAP = "\n\n"
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Each row's ``page_id``, ``url`` and the main ``text`` of its whole ``html``, without a shuffle.
+    """Each row's ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by a blank line. Scripts, styles and hidden elements never count.
@@ -68,7 +68,7 @@ def _texts(forest: Forest, kept: Sequence[bool]) -> list[str]:
 
 
 def fit_extractor(labelled: DataFrame, max_nodes: int = 150_000) -> BoostedTrees:
-    """Learn from pages with their ``html`` and their true main ``text``, laid out as it is extracted.
+    """Learn from pages with their ``html`` and true main ``text``, laid out as it is extracted.
 
     The trees are fitted on a sample of about ``max_nodes`` nodes at most, which bounds what is
     gathered in one place. Null columns count as empty. Without pages, the model keeps nothing.
@@ -118,7 +118,7 @@ def training_pages(pages: DataFrame, sample: int = 300, layouts: int = 1200) ->
     drawn = bounded_sample(pages.select("page_id", "html"), sample, F.col("page_id"), pages.count())
     real = drawn.select(F.make_valid_utf8("html").alias("html")).mapInArrow(self_label, schema)
     real = materialize(real.where(F.col("text") != ""), "self-labelled")
-    # The sample is one sorted partition of bounded size, so its rows get the same numbers each time.
+    # The bounded sample is one sorted partition, so its rows get the same numbers each time.
     numbered = real.select("text").coalesce(1).sortWithinPartitions("text")
     numbered = numbered.withColumn("article", F.monotonically_increasing_id())
     seeds = spark.range(layouts).withColumn("article", F.col("id") % max(real.count(), 1))

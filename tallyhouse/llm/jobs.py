@@ -55,7 +55,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame) -> DataFrame:
-    """A mix as large as the corpus, with sources weighted 1, 2, 3 in turn, and three epochs at most.
+    """A mix as large as the corpus, with sources weighted 1, 2, 3 in turn and used thrice at most.
 
     Very short documents give little context to learn from, and are less likely to be drawn.
     """

@@ -59,7 +59,7 @@ class Vocabulary:
         return cls.of({piece: float(np.exp(score)) for piece, score in scores.items()})
 
     def adapted(self, counts: np.ndarray, prior_weight: float) -> Self:
-        """The same pieces, weighted by ``counts`` plus ``prior_weight`` shared by the old weights."""
+        """The same pieces, weighted by ``counts`` plus their old share of ``prior_weight``."""
         shares = counts + prior_weight * np.exp(self.log_probs)
         return type(self)(self.pieces, np.log(shares / shares.sum()))
 
@@ -112,7 +112,7 @@ class Lattice:
         return expected
 
     def _edges(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[_Edges]:
-        """The pieces that end after the first byte of their words, then after the second, and so on."""
+        """The pieces that end at the first byte of their words, then at the second, and so on."""
         is_stop = np.zeros(len(data), bool)
         is_stop[stops] = True
         fronts, source, at, node = starts, *np.zeros((3, 0), np.int64)

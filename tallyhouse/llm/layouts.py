@@ -46,7 +46,8 @@ class _Layout:
             middle = f"<table><tr>{cells}</tr></table>"
         else:
             middle = self._wrapped(self._shuffled(*columns))
-        top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.6, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._advert, self._teasers, self._form, self._comments)
         bottom += self._some(0.85, self._footer) + self._some(0.2, self._notice)
         return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"
@@ -103,7 +104,7 @@ class _Layout:
         return f"<{form}>{text}</{form}>"
 
     def _insert(self) -> str:
-        """Something within the article that is no part of it, and that a reader could tell from it."""
+        """Something within the article that a reader could tell is no part of it."""
         if self._naming == 1 and self._chance(0.6):
             return self._random.choice([self._advert, self._notice])()
         if self._semantic == 1 and self._chance(0.3):
@@ -172,7 +173,8 @@ class _Layout:
         else:
             thread = self._many(1, 6, comment)
             thread = f"<ol>{thread}</ol>" if tag == "li" else thread
-        return self._box("comments", self._title() + thread + self._some(0.3, self._form), "section")
+        inside = self._title() + thread + self._some(0.3, self._form)
+        return self._box("comments", inside, "section")
 
     def _box(self, cue: str, inside: str, tag: str = "") -> str:
         """An element for one part of the page, named as this site names things."""
@@ -183,7 +185,7 @@ class _Layout:
         return f'<{tag} class="{name}">{self._wrapped(inside, 0.12)}</{tag}>'
 
     def _wrapped(self, inside: str, chance: float = 0.35) -> str:
-        """Wrappers for layout only. One around the headline may be named after what it makes room for."""
+        """Wrappers for layout only. One around the headline may have a misleading name."""
         while self._chance(chance):
             misleads = "<h1>" in inside and self._chance(self._naming / 4)
             name = self._random.choice(["with-sidebar", "content", "main"]) if misleads else "row"
@@ -203,7 +205,8 @@ class _Layout:
         return self._words(fewest, most) + self._random.choice([".", ".", ""])
 
     def _text(self, fewest: int, most: int) -> str:
-        return self._random.choice(["<p>%s</p>", "<div>%s</div>", "%s "]) % self._prose(fewest, most)
+        form = self._random.choice(["<p>%s</p>", "<div>%s</div>", "%s "])
+        return form % self._prose(fewest, most)
 
     def _link(self, fewest: int, most: int) -> str:
         return f'<a href="/">{self._words(fewest, most)}</a>'

@@ -65,8 +65,9 @@ class TokenAutomaton:
     def find(self, tokens: np.ndarray, known: np.ndarray, words: Words) -> list[tuple[int, int]]:
         """The leftmost longest matches that do not overlap, as ranges of word positions.
 
-        ``known`` lists the positions of the tokens in the vocabulary. All attempts advance together,
-        state by state, each as a column of its start, its next word and the end of its text.
+        ``known`` lists the positions of the tokens in the vocabulary. All attempts advance
+        together, state by state, each as a column of its start, its next word and the end of its
+        text.
         """
         starts = known[np.isin(tokens[known], self._openings)]
         limits = words.bounds[words.text_of(starts) + 1]
@@ -95,10 +96,10 @@ class TokenAutomaton:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``matches`` and their ``coverage`` of the text's words.
 
-    A match has its template's ``label`` and ``form``, and the ``start`` and exclusive ``end`` of its
-    words, from 0. Matches are sorted by start and end; those of different templates may overlap.
-    Words are runs of ASCII letters and digits and of other than ASCII characters, with A to Z in
-    lower case.
+    A match has its template's ``label`` and ``form``, and the ``start`` and exclusive ``end`` of
+    its words, from 0. Matches are sorted by start and end; those of different templates may
+    overlap. Words are runs of ASCII letters and digits and of other than ASCII characters, with A
+    to Z in lower case.
 
     A null or blank text has no words, no matches and a coverage of 0. Rows with null or repeated
     ids are answered like any other, one result each. No rows give no results.

@@ -90,7 +90,7 @@ def _mark_strays(members: DataFrame, links: DataFrame, crowded: DataFrame) -> Da
 
 
 def _tiles_of_strays(marked: DataFrame) -> DataFrame:
-    """A tile for each block of strays with itself and with every later block. The core's are last."""
+    """A tile for each block of strays with itself and every later one. The core's come last."""
     stray, of_strays, of_core = F.col("stray"), F.col("of_strays"), F.col("of_core")
     counts = marked.groupBy("group").agg(
         F.ceil(F.sum(F.when(stray, F.col("load")).otherwise(0))).alias("of_strays"),

@@ -59,7 +59,8 @@ class LanguageModel:
         with Scratch() as scratch:
             # Row numbers are stored before any use, so a task that runs again cannot change them.
             partial = _partial_scores(texts, common, lattice)
-            partial = scratch.store(partial.withColumn("row", F.monotonically_increasing_id()), "lm")
+            numbered = partial.withColumn("row", F.monotonically_increasing_id())
+            partial = scratch.store(numbered, "partial-scores")
             rare = partial.select("row", F.inline("rare"))
             rest = (
                 skew_join(rare, self.word_counts, ["word"], ["row"])
@@ -141,7 +142,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _partial_scores(texts: DataFrame, common: pa.Table, lattice: Lattice) -> DataFrame:
-    """The lattice's whole ``score``, the baseline's sums over common words, and the ``rare`` ones."""
+    """The lattice's ``score``, the baseline's sums over common words, and the ``rare`` ones."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)

@@ -42,9 +42,9 @@ def mix_sources(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
-    Sources divide ``share`` of all sizes by their ``weight``. A target stops at ``max_epochs`` times
-    the source's size, and the excess goes to the others. Each source's copies miss its target by
-    at most half a document. With sizes of 1, that fixes the number of documents drawn.
+    Sources divide ``share`` of all sizes by their ``weight``. A target stops at ``max_epochs``
+    times the source's size, and the excess goes to the others. Each source's copies miss its target
+    by at most half a document. With sizes of 1, that fixes the number of documents drawn.
 
     ``importance`` makes a document likelier to be drawn, in proportion. Where it is not a positive
     number, it counts as 1. The draw depends on ``seed`` and the ids alone, so reruns agree.

@@ -33,9 +33,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     ``turn``, ``reply_to`` (a turn), ``quote_depth`` (null without a quote), ``role`` and ``text``.
     A line such as "Sam wrote:" goes with the quote that it introduces.
 
-    A null text counts as empty, and a null ``conv_id`` is a conversation of its own. Null turns come
-    last. Repeated rows count once, and different messages with one turn are ordered by a hash of
-    their content. No rows give no results.
+    A null text counts as empty, and a null ``conv_id`` is a conversation of its own. Null turns
+    come last. Repeated rows count once, and different messages with one turn are ordered by a hash
+    of their content. No rows give no results.
     """
     text = F.regexp_replace(text_or_empty(), r"\r\n?", "\n")
     content = F.xxhash64(F.isnull("role"), "role", text_or_empty()).alias("content")
@@ -67,7 +67,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
 
 def _passages(rows: DataFrame) -> DataFrame:
-    """The hash and ``length`` of each line and sentence of a message, at its ``depth`` of quoting."""
+    """The hash and ``length`` of each line and sentence of a message, by ``depth`` of quote."""
 
     def parsed(line: Column) -> Column:
         marks = F.regexp_extract(line, _MARKS, 0)

@@ -72,7 +72,7 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 @dataclass(frozen=True)
 class BlobLedger:
-    """A folder of finished scans. Each appears by one rename, so a failed scan counts for nothing."""
+    """A folder of finished scans. Each appears by one rename, so a failed one never counts."""
 
     spark: SparkSession
     folder: str
@@ -139,7 +139,7 @@ def scan_versions(
 
 
 def _due_rules(paths: DataFrame, scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """The ``rules`` to apply to each ``carrier``. One carrier of a blob gets those it has not met."""
+    """The ``rules`` to apply to each ``carrier``. One for each blob gets those it lacks."""
     seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
     chosen = (

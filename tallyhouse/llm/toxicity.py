@@ -35,11 +35,11 @@ class ToxicityModel:
     regression: OrdinalModel
 
     def score(self, docs: DataFrame, cutoff: float = 0.5) -> DataFrame:
-        """Each row's ``doc_id``, expected ``severity``, median ``grade``, ``p_toxic`` and ``toxic``.
+        """Each row's ``doc_id``, mean ``severity``, median ``grade``, ``p_toxic`` and ``toxic``.
 
         A text is toxic if ``p_toxic``, the probability of a grade above 0, reaches ``cutoff``. Null
-        and blank texts get 0 throughout. Rows with null or repeated ids are answered like any other,
-        one result each. No rows give no results.
+        and blank texts get 0 throughout. Rows with null or repeated ids are answered like any
+        other, one result each. No rows give no results.
         """
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +73,11 @@ def fit_toxicity(
     Where labels only say whether a text is toxic, ``levels`` splits each toxic grade into so many
     of about equal size, by how often the text has the features that mark toxic ones.
 
-    The fit uses at most ``rows_per_class`` clean and as many toxic documents, weighted back to their
-    true shares, and at most ``max_features``. These two bound what is gathered in one place.
+    The fit uses at most ``rows_per_class`` clean and as many toxic documents, weighted back to
+    their true shares, and at most ``max_features``. These two bound what is gathered in one place.
 
-    Null and negative grades, and labels without a document, are ignored. An id counts once, with its
-    highest grade. Unless there are both clean and toxic labels, the model finds nothing toxic.
+    Null and negative grades, and labels without a document, are ignored. An id counts once, with
+    its highest grade. Unless there are both clean and toxic labels, the model finds nothing toxic.
     """
     graded = (
         labels.select("doc_id", F.col("grade").cast("bigint"))

@@ -3,7 +3,7 @@
 import html
 import random
 import re
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -30,8 +30,10 @@ LAYOUTS = {
     "named boxes": f"""<div class="cookie-banner"><p>{OTHER}</p><button>Accept</button></div>
         <div id="topMenu"><ul>{LINKS}</ul></div><div class="wrap has-sidebar">
         <div class="post"><h1>{TITLE}</h1><div class="entry-content">{BODY}
-        <div class="ad-slot">Buy two, pay for three. Offer ends soon.</div><p>{THREE}</p></div></div>
-        <div class="comment-list">{f'<div class="comment"><b>Kim</b><p>{CHATTER}</p></div>' * 9}</div>
+        <div class="ad-slot">Buy two, pay for three. Offer ends soon.</div>
+        <p>{THREE}</p></div></div>
+        <div class="comment-list">
+        {f'<div class="comment"><b>Kim</b><p>{CHATTER}</p></div>' * 9}</div>
         <div class="sidebar"><h3>About us</h3><p>{OTHER}</p></div></div>
         <div class="site-footer">All rights reserved.</div>""",
     "nameless boxes": f"""<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>
@@ -64,7 +66,8 @@ def test_held_out_pages_give_exactly_their_articles(spark, extract):
         texts = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, texts))
 
-    pages = [row["html"] for row in records(PAGES.read(spark, sample_dir()).where("page_id % 2 = 1"))]
+    held_out = PAGES.read(spark, sample_dir()).where("page_id % 2 = 1")
+    pages = [row["html"] for row in records(held_out)]
     assert extract(pages) == list(map(article, pages))
 
 
@@ -112,7 +115,8 @@ def test_decoding_finds_the_best_choice_that_keeps_no_node_without_its_parent():
     for _ in range(200):
         parent = [source.randint(0, node) for node in range(7)]
         odds = [source.gauss(0, 1) for _ in parent]
-        sound = [c for c in product([False, True], repeat=7) if all(map(c.__getitem__, np.compress(c, parent)))]
+        choices = product([False, True], repeat=7)
+        sound = [kept for kept in choices if all(kept[node] for node in compress(parent, kept))]
         assert tuple(decode(parent, odds)) == max(sound, key=lambda choice: np.dot(choice, odds))
 
 

@@ -97,7 +97,8 @@ def test_the_report_agrees_with_plain_counting(spark, tmp_path):
 
 def test_training_makes_held_out_texts_likelier_and_likelier_than_their_mirror_images(spark):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY_FILE)
-    vocabulary, docs = Vocabulary.from_sentencepiece(model_file), DOCUMENTS.read(spark, sample_dir())
+    vocabulary = Vocabulary.from_sentencepiece(model_file)
+    docs = DOCUMENTS.read(spark, sample_dir())
     texts = [row["text"] for row in records(docs.where("doc_id % 10 = 0 AND n_chars > 200"))]
     trained = fit_language_model(docs.where("doc_id % 10 > 0"), vocabulary)
     untrained = fit_language_model(docs.limit(0), vocabulary)

@@ -42,7 +42,8 @@ def test_targets_are_capped_and_reshared_and_the_mix_comes_near_them(spark, at_s
 def test_samples_have_a_fixed_size_and_include_documents_by_their_importance(spark):
     # Each of 2,000 sources draws 4 of its 10 documents. The last is important enough to be certain.
     importance = [1, 1, 2, 2, 3, 3, 4, 4, 4, 8]
-    sized = spark.range(20_000).selectExpr("id AS doc_id", "string(id DIV 10) AS source", "1 AS size")
+    columns = "id AS doc_id", "string(id DIV 10) AS source", "1 AS size"
+    sized = spark.range(20_000).selectExpr(*columns)
     weights = sized.select("source", F.lit(1).alias("weight")).distinct()
     place = (F.col("doc_id") % 10).cast("int")
     mix = mix_sources(sized, weights, share=0.4, importance=F.lit(importance)[place])

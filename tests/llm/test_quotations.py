@@ -46,7 +46,7 @@ def test_a_long_random_tree_of_replies_is_recovered_from_rewrapped_quotes(at_sca
 
     source, rows, expected, answered = random.Random(1), [], [], set()
     own = [" ".join(babble(turn, 9)) + ". Kind regards." for turn in range(300)]
-    parents = [None, *(n - 1 if source.random() < 0.9 else source.randrange(n) for n in range(1, 300))]
+    parents = [None, *(n if source.random() < 0.9 else source.randint(0, n) for n in range(299))]
     for turn, parent in enumerate(parents):
         quote, head, position = "", turn, 0
         if parent is not None:

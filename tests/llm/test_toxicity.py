@@ -49,7 +49,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     docs, labels = (spec.read(spark, sample_dir("sf0.1")) for spec in (DOCUMENTS, LABELS))
     labels, held_out = labels.withColumnRenamed("toxic", "grade"), F.col("doc_id") % 4 == 0
     model = fit_toxicity(docs, labels.where(~held_out), levels=3)
-    judged = model.score(docs).join(labels.where(held_out).selectExpr("doc_id", "grade > 0 AS truth"), "doc_id")
+    truth = labels.where(held_out).selectExpr("doc_id", "grade > 0 AS truth")
+    judged = model.score(docs).join(truth, "doc_id")
     flagged = dict(rows_of(judged.groupBy("truth").agg(F.avg(F.col("toxic").cast("int")))))
 
     assert flagged[True] >= 0.9 and flagged[False] <= 0.01
