@@ -235,7 +235,7 @@ def delivery_delays(events: DataFrame, clock_tolerance: timedelta = MINUTE) -> D
 
 
 def unsafe_orders(events: DataFrame) -> DataFrame:
-    """The orders whose messages of one ``event_type`` may be read out of turn, with their partitions.
+    """The orders whose messages of one ``event_type`` may be read out of turn, and where they lie.
 
     A broker keeps messages in turn only within a partition, which it picks by their key. The
     ``finding`` is the first that applies: "keyed apart", as after a topic has gained partitions,

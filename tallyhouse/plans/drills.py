@@ -115,7 +115,10 @@ def stream_late_data(
 
 
 def stream_progress_metrics(
-    spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOUR, every: timedelta = SECOND / 3
+    spark: SparkSession,
+    data_dir: str,
+    delivery: timedelta = 6 * HOUR,
+    every: timedelta = SECOND / 3,
 ) -> DataFrame:
     """Feed all four flows at a steady pace; list each batch's rate, time, backlog and drops."""
     outputs = Outputs(spark, data_dir, "load")

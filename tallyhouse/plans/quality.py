@@ -56,7 +56,7 @@ def late_audit(spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOU
 def data_loss_audit(
     spark: SparkSession, data_dir: str, delivery: timedelta = 6 * HOUR
 ) -> DataFrame:
-    """Every message as counted, duplicate, lost to lateness or rejected, with its money, by hour."""
+    """Each hour's messages and money as counted, duplicate, lost to lateness or rejected."""
     return audits.message_fates(inputs.message_verdicts(spark, data_dir), delivery)
 
 

@@ -87,7 +87,7 @@ class OwnPath(SharedPath):
 
 
 def remembered(spark: SparkSession, path: str, make: Callable[[], str]) -> str:
-    """The text of a small file. The first call makes it, and the file appears whole or not at all."""
+    """The text of a small file. The first call makes it, and it appears whole or not at all."""
     file = SharedPath(spark, path)
     if not file.exists():
         draft = OwnPath(spark, path.rpartition("/")[0], "draft")

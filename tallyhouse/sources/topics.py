@@ -2,7 +2,8 @@
 
 Both kinds give and take rows with the columns of ``tables.MESSAGES``, so every job runs on either.
 Writers leave out ``topic`` and ``appended_at``. Their ``partition_id`` and ``log_offset`` say in
-which order the messages of one write are sent; the topic then picks each one's partition by its key.
+which order the messages of one write are sent; the topic then picks each one's partition by its
+key.
 """
 
 import time
@@ -56,7 +57,8 @@ class FolderTopic:
 
     Fill a folder either by :meth:`append`, one call at a time, or by streams. A stream's messages
     keep the positions that they come with. Each sender has a subfolder with a file log of its own,
-    and :meth:`read` merges them by position, so a stream that starts over neither loses nor repeats.
+    and :meth:`read` merges them by position, so a stream that starts over neither loses nor
+    repeats.
     """
 
     name: str

@@ -228,7 +228,8 @@ def start_stages(
             raise ValueError(f"the state in {progress.path} is laid out differently: not {layout}")
         # A query copies the session's settings when it starts.
         with scoped_conf(spark, {**shared_conf, **flow.conf}):
-            writer, name = flow.writer(progress).trigger(**trigger), flow.name + settings.name_suffix
+            writer = flow.writer(progress).trigger(**trigger)
+            name = flow.name + settings.name_suffix
             return writer.start(queryName=name, checkpointLocation=progress.path)
 
     running = RunningFlows()

@@ -151,10 +151,10 @@ class LagWatch:
     def _notify(self, periods: DataFrame, since: int, is_due: Column) -> None:
         """Make the standing notices from each cursor on equal to the due ones, by key."""
         times = {"firing": F.col("fired_at"), "resolved": shift_time("last_tick", self._alert.step)}
-        key = list(LAG_NOTICES.key)
+        key, breach = list(LAG_NOTICES.key), ["consumer_group", "pending_at", "newest"]
         due = (
             periods.withColumns(times)
-            .unpivot(["consumer_group", "pending_at", "newest"], list(times), "notice", "notified_at")
+            .unpivot(breach, list(times), "notice", "notified_at")
             .where(is_due)
             .select(*key, F.col("notified_at").alias("due_at"))
         )
@@ -164,5 +164,5 @@ class LagWatch:
             .where(~F.col("withdrawn") & (F.col("pending_at") >= F.col("open_from")))
         )
         changed = due.join(standing, key, "full").where(~F.equal_null("due_at", "notified_at"))
-        values = {"notified_at": F.coalesce("due_at", "notified_at"), "withdrawn": F.isnull("due_at")}
-        self._notices.upsert(changed.withColumns(values))
+        corrected = changed.withColumn("notified_at", F.coalesce("due_at", "notified_at"))
+        self._notices.upsert(corrected.withColumn("withdrawn", F.isnull("due_at")))

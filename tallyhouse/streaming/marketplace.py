@@ -111,7 +111,7 @@ class Marketplace:
         }
 
     def _by_landing(self, spark: SparkSession, folder: str) -> Iterator[list[Flow]]:
-        """The second stage is built late, since its input only exists once the first has started."""
+        """The second stage is built late, as its input exists only once the first has begun."""
         topics = self._validated(spark)
         yield [
             Flow(f"landed_{kind.name}s", append_writer(topic.compact, f"{folder}/{kind.name}s"))

@@ -68,9 +68,9 @@ def broker_backlog(report: dict) -> int | None:
 class ProgressLog(listener.StreamingQueryListener):
     """Notes every micro-batch of the flows that run with ``settings`` inside a ``with`` block.
 
-    The notes go to a table with the columns of ``FLOW_PROGRESS`` on each :meth:`flush`, and when the
-    block is left, also by a failure. A batch's backlog is what had been delivered and not yet read
-    when it started. Kafka reports that itself; for folders, ``delivered`` has to tell.
+    The notes go to a table with the columns of ``FLOW_PROGRESS`` on each :meth:`flush`, and when
+    the block is left, also by a failure. A batch's backlog is what had been delivered and not yet
+    read when it started. Kafka reports that itself; for folders, ``delivered`` has to tell.
     """
 
     def __init__(

@@ -123,7 +123,8 @@ def test_keys_keep_their_partition_and_offsets_run_on_over_two_runs(tables, data
         for kind, spec in JOURNAL_TABLES.items()
         for row in read_rows(spec, data_dir)
     }
-    sent = sorted(records(result), key=lambda m: (second_run[m["topic"], m["record_id"]], m["record_id"]))
+    in_journal_order = records(result.sort_by("record_id"))
+    sent = sorted(in_journal_order, key=lambda row: second_run[row["topic"], row["record_id"]])
     in_partition, of_key, homes = Counter(), Counter(), defaultdict(set)
     for topic, _, key, partition, offset, position in (row.values() for row in sent):
         assert offset == in_partition[topic, partition]

@@ -62,7 +62,7 @@ def test_a_session_stays_open_from_one_run_to_the_next(spark, tmp_path):
 @pytest.mark.parametrize(
     ("first", "second", "unrelated"), [(1, 60, 0), (30, 0, 40_000)], ids=["heats up", "cools down"]
 )
-def test_joins_resume_rightly_when_an_order_changes_heat(at_scale, tmp_path, first, second, unrelated):
+def test_joins_resume_when_an_order_changes_heat(at_scale, tmp_path, first, second, unrelated):
     def run():
         with ThreadPoolExecutor() as pool:
             jobs = live.stream_order_payment_join, live.stream_unpaid_orders
@@ -78,7 +78,8 @@ def test_joins_resume_rightly_when_an_order_changes_heat(at_scale, tmp_path, fir
     run()
     others = [order(None, order_id=f"other {n}") for n in range(unrelated)]
     add_file(data_dir, ORDER_EVENTS, [*events[first:], *others, order("z", at(300), order_id="o3")])
-    add_file(data_dir, PAYMENT_EVENTS, [payment("late", at(2)), payment("z", at(300), order_id="o4")])
+    payments = [payment("late", at(2)), payment("z", at(300), order_id="o4")]
+    add_file(data_dir, PAYMENT_EVENTS, payments)
     pairs, notices = run()
     assert pairs.count() == pairs.distinct().count() == 2 * len(events)
     assert rows_of(notices.select("event_id")) == [("never paid",)]

@@ -429,14 +429,13 @@ def test_the_slowest_flow_shows_the_largest_backlog_of_delivered_rows(spark, rig
     messages = frame(spark, MESSAGES, [message(None, log_offset=n) for n in range(12)])
     replay = Replay(messages, F.col("log_offset"), "t", rig.path("replay"))
 
-    def stall(_):
+    def stall(rows):
+        rows.count()
         while replay.delivered_by(datetime.now(UTC)) < 12:
             time.sleep(0.2)
 
-    flows = [
-        Flow(name, batch_writer(replay.topic.stream(spark), lambda rows, act=act: act(rows.count())))
-        for name, act in (("quick", bool), ("slow", stall))
-    ]
+    writes = {"quick": lambda rows: rows.count(), "slow": stall}
+    flows = [Flow(name, batch_writer(replay.topic.stream(spark), writes[name])) for name in writes]
     with rig.progress_log(lambda _, instant: replay.delivered_by(instant)):
         play(spark, [replay], flows, rig.settings, every=SECOND / 2)
     batches = rig.table(FLOW_PROGRESS).read().groupBy("flow")
