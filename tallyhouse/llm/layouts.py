@@ -62,8 +62,8 @@ class _Layout:
 
         count = self._random.choice([1, 2, 3, 5, 8, 12, 20])
         first = self._random.randrange(max(len(blocks) - count, 0) + 1)
-        tag = self._random.choice(["p"] * 5 + ["div"])
-        parts = [self._passage(block, tag) for block in blocks[first : first + count]]
+        tags = self._random.choice([["p"]] * 9 + [["div"], ["div"], ["p", "div"]])
+        parts = [self._passage(block, tags) for block in blocks[first : first + count]]
         if self._chance(0.2):
             size, tag = self._random.randint(1, 4), self._random.choice(["div", "section"])
             runs = ["".join(parts[start : start + size]) for start in range(0, len(parts), size)]
@@ -74,7 +74,7 @@ class _Layout:
         inside = head + body + self._some(0.15, self._menu, self._teasers, self._form) + comments
         return self._box("content", inside, "article") if self._chance(0.95) else inside
 
-    def _passage(self, block: str, tag: str) -> str:
+    def _passage(self, block: str, tags: Sequence[str]) -> str:
         """A paragraph, at times with a link in it, and with something else before or after it."""
         heading = f"<h2>{self._keep(self._words(1, 8))}</h2>" if self._chance(0.12) else ""
         words = self._keep(block).split(" ")
@@ -82,7 +82,10 @@ class _Layout:
             start = self._random.randrange(len(words) - 2)
             words[start] = f'<a href="/">{words[start]}'
             words[start + self._random.randrange(3)] += "</a>"
+        tag = self._random.choice(tags)
         paragraph = f"<{tag}>{' '.join(words)}</{tag}>"
+        if "div" not in tags:
+            paragraph += self._some(0.04, lambda: self._box("advert", self._prose(1, 18)))
         return heading + paragraph + self._some(0.15, self._inset) + self._some(0.08, self._insert)
 
     def _inset(self) -> str:
