@@ -68,8 +68,7 @@ class FolderTopic:
     partitions: int = PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        senders = SharedPath(spark, self.path).children("sender-*")
-        folders = [f"{self.path}/{sender}" for sender in senders] or [self.path]
+        folders = self._folders(spark)
         sent = reduce(DataFrame.union, (read_folder(spark, f, MESSAGES.ddl) for f in folders))
         if len(folders) > 1:
             sent = sent.dropDuplicates(["partition_id", "log_offset", "msg_value"])
@@ -80,7 +79,10 @@ class FolderTopic:
         return read_folder(spark, self.path, f"{MESSAGES.ddl}, source_offset bigint")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._deal(stream_folder(spark, self.path, MESSAGES.ddl, self.files_per_batch))
+        """Follows the senders so far. As from a broker, what two of them sent comes twice."""
+        limit = self.files_per_batch
+        streams = (stream_folder(spark, f, MESSAGES.ddl, limit) for f in self._folders(spark))
+        return self._deal(reduce(DataFrame.union, streams))
 
     def append(self, messages: DataFrame) -> int:
         """Equal keys go to one partition, whose offsets carry on without a gap.
@@ -111,6 +113,10 @@ class FolderTopic:
         stream = self._stamp(messages, F.current_timestamp()).writeStream
         return stream.format("parquet").option("path", f"{self.path}/sender-{sender}")
 
+    def _folders(self, spark: SparkSession) -> list[str]:
+        senders = SharedPath(spark, self.path).children("sender-*")
+        return [f"{self.path}/{sender}" for sender in senders] or [self.path]
+
     def _deal(self, messages: DataFrame) -> DataFrame:
         if self.tasks is None:
             return messages
