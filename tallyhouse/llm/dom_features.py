@@ -75,6 +75,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # Text that a node holds itself or in its own paragraphs, as the body of an article does.
     is_leaf_box = is_a["box"] & (shape.end - shape.nodes == 2)
     prose = shape.in_children(plain * (is_a["text"] | is_a["paragraph"] | is_leaf_box))
+    paragraph_share = ratio(shape.in_children(plain * is_a["paragraph"]), prose)
     subtree = [
         chars,
         blocks,
@@ -86,6 +87,7 @@ def node_features(forest: Forest) -> np.ndarray:
         ratio(shape.in_subtree(ends_sentence), blocks),
         shape.in_subtree(np.array(forest.controls)),
         shape.in_subtree(is_a["headline"]),
+        is_a["box"] * paragraph_share[parent],
         kind,
     ]
     context = [values[above] for above in (parent, parent[parent]) for values in subtree]

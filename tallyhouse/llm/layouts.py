@@ -85,7 +85,7 @@ class _Layout:
         tag = self._random.choice(tags)
         paragraph = f"<{tag}>{' '.join(words)}</{tag}>"
         if "div" not in tags:
-            paragraph += self._some(0.04, lambda: self._box("advert", self._prose(1, 18)))
+            paragraph += self._some(0.06, lambda: f"<div>{self._prose(1, 18)}</div>")
         return heading + paragraph + self._some(0.15, self._inset) + self._some(0.08, self._insert)
 
     def _inset(self) -> str:
