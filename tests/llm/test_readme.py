@@ -7,6 +7,6 @@ from tests.test_readme import README
 
 
 def test_the_corpus_example_runs(spark, tmp_path):
-    names = {"spark": spark, "data_dir": sample_dir("sf0.001"), "ledger_dir": str(tmp_path)}
+    names = {"spark": spark, "data_dir": sample_dir(), "ledger_dir": str(tmp_path)}
     exec(re.search("```python\n(from tallyhouse.llm.*?)```", README, re.DOTALL)[1], names)
     assert 0 < names["secrets"].count() < names["distinct"].count() < names["docs"].count()
