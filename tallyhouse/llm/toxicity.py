@@ -22,8 +22,10 @@ from tallyhouse.llm.words import Words, chunks, index_in, prose
 from tallyhouse.workspace import Scratch
 
 _STEM_BYTES = range(4, 9)
-# The least chi-squared statistic of a candidate feature, and the least weight of one that stays.
+# A candidate feature has at least this chi-squared statistic, and is so many times as common in
+# toxic texts as in clean ones. It stays if the first fit gives it at least this weight.
 _SIGNIFICANT = 15.0
+_TIMES_AS_COMMON = 2.0
 _NEEDED = 0.1
 
 
@@ -170,13 +172,14 @@ def _telling_features(sample: DataFrame, rows: int, toxic_rows: int, most: int)
                 yield pa.record_batch({"key": distinct, "texts": np.bincount(code), "toxic": toxic})
 
     texts, share = F.col("texts"), toxic_rows / rows
-    excess = F.col("toxic") - share * texts
+    excess, clean = F.col("toxic") - share * texts, texts - F.col("toxic")
+    is_typical = F.col("toxic") / share >= _TIMES_AS_COMMON * clean / (1 - share)
     statistic = F.try_divide(excess**2, texts * (1 - texts / rows) * share * (1 - share))
     telling = (
         sample.mapInArrow(count, "key bigint, texts bigint, toxic bigint")
         .groupBy("key")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((excess > 0) & (statistic >= _SIGNIFICANT))
+        .where(is_typical & (statistic >= _SIGNIFICANT))
         .orderBy(statistic.desc(), "key")
         .limit(most)
     )
