@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ordinal import OrdinalModel, SparseRows
 from tallyhouse.llm.rows import bounded_sample, join_by_id
-from tallyhouse.llm.words import Words, chunks, index_in, prose
+from tallyhouse.llm.words import Words, chunks, index_in, lists, prose
 from tallyhouse.workspace import Scratch
 
 _STEM_BYTES = range(4, 9)
@@ -104,7 +104,7 @@ def fit_toxicity(
         ids, grades = (column.to_numpy() for column in chosen.toArrow().sort_by("doc_id").columns)
         is_toxic = grades > 0
         features = _telling_features(sample, len(ids), int(is_toxic.sum()), max_features)
-        counts, lengths = _gather_counts(sample, ids, features)
+        counts, lengths = _gather_counts(sample, features)
 
     row_weights = np.where(is_toxic, totals[1] / is_toxic.sum(), totals[0] / (~is_toxic).sum())
     row_weights /= row_weights.mean()
@@ -186,32 +186,30 @@ def _telling_features(sample: DataFrame, rows: int, toxic_rows: int, most: int)
     return np.array([row["key"] for row in telling.collect()], np.int64)
 
 
-def _gather_counts(
-    sample: DataFrame, ids: np.ndarray, features: np.ndarray
-) -> tuple[SparseRows, np.ndarray]:
-    """:func:`_counts` of the sample, with a row for each of the sorted ``ids``."""
-    length_column = len(features)
+def _gather_counts(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """:func:`_counts` of the sample, with one row for each id, in their order."""
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             counts, lengths = _counts(_words(chunk), features)
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(np.append(counts.row, np.arange(len(chunk)))),
-                    "column": np.append(counts.column, np.full(len(chunk), length_column)),
-                    "value": np.append(counts.value, lengths),
+                    "doc_id": chunk["doc_id"],
+                    "words": lengths,
+                    "columns": lists(counts.column.astype(np.int32), counts.row, len(chunk)),
+                    "values": lists(counts.value.astype(np.int32), counts.row, len(chunk)),
                 }
             )
 
+    schema = "doc_id bigint, words bigint, columns array<int>, values array<int>"
     table = (
-        sample.mapInArrow(cells, "doc_id bigint, column bigint, value bigint")
-        .groupBy("doc_id", "column")
-        .agg(F.max("value"))
+        sample.mapInArrow(count, schema)
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("words", "columns", "values")).alias("longest"))
+        .select("doc_id", "longest.*")
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("column", "ascending")])
+        .sort_by("doc_id")
     )
-    doc_id, column, value = (values.to_numpy() for values in table.columns)
-    real = column < length_column
-    shape = (len(ids), len(features))
-    counts = SparseRows(np.searchsorted(ids, doc_id[real]), column[real], value[real], shape)
-    return counts, value[~real]
+    row = pc.list_parent_indices(table["columns"]).to_numpy()
+    column, value = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return SparseRows(row, column, value, (len(table), len(features))), table["words"].to_numpy()
