@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, floor_time, micros, shift_time
-from tallyhouse.operators.skew import Skew, join_summary, measure_skew
+from tallyhouse.operators.skew import Skew, measure_skew
 from tallyhouse.workspace import materialize
 
 _SLICE = "_slice"
@@ -112,6 +112,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: str) -> DataFrame:
 
     Rows are shuffled once, into ranges. Each task numbers its own, and the result is stored, which
     fixes those numbers. A summary of each range and group then tells where its numbers start.
+    It is broadcast, with a row per shuffle partition and group, so the groups must be a fixed few.
     """
     local = F.monotonically_increasing_id()
     ranged = rows.orderBy(*order).withColumn("number", local).sortWithinPartitions(group, "number")
@@ -136,7 +137,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: str) -> DataFrame:
         (in_earlier_slices(group) - F.col("first_in_group")).alias("_shift_in_group"),
     )
     shifted = {f"number{n}": F.col(f"number{n}") + F.col(f"_shift{n}") for n in ("", "_in_group")}
-    joined = join_summary(stored, shifts, [_SLICE, group], ["number"])
+    joined = stored.join(F.broadcast(shifts), [_SLICE, group])
     return joined.withColumns(shifted).select(*rows.columns, *shifted)
 
 
