@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.rows import join_by_id, text_or_empty
 from tallyhouse.operators.sequences import Sequences
+from tallyhouse.operators.skew import Skew, measure_skew
 from tallyhouse.workspace import Scratch, materialize
 
 CHAT_MARKUP = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -18,7 +19,8 @@ CHAT_MARKUP = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKS = r"^[ \t]*+>[> \t]*+"
 _ATTRIBUTION = r"(?dm)^.*\bwrote:[ \t]*+\n(?=\s*+>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
-_SENTENCE_END = r"[.!?]\s|\n[ \t]*+\n"
+_BLANK_LINE = r"\n[ \t]*+(?=\n)"
+_IGNORED = r"[^\p{L}\p{N}\n.!?]+"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -34,8 +36,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     A line such as "Sam wrote:" goes with the quote that it introduces.
 
     A null text counts as empty, and a null ``conv_id`` is a conversation of its own. Null turns
-    come last. Repeated rows count once, and different messages with one turn are ordered by a hash
-    of their content. No rows give no results.
+    come last. Repeated rows are one message and get equal results. Different messages with one turn
+    are ordered by a hash of their content. No rows give no results.
     """
     text = F.regexp_replace(text_or_empty(), r"\r\n?", "\n")
     content = F.xxhash64(F.isnull("role"), "role", text_or_empty()).alias("content")
@@ -43,10 +45,16 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     rows = messages.select(
         key.alias("message"), "role", F.regexp_replace(text, _ATTRIBUTION, "").alias("text")
     )
+    long_ones = measure_skew(messages, ["conv_id"])
     with Scratch() as scratch:
-        quoted = _quoted_parents(scratch.store(_passages(rows), "passages"))
+        # A passage can crowd a task only within a conversation that could.
+        if long_ones.lanes:
+            quoted = _quoted_parents(scratch.store(_passages(rows), "passages"))
+        else:
+            quoted = _quoted_parents(_passages(rows), Skew())
         keys = scratch.store(rows.select("message.conv_id", "message").distinct(), "messages")
-        in_order = Sequences.cut_hot_keys(keys, ["conv_id"], ["message"]).with_previous("message")
+        chats = Sequences.cut_hot_keys(keys, ["conv_id"], ["message"], long_ones)
+        in_order = chats.with_previous("message")
         replies = in_order.join(quoted, "message", "left").select(
             "message", F.coalesce("origin", "previous.message").alias("parent"), "quote_depth"
         )
@@ -54,7 +62,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
     joined = join_by_id(rows.withColumn("text", own_text), placed, "inner", on="message")
-    return joined.dropDuplicates(["message"]).select(
+    return joined.select(
         "message.conv_id",
         "thread",
         "position",
@@ -77,14 +85,18 @@ def _passages(rows: DataFrame) -> DataFrame:
     def at_depth(line: Column) -> Column:
         return F.when(line["depth"] == F.col("depth"), line["body"]).otherwise("")
 
-    level = F.lower(F.array_join(F.transform("lines", at_depth), "\n"))
-    pieces = F.array_union(F.split("level", "\n"), F.split("level", _SENTENCE_END))
+    lines = F.regexp_replace(F.array_join(F.transform("lines", at_depth), "\n"), _BLANK_LINE, ".")
+    level = F.lower(F.regexp_replace(F.regexp_replace(lines, _IGNORED, ""), "[!?]", "."))
+    pieces = F.array_union(
+        F.split(F.replace("level", F.lit(".")), "\n"),
+        F.split(F.replace("level", F.lit("\n")), r"\."),
+    )
     return (
         rows.select("message", F.transform(F.split("text", "\n"), parsed).alias("lines"))
         .withColumn("depth", F.explode_outer(F.array_distinct("lines.depth")))
         .select("message", "depth", level.alias("level"))
         .select("message", "depth", F.explode_outer(pieces).alias("piece"))
-        .withColumn("piece", F.regexp_replace("piece", r"[^\p{L}\p{N}]+", ""))
+        .where(F.col("piece") != "")
         .select(
             "message.conv_id",
             F.xxhash64("piece").alias("passage"),
@@ -95,13 +107,13 @@ def _passages(rows: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_parents(passages: DataFrame) -> DataFrame:
+def _quoted_parents(passages: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Join each quoted passage to its latest earlier writer, and choose one ``origin`` a message.
 
     Writers and quoters of a passage form one sequence, so the join never makes pairs of them.
     """
-    rows = passages.where(F.col("length") > 0).withColumn("own", F.col("depth") == 0)
-    history = Sequences.cut_hot_keys(rows, ["conv_id", "passage"], ["message", "own"])
+    rows = passages.withColumn("own", F.col("depth") == 0)
+    history = Sequences.cut_hot_keys(rows, ["conv_id", "passage"], ["message", "own"], skew)
     best = F.max(F.struct((-F.col("depth")).alias("height"), "length", "origin")).alias("best")
     return (
         history.with_running(F.max, origin=F.when(F.col("own"), F.col("message")))
@@ -155,14 +167,15 @@ def transcripts(
 
     ``markup`` takes a message's role, "unknown" if null, and its text. A row also has ``conv_id``,
     the thread's ``first_turn``, the ``part`` from 0, the turn that the part is a ``reply_to``, its
-    own ``turns`` joined by commas, ``n_messages``, and ``n_quoting``: those placed by a quote.
+    own ``turns`` joined by commas, ``n_messages``, and ``n_quoting``: those placed by a quote. A
+    repeated message appears once.
     """
     rendered = F.format_string(markup, F.coalesce("role", F.lit("unknown")), "text").alias("text")
     turn = F.coalesce(F.col("turn").cast("string"), F.lit("")).alias("turn")
-    entries = F.sort_array(F.collect_list(F.struct("position", turn, "reply_to", rendered)))
+    entry = F.struct("position", turn, "reply_to", "quote_depth", rendered)
     return (
         threaded.groupBy("thread", F.floor(F.col("position") / messages_per_part).alias("part"))
-        .agg(entries.alias("entries"), F.count("quote_depth").alias("n_quoting"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         .select(
             "thread.conv_id",
             F.col("thread.turn").alias("first_turn"),
@@ -170,7 +183,7 @@ def transcripts(
             F.col("entries")[0]["reply_to"].alias("reply_to"),
             F.array_join("entries.turn", ",").alias("turns"),
             F.size("entries").cast("bigint").alias("n_messages"),
-            "n_quoting",
+            F.size(F.array_compact("entries.quote_depth")).cast("bigint").alias("n_quoting"),
             F.array_join("entries.text", "").alias("text"),
         )
     )

@@ -93,7 +93,7 @@ EXPECTED = {
     ),
     "likelihood": (lambda row: row["n_known"], {None: 3, 1: 1, 2: 1, 3: 1, 4: 8, 5: 8, 6: 200_004}),
 }
-ANSWERING_REPEATS_ONCE = ("threads", "leaks")
+ANSWERING_REPEATS_ONCE = ("leaks",)
 KEPT_IDS = {
     "toxicity": [1, 2, 3, 4, 4, 5, 6],
     "exact_dedup": [1, 3, 4, 6],
