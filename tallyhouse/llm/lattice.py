@@ -6,6 +6,7 @@ lattice, and the forward recursion adds up all of them in log space. Runs inside
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -73,7 +74,7 @@ class _Edges(NamedTuple):
 
 
 class Lattice:
-    """A trie of the pieces, through which many words are walked at once, byte by byte."""
+    """A trie of the pieces, which finds the lattices of many words at once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._log_probs = vocabulary.log_probs
@@ -92,51 +93,57 @@ class Lattice:
     def log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability. An empty word is the end of a text."""
         data, starts, stops = _layout(words)
-        forward = self._forward(self._edges(data, starts, stops), starts, len(data))
+        forward = self._path_sums(self._edges(data, stops), starts, 0, len(data))
         return np.where(stops - starts > len(WORD_START), forward[stops], self._log_probs[0])
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if each word occurs ``counts`` times."""
         data, starts, stops = _layout(words)
         is_word = stops - starts > len(WORD_START)
-        steps = list(self._edges(data, starts, stops))
-        forward = self._forward(steps, starts, len(data))
-        backward = np.full(len(data), -np.inf)
-        backward[stops[is_word]] = np.log(counts[is_word]) - forward[stops[is_word]]
-        expected = np.zeros(len(self._log_probs))
+        source, target, piece = edges = self._edges(data, stops)
+        forward = self._path_sums(edges, starts, 0, len(data))
+        scale = np.where(is_word, np.log(counts) - forward[stops], -np.inf)
+        last = len(data) - 1
+        mirrored = _Edges(last - target, last - source, piece)
+        backward = self._path_sums(mirrored, last - stops[::-1], scale[::-1], len(data))[::-1]
+        uses = np.exp(forward[source] + self._log_probs[piece] + backward[target])
+        expected = np.bincount(piece, uses, len(self._log_probs))
         expected[0] = counts[~is_word].sum()
-        for source, target, piece in reversed(steps):
-            onward = self._log_probs[piece] + backward[target]
-            np.add.at(expected, piece, np.exp(forward[source] + onward))
-            backward[source] = np.logaddexp(backward[source], onward)
         return expected
 
-    def _edges(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[_Edges]:
-        """The pieces that end at the first byte of their words, then at the second, and so on."""
-        is_stop = np.zeros(len(data), bool)
-        is_stop[stops] = True
-        fronts, source, at, node = starts, *np.zeros((3, 0), np.int64)
-        while len(fronts):
-            source, at = np.append(source, fronts), np.append(at, fronts)
-            node = np.append(node, np.zeros_like(fronts))
+    def _edges(self, data: np.ndarray, stops: np.ndarray) -> _Edges:
+        """Every occurrence of a piece. The trie is walked from all positions at the same time."""
+        in_word = np.ones(len(data), bool)
+        in_word[stops] = False
+        source = at = np.flatnonzero(in_word).astype(np.int32)
+        node, found = np.zeros(len(at), np.int64), [np.zeros((3, 0), np.int32)]
+        while len(at):
             node, at = self._branches.get_indexer(256 * node + data[at]) + 1, at + 1
             whole = np.flatnonzero(self._piece_at[node] > 0)
-            yield _Edges(source[whole], at[whole], self._piece_at[node[whole]])
-            going = np.flatnonzero((node > 0) & ~is_stop[at])
+            found.append(np.stack([source[whole], at[whole], self._piece_at[node[whole]]]))
+            going = np.flatnonzero((node > 0) & in_word[at])
             source, at, node = source[going], at[going], node[going]
-            fronts = fronts[~is_stop[fronts + 1]] + 1
+        return _Edges(*np.hstack(found))
 
-    def _forward(self, steps: Iterator[_Edges], starts: np.ndarray, size: int) -> np.ndarray:
-        """At each position, the logarithm of the total probability of all paths that reach it."""
-        forward, sums = np.full(size, -np.inf), np.zeros(size)
-        forward[starts] = 0
-        for source, target, piece in steps:
-            paths = forward[source] + self._log_probs[piece]
-            np.maximum.at(forward, target, paths)
-            best = forward[target]
-            np.add.at(sums, target, np.exp(paths - best))
-            forward[target] = best + np.log(sums[target])
-        return forward
+    def _path_sums(
+        self, edges: _Edges, starts: np.ndarray, initial: np.ndarray | float, size: int
+    ) -> np.ndarray:
+        """At each position, the logarithm of the weight of all paths from its word's start."""
+        sums = np.full(size, -np.inf)
+        sums[starts] = initial
+        for source, target, piece in _in_steps(edges, starts, size):
+            np.logaddexp.at(sums, target, sums.take(source) + self._log_probs.take(piece))
+        return sums
+
+
+def _in_steps(edges: _Edges, starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The edges that end at the first byte of their words, then at the second, and so on."""
+    word_start = np.repeat(starts, np.diff(starts, append=size))
+    depth = edges.target - word_start[edges.target]
+    order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+    source, target, piece = (values[order] for values in edges)
+    for first, stop in pairwise(np.cumsum(np.bincount(depth))):
+        yield source[first:stop], target[first:stop], piece[first:stop]
 
 
 def _layout(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,4 +152,4 @@ def _layout(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) + len(WORD_START)
     data = WORD_START + (b"\0" + WORD_START).join(spelled) + b"\0"
     stops = np.cumsum(lengths + 1) - 1
-    return np.frombuffer(data, np.uint8), stops - lengths, stops
+    return np.frombuffer(data, np.uint8, (lengths + 1).sum()), stops - lengths, stops

@@ -151,7 +151,9 @@ def _partial_scores(texts: DataFrame, common: pa.Table, lattice: Lattice) -> Dat
             words, codes, text = _tokens(chunk["text"])
             place = index_in(words, common["word"])
             weights = log_probs[place]
-            weights[place < 0] = lattice.log_probs(words.filter(place < 0))
+            unlisted = pa.record_batch({"word": words.filter(place < 0)})
+            others = chunks([unlisted], _WORD_BYTES_AT_ONCE, "word")
+            weights[place < 0] = np.hstack([[], *(lattice.log_probs(some[0]) for some in others)])
 
             is_rare = (place < 0)[codes]
             cell, times = np.unique(text[is_rare] * len(words) + codes[is_rare], return_counts=True)

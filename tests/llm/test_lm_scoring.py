@@ -53,9 +53,9 @@ def test_the_recursions_add_up_every_segmentation():
 
 
 def test_a_very_long_word_does_not_underflow():
-    (score,) = Lattice(VOCABULARY).log_probs(pa.array([b"b" * 5000]))
+    (score,) = Lattice(VOCABULARY).log_probs(pa.array([b"b" * 200_000]))
     log_prob = dict(zip(VOCABULARY.pieces, VOCABULARY.log_probs))
-    assert score == pytest.approx(log_prob[b" "] + 5000 * log_prob[b"b"])
+    assert score == pytest.approx(log_prob[b" "] + 200_000 * log_prob[b"b"])
 
 
 @pytest.mark.parametrize("common_words", [0, 2, 100])
