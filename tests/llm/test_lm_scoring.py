@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 import zlib
 from collections import Counter
 from itertools import product
@@ -52,6 +53,21 @@ def test_the_recursions_add_up_every_segmentation():
     assert uses == pytest.approx([expected_uses[piece] for piece in range(len(uses))])
 
 
+@pytest.mark.parametrize(("scores", "ratio"), [((-0.5, -2.0), math.exp(1.5)), ((-7, -90), 2)])
+def test_scores_are_log_probabilities_unless_they_only_rank(tmp_path, scores, ratio):
+    def entry(piece, score, kind):
+        """One piece in the protocol buffer of a SentencePiece model."""
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    model = tmp_path / "pieces.model"
+    model.write_bytes(entry("<unk>", 0, 2) + entry("▁a", scores[0], 1) + entry("bc", scores[1], 1))
+    vocabulary = Vocabulary.from_sentencepiece(str(model))
+    log_prob = dict(zip(vocabulary.pieces, vocabulary.log_probs))
+    assert math.exp(log_prob[b" a"] - log_prob[b"bc"]) == pytest.approx(ratio)
+
+
 def test_a_very_long_word_does_not_underflow():
     (score,) = Lattice(VOCABULARY).log_probs(pa.array([b"b" * 200_000]))
     log_prob = dict(zip(VOCABULARY.pieces, VOCABULARY.log_probs))

@@ -7,10 +7,11 @@ from dataclasses import replace
 
 import pytest
 
+from tallyhouse.llm import __main__ as command_line
 from tallyhouse.llm import jobs
 from tallyhouse.llm.secret_scan import BASE_RULES, BlobLedger, SecretRule, scan_versions
 from tallyhouse.sources.files import SharedPath
-from tests.llm.corpus import by_id, documents, sample_with
+from tests.llm.corpus import by_id, documents, sample_with, write_corpus
 from tests.support import frame, records, rows_of
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -101,3 +102,15 @@ def test_a_scan_that_fails_before_it_is_recorded_is_done_again(spark, ledger, mo
     assert ledger.scans().isEmpty()
     (row,) = records(scan_versions(docs, ledger))
     assert row["findings"] == [{"kind": "assign", "start": 0, "end": 14}]
+
+
+def test_the_command_line_writes_the_report_and_keeps_the_ledger(
+    spark, ledger, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    data = write_corpus(tmp_path / "data", documents=[(1, "token=abcdefgh")])
+    output = str(tmp_path / "report")
+    places = "--data", data, "--output", output, "--ledger-dir", ledger.folder
+    command_line.main(["secret_report", *places])
+    assert rows_of(spark.read.parquet(output).select("doc_id", "spans")) == [(1, "assign:0:14")]
+    assert ledger.scans().count() == 1
