@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.rows import text_or_empty
+from tallyhouse.llm.words import chunks
 from tallyhouse.operators.skew import join_summary, shuffle_partitions
 from tallyhouse.workspace import Scratch, materialize
 
@@ -57,8 +58,8 @@ def exact_duplicates(
     )
 
     def fold_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _fold(pa.table(batch)).to_batches()
+        for chunk in chunks(batches, max(bucket_bytes // 4, 1), "content"):
+            yield from _fold(pa.table(chunk)).to_batches()
 
     with Scratch() as scratch:
         groups = _settle(records.mapInArrow(fold_each, _FOLDED), bucket_bytes, scratch, depth=0)
@@ -123,7 +124,7 @@ def _fold(records: pa.Table) -> pa.Table:
     totals = np.zeros(len(first), np.int64)
     np.add.at(totals, first, records["copies"].to_numpy())
     goes_on = (first == np.arange(len(first))) & records["spill"].to_numpy()
-    content = pc.if_else(goes_on, records["content"], None)
+    content = records["content"].take(pa.array(first, mask=~goes_on))
     return pa.table(
         {
             "id": records["id"],

@@ -143,3 +143,5 @@ def chunks(
         cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and would keep the memory that Arrow has freed.
+    pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ PATTERNS = {not_space: r"[^\x20\x09-\x0D]+", alphanumeric: r"[^\x00-\x2F\x3A-\x6
 @limits(deadline=None)
 @given(TEXTS, st.sampled_from(list(PATTERNS)))
 def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts, in_word):
-    words = Words(pa.array(texts, pa.string()), in_word)
+    words = Words(pa.array(["sliced off", None, *texts]).slice(2), in_word)
     expected = [re.findall(PATTERNS[in_word], lower(text)) for text in texts]
     flat = [word.encode() for text in expected for word in text]
     assert words.array().to_pylist() == flat
