@@ -6,6 +6,8 @@ punctuation, so a quote is still found when it is cut short or wrapped anew. All
 Spark's built-in functions, and no task ever holds a whole long conversation.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +129,10 @@ def _quoted_parents(passages: DataFrame, skew: Skew | None = None) -> DataFrame:
 
 
 def _place_in_threads(replies: DataFrame) -> DataFrame:
-    """Find each message's ``thread`` and ``position``. Every pass doubles the reach of pointers."""
+    """Find each message's ``thread`` and ``position``. Every pass doubles the reach of pointers.
+
+    Placed messages drop out, so the many passes of one long thread cost the short ones nothing.
+    """
     heirs = (
         replies.where(F.isnotnull("parent"))
         .groupBy(F.col("parent").alias("thread"))
@@ -140,24 +145,35 @@ def _place_in_threads(replies: DataFrame) -> DataFrame:
         F.coalesce("thread", "message").alias("thread"),
         F.isnotnull("thread").cast("bigint").alias("position"),
         F.isnull("thread").alias("placed"),
+        F.lit(True).alias("moved"),
     )
     with Scratch() as scratch:
-        state = scratch.store(start, "threads")
-        while not (waiting := state.where(~F.col("placed"))).isEmpty():
-            above = state.select(
-                F.col("message").alias("thread"),
-                F.struct("thread", "position", "placed").alias("above"),
-            )
-            moved = waiting.join(above, "thread").withColumns(
-                {
-                    "thread": F.col("above.thread"),
-                    "position": F.col("position") + F.col("above.position"),
-                    "placed": F.col("above.placed"),
-                }
-            )
-            state = state.where("placed").unionByName(moved.drop("above"))
-            state = scratch.replace(state, "threads")
-        return materialize(state.drop("placed"), "threads")
+        passes = [scratch.store(start, "threads")]
+        while not passes[-1].where(~F.col("placed")).isEmpty():
+            passes.append(scratch.store(_double_reach(passes[-1]), "threads"))
+        settled = reduce(DataFrame.unionByName, passes).where(F.col("placed") & F.col("moved"))
+        return materialize(settled.drop("placed", "moved"), "threads")
+
+
+def _double_reach(state: DataFrame) -> DataFrame:
+    """Unplaced messages ``moved`` on to their target's target, beside the targets that are placed.
+
+    No later pass can reach any other message. Within a thread, no two point to the same one.
+    """
+    waiting = state.where(~F.col("placed"))
+    targets = state.select(
+        F.col("message").alias("thread"), F.struct("thread", "position", "placed").alias("target")
+    )
+    moved = waiting.join(targets, "thread").withColumns(
+        {
+            "thread": F.col("target.thread"),
+            "position": F.col("position") + F.col("target.position"),
+            "placed": F.col("target.placed"),
+        }
+    )
+    pointed_at = waiting.select(F.col("thread").alias("message"))
+    needed = state.where("placed").join(pointed_at, "message", "left_semi")
+    return moved.drop("target").unionByName(needed.withColumn("moved", F.lit(False)))
 
 
 def transcripts(

@@ -7,6 +7,7 @@ from collections import defaultdict
 from tallyhouse.llm import jobs
 from tallyhouse.llm.quotations import CHAT_MARKUP, thread_messages, transcripts
 from tallyhouse.llm.tables import CONVERSATIONS
+from tallyhouse.workspace import Scratch
 from tests.llm.corpus import babble, sample_dir
 from tests.support import frame, read_rows, rows_of
 
@@ -60,6 +61,21 @@ def test_a_long_random_tree_of_replies_is_recovered_from_rewrapped_quotes(at_sca
     assert placed(at_scale, source.sample(rows, len(rows))) == expected
 
 
+def test_one_long_thread_does_not_drag_the_short_ones_through_its_passes(spark, monkeypatch):
+    def store(scratch, rows, label):
+        stored = plain_store(scratch, rows, label)
+        if label == "threads":
+            sizes.append(stored.count())
+        return stored
+
+    sizes, plain_store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", store)
+    turns = [(0, turn) for turn in range(20)] + [(1 + n // 2, n % 2) for n in range(400)]
+    result = placed(spark, [(*key, "user", "hello") for key in turns])
+    assert [row[:4] for row in result] == [(chat, turn, 0, turn) for chat, turn in turns]
+    assert len(sizes) == 6 and max(sizes[2:]) <= 20
+
+
 def test_odd_messages_have_their_stated_places_and_long_threads_come_in_parts(spark):
     long = "word " * 200_000 + "end"
     rows = [(1, 0, None, None), *[(1, 1, "a", "x")] * 2, (1, 2, "a", "> x"), (1, None, "b", long)]
