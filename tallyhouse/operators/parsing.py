@@ -54,19 +54,27 @@ class Validated:
 
 
 def with_json_fields(
-    rows: DataFrame, parsed: Column, fields_of: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    parsed: Column,
+    fields_of: Callable[..., Mapping[str, Column]],
+    **shared: Callable[[Column], Column],
 ) -> DataFrame:
     """Add the columns that ``fields_of`` takes from a parsed object, parsing each row only once.
 
+    Values that are ``shared`` by several fields are derived from the object first, and passed to
+    ``fields_of`` by name.
+
     Catalyst copies an expression into every filter that uses it, which would parse a payload
     again for each rule. It does not look through a generator, so the finished columns pass through
     one that yields exactly one row. Computing them inside it would make its generated method too
     long for the JVM to compile, and the whole stage twice as slow.
     """
-    fields = fields_of(F.col("_object"))
+    record = F.col("_object")
+    fields = fields_of(record, **{name: F.col(f"_{name}") for name in shared})
     computed = (
         rows.withColumn("_parsed", parsed)
         .withColumn("_object", payloads.whole_object(F.col("_parsed")))
+        .withColumns({f"_{name}": derive(record) for name, derive in shared.items()})
         .withColumns(dict(fields))
     )
     finished = F.struct(*[F.col(f"`{name}`") for name in fields])
@@ -92,9 +100,11 @@ def validate_payloads(rows: DataFrame, contract: Contract) -> Validated:
     if taken:
         raise ValueError(f"payload fields clash with existing columns: {sorted(taken)}")
 
-    def typed_fields(record: Column) -> dict[str, Column]:
+    def marked_payload(record: Column) -> Column:
         texts = [name for name, field_type in contract.fields.items() if field_type == "string"]
-        marked = payloads.mark_numbers(F.col("raw_payload"), record, texts)
+        return payloads.mark_numbers(F.col("raw_payload"), record, texts)
+
+    def typed_fields(record: Column, marked: Column) -> dict[str, Column]:
         fields = {"is_object": record.isNotNull()}
         for name, field_type in contract.fields.items():
             if field_type == "string":
@@ -107,7 +117,8 @@ def validate_payloads(rows: DataFrame, contract: Contract) -> Validated:
         return fields
 
     wire = {name: payloads.wire_type(field_type) for name, field_type in contract.fields.items()}
-    typed = with_json_fields(rows, payloads.parse_object(F.col("raw_payload"), wire), typed_fields)
+    parsed = payloads.parse_object(F.col("raw_payload"), wire)
+    typed = with_json_fields(rows, parsed, typed_fields, marked=marked_payload)
     return Validated(typed.withColumn("error_reason", first_broken(contract.rules)), contract)
 
 
