@@ -3,7 +3,8 @@
 Buyers are grouped by taste through label propagation: in turns, each product joins the group that
 buys most of it, and each buyer the group of their most telling purchases. A buyer is then offered
 what is popular in their group, and after that what is popular overall. Every step is linear in the
-purchases; no pairs of products or of buyers are formed.
+purchases; no pairs of products or of buyers are formed. Tables with a row per purchase, buyer or
+product are joined by shuffle, so none of them has to fit into one process.
 """
 
 from datetime import datetime
@@ -15,7 +16,14 @@ from tallyhouse.functions.money import comparable
 from tallyhouse.functions.predicates import has_text
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.sequences import Sequences
-from tallyhouse.operators.skew import Skew, join_summary, measure_skew, skew_join, spread
+from tallyhouse.operators.skew import (
+    Skew,
+    by_shuffle,
+    join_summary,
+    measure_skew,
+    skew_join,
+    spread,
+)
 from tallyhouse.workspace import materialize
 
 # Groups are named after products, so no real one has the empty name.
@@ -28,12 +36,16 @@ def _favourite_group(votes: DataFrame, voter: str, weight: str) -> DataFrame:
     return tallies.groupBy(voter).agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste"))
 
 
+def _by_buyer(purchases: DataFrame, buyers: DataFrame, skew: Skew) -> DataFrame:
+    return skew_join(purchases, by_shuffle(buyers), ["user_id"], ["product_id"], skew=skew)
+
+
 def taste_groups(purchases: DataFrame, buyer_skew: Skew, passes: int) -> DataFrame:
     """Each buyer's ``taste``. Purchases of products that nearly everyone buys count for little."""
     product_skew = measure_skew(purchases, ["product_id"])
 
     def by_product(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return skew_join(rows, table, ["product_id"], ["user_id"], skew=product_skew)
+        return skew_join(rows, by_shuffle(table), ["product_id"], ["user_id"], skew=product_skew)
 
     all_buyers = purchases.agg(F.count_distinct("user_id")).scalar()
     reach = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
@@ -43,8 +55,7 @@ def taste_groups(purchases: DataFrame, buyer_skew: Skew, passes: int) -> DataFra
     one_group_each = weighted.withColumn("taste", F.col("product_id"))
     buyers = _favourite_group(one_group_each, "user_id", "weight")
     for _ in range(passes):
-        by_buyer = skew_join(weighted, buyers, ["user_id"], ["product_id"], skew=buyer_skew)
-        products = _favourite_group(by_buyer, "product_id", "orders")
+        products = _favourite_group(_by_buyer(weighted, buyers, buyer_skew), "product_id", "orders")
         buyers = _favourite_group(by_product(weighted, products), "user_id", "weight")
     return buyers
 
@@ -61,11 +72,11 @@ def recommend_products(
     buyer_skew = measure_skew(purchases, ["user_id"])
     depths = purchases.groupBy("user_id").agg((F.count("*") + limit).alias("depth"))
     members = materialize(
-        taste_groups(purchases, buyer_skew, passes).join(depths, "user_id"), "members"
+        taste_groups(purchases, buyer_skew, passes).join(by_shuffle(depths), "user_id"), "members"
     ).withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
 
     popularity = materialize(
-        skew_join(purchases, members, ["user_id"], ["product_id"], skew=buyer_skew)
+        _by_buyer(purchases, members, buyer_skew)
         .groupBy("taste", "product_id")
         .agg((-F.count("*")).alias("minus_buyers")),
         "popularity",
@@ -86,7 +97,7 @@ def recommend_products(
         join_summary(wanted, shelves.drop("minus_buyers"), ["taste", "position"], ["user_id"])
         .groupBy("user_id", "product_id")
         .agg(preference.alias("preference"))
-        .join(purchases, ["user_id", "product_id"], "left_anti")
+        .join(by_shuffle(purchases), ["user_id", "product_id"], "left_anti")
     )
     best = top_per_group(unseen, ["user_id"], ["preference"], limit, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "product_id")
