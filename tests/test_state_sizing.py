@@ -59,3 +59,11 @@ def test_each_delivery_takes_one_wave_of_state_tasks(backlog):
     minutes = backlog.run(drills.stream_late_data, order_messages=[message(order())])
     assert rows_of(minutes) == [(at(0), 1, 10.0)]
     assert backlog.state_partitions() == backlog.one_wave
+
+
+def test_a_restart_finds_its_ids_in_one_wave_of_state_tasks(backlog):
+    before = message(order("a"), appended_at=drills.DEFAULT_STOP.replace(hour=0))
+    messages = [before, message(order("a")), message(order("b"))]
+    minutes = backlog.run(drills.stream_resume, order_messages=messages)
+    assert rows_of(minutes) == [(at(0), "orders", 2.0), (at(0), "revenue", 20.0)]
+    assert backlog.state_partitions() == backlog.one_wave
