@@ -67,3 +67,10 @@ def test_a_restart_finds_its_ids_in_one_wave_of_state_tasks(backlog):
     minutes = backlog.run(drills.stream_resume, order_messages=messages)
     assert rows_of(minutes) == [(at(0), "orders", 2.0), (at(0), "revenue", 20.0)]
     assert backlog.state_partitions() == backlog.one_wave
+
+
+def test_flows_under_load_take_one_wave_of_state_tasks(backlog):
+    batches = backlog.run(drills.stream_progress_metrics, order_messages=[message(order())])
+    read = dict(rows_of(batches.groupBy("flow").sum("input_rows")))
+    assert read == {"dead_letters": 1, "order_minutes": 1, "product_windows": 1}
+    assert backlog.state_partitions() == backlog.one_wave
