@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.plans import drills
+from tallyhouse.plans import drills, live
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.streaming import flows
-from tests.support import at, message, order, rows_of, write_tables
+from tests.support import at, message, order, payment, rows_of, write_tables
 
 
 class Backlog:
@@ -74,3 +74,13 @@ def test_flows_under_load_take_one_wave_of_state_tasks(backlog):
     read = dict(rows_of(batches.groupBy("flow").sum("input_rows")))
     assert read == {"dead_letters": 1, "order_minutes": 1, "product_windows": 1}
     assert backlog.state_partitions() == backlog.one_wave
+
+
+def test_the_state_of_a_large_backlog_is_flushed_at_each_commit(backlog):
+    notices = backlog.run(
+        live.stream_unpaid_orders,
+        order_events=[order("paid"), order("unpaid", order_id="o2")],
+        payment_events=[payment(event_time=at(30))],
+    )
+    assert rows_of(notices) == [("unpaid", "o2", 10.0, at(30))]
+    assert backlog.state("**/1.zip") and not backlog.state("**/*.changelog")
