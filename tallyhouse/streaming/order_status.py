@@ -13,7 +13,7 @@ from tallyhouse.functions.predicates import has_text, succeeded
 from tallyhouse.functions.times import instant, micros_of
 from tallyhouse.operators.dedup import usable_events
 from tallyhouse.operators.payments import EVENT_ORDER
-from tallyhouse.operators.skew import fits_broadcast, skew_join
+from tallyhouse.operators.skew import by_shuffle, fits_broadcast, skew_join
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, end_of_time, first_arrivals
@@ -79,7 +79,7 @@ def _with_streaks(orders: DataFrame, failures: KeyedTable) -> DataFrame:
         if fits_broadcast(relapsed):
             own = recent.join(F.broadcast(relapsed), "order_id")
         else:
-            own = skew_join(recent, relapsed, ["order_id"], ["record_id"])
+            own = skew_join(recent, by_shuffle(relapsed), ["order_id"], ["record_id"])
         later = own.where(F.struct(*EVENT_ORDER) > F.col("last_success"))
         counted = later.groupBy("order_id").count()
         orders = orders.join(counted, "order_id", "left")

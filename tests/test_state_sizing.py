@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.skew import BROADCAST_BYTES
 from tallyhouse.plans import drills, live
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.streaming import flows
@@ -84,3 +85,12 @@ def test_the_state_of_a_large_backlog_is_flushed_at_each_commit(backlog):
     )
     assert rows_of(notices) == [("unpaid", "o2", 10.0, at(30))]
     assert backlog.state("**/1.zip") and not backlog.state("**/*.changelog")
+
+
+def test_the_order_status_takes_one_wave_of_state_tasks(backlog):
+    backlog.spark.conf.set(BROADCAST_BYTES, "0")
+    statuses = ["failed", "succeeded", "failed", "failed"]
+    attempts = [payment(f"e{n}", at(n), status=status) for n, status in enumerate(statuses)]
+    table = backlog.run(live.stream_order_status, payment_events=attempts)
+    assert rows_of(table) == [("o1", "failed", "m1", at(3), 4, 2)]
+    assert backlog.state_partitions() == backlog.one_wave
