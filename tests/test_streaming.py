@@ -328,6 +328,32 @@ def test_sessions_and_notices_wait_until_they_are_certain(spark, rig):
     assert max(state_rows(flows, "order_payment_pairs")) <= 3
 
 
+def unpaid_run(spark, rig, placed, paid, skew=Skew()):
+    """The finished query of one pass over these orders and payments."""
+    feeds = rig.feed(ORDER_EVENTS), rig.feed(PAYMENT_EVENTS)
+    for feed, rows in zip(feeds, (placed, paid)):
+        feed.deliver(*rows)
+    policy = ArrivalPolicy(end=EndOfInput(rig.path("end")))
+    policy.end.signal(spark)
+    journals, path = (feed.stream(spark) for feed in feeds), rig.path("unpaid_notices")
+    flow = matching.unpaid_order_flow(*journals, path, policy, order_skew=skew)
+    return rig.run(flow).queries[flow.name]
+
+
+@pytest.mark.parametrize("skew", [Skew(), Skew(lanes={0: 3})], ids=["calm", "busy"])
+def test_successes_are_shuffled_once_for_their_summary_and_the_join(spark, rig, capsys, skew):
+    names = ["at once", "at the deadline", "too early", "too late", "", None]
+    placed = [order(f"e{n}", at(7), order_id=name) for n, name in enumerate(names)]
+    times = [at(7), at(37), at(7, micros=-1), at(37, micros=1), at(99), at(99)]
+    paid = [payment(f"e{n}", times[n], order_id=name) for n, name in enumerate(names)]
+    unpaid_run(spark, rig, placed * 2, paid * 2, skew).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(order_id") == 2
+    assert rows_of(rig.appended(matching.UNPAID_NOTICES)) == [
+        ("e2", "too early", 10.0, at(37)),
+        ("e3", "too late", 10.0, at(37)),
+    ]
+
+
 def in_parts(spec, data_dir, by, parts=3):
     rows = sorted(read_rows(spec, data_dir), key=lambda row: row[by])
     size = -(-len(rows) // parts)
