@@ -1,6 +1,7 @@
 """Flows over several micro-batches and restarts, with their state in RocksDB."""
 
 import json
+import re
 import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -354,6 +355,20 @@ def test_successes_are_shuffled_once_for_their_summary_and_the_join(spark, rig,
     ]
 
 
+def test_repeats_are_dropped_without_shuffling_lanes_or_statuses(spark, rig, capsys):
+    names = ["failed first", "paid first", "no status first", "no order first"]
+    firsts = [{"status": "failed"}, {}, {"status": None}, {"order_id": None}]
+    paid = [payment(name, **{"order_id": name, **first}) for name, first in zip(names, firsts)]
+    paid += [payment("paid first", order_id="paid first", status="failed")]
+    paid += [payment(name, order_id=name) for name in names]
+    unpaid_run(spark, rig, [order(name, order_id=name) for name in names], paid).explain()
+    plan = capsys.readouterr().out
+    sent = re.findall(r"Exchange hashpartitioning\(event_id.*\n(.*)", plan)
+    assert len(sent) == 4 and not re.search("_lane#|status#", "".join(sent))
+    notices = rig.appended(matching.UNPAID_NOTICES).select("order_id")
+    assert rows_of(notices) == [("failed first",), ("no order first",)]
+
+
 def in_parts(spec, data_dir, by, parts=3):
     rows = sorted(read_rows(spec, data_dir), key=lambda row: row[by])
     size = -(-len(rows) // parts)
