@@ -58,16 +58,24 @@ def publish_partitioned_topics(
 
     stored = union_kinds({kind: topic.read_appended(spark) for kind, topic in topics.items()})
     messages = stored.select(
-        "topic",
+        "event_type",
         F.col("source_offset").alias("record_id"),
         F.col("msg_key").cast("string"),
         "partition_id",
         "log_offset",
+        # Messages without a key take the same pass. Their offsets keep them out of a single task.
+        F.when(F.isnull("msg_key"), F.col("log_offset")).alias("unkeyed"),
     )
-    keyed = messages.where(F.isnotnull("msg_key"))
-    per_key = Sequences.cut_hot_keys(keyed, ["topic", "msg_key"], ["log_offset"])
-    return per_key.with_running(F.sum, key_position=F.lit(1)).unionByName(
-        messages.where(F.isnull("msg_key")), allowMissingColumns=True
+    per_key = Sequences.cut_hot_keys(messages, ["msg_key", "event_type", "unkeyed"], ["log_offset"])
+    # A topic's name is longer than its kind's, so it is added only after the sort.
+    names = [F.lit(name) for kind, topic in topics.items() for name in (kind.name, topic.name)]
+    return per_key.with_running(F.sum, key_position=F.lit(1)).select(
+        F.create_map(*names)[F.col("event_type")].alias("topic"),
+        "record_id",
+        "msg_key",
+        "partition_id",
+        "log_offset",
+        F.when(F.isnotnull("msg_key"), F.col("key_position")).alias("key_position"),
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import sequences
+from tallyhouse.plans import producer
 from tallyhouse.sources.tables import MESSAGES
 from tallyhouse.sources.topics import FolderTopic
-from tests.support import frame, message, records, rows_of
+from tests.support import frame, message, order, payment, records, rows_of, write_tables
 
 
 def test_a_payload_is_computed_once_on_its_way_to_a_topic(spark, tmp_path):
@@ -56,3 +57,17 @@ def test_a_row_that_was_not_counted_gets_no_number(spark, tmp_path):
     grown.touch()
     with pytest.raises(PySparkException, match="the rows changed"):
         numbered.collect()
+
+
+def test_keyed_and_unkeyed_messages_are_read_back_in_one_scan(spark, tmp_path, capsys):
+    keys = ["o1", None, "", "o1", None, ""]
+    placed, paid = ([event(order_id=key) for key in keys] for event in (order, payment))
+    data_dir = write_tables(tmp_path, order_events=placed, payment_events=paid)
+    messages = producer.publish_partitioned_topics(spark, data_dir)
+    messages.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert rows_of(messages.select("record_id", "topic", "msg_key", "key_position")) == [
+        (event["record_id"], topic, event["order_id"], position)
+        for topic, events in (("market.orders.v1", placed), ("market.payments.v1", paid))
+        for event, position in zip(events, [1, None, 1, 2, None, 2])
+    ]
