stream_order_status: update the state once per micro-batch

Symptom: The stateful aggregation ran twice whenever an order failed again after a success.
Evidence: Joining the batch to a part of itself missed the cache, so a second stage read the same 1,197,498 rows (37 MB) and saved the state again. Three small questions each scanned the whole cached batch too.
Fix: Set the relapsed orders aside in a temporary folder, and measure and join that instead.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1256 -> 1160 s, shuffle 1.55 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 7065 -> 5589 s, shuffle 9.71 -> 9.36 GB, spill 1.96 -> 0.07 GB, read 23.63 -> 13.26 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1292 -> 1220 s, shuffle 1.55 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -18,7 +18,7 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.streaming.arrivals import SORTED_BATCHES, end_of_time, first_arrivals
 from tallyhouse.streaming.flows import Flow, batch_writer
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import cached, set_aside
 
 ORDER_STATUS = TableSpec(
     "order_status",
@@ -65,14 +65,21 @@ def order_status_flow(journal: DataFrame, status: KeyedTable, failures: KeyedTab
         flat = batch.select("order_id", "failure", "attempts", "last_success", "last.*")
         with cached(flat) as groups:
             failures.upsert(groups.where(F.isnotnull("failure")))
-            status.upsert(_with_streaks(groups.where(F.isnull("failure")), failures))
+            orders = groups.where(F.isnull("failure"))
+            # Joined to a part of itself, a micro-batch misses its cache and updates the state anew.
+            with set_aside(_relapsed(orders), "relapsed") as relapsed:
+                status.upsert(_with_streaks(orders, relapsed, failures))
 
     return Flow("order_status", batch_writer(changes, apply), SORTED_BATCHES)
 
 
-def _with_streaks(orders: DataFrame, failures: KeyedTable) -> DataFrame:
+def _relapsed(orders: DataFrame) -> DataFrame:
+    """The orders that have failed again since their last success."""
+    return orders.where(~succeeded()).select("order_id", "last_success").dropna()
+
+
+def _with_streaks(orders: DataFrame, relapsed: DataFrame, failures: KeyedTable) -> DataFrame:
     streak = F.when(succeeded(), 0).otherwise(F.col("attempts"))
-    relapsed = orders.where(~succeeded()).select("order_id", "last_success").dropna()
     since = micros_of(relapsed, F.min("last_success.event_time"))
     if since is not None:
         recent = failures.read_buckets(relapsed).where(F.col("event_time") >= instant(since))

@@ -70,6 +70,21 @@ class Scratch:
             self._folders.pop().remove()
 
 
+@contextmanager
+def set_aside(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Store rows for a ``with`` block, cut off from their lineage.
+
+    Unlike :class:`Scratch` this notes no path for removal at exit, so an endless stream may do it
+    in every micro-batch.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for a ``with`` block. Lost ones are computed again."""

@@ -281,6 +281,21 @@ def test_the_order_status_keeps_no_lasting_state_for_a_failure(spark, rig, monke
     assert rows_of(rig.table(STATUS_TABLES[0]).read()) == [("o1", "failed", "m1", at(8), 10, 3)]
 
 
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_a_failure_after_a_success_updates_the_state_only_once(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    rig = Rig(spark, tmp_path)
+    statuses = ["failed", "succeeded", "failed", "failed"]
+    attempts = [payment(f"e{n}", at(n), status=s, payment_id=None) for n, s in enumerate(statuses)]
+    strays = [payment("x", order_id=None), payment("y", order_id=""), payment(None, at(9))]
+    feed = rig.feed(PAYMENT_EVENTS)
+    feed.deliver(*attempts, *attempts, *strays)
+    flow = order_status.order_status_flow(feed.stream(spark), *map(rig.table, STATUS_TABLES))
+    report, *_ = batch_reports(rig.run(flow).queries[flow.name])
+    assert rows_of(rig.table(STATUS_TABLES[0]).read()) == [("o1", "failed", None, at(3), 4, 2)]
+    assert report["stateOperators"][0]["numRowsUpdated"] == 1 + statuses.count("failed")
+
+
 def test_a_flow_can_follow_the_archive_instead_of_the_topic(spark, rig):
     feed, table, folder = rig.feed(MESSAGES), rig.table(MINUTE_METRICS), rig.path("archive")
     for events in ([order("a"), order("old", at(-1440))], [order("a", at(1)), order("b")]):
