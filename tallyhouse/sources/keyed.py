stream_order_status: stop scanning every file after an upsert

Symptom: Each upsert read back part of what it had just written.
Evidence: The test for an empty write opened files in 30 tasks and read 73,658 rows, over four stages.
Fix: A write that made a day or bucket folder has rows; otherwise fetch a single row. This holds for all keyed Parquet tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1256 -> 1160 s, shuffle 1.55 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 7065 -> 5589 s, shuffle 9.71 -> 9.36 GB, spill 1.96 -> 0.07 GB, read 23.63 -> 13.26 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1292 -> 1220 s, shuffle 1.55 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -125,7 +125,7 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         folder = self._write(enforce_constraints(rows, self.spec))
-        if self._scan([folder.name]).isEmpty():
+        if not self._has_rows(folder.name):
             folder.remove()
             return
         folders = self._publish(lambda stored: [*stored, folder.name], folder)
@@ -166,6 +166,10 @@ class ParquetTable:
         names = SharedPath(self._spark, self._location(folder)).children(f"{_PART}=*")
         return [int(name.partition("=")[2]) for name in names]
 
+    def _has_rows(self, folder: str) -> bool:
+        """Only a row makes a part. Without parts, ``take`` opens fewer files than ``isEmpty``."""
+        return bool(self._parts(folder) or self._scan([folder]).select(F.lit(1)).take(1))
+
     def _scan(self, folders: Sequence[str], wanted: Wanted | None = None) -> DataFrame:
         """A folder without parts, such as one that the table started from, is read whole."""
         paths = []

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import sequences
 from tallyhouse.plans import producer
-from tallyhouse.sources.tables import MESSAGES
+from tallyhouse.sources.keyed import ParquetTable
+from tallyhouse.sources.tables import MESSAGES, TableSpec
 from tallyhouse.sources.topics import FolderTopic
 from tests.support import frame, message, order, payment, records, rows_of, write_tables
 
@@ -71,3 +73,30 @@ def test_keyed_and_unkeyed_messages_are_read_back_in_one_scan(spark, tmp_path, c
         for topic, events in (("market.orders.v1", placed), ("market.payments.v1", paid))
         for event, position in zip(events, [1, None, 1, 2, None, 2])
     ]
+
+
+def tasks_run_by(spark, action):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize(("bucketed_by", "lookups"), [("id", 0), (None, 1)])
+def test_an_upsert_does_not_scan_what_it_wrote(at_scale, tmp_path, bucketed_by, lookups):
+    spec = TableSpec("t", {"id": "bigint", "value": "bigint"}, key=("id",), bucketed_by=bucketed_by)
+    table = ParquetTable(at_scale, str(tmp_path), spec)
+    rows = at_scale.range(400).selectExpr("id", "id AS value")
+    table.upsert(rows.where("id < 0"))
+    assert not list(tmp_path.glob("*/*"))
+
+    upserting = tasks_run_by(at_scale, lambda: table.upsert(rows))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert upserting == tasks_run_by(at_scale, lambda: table.replace(rows)) + lookups
